@@ -6,12 +6,13 @@ their other columns.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.english import english_stem
 from docloom.functions.russian import russian_stem
 from docloom.functions.tokens import tokenize
+from docloom.functions.unicode_words import split_overlong, token_type, unicode_words
 from docloom.operators.sizing import broadcast_if_small, fits_broadcast, spread, spread_by
 from docloom.scratch import materialize
 
@@ -25,11 +26,23 @@ def token_rows(texts: DataFrame) -> DataFrame:
     return texts.select("*", F.posexplode(tokenize(F.col("text"))).alias("pos", "token")).drop("text")
 
 
+def unicode_token_rows(texts: DataFrame) -> DataFrame:
+    """Like ``token_rows``, but by Unicode's word rules, with the case kept and with a ``token_type``."""
+    words = texts.withColumn("text", unicode_words(F.col("text")))
+    tokens = words.select("*", F.posexplode(split_overlong(F.col("text"))).alias("pos", "token")).drop("text")
+    return tokens.withColumn("token_type", token_type(F.col("token")))
+
+
 def token_counts(texts: DataFrame) -> DataFrame:
     """``(token, n_occurrences)`` over all texts."""
     return token_rows(spread(texts.select("text"))).groupBy("token").agg(F.count("*").alias("n_occurrences"))
 
 
+def no_stop_words(spark: SparkSession) -> DataFrame:
+    """An empty table of stop words, for analysis that keeps every token."""
+    return spark.sql("SELECT CAST(NULL AS STRING) AS word, CAST(NULL AS STRING) AS lang WHERE false")
+
+
 def flag_stop_words(rows: DataFrame, column: str, stop_words: DataFrame, lang: str) -> DataFrame:
     """Add ``is_<lang>_stop``, which says whether ``column`` is on that language's list."""
     words = stop_words.where(F.col("lang") == lang).select(F.col("word").alias("_stop_word"))

@@ -63,7 +63,7 @@ def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> Da
 def change_times(nesting: Nesting, tables: Tables, cursor: Cursor = ORIGIN) -> DataFrame:
     """The key and ``last_update_at`` of every document after ``cursor``, without building any of them."""
     times = _linked_change_times(nesting, tables, cursor)
-    if cursor != ORIGIN:
+    if cursor.at > ORIGIN.at:
         times = broadcast_if_small(measured(times, "change-times"))
     return tables[nesting.root_table].select(nesting.key).join(times, nesting.key)
 
@@ -75,7 +75,7 @@ def changed_documents(
     if limit is not None:
         page = change_times(nesting, tables, cursor).orderBy(CHANGE_TIME, nesting.key).limit(limit)
         return nest(nesting, tables, measured(page.select(nesting.key), "page-keys"))
-    if cursor == ORIGIN:
+    if cursor.at <= ORIGIN.at:
         return nest(nesting, tables).where(cursor.precedes(CHANGE_TIME, nesting.key))
     due = _linked_change_times(nesting, tables, cursor).select(nesting.key)
     return nest(nesting, tables, measured(due, "due-keys"))

@@ -131,7 +131,8 @@ def cursor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     cursors = states.select(
         "job_name", F.col("saved").isNotNull().alias("usable"), F.coalesce("saved", instant(ORIGIN.at)).alias("cursor")
     )
-    return backlog(cursors, change_times(FILMS, read_catalog(spark, data_dir).tables()), "job_name").select(
+    times = change_times(FILMS, read_catalog(spark, data_dir).tables(), Cursor(datetime.min.replace(tzinfo=UTC)))
+    return backlog(cursors, times, "job_name").select(
         "job_name",
         "usable",
         cursor_text("cursor").alias("cursor_text"),

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from docloom.functions.english import english_stem
 from docloom.functions.russian import CYRILLIC_LETTER, russian_stem
-from docloom.operators.analysis import kept_tokens, token_counts, token_rows, vocabulary_of, without_stop_words
+from docloom.operators.analysis import (
+    kept_tokens,
+    token_counts,
+    token_rows,
+    unicode_token_rows,
+    vocabulary_of,
+    without_stop_words,
+)
 from docloom.operators.indexing import catalog_texts, film_texts
 from docloom.operators.sizing import spread
 from docloom.scratch import scratch_folder
@@ -19,6 +26,13 @@ def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return token_rows(spread(film_texts(read_catalog(spark, data_dir))))
 
 
+def unicode_word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every title, description and person name, split as the search server's standard tokenizer splits it."""
+    catalog = read_catalog(spark, data_dir)
+    names = catalog.person.select("id", F.lit("full_name").alias("field"), F.col("full_name").alias("text"))
+    return unicode_token_rows(spread(film_texts(catalog).unionByName(names)))
+
+
 def stop_word_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each title and description without its stop words. Positions keep their gaps, for phrase search."""
     return kept_tokens(film_texts(read_catalog(spark, data_dir)), read_table(spark, data_dir, "stop_words"))
