@@ -1,13 +1,11 @@
 """English stemming as a column expression.
 
 This follows M. F. Porter, "An algorithm for suffix stripping" (1980), with the author's three later
-amendments. Every step rewrites the result of the one before exactly once, so the expression stays a flat
-chain. Tokens are lower case and hold no white space, which leaves "Y" free to stand for a consonant y, and a
-space to mark where a suffix starts.
+amendments. The word is worked on backwards, so that each step is one pattern anchored at the start, with the
+condition on the stem as a look-ahead. Tokens are lower case and hold no white space, which leaves "Y" free to
+stand for a consonant y, and spaces to mark a suffix.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,57 +34,56 @@ STEP_2 = {
     "logi": "log",
 }
 STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
-STEP_4 = "al ance ence er ic able ible ant ement ment ent (?<=[st])ion ou ism ate iti ous ive ize".split()
+STEP_4 = "al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split()
 
 _VOWEL = "[aeiouy]"
 _CONSONANT = "[^aeiouy]"
 
-# Stems that hold a vowel, that have a measure above 0 and above 1, and that are one short syllable.
-_HAS_VOWEL = f"{_CONSONANT}*+{_VOWEL}.*"
-_MEASURE_1 = f"{_CONSONANT}*+{_VOWEL}++{_CONSONANT}.*"
-_MEASURE_2 = f"{_CONSONANT}*+{_VOWEL}++{_CONSONANT}++{_VOWEL}++{_CONSONANT}.*"
-_SHORT = f"{_CONSONANT}++{_VOWEL}[^aeiouywxY]"
-
+# Reversed stems that hold a vowel, that have a measure above 0 and above 1, and that are one short syllable.
+_HAS_VOWEL = f".*?{_VOWEL}"
+_MEASURE_1 = f"(?>.*?{_CONSONANT}{_VOWEL})"
+_MEASURE_2 = _MEASURE_1 * 2
+_SHORT = f"[^aeiouywxY]{_VOWEL}{_CONSONANT}++$"
 
-def _longest_suffix(suffixes: Iterable[str], stem: str) -> str:
-    """Matches a word whose longest suffix from the list (group 1) follows such a stem (group 2)."""
-    return rf"^(?=.*?({'|'.join(suffixes)})$)({stem})\1$"
 
-
-def _swap_suffix(word: Column, replacements: dict[str, str]) -> Column:
-    word = F.regexp_replace(word, _longest_suffix(replacements, _MEASURE_1), "$2 $1 ")
-    for suffix, replacement in replacements.items():
-        word = F.replace(word, F.lit(f" {suffix} "), F.lit(replacement))
-    return word
+def _any_of(*suffixes: str) -> str:
+    """Matches the longest of the suffixes in a reversed word, and never falls back to a shorter one."""
+    return f"(?>{'|'.join(suffix[::-1] for suffix in sorted(suffixes, key=len, reverse=True))})"
 
 
 def _strip_inflection(word: Column) -> Column:
     """Step 1: plurals, -ed and -ing, and a final y."""
-    word = F.regexp_replace(word, "(?<=ss|i)es$|(?<!s)s$", "")
-    word = F.regexp_replace(word, f"^(?!.*eed$)({_HAS_VOWEL})(?:ed|ing)$", "$1 ")
-    word = F.regexp_replace(word, f"^({_MEASURE_1}ee)d$", "$1")
-    word = F.regexp_replace(word, f"(^{_SHORT}|at|bl|iz) ", "$1e")
-    word = F.regexp_replace(word, r"(?:([^aeiouylsz])\1|(?<=y)Y)? ", "$1")
-    return F.regexp_replace(word, f"^({_HAS_VOWEL})[yY]$", "$1i")
+    ed_or_ing = f"(?!{_any_of('eed')}){_any_of('ed', 'ing')}(?={_HAS_VOWEL})"
+    doubled = r"([^aeiouylsz])(?=\1)|Y(?=y)"
+    word = F.regexp_replace(word, f"^(?:{_any_of('es')}(?=ss|i)|s(?!s))", "")
+    word = F.regexp_replace(word, f"^{ed_or_ing}(?={_any_of('at', 'bl', 'iz')}|{_SHORT})", "e")
+    word = F.regexp_replace(word, f"^(?:{ed_or_ing}(?:{doubled})?|d(?=ee{_MEASURE_1}))", "")
+    return F.regexp_replace(word, f"^[yY](?={_HAS_VOWEL})", "i")
 
 
-def _tidy_ending(word: Column) -> Column:
-    """Step 5: a final e and a final double l."""
-    word = F.regexp_replace(word, f"^(?!{_SHORT}e$)({_MEASURE_1})e$", "$1")
-    return F.regexp_replace(word, f"^({_MEASURE_2})(?<=l)l$", "$1")
+def _swap_suffix(word: Column, replacements: dict[str, str]) -> Column:
+    """Steps 2 and 3."""
+    word = F.regexp_replace(word, f"^{_any_of(*replacements)}(?={_MEASURE_1})", " $0 ")
+    for suffix, replacement in replacements.items():
+        word = F.replace(word, F.lit(f" {suffix[::-1]} "), F.lit(replacement[::-1]))
+    return word
 
 
-def porter_stem(token: Column) -> Column:
-    """The stem of a lower-case token. Characters outside a to z count as consonants."""
-    word = F.regexp_replace(token, f"(^|{_VOWEL})y", "$1Y")
-    word = _strip_inflection(word)
-    word = _swap_suffix(word, STEP_2)
-    word = _swap_suffix(word, STEP_3)
-    word = F.regexp_replace(word, _longest_suffix(STEP_4, _MEASURE_2), "$2")
-    word = F.replace(_tidy_ending(word), F.lit("Y"), F.lit("y"))
-    return F.when((F.length(token) > 2) & token.rlike("[a-z]$"), word).otherwise(token)
+def _strip_ending(word: Column) -> Column:
+    """Steps 4 and 5, which only remove: a suffix, then a final e, then half of a double l."""
+    suffix = f"(?!{_any_of('ion')}[^st]){_any_of(*STEP_4)}(?={_MEASURE_2})"
+    final_e = f"e(?!{_SHORT})(?={_MEASURE_1})"
+    double_l = f"l(?=l)(?={_MEASURE_2})"
+    return F.regexp_replace(word, f"^(?:{suffix})?(?:{final_e})?(?:{double_l})?", "")
 
 
 def english_stem(token: Column) -> Column:
-    """The stem, less a possessive ending. The stemmer comes first, so "king's" gives "king'"."""
-    return F.regexp_replace(porter_stem(token), "['’]s$", "")
+    """The stem of a lower-case token, less a possessive ending. Characters outside a to z are consonants.
+
+    The stemmer comes first and takes the s for a plural, so "king's" gives "king'".
+    """
+    word = F.reverse(F.regexp_replace(token, f"(^|{_VOWEL})y", "$1Y"))
+    word = _strip_ending(_swap_suffix(_swap_suffix(_strip_inflection(word), STEP_2), STEP_3))
+    word = F.regexp_replace(word, "^s['’]", "")
+    may_change = (F.length(token) > 2) & F.right(token, F.lit(1)).between("a", "z")
+    return F.when(may_change, F.replace(F.reverse(word), F.lit("Y"), F.lit("y"))).otherwise(token)

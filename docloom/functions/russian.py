@@ -1,8 +1,7 @@
 """Russian stemming as a column expression.
 
-This follows the Snowball Russian algorithm in its original form, in which ё is not a vowel. Endings may only
-be taken from the part of a word after its first vowel, so a space is put there and no pattern reaches across
-it. A tab at the end marks a word whose ending has been found, which keeps the later alternatives away.
+This follows the Snowball Russian algorithm in its original form, in which ё is not a vowel. All of its steps
+only remove endings, so on the reversed word they add up to one pattern anchored at the start.
 """
 
 from pyspark.sql import Column
@@ -13,11 +12,16 @@ CYRILLIC_LETTER = "[а-яё]"
 _VOWEL = "[аеиоуыэюя]"
 _CONSONANT = "[^аеиоуыэюя]"
 
+# What must be left of the word: a vowel for any ending (region RV), two closed syllables for -ость (region R2).
+_HAS_VOWEL = f".*?{_VOWEL}"
+_TWO_SYLLABLES = f"(?>.*?{_CONSONANT}{_VOWEL}){{2}}"
+
 
 def _endings(anywhere: str, after_a: str = "") -> str:
-    """A pattern for a class of endings, some of which count only after а or я."""
-    alternatives = anywhere.split() + [f"(?<=[ая]){ending}" for ending in after_a.split()]
-    return f"(?:{'|'.join(alternatives)})"
+    """Matches the longest ending of a class in a reversed word. Some endings count only after а or я."""
+    needs = dict.fromkeys(anywhere.split(), "") | dict.fromkeys(after_a.split(), "[ая]")
+    longest_first = sorted(needs, key=len, reverse=True)
+    return f"(?:{'|'.join(f'{ending[::-1]}(?={needs[ending]}{_HAS_VOWEL})' for ending in longest_first)})"
 
 
 # The algorithm's classes of endings.
@@ -36,22 +40,15 @@ NOUN = _endings(
 SUPERLATIVE = _endings("ейш ейше")
 DERIVATIONAL = _endings("ост ость")
 
-_REWRITES = (
-    (f"^{_CONSONANT}*+{_VOWEL}?", "$0 "),
-    (f"{PERFECTIVE_GERUND}$", "\t"),
-    (f"{REFLEXIVE}$", ""),
-    (f"{PARTICIPLE}?{ADJECTIVE}$", "\t"),
-    (f"{VERB}$", "\t"),
-    (f"{NOUN}$|\t", ""),
-    ("и$", ""),
-    (f"( {_VOWEL}*+{_CONSONANT}++{_VOWEL}++{_CONSONANT}.*){DERIVATIONAL}$", "$1"),
-    (f"(?:(?<=н)н{SUPERLATIVE}?|{SUPERLATIVE}|ь)$| ", ""),
+_STEPS = (
+    f"{PERFECTIVE_GERUND}|{REFLEXIVE}?(?:{ADJECTIVE}{PARTICIPLE}?|{VERB}|{NOUN})?",
+    _endings("и"),
+    f"{DERIVATIONAL}(?={_TWO_SYLLABLES})",
+    f"{_endings('ь')}|{SUPERLATIVE}?(?:н(?=н{_HAS_VOWEL}))?",
 )
+_REMOVABLE = f"^(?={CYRILLIC_LETTER})" + "".join(f"(?:{step})?" for step in _STEPS)
 
 
 def russian_stem(token: Column) -> Column:
     """The stem of a lower-case token. Characters other than the Russian vowels count as consonants."""
-    word = token
-    for pattern, replacement in _REWRITES:
-        word = F.regexp_replace(word, pattern, replacement)
-    return F.when(token.rlike(f"{CYRILLIC_LETTER}$"), word).otherwise(token)
+    return F.reverse(F.regexp_replace(F.reverse(token), _REMOVABLE, ""))

@@ -54,7 +54,7 @@ class SearchIndex:
 
             tables = concurrently(
                 spark,
-                writer("postings", indexing.text_postings(documents, analyzer), "field", "term"),
+                writer("postings", indexing.text_postings(documents, analyzer), "term"),
                 writer("keywords", indexing.keyword_entries(documents), "field", "value"),
                 writer("nested", indexing.nested_entries(documents), "path", "person_id"),
                 writer("numbers", indexing.number_entries(documents), "field", "value"),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.times import instant
 from docloom.model import DOCUMENT_TYPES, POLL_SECONDS
-from docloom.operators.changes import changed_documents, has_changes
+from docloom.operators.changes import changed_documents, due_keys
 from docloom.operators.films import FILMS
 from docloom.operators.nesting import CHANGE_TIME, Nesting
 from docloom.scratch import scratch_scope
@@ -69,10 +69,11 @@ class Sync:
             return None
         self.target.table.create()
         cursor = self.state.load() or ORIGIN
-        if cursor != ORIGIN and not has_changes(self.nesting, catalog.tables(), cursor):
+        keys = due_keys(self.nesting, catalog.tables(), cursor, limit)
+        if keys is not None and keys.isEmpty():
             return None
 
-        due = changed_documents(self.nesting, catalog.tables(), cursor, limit)
+        due = changed_documents(self.nesting, catalog.tables(), cursor, keys)
         if until is not None:
             due = due.where(F.col(CHANGE_TIME) <= instant(until))
         load = self.target.load(due, token=cursor.to_state())

@@ -15,6 +15,7 @@ from docloom.cursor import ORIGIN, Cursor
 from docloom.operators.joins import lookup
 from docloom.operators.nesting import CHANGE_TIME, Nesting, Tables, nest
 from docloom.operators.sizing import broadcast_if_small, measured
+from docloom.scratch import materialize
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -49,11 +50,6 @@ def contributions(nesting: Nesting, tables: Tables, condition: Column) -> DataFr
     return _union(parts)
 
 
-def has_changes(nesting: Nesting, tables: Tables, cursor: Cursor) -> bool:
-    """A cheap test for an idle poll: false only if no document can be due. It reads no link table."""
-    return not stamped_rows(nesting, tables, cursor.may_precede(nesting.stamp)).isEmpty()
-
-
 def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
     changed = contributions(nesting, tables, cursor.may_precede(nesting.stamp))
     times = changed.groupBy(F.col("root_id").alias(nesting.key)).agg(F.max("stamp").alias(CHANGE_TIME))
@@ -68,17 +64,25 @@ def change_times(nesting: Nesting, tables: Tables, cursor: Cursor = ORIGIN) -> D
     return tables[nesting.root_table].select(nesting.key).join(times, nesting.key)
 
 
-def changed_documents(
-    nesting: Nesting, tables: Tables, cursor: Cursor = ORIGIN, limit: int | None = None
-) -> DataFrame:
-    """The whole documents after ``cursor``; with ``limit``, that many of them, oldest change first."""
+def due_keys(nesting: Nesting, tables: Tables, cursor: Cursor, limit: int | None = None) -> DataFrame | None:
+    """The stored keys of the documents after ``cursor``; with ``limit``, of the oldest changes among them.
+
+    Returns None for a full load, where building everything is cheaper than selecting. If no row has changed,
+    Spark sees that the broadcasts are empty and skips the link tables, so an idle poll costs little.
+    """
     if limit is not None:
-        page = change_times(nesting, tables, cursor).orderBy(CHANGE_TIME, nesting.key).limit(limit)
-        return nest(nesting, tables, measured(page.select(nesting.key), "page-keys"))
-    if cursor.at <= ORIGIN.at:
-        return nest(nesting, tables).where(cursor.precedes(CHANGE_TIME, nesting.key))
-    due = _linked_change_times(nesting, tables, cursor).select(nesting.key)
-    return nest(nesting, tables, measured(due, "due-keys"))
+        due = change_times(nesting, tables, cursor).orderBy(CHANGE_TIME, nesting.key).limit(limit)
+    elif cursor.at > ORIGIN.at:
+        due = _linked_change_times(nesting, tables, cursor)
+    else:
+        return None
+    return materialize(due.select(nesting.key), "due-keys")
+
+
+def changed_documents(nesting: Nesting, tables: Tables, cursor: Cursor, keys: DataFrame | None) -> DataFrame:
+    """The whole documents for the ``due_keys`` of ``cursor``."""
+    documents = nest(nesting, tables, keys)
+    return documents.where(cursor.precedes(CHANGE_TIME, nesting.key)) if keys is None else documents
 
 
 def newest_contributions(nesting: Nesting, tables: Tables) -> DataFrame:

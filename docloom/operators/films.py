@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.ratings import is_unindexable, plausible_rating
 from docloom.model import DOCUMENT_FIELDS
-from docloom.operators.changes import changed_documents
+from docloom.operators.changes import changed_documents, due_keys
 from docloom.operators.joins import lookup
 from docloom.operators.nesting import Branch, ListField, Nesting, nest
 from docloom.operators.ranking import top_per_group
@@ -67,7 +67,8 @@ def build_documents(catalog: Catalog, only: DataFrame | None = None) -> DataFram
 
 def due_documents(catalog: Catalog, cursor: Cursor = ORIGIN, limit: int | None = None) -> DataFrame:
     """The documents that a sync from ``cursor`` has to handle. Undated films are never due."""
-    return changed_documents(FILMS, catalog.tables(), cursor, limit)
+    tables = catalog.tables()
+    return changed_documents(FILMS, tables, cursor, due_keys(FILMS, tables, cursor, limit))
 
 
 def rejection_reason() -> Column:

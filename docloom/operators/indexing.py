@@ -6,7 +6,7 @@ compact, and their tokens are grouped without another shuffle.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions.ratings import index_rating
@@ -55,24 +55,37 @@ def term_occurrences(
     return analyzer.terms(document_texts(spread_by(documents, *keys), fields, keys))
 
 
+def frequencies_of(occurrences: DataFrame) -> DataFrame:
+    """Count occurrences into ``tf``. These are the postings without their positions, at less cost."""
+    return occurrences.groupBy(*occurrences.drop("elem", "pos").columns).agg(F.count("*").cast("int").alias("tf"))
+
+
 def postings_of(occurrences: DataFrame) -> DataFrame:
-    """Gather occurrences into ``tf`` and sorted ``positions``, which hold ``(elem, pos)`` or just ``pos``."""
-    position = F.struct("elem", "pos") if "elem" in occurrences.columns else F.col("pos")
-    return occurrences.groupBy(*occurrences.drop("elem", "pos").columns).agg(
-        F.count("*").cast("int").alias("tf"), F.sort_array(F.collect_list(position)).alias("positions")
+    """Gather occurrences into ``tf`` and sorted ``positions``, which hold ``(elem, pos)`` or just ``pos``.
+
+    A window is used instead of an aggregate because its one sort does three jobs: it groups the occurrences,
+    orders their positions and leaves each partition in term order, ready to be stored for lookups.
+    """
+    place = [column for column in ("elem", "pos") if column in occurrences.columns]
+    keys = occurrences.drop(*place).columns
+    posting = Window.partitionBy("term", *(key for key in keys if key != "term")).orderBy(*place)
+    whole = posting.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    positions = F.collect_list(F.struct(*place) if len(place) > 1 else "pos").over(whole)
+    return (
+        occurrences.select(*keys, positions.alias("positions"), F.row_number().over(posting).alias("nth"))
+        .where(F.col("nth") == 1)
+        .select(*keys, F.size("positions").alias("tf"), "positions")
     )
 
 
-def text_postings(documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
+def text_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     """``(field, term, id, tf, positions)`` for the documents' text fields."""
-    postings = postings_of(term_occurrences(documents, analyzer, fields))
-    return postings.select("field", "term", "id", "tf", "positions")
+    return postings_of(term_occurrences(documents, analyzer)).select("field", "term", "id", "tf", "positions")
 
 
-def postings_for(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Only the postings of the ``(field, term)`` in ``wanted``; the rest is dropped before it is grouped."""
-    terms = broadcast_if_small(wanted.select("field", "term"))
-    return postings_of(occurrences.join(terms, ["field", "term"], "left_semi"))
+def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The occurrences or postings whose ``(field, term)`` is in ``wanted``."""
+    return rows.join(broadcast_if_small(wanted.select("field", "term")), ["field", "term"], "left_semi")
 
 
 def frequencies_for(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -81,11 +94,8 @@ def frequencies_for(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
     That is all that ranking needs, because it keeps the length of each field.
     """
     terms = wanted.select("field", "term", F.col("term").alias("wanted_term")).distinct()
-    return (
-        occurrences.join(broadcast_if_small(terms), ["field", "term"], "left")
-        .groupBy("field", F.col("wanted_term").alias("term"), "id")
-        .agg(F.count("*").cast("int").alias("tf"))
-    )
+    marked = occurrences.join(broadcast_if_small(terms), ["field", "term"], "left")
+    return frequencies_of(marked.select("field", F.col("wanted_term").alias("term"), "id"))
 
 
 def _lengths(postings: DataFrame) -> DataFrame:

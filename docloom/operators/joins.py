@@ -1,19 +1,28 @@
 """A many-to-one join that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.sizing import fits_broadcast
+from docloom.operators.sizing import fits_broadcast, shuffle_partitions
 from docloom.operators.sketches import frequent_values
 
-# A key is hot from this share of the rows on, so there are never more than 500 of them.
-HOT_SHARE = 0.003
-HOT_TOLERANCE = 0.001
+# No key with less than this share of the rows is salted, which keeps the list of hot keys to a few hundred.
+# Adaptive execution splits the partitions that lesser keys still overfill.
+LEAST_HOT_SHARE = 0.002
 
-# Up to this many rows, the eight-byte hashes of their keys are broadcast to cut the table down.
-FEW_ROWS = 1_000_000
+# A hot key is cut into pieces this many times smaller than a partition, because some will land together.
+OVERSPLIT = 4
+
+
+def _salt_counts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """Into how many pieces to cut each key that would fill half a partition or more, by the key's hash."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    share = max(0.5 / partitions, LEAST_HOT_SHARE)
+    hot = frequent_values(rows, key_hash, share, tolerance=share / 4).collect()
+    return {key.value: math.ceil(OVERSPLIT * partitions * key.approx_count / key.total) for key in hot}
 
 
 def lookup(
@@ -25,25 +34,25 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. ``how`` is inner, left, left_semi or left_anti.
 
-    A table within the broadcast limit is broadcast. For a larger one, a pass over the keys of ``rows`` finds
-    out how many there are and which are hot. If they are few, the table is cut down to them before it is
-    shuffled. Rows with a hot key are not shuffled at all: they meet a broadcast of their few table rows.
+    A table within the broadcast limit is broadcast. If the rows are within it instead, their keys are, and cut
+    the table down before it is shuffled. If both are large, a sketch of the keys finds the hot ones, whose rows
+    are salted and whose table rows are repeated once per salt.
 
-    ``keys_like`` is used for that pass instead of ``rows``, if a superset of them is cheaper to read.
+    ``keys_like`` is sketched in place of ``rows``, for when rows with much the same keys are cheaper to read.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi"), keys, how)
 
     key_hash = F.xxhash64(*keys)
-    hashes = (rows if keys_like is None else keys_like).select(key_hash.alias("_key_hash"))
-    hot = frequent_values(hashes, F.col("_key_hash"), HOT_SHARE, HOT_TOLERANCE).collect()
-    if (hot[0].total if hot else hashes.count()) <= FEW_ROWS:
-        table = table.join(F.broadcast(hashes.distinct()), key_hash == F.col("_key_hash"), "left_semi")
+    hot = _salt_counts(rows if keys_like is None else keys_like, key_hash)
     if not hot:
         return rows.join(table, keys, how)
-
-    is_hot = key_hash.isin([key.value for key in hot])
-    shuffled = rows.where(~is_hot).join(table, keys, how)
-    in_place = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), keys, how)
-    return shuffled.unionByName(in_place)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    n_salts = F.when(key_hash.isin(*hot), salts_by_key[key_hash]).otherwise(1)
+    # The partition number also parts identical rows and, unlike a random salt, is the same if a task is rerun.
+    salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

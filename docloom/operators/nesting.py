@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
+from docloom.operators.sizing import fits_broadcast, measured
 
 Tables = Mapping[str, DataFrame]
 
@@ -97,15 +98,17 @@ def _branch_stamp(branch: Branch) -> str:
 
 
 def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFrame | None) -> DataFrame:
-    links = branch.links(tables)
-    if only is not None:
-        links = lookup(links, only.toDF("root_id"), "root_id", "left_semi")
     members = tables[branch.member_table].select(
         F.col(branch.member_key).alias("member_id"),
         F.col(branch.member_key).alias("id"),
         F.col(branch.member_name).alias("name"),
         *([nesting.stamp] if nesting.stamp else []),
     )
+    links = branch.links(tables)
+    if only is not None:
+        links = lookup(links, only.toDF("root_id"), "root_id", "left_semi")
+        if not fits_broadcast(members):
+            links = measured(links, "links")
     aggregates = [_member_set(field).alias(field.name) for field in branch.lists]
     if nesting.stamp:
         aggregates.append(F.max(nesting.stamp).alias(_branch_stamp(branch)))
@@ -125,7 +128,8 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
         documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi")
     values = {field: F.col(column) for field, column in nesting.columns.items()}
     for branch in nesting.branches:
-        documents = documents.join(_fold_branch(nesting, branch, tables, only), nesting.key, "left")
+        # The planner takes a list for a few bytes, and without the hint might broadcast all of them.
+        documents = documents.join(_fold_branch(nesting, branch, tables, only).hint("merge"), nesting.key, "left")
         values.update({field.name: _list_value(field) for field in branch.lists})
     result = [values[field].alias(field) for field in nesting.fields]
     if nesting.stamp:

@@ -1,6 +1,6 @@
 """Size checks behind every broadcast, and spreading small inputs over the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.scratch import materialize
@@ -12,6 +12,10 @@ DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 BYTES_PER_TASK = 32 * 1024 * 1024
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate: the size of the files for a stored table, and a high guess after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -45,5 +49,5 @@ def spread(rows: DataFrame) -> DataFrame:
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` before rows multiply, so that later groups within a key need no shuffle."""
     spark = rows.sparkSession
-    wanted = min(estimated_bytes(rows) // BYTES_PER_TASK, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    wanted = min(estimated_bytes(rows) // BYTES_PER_TASK, shuffle_partitions(spark))
     return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)

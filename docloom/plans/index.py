@@ -1,6 +1,5 @@
 """Building the tables of the search index, together or one by one."""
 
-from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,6 @@ from pyspark.sql import functions as F
 
 from docloom.functions.times import instant
 from docloom.jobs.search_index import LiveTextIndex, SearchIndex, in_lookup_order
-from docloom.model import TEXT_FIELDS
 from docloom.operators import indexing
 from docloom.operators.analysis import Analyzer
 from docloom.operators.films import build_documents
@@ -23,10 +21,14 @@ from docloom.sources.tables import read_table
 OLD_INDEX_END = datetime(2023, 9, 1, tzinfo=UTC)
 
 
-def _postings(spark: SparkSession, data_dir: str, fields: Iterable[str] = TEXT_FIELDS) -> DataFrame:
+def _corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Analyzer]:
     catalog = read_catalog(spark, data_dir)
     analyzer = Analyzer.of(indexing.catalog_texts(catalog), read_table(spark, data_dir, "stop_words"))
-    return indexing.text_postings(build_documents(catalog), analyzer, fields)
+    return build_documents(catalog), analyzer
+
+
+def _frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return indexing.frequencies_of(indexing.term_occurrences(*_corpus(spark, data_dir)))
 
 
 def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -37,18 +39,18 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the postings, with positions, of the text fields of all films."""
-    postings = in_lookup_order(_postings(spark, data_dir), "field", "term")
+    postings = indexing.text_postings(*_corpus(spark, data_dir))
     return publish(postings, out_dir or scratch_folder(spark, "postings"))
 
 
 def term_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the frequencies and the ranking weight of every term of every text field."""
-    return publish(indexing.dictionary_of(_postings(spark, data_dir)), out_dir or scratch_folder(spark, "terms"))
+    return publish(indexing.dictionary_of(_frequencies(spark, data_dir)), out_dir or scratch_folder(spark, "terms"))
 
 
 def field_lengths(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write how many terms each film has in each text field, also relative to the field's mean."""
-    return publish(indexing.lengths_of(_postings(spark, data_dir)), out_dir or scratch_folder(spark, "lengths"))
+    return publish(indexing.lengths_of(_frequencies(spark, data_dir)), out_dir or scratch_folder(spark, "lengths"))
 
 
 def keyword_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,5 +83,4 @@ def corpus_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     texts = read_table(spark, data_dir, "documents")
     analyzer = Analyzer.of(texts, read_table(spark, data_dir, "stop_words"))
     postings = indexing.postings_of(analyzer.terms(spread_by(texts, "doc_id")))
-    postings = in_lookup_order(postings.select("term", "doc_id", "tf", "positions"), "term")
-    return publish(postings, out_dir or scratch_folder(spark, "postings"))
+    return publish(postings.select("term", "doc_id", "tf", "positions"), out_dir or scratch_folder(spark, "postings"))

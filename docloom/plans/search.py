@@ -50,20 +50,20 @@ def _scores(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
 def match_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word search, every film whose field holds all of its terms."""
     terms, occurrences, _ = _analyse(spark, data_dir, "match")
-    return search.match_all(indexing.postings_for(occurrences, terms), terms)
+    return search.match_all(indexing.frequencies_of(indexing.only_terms(occurrences, terms)), terms)
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each phrase search, every film with its terms at the same distances, how often and where first."""
     terms, occurrences, _ = _analyse(spark, data_dir, "phrase", search.phrase_terms)
-    return search.match_phrase(indexing.postings_for(occurrences, terms), terms)
+    return search.match_phrase(indexing.postings_of(indexing.only_terms(occurrences, terms)), terms)
 
 
 def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fuzzy search, every film that has a term within a few edits of each of its terms."""
     terms, occurrences, analyzer = _analyse(spark, data_dir, "fuzzy")
     expansions = search.close_terms(terms, analyzer.known_terms())
-    return search.match_fuzzy(indexing.postings_for(occurrences, expansions), expansions)
+    return search.match_fuzzy(indexing.frequencies_of(indexing.only_terms(occurrences, expansions)), expansions)
 
 
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search that names a film, the ten others whose descriptions best match its most telling terms."""
     films = read_table(spark, data_dir, "film_work")
     analyzer = Analyzer.of(films.select(F.col("description").alias("text")), read_table(spark, data_dir, "stop_words"))
-    postings = materialize(indexing.text_postings(films, analyzer, ["description"]).drop("positions"), "postings")
+    postings = materialize(indexing.frequencies_of(indexing.term_occurrences(films, analyzer, ["description"])), "postings")
     models = saved_searches(spark, data_dir, "like").select("search_id", F.col("query_text").alias("id"))
     return search.similar_films(postings, models)
 

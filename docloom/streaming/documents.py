@@ -126,8 +126,8 @@ class SearchAlerts(StreamJob):
     def process(self, batch: DataFrame, token: str) -> None:
         entry = ("entry_id", "id", "loaded_at")
         analyzer = Analyzer.of(indexing.document_texts(batch), self._stop_words)
-        postings = indexing.postings_for(indexing.term_occurrences(batch, analyzer, keys=entry), self._terms)
-        alerts = match_all(postings, self._terms, entry).select(
+        sought = indexing.only_terms(indexing.term_occurrences(batch, analyzer, keys=entry), self._terms)
+        alerts = match_all(indexing.frequencies_of(sought), self._terms, entry).select(
             "search_id",
             "id",
             F.col("entry_id").alias("first_entry_id"),
