@@ -22,6 +22,16 @@ from docloom.sinks.search_server import HttpTransport, SearchServer, deliver, dr
 from docloom.sources.catalog import read_checked_catalog
 from docloom.sources.tables import read_table
 
+__all__ = [
+    "bulk_action_pairs",
+    "bulk_export",
+    "bulk_load",
+    "bulk_request_report",
+    "bulk_validate",
+    "search_server_delivery",
+    "unknown_field_census",
+]
+
 
 def bulk_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the catalogue as bulk request files, and return their pairs of lines as read back."""

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.operators.credits import duplicate_people, film_components, popularity
 from docloom.sources.catalog import read_catalog
 
+__all__ = ["credit_components", "credit_rank", "namesake_clusters"]
+
 
 def credit_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of films that share no people with other groups, so that each can be moved or rebuilt alone."""

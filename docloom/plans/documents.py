@@ -16,6 +16,18 @@ from docloom.operators.paging import backlog, pack_pages, skipped_by_time_cursor
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 
+__all__ = [
+    "change_fanout",
+    "cursor_backlog",
+    "film_change_times",
+    "film_documents",
+    "next_changed_page",
+    "order_documents",
+    "packed_pages",
+    "person_documents",
+    "timestamp_cursor_gaps",
+]
+
 DEFAULT_CURSOR = Cursor(datetime(2023, 12, 1, tzinfo=UTC))
 
 ORDERS = Nesting(

@@ -13,6 +13,8 @@ from docloom.operators.sketches import distinct_sketch, frequent_values, percent
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 
+__all__ = ["approx_commit_lag", "approx_field_cardinality", "approx_hot_people", "approx_people_per_genre"]
+
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of occurrences and about how many distinct terms or values each index field has."""

@@ -18,6 +18,17 @@ from docloom.sinks.releases import publish
 from docloom.sources.catalog import read_catalog, read_checked_catalog
 from docloom.sources.tables import read_table
 
+__all__ = [
+    "corpus_index",
+    "field_lengths",
+    "index_incremental_update",
+    "inverted_index",
+    "keyword_index",
+    "nested_people",
+    "search_index_build",
+    "term_dictionary",
+]
+
 OLD_INDEX_END = datetime(2023, 9, 1, tzinfo=UTC)
 
 

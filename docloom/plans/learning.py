@@ -17,6 +17,8 @@ from docloom.scratch import materialize
 from docloom.sources.catalog import Catalog, read_catalog
 from docloom.sources.tables import read_table
 
+__all__ = ["description_topics", "genre_suggestion", "learned_synonyms", "rating_estimate"]
+
 TRAINING_END = datetime(2023, 1, 1, tzinfo=UTC)
 
 

@@ -14,6 +14,8 @@ from docloom.sinks.target import DocumentTarget
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 
+__all__ = ["compact_loaded_movies", "document_history", "load_batch_audit", "patch_person_names", "reconcile_target"]
+
 
 def compact_loaded_movies(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one current document per film, with its entry and the number of entries that it stands for."""

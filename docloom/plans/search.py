@@ -20,6 +20,21 @@ from docloom.session import concurrently
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 
+__all__ = [
+    "browse_by_rating",
+    "fuzzy_search",
+    "keyword_lookup",
+    "match_search",
+    "more_like_this",
+    "multi_field_search",
+    "nested_search",
+    "phrase_search",
+    "ranked_search",
+    "rating_facets",
+    "search_genre_facets",
+    "top_people_by_genre",
+]
+
 
 def saved_searches(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return read_table(spark, data_dir, "saved_searches").where(F.col("kind") == kind)

@@ -14,6 +14,8 @@ from docloom.sources.catalog import Catalog, read_catalog, read_checked_catalog
 from docloom.sources.database import Database
 from docloom.sources.tables import read_table
 
+__all__ = ["merge_source_edits", "missed_edits", "source_extract", "source_integrity_audit"]
+
 
 def _release(spark: SparkSession, catalog: Catalog, out_dir: str | None) -> Catalog:
     with Releases(spark, out_dir or scratch_folder(spark, "catalog")).new() as folder:

@@ -15,6 +15,18 @@ from docloom.streaming.edits import EditBursts, EditLanding, EditRates, RebuildQ
 from docloom.streaming.job import StreamJob
 from docloom.streaming.sync import ContinuousSync
 
+__all__ = [
+    "continuous_sync",
+    "stream_bulk_load",
+    "stream_edit_bursts",
+    "stream_edit_landing",
+    "stream_edit_rates",
+    "stream_genre_counts",
+    "stream_index_refresh",
+    "stream_search_alerts",
+    "stream_touched_films",
+]
+
 
 def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, out_dir: str | None, *inputs) -> DataFrame:
     return job(spark, out_dir or scratch_folder(spark, "stream"), *inputs).replay(read_table(spark, data_dir, job.source))

@@ -27,6 +27,17 @@ from docloom.sinks.target import Load
 from docloom.sources.catalog import Catalog, read_checked_catalog
 from docloom.sources.tables import read_table
 
+__all__ = [
+    "backfill_movies",
+    "full_reindex",
+    "incremental_sync",
+    "polling_sync_ledger",
+    "replay_failed_load",
+    "resume_after_stop",
+    "sync_after_edits",
+    "sync_drift_audit",
+]
+
 FIRST_POLL = datetime(2024, 1, 1, tzinfo=UTC)
 FIRST_BATCH_END = datetime(2023, 12, 1, tzinfo=UTC)
 

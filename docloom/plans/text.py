@@ -20,6 +20,15 @@ from docloom.sinks.releases import publish
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 
+__all__ = [
+    "analyzed_vocabulary",
+    "english_stems",
+    "russian_stems",
+    "stop_word_removal",
+    "text_tokens",
+    "unicode_word_tokens",
+]
+
 
 def text_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lower-case token of every title and description, with its position."""
