@@ -26,6 +26,9 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._hadoop_path)
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
@@ -55,11 +58,17 @@ class NewFolder:
         self.path = f"{parent.rstrip('/')}/{self.name}"
         self._shared = SharedPath(spark, self.path)
 
+    def hand_over(self, name: str, destination: str) -> None:
+        """Move the entry ``name``, if there is one, from this folder into the folder ``destination``."""
+        entry, moved = (SharedPath(self._shared.spark, f"{folder}/{name}") for folder in (self.path, destination))
+        if entry.exists() and not entry._file_system.rename(entry._hadoop_path, moved._hadoop_path):
+            raise OSError(f"could not move {entry.path} to {moved.path}")
+
     def remove(self) -> None:
         self._shared._file_system.delete(self._shared._hadoop_path, True)
 
     def remove_on_exit(self) -> None:
-        self._shared._file_system.mkdirs(self._shared._hadoop_path)
+        self._shared.make_folder()
         self._shared._file_system.deleteOnExit(self._shared._hadoop_path)
 
 

@@ -10,7 +10,6 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 # Lengths of time in microseconds.
 SECOND = 1_000_000
 HOUR = 3600 * SECOND
-DAY = 24 * HOUR
 
 
 def to_micros(moment: datetime) -> int:

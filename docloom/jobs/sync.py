@@ -14,9 +14,11 @@ from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.times import instant
 from docloom.model import DOCUMENT_TYPES, POLL_SECONDS
 from docloom.operators.changes import changed_documents, due_keys
-from docloom.operators.films import FILMS
-from docloom.operators.nesting import CHANGE_TIME, Nesting
-from docloom.scratch import scratch_scope
+from docloom.operators.films import FILMS, rejection_reason
+from docloom.operators.nesting import CHANGE_TIME, Nesting, nest
+from docloom.operators.versions import compare_documents
+from docloom.retry import Backoff
+from docloom.scratch import materialize, scratch_scope
 from docloom.sinks.search_server import SearchServer, deliver
 from docloom.sinks.state import CursorStore
 from docloom.sinks.target import DocumentTarget, Load
@@ -61,8 +63,8 @@ class Sync:
         """Handle the due documents in one batch, or return None if there are none.
 
         ``limit`` and ``until`` end the batch early, after so many documents or at that change time.
-        ``complete_until`` is for a catalogue that was copied while it changed: newer documents are loaded, but
-        the cursor stops there, so the next poll builds them again.
+        ``complete_until`` is for a source whose newest changes may not all be visible yet: newer documents are
+        loaded, but the cursor stops there, so the next poll looks at that stretch again.
         """
         if not catalog.has_films():
             log.warning("the source has no films; nothing is loaded")
@@ -89,7 +91,9 @@ class Sync:
         log.info("batch %d: %d loaded, %d quarantined", load.batch_no, load.n_loaded, load.n_rejected)
         return load
 
-    def poll_database(self, spark: SparkSession, database: Database) -> Load | None:
+    def poll_database(
+        self, spark: SparkSession, database: Database, limit: int | None = None, complete_until: datetime | None = None
+    ) -> Load | None:
         """One poll of a running database. If nothing has changed it costs one small query.
 
         The five tables cannot be scanned in one transaction. So the newest stamp is taken first and the cursor
@@ -99,7 +103,24 @@ class Sync:
         cursor = self.state.load() or ORIGIN
         if newest is None or newest < cursor.at or cursor == Cursor(newest):
             return None
-        return self.poll(database.snapshot(spark), complete_until=newest)
+        return self.poll(database.snapshot(spark), limit, complete_until=min(newest, complete_until or newest))
+
+    def repair(self, catalog: Catalog) -> DataFrame:
+        """Make the target equal to a fresh load by rewriting only what differs. Returns their ``(id, status)``.
+
+        This catches up with what no cursor sees: deletes, link edits and backdated edits. The cursor stays.
+        """
+        tables = catalog.tables()
+        expected = nest(self.nesting, tables).where(ORIGIN.precedes() & rejection_reason().isNull())
+        wrong = compare_documents(self.target.documents(), expected).select("id", "status")
+        if not catalog.has_films():
+            log.warning("the source has no films; the target is left as it is")
+            return wrong.where(F.lit(False))
+        wrong = materialize(wrong, "wrong-documents")
+        if not wrong.isEmpty():
+            ids = wrong.select("id")
+            self.target.refresh(ids, nest(self.nesting, tables, ids).where(ORIGIN.precedes()))
+        return wrong
 
 
 def forward_to(server: SearchServer, refused_dir: str) -> Callable[[DataFrame], None]:
@@ -122,11 +143,15 @@ def keep_polling(
     n_polls: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
 ) -> None:
-    """Poll for ever, or ``n_polls`` times, with a pause in between. Small batches are folded as they pile up."""
-    for poll_no in count(1):
+    """Poll for ever, or ``n_polls`` times, with a pause in between. An outage of any length is waited out."""
+
+    def turn() -> None:
         with scratch_scope(spark):
             poll(sync)
             sync.target.table.prepare(None)
+
+    for poll_no in count(1):
+        Backoff(retries=None, sleep=sleep).call(turn)
         if poll_no == n_polls:
             return
         sleep(POLL_SECONDS)

@@ -30,15 +30,9 @@ CONTENT_FIELDS = tuple(field for field in DOCUMENT_FIELDS if field != "id")
 LISTED_ROLES = ("actor", "writer", "director")
 
 # Index fields. A dot reaches into nested objects, except in "title.raw", which is the unanalysed title.
-TEXT_FIELDS = (
-    "title",
-    "description",
-    "director",
-    "actors_names",
-    "writers_names",
-    "actors.name",
-    "writers.name",
-)
+PROSE_FIELDS = ("title", "description")
+NAME_FIELDS = ("director", "actors_names", "writers_names", "actors.name", "writers.name")
+TEXT_FIELDS = PROSE_FIELDS + NAME_FIELDS
 KEYWORD_FIELDS = ("id", "genre", "title.raw", "actors.id", "writers.id")
 NESTED_FIELDS = ("actors", "writers")
 NUMBER_FIELDS = ("imdb_rating",)

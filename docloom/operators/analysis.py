@@ -4,7 +4,7 @@ Every token passes every stage; no language is detected. Functions take rows wit
 their other columns.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from docloom.functions.english import english_stem
 from docloom.functions.russian import russian_stem
 from docloom.functions.tokens import tokenize
 from docloom.functions.unicode_words import split_overlong, token_type, unicode_words
-from docloom.operators.sizing import broadcast_if_small, fits_broadcast, spread, spread_by
+from docloom.operators.sizing import broadcast_if_small, fits_broadcast, measured, spread, spread_by
 from docloom.scratch import materialize
 
 # Bounds on the part of a large vocabulary that is broadcast: so many tokens at most, of so many bytes each.
@@ -124,6 +124,11 @@ class Analyzer:
     def known_terms(self) -> DataFrame:
         return self.vocabulary.where(F.col("term").isNotNull()).select("term").distinct()
 
+    def narrowed_to(self, wanted: DataFrame) -> "Analyzer":
+        """An analyzer that finds each ``term`` in ``wanted`` and may skip all others, with a far smaller vocabulary."""
+        vocabulary = self.vocabulary.join(broadcast_if_small(wanted.select("term")), "term", "left_semi")
+        return replace(self, vocabulary=measured(vocabulary, "vocabulary"))
+
     def terms(self, texts: DataFrame) -> DataFrame:
         """Like ``analyse_texts``, for texts from the corpus. The rows keep their partitioning.
 

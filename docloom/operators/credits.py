@@ -61,27 +61,21 @@ def duplicate_people(catalog: Catalog) -> DataFrame:
 
     The namesakes of a film are each tied to one of them, which connects them without listing their pairs.
     """
-    named = catalog.person.select(
-        F.col("id").alias("person_id"), "full_name", F.array_join(tokenize(F.col("full_name")), " ").alias("name")
-    )
-    people = numbered(named).where(F.col("name") != "")
-    shared_names = people.groupBy("name").count().where(F.col("count") > 1).select("name")
-    namesakes = lookup(people, measured(shared_names, "shared-names"), "name", "left_semi").drop("full_name")
-    credits = materialize(
-        lookup(catalog.person_film_work, measured(namesakes, "namesakes"), "person_id")
-        .select(F.col("film_work_id").alias("id"), "name", "node")
-        .distinct(),
-        "namesake-credits",
-    )
+    name = F.array_join(tokenize(F.col("full_name")), " ").alias("name")
+    people = numbered(catalog.person.select(F.col("id").alias("person_id"), "full_name", name))
+    shared_names = people.where(F.col("name") != "").groupBy("name").count().where(F.col("count") > 1)
+    namesakes = lookup(people, measured(shared_names.select("name"), "shared-names"), "name", "left_semi")
+    credits = lookup(catalog.person_film_work, measured(namesakes.drop("full_name"), "namesakes"), "person_id")
+    credits = materialize(credits.select(F.col("film_work_id").alias("id"), "name", "node"), "namesake-credits")
     meetings = (
         credits.groupBy("id", "name")
-        .agg(F.min("node").alias("a"), F.count("*").alias("n_namesakes"))
-        .where(F.col("n_namesakes") > 1)
+        .agg(F.min("node").alias("a"), F.max("node").alias("last"))
+        .where(F.col("a") != F.col("last"))
     )
-    meetings = lookup(measured(meetings, "meetings"), catalog.film_work.select("id"), "id", "left_semi")
+    meetings = lookup(materialize(meetings, "meetings"), catalog.film_work.select("id"), "id", "left_semi")
     edges = lookup(credits, meetings, ["id", "name"]).select("a", F.col("node").alias("b"))
 
-    members = materialize(people.join(connected_components(edges), "node"), "members")
+    members = materialize(lookup(people, measured(connected_components(edges), "components"), "node"), "members")
     clusters = members.groupBy("component").agg(
         F.min("person_id").alias("cluster_id"), F.count("*").alias("cluster_size")
     )

@@ -1,6 +1,5 @@
 """The film catalogue as documents, and the cleaned-up views of its links that other operators start from."""
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,7 @@ from docloom.operators.changes import changed_documents, due_keys
 from docloom.operators.joins import lookup
 from docloom.operators.nesting import Branch, ListField, Nesting, nest
 from docloom.operators.ranking import top_per_group
+from docloom.operators.sizing import measured
 from docloom.sources.catalog import Catalog
 
 GENRES = Branch(
@@ -81,14 +81,14 @@ def loadable_documents(catalog: Catalog) -> DataFrame:
     return due_documents(catalog).where(rejection_reason().isNull())
 
 
-def known_credits(catalog: Catalog, roles: Sequence[str] | None = None) -> DataFrame:
-    """``(id, person_id, role)`` for the credits whose film and person both exist. Repeats stay."""
-    credits = catalog.person_film_work.select(F.col("film_work_id").alias("id"), "person_id", "role")
-    if roles is not None:
-        credits = credits.where(F.col("role").isin(*roles))
-    people = catalog.person.select(F.col("id").alias("person_id"))
-    of_known_people = lookup(credits, people, "person_id", "left_semi")
-    return lookup(of_known_people, catalog.film_work.select("id"), "id", "left_semi", keys_like=credits)
+def with_only_people(catalog: Catalog, ids: DataFrame) -> Catalog:
+    """The catalogue with just the people in ``ids``, a single column of distinct keys, and just their credits."""
+    ids = measured(ids, "chosen-people")
+    return replace(
+        catalog,
+        person=measured(lookup(catalog.person, ids.toDF("id"), "id", "left_semi"), "people"),
+        person_film_work=lookup(catalog.person_film_work, ids.toDF("person_id"), "person_id", "left_semi"),
+    )
 
 
 def films_with_genres(catalog: Catalog) -> DataFrame:

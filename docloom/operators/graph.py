@@ -1,11 +1,24 @@
 """Connected components and PageRank over undirected edges ``(a, b)`` between numbered nodes."""
 
-from pyspark.sql import DataFrame
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
-from docloom.operators.sizing import measured
+from docloom.operators.sizing import hashed_if_small, measured, shuffle_partitions
 from docloom.scratch import materialize
+from docloom.session import concurrently
+
+# The task function below travels with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Contraction stops when no more edges than this are left: 16 MB, which one task labels in less than a second.
+REMAINDER_EDGES = 1_000_000
 
 DAMPING = 0.85
 
@@ -22,17 +35,12 @@ def numbered(rows: DataFrame) -> DataFrame:
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    def arc(source: str, target: str):
+    def arc(source: str, target: str) -> Column:
         return F.struct(F.col(source).alias("node"), F.col(target).alias("neighbour"))
 
     return edges.select(F.inline(F.array(arc("a", "b"), arc("b", "a"))))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "edges")
-
-
 def _contract(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Merge each node into the least hash among itself and its neighbours. Returns the merges and new edges.
 
@@ -41,8 +49,22 @@ def _contract(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     least_hash = F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour")))
     merges = materialize(_both_ways(edges).groupBy("node").agg(least_hash.alias("parent")), "merges")
     moved = lookup(edges, merges.toDF("a", "new_a"), "a")
-    moved = lookup(moved, merges.toDF("b", "new_b"), "b", keys_like=edges)
-    return merges, _simple(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+    moved = lookup(moved, merges.toDF("b", "new_b"), "b", keys_like=edges).where(F.col("new_a") != F.col("new_b"))
+    ends = (F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+    return merges, materialize(moved.select(*ends).distinct(), "edges")
+
+
+def _merge_remainder(edges: pa.Table) -> pa.Table:
+    """Merge each node into the least of its component, by hooking roots together and shortening the paths."""
+    nodes, ends = np.unique(np.concatenate([edges["a"].to_numpy(), edges["b"].to_numpy()]), return_inverse=True)
+    parent, ends = np.arange(len(nodes)), ends.reshape(2, -1)
+    while ends.size:
+        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+        while (parent[parent] != parent).any():
+            parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.table({"node": nodes, "parent": nodes[parent]})
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,52 +74,75 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020). The graph shrinks by a constant factor per step, so even a chain takes logarithmically many.
     """
     levels = []
-    edges = _simple(edges)
-    while not levels or not edges.isEmpty():
+    edges = materialize(edges.where(F.col("a") != F.col("b")), "edges")
+    while not levels or edges.count() > REMAINDER_EDGES:
         merges, edges = _contract(edges)
         levels.append(merges)
+    remainder = edges.groupBy().applyInArrow(_merge_remainder, "node bigint, parent bigint")
+
+    def own_label(depth: int) -> Column:
+        return F.struct(F.lit(depth).alias("depth"), "parent")
 
-    components = None
+    components = materialize(remainder, "merges").select("node", own_label(len(levels)).alias("component"))
     for depth, merges in reversed(list(enumerate(levels))):
-        label = F.struct(F.lit(depth).alias("depth"), "parent")
-        if components is not None:
-            above = measured(components, "components").toDF("parent", "component")
-            merges, label = lookup(merges, above, "parent", "left"), F.coalesce("component", label)
-        components = merges.select("node", label.alias("component"))
+        above = measured(components, "components").toDF("parent", "component")
+        label = F.coalesce("component", own_label(depth)).alias("component")
+        components = lookup(merges, above, "parent", "left").select("node", label)
     return components
 
 
-def page_rank(edges: DataFrame, iterations: int) -> DataFrame:
-    """``(node, degree, score)`` after exactly so many iterations from a score of 1 for every node."""
-    arcs = _both_ways(_simple(edges))
-    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
-    n_shards = F.ceil(F.col("degree") / NEIGHBOURS_PER_SHARD)
-    hubs = measured(degrees.where(n_shards > 1), "hubs")
-    shard = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), n_shards))
-    adjacency = materialize(
-        lookup(arcs, hubs, "node", "left")
-        .groupBy("node", shard.alias("shard"))
-        .agg(F.collect_list("neighbour").alias("neighbours")),
-        "adjacency",
+def _degrees(arcs: DataFrame) -> DataFrame:
+    return arcs.groupBy("node").agg(F.count("*").alias("degree"))
+
+
+def _n_shards() -> Column:
+    return F.ceil(F.col("degree") / NEIGHBOURS_PER_SHARD)
+
+
+def _adjacency(arcs: DataFrame) -> DataFrame:
+    """Stored ``(node, shard, neighbours)`` for distinct ``(node, neighbour)``."""
+    hubs = measured(_degrees(arcs).where(_n_shards() > 1), "hubs")
+    shard = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), _n_shards())).alias("shard")
+    shards = lookup(arcs, hubs, "node", "left").groupBy("node", shard)
+    return materialize(shards.agg(F.collect_list("neighbour").alias("neighbours")), "adjacency")
+
+
+def _pass_on(scores: DataFrame, adjacency: DataFrame) -> DataFrame:
+    """From the ``previous`` and current ``score`` of one side, those of the other side one iteration later."""
+    values = ("previous", "score")
+    shard = F.explode(F.sequence(F.lit(0), _n_shards() - 1)).alias("shard")
+    shares = scores.select("node", shard, *((F.col(value) / F.col("degree")).alias(value) for value in values))
+    return (
+        adjacency.join(hashed_if_small(shares, size_of=adjacency), ["node", "shard"])
+        .select(F.explode("neighbours").alias("node"), *values)
+        .groupBy("node")
+        .agg(F.count("*").alias("degree"), *((1 - DAMPING + DAMPING * F.sum(value)).alias(value) for value in values))
     )
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    adjacency = adjacency.repartition(partitions, "node", "shard").persist()
+
+
+def page_rank(edges: DataFrame, iterations: int) -> DataFrame:
+    """``(node, degree, score)`` after exactly so many iterations from a score of 1, in a bipartite graph.
+
+    No node may occur both as ``a`` and as ``b``. A side's scores then depend only on the other side's. So each
+    pass carries two successive iterations across in one direction, which walks every edge once instead of twice.
+    """
+    spark = edges.sparkSession
+    edges = materialize(edges.distinct(), "edges")
+    arcs = [edges.select(*ends).toDF("node", "neighbour") for ends in (("a", "b"), ("b", "a"))]
+    stored = concurrently(spark, *(partial(_adjacency, side) for side in arcs))
+    sides = [side.repartition(shuffle_partitions(spark), "node", "shard").persist() for side in stored]
     try:
-        scores = degrees.withColumn("score", F.lit(1.0))
-        for iteration in range(1, iterations + 1):
-            shares = scores.select(
-                "node",
-                F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("shard"),
-                (F.col("score") / F.col("degree")).alias("share"),
-            )
-            scores = (
-                adjacency.join(shares.hint("shuffle_hash"), ["node", "shard"])
-                .select(F.explode("neighbours").alias("node"), "share")
-                .groupBy("node")
-                .agg(F.count("*").alias("degree"), (1 - DAMPING + DAMPING * F.sum("share")).alias("score"))
-            )
-            if iteration % ITERATIONS_PER_STORE == 0 or iteration == iterations:
+        start = F.lit(1.0)
+        scores = _degrees(arcs[0]).withColumns({"previous": start, "score": start})
+        for iteration in range(iterations):
+            scores = _pass_on(scores, sides[iteration % 2])
+            if iteration == 0:
+                scores = scores.withColumn("previous", start)
+            if (iterations - 1 - iteration) % ITERATIONS_PER_STORE == 0:
                 scores = materialize(scores, "scores")
-        return scores
+        one_ahead = _pass_on(scores, sides[iterations % 2])
+        other_side = one_ahead.select("node", "degree", (F.col("previous") if iterations else start).alias("score"))
+        return scores.drop("previous").union(materialize(other_side, "scores"))
     finally:
-        adjacency.unpersist()
+        for side in sides:
+            side.unpersist()

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions.ratings import index_rating
-from docloom.model import KEYWORD_FIELDS, NESTED_FIELDS, NUMBER_FIELDS, RAW_SUFFIX, TEXT_FIELDS, is_list
+from docloom.model import KEYWORD_FIELDS, NESTED_FIELDS, NUMBER_FIELDS, PROSE_FIELDS, RAW_SUFFIX, TEXT_FIELDS, is_list
 from docloom.operators.analysis import Analyzer
 from docloom.operators.sizing import broadcast_if_small, spread_by
+from docloom.scratch import materialize
 from docloom.sources.catalog import Catalog
 
 
@@ -40,12 +41,17 @@ def document_texts(
 
 def film_texts(catalog: Catalog) -> DataFrame:
     """``(id, field, text)`` for each title and description."""
-    return document_texts(catalog.film_work, ("title", "description")).drop("elem")
+    return document_texts(catalog.film_work, PROSE_FIELDS).drop("elem")
+
+
+def person_texts(catalog: Catalog) -> DataFrame:
+    """``(id, text)`` for each person's name."""
+    return catalog.person.select("id", F.col("full_name").alias("text"))
 
 
 def catalog_texts(catalog: Catalog) -> DataFrame:
     """Every ``text`` that the catalogue's documents can hold, with each name once instead of once per film."""
-    return film_texts(catalog).select("text").union(catalog.person.select("full_name"))
+    return film_texts(catalog).select("text").union(person_texts(catalog).select("text"))
 
 
 def term_occurrences(
@@ -88,47 +94,57 @@ def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(wanted.select("field", "term")), ["field", "term"], "left_semi")
 
 
-def frequencies_for(occurrences: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``(field, term, id, tf)`` for the wanted terms, with all other terms counted together under a null term.
+def field_profiles(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All that ranking needs of occurrences or postings: stored ``(id, field, n_terms, found)``.
 
-    That is all that ranking needs, because it keeps the length of each field.
+    ``n_terms`` is the field's whole length, and ``found`` holds the ``(term, tf)`` of its ``wanted`` terms.
     """
     terms = wanted.select("field", "term", F.col("term").alias("wanted_term")).distinct()
-    marked = occurrences.join(broadcast_if_small(terms), ["field", "term"], "left")
-    return frequencies_of(marked.select("field", F.col("wanted_term").alias("term"), "id"))
+    profiles = (
+        rows.join(broadcast_if_small(terms), ["field", "term"], "left")
+        .groupBy("id", "field", F.col("wanted_term").alias("term"))
+        .agg((F.sum("tf") if "tf" in rows.columns else F.count("*")).alias("tf"))
+        .groupBy("id", "field")
+        .agg(
+            F.sum("tf").alias("n_terms"),
+            F.collect_list(F.when(F.col("term").isNotNull(), F.struct("term", "tf"))).alias("found"),
+        )
+    )
+    return materialize(profiles, "field-profiles")
 
 
-def _lengths(postings: DataFrame) -> DataFrame:
-    return postings.groupBy("id", "field").agg(
-        F.sum("tf").alias("n_terms"), F.count("*").alias("n_distinct_terms")
-    )
+def field_totals(lengths: DataFrame) -> DataFrame:
+    """``(field, n_documents, mean_length)``. It has one row per text field, so it can always be broadcast."""
+    mean_length = (F.sum("n_terms") / F.count("*")).alias("mean_length")
+    return F.broadcast(lengths.groupBy("field").agg(F.count("*").alias("n_documents"), mean_length))
 
 
-def _field_totals(postings: DataFrame) -> DataFrame:
-    """One row per text field, so it can always be broadcast."""
-    return F.broadcast(
-        _lengths(postings)
-        .groupBy("field")
-        .agg(F.count("*").alias("n_documents"), (F.sum("n_terms") / F.count("*")).alias("mean_length"))
-    )
+def idf() -> Column:
+    """The weight that BM25 gives a term that ``doc_freq`` of ``n_documents`` hold."""
+    return F.log(1 + (F.col("n_documents") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
 
 
 def lengths_of(postings: DataFrame) -> DataFrame:
     """``(id, field, n_terms, n_distinct_terms, relative_length)`` for each field that has a term."""
-    lengths = _lengths(postings)
+    counts = (F.sum("tf").alias("n_terms"), F.count("*").alias("n_distinct_terms"))
+    lengths = materialize(postings.groupBy("id", "field").agg(*counts), "lengths")
     relative = (F.col("n_terms") / F.col("mean_length")).alias("relative_length")
-    return lengths.join(_field_totals(postings), "field").select(*lengths.columns, relative)
+    return lengths.join(field_totals(lengths), "field").select(*lengths.columns, relative)
 
 
 def dictionary_of(postings: DataFrame) -> DataFrame:
-    """``(field, term, doc_freq, total_freq, max_tf, idf)`` for each term, with the weight that BM25 gives it."""
-    counts = (
-        postings.where(F.col("term").isNotNull())
-        .groupBy("field", "term")
+    """``(field, term, doc_freq, total_freq, max_tf, idf)`` for each term.
+
+    One pass over the postings counts both the terms and, under a null term, the documents of each field.
+    """
+    tallies = (
+        postings.groupingSets([["field", "term"], ["field", "id"]], "field", "term", "id")
         .agg(F.count("*").alias("doc_freq"), F.sum("tf").alias("total_freq"), F.max("tf").alias("max_tf"))
+        .drop("id")
     )
-    idf = F.log(1 + (F.col("n_documents") - F.col("doc_freq") + 0.5) / (F.col("doc_freq") + 0.5))
-    return counts.join(_field_totals(postings), "field").select(*counts.columns, idf.alias("idf"))
+    tallies = materialize(tallies, "term-tallies")
+    totals = field_totals(tallies.where(F.col("term").isNull()).withColumnRenamed("total_freq", "n_terms"))
+    return tallies.where(F.col("term").isNotNull()).join(totals, "field").select(*tallies.columns, idf().alias("idf"))
 
 
 def posting_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.sizing import fits_broadcast, shuffle_partitions
+from docloom.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions
 from docloom.operators.sketches import frequent_values
 
 # No key with less than this share of the rows is salted, which keeps the list of hot keys to a few hundred.
@@ -46,6 +46,7 @@ def lookup(
     if fits_broadcast(rows):
         return rows.join(table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi"), keys, how)
 
+    table = hashed_if_small(table)
     key_hash = F.xxhash64(*keys)
     hot = _salt_counts(rows if keys_like is None else keys_like, key_hash)
     if not hot:

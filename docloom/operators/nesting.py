@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
-from docloom.operators.sizing import fits_broadcast, measured
+from docloom.operators.sizing import estimated_bytes, fits_broadcast, measured
 
 Tables = Mapping[str, DataFrame]
 
 CHANGE_TIME = "last_update_at"
 
+# If more than about this share of the documents is wanted, picking out their links costs more than it saves.
+SELECTIVE_SHARE = 0.25
+
 
 @dataclass(frozen=True)
 class ListField:
@@ -74,23 +77,31 @@ def distinct_names(names: Column) -> Column:
     return F.array_sort(F.array_distinct(names))
 
 
-def _member_set(field: ListField) -> Column:
-    """Aggregates the distinct members of a list by id, with an unknown member last."""
-    member = F.struct(F.col("id").isNull().alias("unknown"), "id", "name")
-    wanted = member if field.role is None else F.when(F.col("role") == field.role, member)
-    return F.sort_array(F.collect_set(wanted))
+def _member_set(branch: Branch) -> Column:
+    """Aggregates the distinct members that any list shows, by id and with an unknown member last."""
+    roles = {field.role for field in branch.lists}
+    is_known = F.col("is_known")
+    member = F.struct(is_known.isNull(), F.when(is_known, F.col("member_id")).alias("id"), "name", "role")
+    listed = member if None in roles else F.when(F.col("role").isin(sorted(roles)), member)
+    return F.sort_array(F.collect_set(listed))
+
+
+def _list_value(field: ListField, members: Column) -> Column:
+    if field.role is not None:
+        members = F.filter(members, lambda member: member["role"] == field.role)
+    if not field.objects:
+        return distinct_names(members["name"])
+    objects = F.arrays_zip(members["id"].alias("id"), members["name"].alias("name"))
+    return objects if field.role is not None else F.array_distinct(objects)
 
 
-def _list_value(field: ListField) -> Column:
-    members = F.col(field.name)
-    if field.objects:
-        values = F.arrays_zip(members["id"].alias("id"), members["name"].alias("name"))
-        unknown = F.struct(F.lit(None).alias("id"), F.lit(None).alias("name"))
-    else:
-        values = distinct_names(members["name"])
-        unknown = F.lit(None)
-    filled = F.when(F.size(members) > 0, values)
-    return filled if field.role is not None else filled.otherwise(F.array(unknown))
+def _or_placeholder(field: ListField) -> Column:
+    """The list, or what stands for it in a document that has no link for it."""
+    filled = F.when(F.size(field.name) > 0, F.col(field.name))
+    if field.role is not None:
+        return filled
+    unknown = F.struct(F.lit(None).alias("id"), F.lit(None).alias("name")) if field.objects else F.lit(None)
+    return filled.otherwise(F.array(unknown))
 
 
 def _branch_stamp(branch: Branch) -> str:
@@ -100,7 +111,7 @@ def _branch_stamp(branch: Branch) -> str:
 def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFrame | None) -> DataFrame:
     members = tables[branch.member_table].select(
         F.col(branch.member_key).alias("member_id"),
-        F.col(branch.member_key).alias("id"),
+        F.lit(True).alias("is_known"),
         F.col(branch.member_name).alias("name"),
         *([nesting.stamp] if nesting.stamp else []),
     )
@@ -109,11 +120,14 @@ def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFra
         links = lookup(links, only.toDF("root_id"), "root_id", "left_semi")
         if not fits_broadcast(members):
             links = measured(links, "links")
-    aggregates = [_member_set(field).alias(field.name) for field in branch.lists]
-    if nesting.stamp:
-        aggregates.append(F.max(nesting.stamp).alias(_branch_stamp(branch)))
-    linked = lookup(links, members, "member_id", "left")
-    return linked.groupBy(F.col("root_id").alias(nesting.key)).agg(*aggregates)
+    stamp = [F.max(nesting.stamp).alias(_branch_stamp(branch))] if nesting.stamp else []
+    return (
+        lookup(links, members, "member_id", "left")
+        .groupBy(F.col("root_id").alias(nesting.key))
+        .agg(_member_set(branch).alias("_members"), *stamp)
+        .withColumns({field.name: _list_value(field, F.col("_members")) for field in branch.lists})
+        .drop("_members")
+    )
 
 
 def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> DataFrame:
@@ -125,12 +139,14 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
     """
     documents = tables[nesting.root_table]
     if only is not None:
+        is_selective = estimated_bytes(only) < SELECTIVE_SHARE * estimated_bytes(documents.select(nesting.key))
         documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi")
+        only = only if is_selective else None
     values = {field: F.col(column) for field, column in nesting.columns.items()}
     for branch in nesting.branches:
         # The planner takes a list for a few bytes, and without the hint might broadcast all of them.
         documents = documents.join(_fold_branch(nesting, branch, tables, only).hint("merge"), nesting.key, "left")
-        values.update({field.name: _list_value(field) for field in branch.lists})
+        values.update({field.name: _or_placeholder(field) for field in branch.lists})
     result = [values[field].alias(field) for field in nesting.fields]
     if nesting.stamp:
         stamps = [nesting.stamp, *map(_branch_stamp, nesting.branches)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
-from docloom.operators.sizing import measured
+from docloom.operators.sizing import broadcast_if_small, measured, spread_by
 from docloom.scratch import materialize
 
 # A feature that every film has. Its weights are the priors, so films without any text are scored too.
@@ -40,7 +40,7 @@ def label_weights(features: DataFrame, examples: DataFrame) -> DataFrame:
     the vocabulary nor the labels have to fit one machine.
     """
     counts = materialize(
-        features.join(examples, "id")
+        features.join(broadcast_if_small(examples), "id")
         .select("feature", F.posexplode("labels").alias("elem", "label"))
         .groupBy("feature", "label")
         .agg(F.count("*").alias("n_both"), F.count_if(F.col("elem") == 0).alias("n_first"))
@@ -65,7 +65,7 @@ def likeliest_labels(features: DataFrame, weights: DataFrame) -> DataFrame:
     """``(id, label, confidence)``: each film's most probable label under ``label_weights``, and that probability."""
     best = F.min(F.struct((-F.col("log_odds")).alias("against"), "label"))
     return (
-        lookup(features, materialize(weights, "label-weights"), "feature")
+        lookup(spread_by(features, "id"), materialize(weights, "label-weights"), "feature")
         .select("id", F.inline("weights"))
         .groupBy("id", "label")
         .agg(F.sum("weight").alias("log_odds"))

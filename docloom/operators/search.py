@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docloom.functions.ratings import index_rating
 from docloom.model import NESTED_FIELDS
 from docloom.operators.analysis import Analyzer, analyse_texts
-from docloom.operators.indexing import dictionary_of, lengths_of
+from docloom.operators.indexing import field_profiles, field_totals, idf
 from docloom.operators.joins import lookup
 from docloom.operators.ranking import top_per_group
 from docloom.operators.sizing import broadcast_if_small, measured, spread_by
@@ -66,17 +66,14 @@ def match_all(postings: DataFrame, terms: DataFrame, keys: Sequence[str] = ("id"
     return _complete(found.groupBy("search_id", *keys), F.sum("tf").alias("n_occurrences"))
 
 
-def match_phrase(postings: DataFrame, terms: DataFrame) -> DataFrame:
+def match_phrase(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
     """``(search_id, id, n_matches, first_elem, first_pos)`` for the films that hold the ``phrase_terms``.
 
     Each occurrence of a term votes for the place where the phrase would have to start, so positions are never
     compared in pairs.
     """
-    votes = (
-        postings.join(broadcast_if_small(terms), _TERM)
-        .select("search_id", "id", "n_terms", "offset", F.inline("positions"))
-        .groupBy("search_id", "id", "elem", (F.col("pos") - F.col("offset")).alias("start"))
-    )
+    found = occurrences.join(broadcast_if_small(terms), _TERM)
+    votes = found.groupBy("search_id", "id", "elem", (F.col("pos") - F.col("offset")).alias("start"))
     first = F.min(F.struct("elem", "start"))
     return (
         _complete(votes)
@@ -147,19 +144,24 @@ def match_fuzzy(postings: DataFrame, expansions: DataFrame) -> DataFrame:
     )
 
 
-def bm25_scores(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(search_id, field, id, score, n_shared)`` for each film that has any of a search's terms.
+def _term_weights(profiles: DataFrame) -> DataFrame:
+    """``(field, term, idf, mean_length)`` for the terms that were found in any of the ``field_profiles``."""
+    weights = (
+        profiles.select("field", F.explode("found.term").alias("term"))
+        .groupBy(*_TERM)
+        .agg(F.count("*").alias("doc_freq"))
+        .join(field_totals(profiles), "field")
+    )
+    return materialize(weights.select(*_TERM, idf().alias("idf"), "mean_length"), "term-weights")
 
-    ``postings`` is read several times and should be stored. A posting is weighed once, however many searches
-    ask for its term.
-    """
-    sought = broadcast_if_small(terms.select(*_TERM))
-    weights = dictionary_of(postings).join(sought, _TERM, "left_semi").select(*_TERM, "idf")
-    tf = F.col("tf")
-    weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * F.col("relative_length")))
+
+def _scores(profiles: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFrame:
+    """Films are partitioned before they meet the searches, so their many scores are never shuffled."""
+    found = spread_by(profiles.where(F.size("found") > 0), "id").select("id", "field", "n_terms", F.inline("found"))
+    tf, relative_length = F.col("tf"), F.col("n_terms") / F.col("mean_length")
+    weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
     return (
-        lookup(postings.join(sought, _TERM, "left_semi"), measured(weights, "term-weights"), _TERM)
-        .join(lengths_of(postings).select("id", "field", "relative_length"), ["id", "field"])
+        lookup(found, weights, _TERM)
         .select(*_TERM, "id", weight.alias("weight"))
         .join(broadcast_if_small(terms), _TERM)
         .groupBy("search_id", "field", "id")
@@ -167,6 +169,15 @@ def bm25_scores(postings: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
+def bm25_scores(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """``(search_id, field, id, score, n_shared)`` for each film that has any of a search's terms.
+
+    ``rows`` are all occurrences or all postings, because every term counts towards the length of its field.
+    """
+    profiles = field_profiles(rows, terms)
+    return _scores(profiles, _term_weights(profiles), terms)
+
+
 def _comparable(score: Column | str) -> Column:
     return F.round(score, SCORE_DECIMALS)
 
@@ -186,21 +197,28 @@ def best_field_hits(scores: DataFrame, fields: Sequence[str] = BEST_FIELDS, k: i
     merit = F.struct(_comparable("score"), -F.array_position(F.lit(list(fields)), F.col("field")))
     best = F.max_by(F.struct("field", "score"), merit)
     films = scores.groupBy("search_id", "id").agg(best["field"].alias("best_field"), best["score"].alias("score"))
-    films = materialize(films, "candidates")
     totals = films.groupBy("search_id").agg(F.count("*").alias("total_hits"))
     hits = best_hits(films, k).join(totals, "search_id")
     return hits.select("search_id", "place", "id", "best_field", "score", "total_hits")
 
 
-def similar_films(postings: DataFrame, models: DataFrame, k: int = TOP_HITS) -> DataFrame:
-    """For each ``(search_id, id)`` of a model film, the other films that best match its most telling terms."""
-    model_postings = materialize(postings.join(broadcast_if_small(models), "id"), "model-postings")
-    sought = broadcast_if_small(model_postings.select(*_TERM))
-    weighed = model_postings.join(dictionary_of(postings).join(sought, _TERM, "left_semi"), _TERM)
+def model_films(searches: DataFrame) -> DataFrame:
+    """``(search_id, id)`` for searches whose ``query_text`` names a film."""
+    return broadcast_if_small(searches.select("search_id", F.col("query_text").alias("id")))
+
+
+def similar_films(rows: DataFrame, model_postings: DataFrame, k: int = TOP_HITS) -> DataFrame:
+    """For each search, the other films that best match the most telling terms of its model film.
+
+    ``rows`` are as for ``bm25_scores``. ``model_postings`` is ``(search_id, field, term, id, tf)``.
+    """
+    model_postings = materialize(model_postings.select("search_id", *_TERM, "id", "tf"), "model-postings")
+    profiles = field_profiles(rows, model_postings)
+    weights = _term_weights(profiles)
     heaviest_first = [_comparable(F.col("tf") * F.col("idf")).desc(), "term"]
-    chosen = top_per_group(weighed, ["search_id"], heaviest_first, MODEL_TERMS).select("search_id", *_TERM)
-    scores = bm25_scores(postings, materialize(chosen, "model-terms"))
-    others = scores.join(broadcast_if_small(models), ["search_id", "id"], "left_anti")
+    chosen = top_per_group(lookup(model_postings, weights, _TERM), ["search_id"], heaviest_first, MODEL_TERMS)
+    scores = _scores(profiles, weights, materialize(chosen.select("search_id", *_TERM), "model-terms"))
+    others = lookup(scores, model_postings.select("search_id", "id").distinct(), ["search_id", "id"], "left_anti")
     return best_hits(others, k).select("search_id", "place", "id", "score", "n_shared")
 
 
@@ -265,5 +283,6 @@ def browse(films: DataFrame, searches: DataFrame, page_size: int = BROWSE_PAGE)
     admitted = cells.join(broadcast_if_small(filters), "shelf").where(F.col("imdb_rating").between(low, high))
     totals = admitted.groupBy("search_id").agg(F.sum("n_films").alias("total_hits"))
     best_cells = top_per_group(admitted, ["search_id"], [F.desc("imdb_rating")], page_size).drop("place")
-    pages = top_per_group(best_cells.join(cell_pages, cell), ["search_id"], [F.desc("imdb_rating"), *by_title], page_size)
+    candidates = best_cells.join(cell_pages, cell)
+    pages = top_per_group(candidates, ["search_id"], [F.desc("imdb_rating"), *by_title], page_size)
     return pages.join(totals, "search_id").select("search_id", "place", "id", "title", "imdb_rating", "total_hits")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docloom.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.docloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # Stored bytes per task for work that multiplies its input, such as splitting text into tokens.
 BYTES_PER_TASK = 32 * 1024 * 1024
@@ -21,9 +21,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(rows) <= int(limit)
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -31,6 +34,17 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def hashed_if_small(table: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+    """Mark a side with distinct keys for a hash join if each partition's share of it is within the limit.
+
+    That spares the other side its sort. Beyond the limit the join sorts both sides, which can spill to disk.
+    ``size_of`` is measured in place of a ``table`` that is known to be no larger.
+    """
+    spark = table.sparkSession
+    size = estimated_bytes(table if size_of is None else size_of)
+    return table.hint("shuffle_hash") if size <= _broadcast_limit(spark) * shuffle_partitions(spark) else table
+
+
 def measured(rows: DataFrame, label: str) -> DataFrame:
     """The same rows with a size that can be trusted.
 

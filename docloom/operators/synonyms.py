@@ -51,7 +51,8 @@ def context_vectors(occurrences: DataFrame, least_meetings: int = 100) -> DataFr
     n_all = totals.agg(F.sum("n_term")).first()[0] or 1
     totals = totals.where(F.col("n_term") >= least_meetings)
 
-    weighed = lookup(lookup(meetings, totals, "term"), totals.toDF("context", "n_context"), "context", keys_like=meetings)
+    weighed = lookup(meetings, totals, "term")
+    weighed = lookup(weighed, totals.toDF("context", "n_context"), "context", keys_like=meetings)
     share = F.col("n_term") / n_all
     information = F.log((F.col("count") + SMOOTHING) / (share * F.col("n_context") + SMOOTHING))
     place = F.xxhash64("context")

@@ -1,12 +1,13 @@
 """Themes in a corpus: groups of documents that use the same telling terms."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import lookup
 from docloom.operators.sizing import spread_by
 from docloom.scratch import materialize
 
@@ -19,32 +20,44 @@ ITERATIONS = 15
 LABEL_TERMS = 8
 
 
+def _term_weights(bags: DataFrame) -> dict[str, float]:
+    """The terms of the model, each with its inverse document frequency."""
+    n_documents = bags.count()
+    usable = (
+        bags.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.count("*").alias("doc_freq"))
+        .where(F.col("doc_freq").between(LEAST_DOCUMENTS, n_documents * GREATEST_SHARE))
+    )
+    most_used = usable.orderBy(F.desc("doc_freq"), "term").take(VOCABULARY_SIZE)
+    return {term: math.log(n_documents / doc_freq) for term, doc_freq in most_used}
+
+
 def discover_topics(terms: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
-    """``(id, topic, topic_terms)`` from distinct ``(id, term)``, by spherical k-means on IDF-weighted terms.
+    """``(id, topic, topic_terms)`` from ``(id, term)``, by spherical k-means on IDF-weighted terms.
 
     Each document gets one theme, which suits short texts and a browsing facet. ``topic_terms`` are the theme's
     heaviest terms, as its label. A document with only very rare or very common terms gets no row.
     """
-    terms = materialize(terms, "document-terms")
-    n_documents = terms.agg(F.count_distinct("id")).scalar()
-    usable = terms.groupBy("term").count().where(F.col("count").between(LEAST_DOCUMENTS, n_documents * GREATEST_SHARE))
-    vocabulary = materialize(usable.orderBy(F.desc("count"), "term").limit(VOCABULARY_SIZE).select("term"), "topic-terms")
-    bags = lookup(terms, vocabulary, "term").groupBy("id").agg(F.collect_list("term").alias("terms"))
-    bags = materialize(spread_by(bags, "id").sortWithinPartitions("id"), "term-bags")
-    if bags.isEmpty():
-        return bags.select("id", F.lit(0).alias("topic"), F.col("terms").alias("topic_terms"))
-
-    counter = CountVectorizer(inputCol="terms", outputCol="counts", vocabSize=VOCABULARY_SIZE).fit(bags)
-    # One empty document keeps every weight above zero, so that no vector is without a direction.
-    padded = bags.union(bags.limit(1).withColumn("terms", F.array().cast("array<string>")))
-    weigher = IDF(inputCol="counts", outputCol="features").fit(counter.transform(padded))
-    vectors = weigher.transform(counter.transform(bags))
-    model = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic").fit(vectors)
-
-    known = counter.vocabulary
+    bags = materialize(terms.groupBy("id").agg(F.collect_set("term").alias("terms")), "term-bags")
+    weights = _term_weights(bags)
+    if not weights:
+        return bags.select("id", F.lit(0).alias("topic"), F.col("terms").alias("topic_terms")).where(F.lit(False))
+
+    known = list(weights)
+    counter = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="counts")
+    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
+    vectors = weigher.transform(counter.transform(spread_by(bags, "id").sortWithinPartitions("id")))
+    vectors = vectors.select("id", "features").where(F.size(F.unwrap_udt("features")["values"]) > 0).persist()
+    try:
+        k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic")
+        model = k_means.fit(vectors)
+        topics = materialize(model.transform(vectors).drop("features"), "topics")
+    finally:
+        vectors.unpersist()
+
     labels = [
         " ".join(known[index] for index in np.argsort(-centre, kind="stable")[:LABEL_TERMS] if centre[index] > 0)
         for centre in model.clusterCenters()
     ]
-    label = F.split(F.get(F.lit(labels), "topic"), " ")
-    return model.transform(vectors).select("id", "topic", label.alias("topic_terms"))
+    return topics.withColumn("topic_terms", F.split(F.get(F.lit(labels), "topic"), " "))

@@ -3,3 +3,15 @@
 Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that store something also take the place to
 store it, and use a new scratch folder if none is given.
 """
+
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query that a module of this package exports, by name."""
+    modules = (import_module(f"{__name__}.{entry.name}") for entry in iter_modules(__path__) if not entry.ispkg)
+    return {name: getattr(module, name) for module in modules for name in module.__all__}

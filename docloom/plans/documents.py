@@ -10,7 +10,7 @@ from docloom.functions.cursors import cursor_text, saved_time
 from docloom.functions.times import instant
 from docloom.model import DOCUMENT_FIELDS, PAGE_SIZE
 from docloom.operators.changes import change_times, fanout, newest_contributions
-from docloom.operators.films import FILMS, PEOPLE, build_documents, due_documents, member_documents
+from docloom.operators.films import FILMS, GENRES, PEOPLE, build_documents, due_documents, member_documents
 from docloom.operators.nesting import CHANGE_TIME, Branch, ListField, Nesting, nest
 from docloom.operators.paging import backlog, pack_pages, skipped_by_time_cursor
 from docloom.sources.catalog import read_catalog
@@ -21,6 +21,7 @@ __all__ = [
     "cursor_backlog",
     "film_change_times",
     "film_documents",
+    "genre_documents",
     "next_changed_page",
     "order_documents",
     "packed_pages",
@@ -84,9 +85,15 @@ def person_documents(spark: SparkSession, data_dir: str, n_best: int = 10) -> Da
     return member_documents(read_catalog(spark, data_dir), PEOPLE, n_best)
 
 
+def genre_documents(spark: SparkSession, data_dir: str, n_best: int = 10) -> DataFrame:
+    """One document per genre, with its number of films and the best rated of them."""
+    return member_documents(read_catalog(spark, data_dir), GENRES, n_best).drop("roles")
+
+
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same nesting on another schema: each order with its part types, and its suppliers by return flag."""
-    return nest(ORDERS, {name: read_table(spark, data_dir, name) for name in ("orders", "lineitem", "part", "supplier")})
+    tables = {name: read_table(spark, data_dir, name) for name in ("orders", "lineitem", "part", "supplier")}
+    return nest(ORDERS, tables)
 
 
 def next_changed_page(

@@ -80,9 +80,9 @@ def index_incremental_update(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, since: datetime = OLD_INDEX_END
 ) -> DataFrame:
     """Index what was loaded before ``since``, update that index with the rest, and return the changed postings."""
-    log = read_table(spark, data_dir, "loaded_movies")
+    log, stop_words = read_table(spark, data_dir, "loaded_movies"), read_table(spark, data_dir, "stop_words")
     is_old = F.col("loaded_at") < instant(since)
-    index = LiveTextIndex(spark, out_dir or scratch_folder(spark, "postings"), read_table(spark, data_dir, "stop_words"))
+    index = LiveTextIndex(spark, out_dir or scratch_folder(spark, "postings"), stop_words)
     index.update(log.where(is_old))
     before = index.postings()
     update = index.update(log.where(~is_old))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from docloom.functions.ratings import HIGHEST_RATING, LOWEST_RATING, plausible_rating
 from docloom.functions.times import instant
+from docloom.model import PROSE_FIELDS
 from docloom.operators.analysis import Analyzer, no_stop_words
 from docloom.operators.films import films_with_genres
 from docloom.operators.indexing import film_texts, term_occurrences
 from docloom.operators.prediction import label_weights, likeliest_labels, regress, with_bias
+from docloom.operators.sizing import broadcast_if_small
 from docloom.operators.synonyms import closest_common_terms, context_vectors
 from docloom.operators.topics import discover_topics
 from docloom.scratch import materialize
+from docloom.session import concurrently
 from docloom.sources.catalog import Catalog, read_catalog
 from docloom.sources.tables import read_table
 
@@ -25,7 +28,7 @@ TRAINING_END = datetime(2023, 1, 1, tzinfo=UTC)
 def _word_features(spark: SparkSession, catalog: Catalog) -> DataFrame:
     """The stems in each film's title and description. The models find out by themselves which say nothing."""
     analyzer = Analyzer.of(film_texts(catalog), no_stop_words(spark))
-    stems = term_occurrences(catalog.film_work, analyzer, ("title", "description"))
+    stems = term_occurrences(catalog.film_work, analyzer, PROSE_FIELDS)
     return with_bias(stems.select("id", F.col("term").alias("feature")).distinct(), catalog.film_work)
 
 
@@ -42,20 +45,21 @@ def genre_suggestion(spark: SparkSession, data_dir: str, training_end: datetime
     """
     catalog = read_catalog(spark, data_dir)
     is_example = F.col("genres").isNotNull() & F.coalesce(F.col("updated_at") < instant(training_end), F.lit(False))
-    films = materialize(films_with_genres(catalog).select("id", "genres", is_example.alias("is_example")), "films")
-    features = materialize(_word_features(spark, catalog), "features")
+    films, features = concurrently(
+        spark,
+        lambda: materialize(films_with_genres(catalog).select("id", "genres", is_example.alias("is_example")), "films"),
+        lambda: materialize(_word_features(spark, catalog), "features"),
+    )
 
     weights = label_weights(features, films.where("is_example").select("id", F.col("genres").alias("labels")))
-    return (
-        films.where(~F.col("is_example"))
-        .join(likeliest_labels(features, weights), "id")
-        .select(
-            "id",
-            F.col("genres").isNotNull().alias("has_genre"),
-            F.col("label").alias("suggested_genre"),
-            "confidence",
-            F.array_contains("genres", F.col("label")).alias("correct"),
-        )
+    scored = films.where(~F.col("is_example"))
+    suggestions = likeliest_labels(features.join(broadcast_if_small(scored.select("id")), "id", "left_semi"), weights)
+    return scored.join(suggestions, "id").select(
+        "id",
+        F.col("genres").isNotNull().alias("has_genre"),
+        F.col("label").alias("suggested_genre"),
+        "confidence",
+        F.array_contains("genres", F.col("label")).alias("correct"),
     )
 
 
@@ -74,7 +78,7 @@ def rating_estimate(spark: SparkSession, data_dir: str, training_end: datetime =
 
 def description_topics(spark: SparkSession, data_dir: str, n_topics: int = 32) -> DataFrame:
     """Each film with the theme of its description and that theme's terms; null if it has no telling term."""
-    topics = discover_topics(_description_terms(spark, data_dir).select("id", "term").distinct(), n_topics)
+    topics = discover_topics(_description_terms(spark, data_dir), n_topics)
     return read_table(spark, data_dir, "film_work").select("id").join(topics, "id", "left")
 
 

@@ -48,8 +48,7 @@ def patch_person_names(spark: SparkSession, data_dir: str, target_dir: str | Non
     A new target first takes over the documents in ``loaded_movies``.
     """
     target = DocumentTarget(spark, target_dir or scratch_folder(spark, "patched"))
-    if target.is_new():
-        target.store(current_entries(read_table(spark, data_dir, "loaded_movies")).select(*DOCUMENT_FIELDS))
+    target.adopt(read_table(spark, data_dir, "loaded_movies"))
     renames = person_renames(read_table(spark, data_dir, "catalog_edits"))
     patched = materialize(patch_names(target.documents().drop(BATCH_NO), renames), "patched")
     target.store(patched.drop("n_patched"))

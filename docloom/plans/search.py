@@ -1,23 +1,24 @@
 """Running the saved searches, and the facets beside them, straight on the catalogue.
 
-Each query derives only the part of the index that its searches need. To search a stored index instead, give
-its tables to the same operators in ``docloom.operators.search``.
+Each query derives only the part of the index that its searches need, except ``stored_index_search``, which
+answers them from a stored index.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.model import NESTED_FIELDS, TEXT_FIELDS
-from docloom.operators import facets, indexing, search
+from docloom.jobs.search_index import SearchIndex
+from docloom.jobs.searcher import Searcher
+from docloom.model import NESTED_FIELDS
+from docloom.operators import facets, indexing, scanning, search
 from docloom.operators.analysis import Analyzer
 from docloom.operators.films import PEOPLE, build_documents, films_with_genres
-from docloom.operators.joins import lookup
 from docloom.operators.sizing import measured
-from docloom.scratch import materialize
+from docloom.scratch import scratch_folder
 from docloom.session import concurrently
-from docloom.sources.catalog import read_catalog
+from docloom.sources.catalog import Catalog, read_catalog
 from docloom.sources.tables import read_table
 
 __all__ = [
@@ -32,6 +33,7 @@ __all__ = [
     "ranked_search",
     "rating_facets",
     "search_genre_facets",
+    "stored_index_search",
     "top_people_by_genre",
 ]
 
@@ -45,68 +47,63 @@ def _analyse(
     data_dir: str,
     kind: str,
     terms_of: Callable[[DataFrame, DataFrame], DataFrame] = search.word_terms,
-    fields: Iterable[str] = TEXT_FIELDS,
-) -> tuple[DataFrame, DataFrame, Analyzer]:
-    """The terms of the searches of one kind, the term occurrences of all films, and the analyzer of both."""
+) -> tuple[Catalog, Analyzer, DataFrame]:
+    """The catalogue, the analyzer for its texts, and the terms of the searches of one kind."""
     catalog, stop_words = read_catalog(spark, data_dir), read_table(spark, data_dir, "stop_words")
-    analyzer, terms, documents = concurrently(
+    analyzer, terms = concurrently(
         spark,
         lambda: Analyzer.of(indexing.catalog_texts(catalog), stop_words),
         lambda: terms_of(saved_searches(spark, data_dir, kind), stop_words),
-        lambda: build_documents(catalog),
     )
-    return terms, indexing.term_occurrences(documents, analyzer, fields), analyzer
-
-
-def _scores(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
-    return search.bm25_scores(materialize(indexing.frequencies_for(occurrences, terms), "frequencies"), terms)
+    return catalog, analyzer, terms
 
 
 def match_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word search, every film whose field holds all of its terms."""
-    terms, occurrences, _ = _analyse(spark, data_dir, "match")
-    return search.match_all(indexing.frequencies_of(indexing.only_terms(occurrences, terms)), terms)
+    catalog, analyzer, terms = _analyse(spark, data_dir, "match")
+    return search.match_all(scanning.frequencies_for(catalog, analyzer, terms), terms)
 
 
 def phrase_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each phrase search, every film with its terms at the same distances, how often and where first."""
-    terms, occurrences, _ = _analyse(spark, data_dir, "phrase", search.phrase_terms)
-    return search.match_phrase(indexing.postings_of(indexing.only_terms(occurrences, terms)), terms)
+    catalog, analyzer, terms = _analyse(spark, data_dir, "phrase", search.phrase_terms)
+    return search.match_phrase(scanning.occurrences_for_phrases(catalog, analyzer, terms), terms)
 
 
 def fuzzy_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each fuzzy search, every film that has a term within a few edits of each of its terms."""
-    terms, occurrences, analyzer = _analyse(spark, data_dir, "fuzzy")
+    catalog, analyzer, terms = _analyse(spark, data_dir, "fuzzy")
     expansions = search.close_terms(terms, analyzer.known_terms())
-    return search.match_fuzzy(indexing.frequencies_of(indexing.only_terms(occurrences, expansions)), expansions)
+    return search.match_fuzzy(scanning.frequencies_for(catalog, analyzer, expansions), expansions)
 
 
 def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant films for each word search, by BM25 in its field."""
-    terms, occurrences, _ = _analyse(spark, data_dir, "match")
-    return search.best_hits(_scores(occurrences, terms)).select("search_id", "place", "id", "score")
+    catalog, analyzer, terms = _analyse(spark, data_dir, "match")
+    occurrences = indexing.term_occurrences(build_documents(catalog), analyzer)
+    return search.best_hits(search.bm25_scores(occurrences, terms)).select("search_id", "place", "id", "score")
 
 
 def multi_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best films for each word search over titles, descriptions and names, each by its best field."""
-    terms, occurrences, _ = _analyse(spark, data_dir, "match", fields=search.BEST_FIELDS)
-    return search.best_field_hits(_scores(occurrences, search.in_every_field(terms)))
+    catalog, analyzer, terms = _analyse(spark, data_dir, "match")
+    occurrences = indexing.term_occurrences(build_documents(catalog), analyzer, search.BEST_FIELDS)
+    return search.best_field_hits(search.bm25_scores(occurrences, search.in_every_field(terms)))
 
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each search that names a film, the ten others whose descriptions best match its most telling terms."""
-    films = read_table(spark, data_dir, "film_work")
-    analyzer = Analyzer.of(films.select(F.col("description").alias("text")), read_table(spark, data_dir, "stop_words"))
-    postings = materialize(indexing.frequencies_of(indexing.term_occurrences(films, analyzer, ["description"])), "postings")
-    models = saved_searches(spark, data_dir, "like").select("search_id", F.col("query_text").alias("id"))
-    return search.similar_films(postings, models)
+    films, fields = read_table(spark, data_dir, "film_work"), ["description"]
+    analyzer = Analyzer.of(indexing.document_texts(films, fields), read_table(spark, data_dir, "stop_words"))
+    models = films.join(search.model_films(saved_searches(spark, data_dir, "like")), "id")
+    model_postings = indexing.frequencies_of(indexing.term_occurrences(models, analyzer, fields, ("search_id", "id")))
+    return search.similar_films(indexing.term_occurrences(films, analyzer, fields), model_postings)
 
 
 def keyword_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each lookup, every film with exactly that id, genre, title or person id."""
-    catalog = read_catalog(spark, data_dir)
-    keywords = indexing.keyword_entries(build_documents(catalog), keys=("id", "title", "imdb_rating"))
-    return search.match_keyword(keywords, saved_searches(spark, data_dir, "keyword"))
+    searches = saved_searches(spark, data_dir, "keyword")
+    return search.match_keyword(scanning.keywords_for(read_catalog(spark, data_dir), searches), searches)
 
 
 def nested_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +125,16 @@ def browse_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.browse(measured(films, "film-genres"), saved_searches(spark, data_dir, "browse"))
 
 
+def stored_index_search(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """The hits of all saved searches in the index under ``index_dir``. Without one, an index is built first."""
+    stop_words = read_table(spark, data_dir, "stop_words")
+    if index_dir is None:
+        index = SearchIndex.build(read_catalog(spark, data_dir), stop_words, scratch_folder(spark, "index"))
+    else:
+        index = SearchIndex.open(spark, index_dir)
+    return Searcher(index, stop_words).hits(read_table(spark, data_dir, "saved_searches"))
+
+
 def search_genre_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of each word search by genre, with their mean rating."""
     return facets.hits_by_genre(match_search(spark, data_dir), films_with_genres(read_catalog(spark, data_dir)))

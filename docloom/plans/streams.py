@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docloom.plans.search import saved_searches
 from docloom.scratch import scratch_folder
-from docloom.sources.catalog import read_catalog, read_checked_catalog
+from docloom.sources.catalog import read_checked_catalog
 from docloom.sources.tables import read_table
 from docloom.streaming.documents import BulkIngest, GenreCounts, IndexRefresh, SearchAlerts
 from docloom.streaming.edits import EditBursts, EditLanding, EditRates, RebuildQueue
@@ -27,14 +27,38 @@ __all__ = [
     "stream_touched_films",
 ]
 
+JOBS: dict[str, type[StreamJob]] = {
+    "sync": ContinuousSync,
+    "edit-landing": EditLanding,
+    "touched-films": RebuildQueue,
+    "edit-rates": EditRates,
+    "edit-bursts": EditBursts,
+    "bulk-load": BulkIngest,
+    "index-refresh": IndexRefresh,
+    "genre-counts": GenreCounts,
+    "search-alerts": SearchAlerts,
+}
 
-def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, out_dir: str | None, *inputs) -> DataFrame:
-    return job(spark, out_dir or scratch_folder(spark, "stream"), *inputs).replay(read_table(spark, data_dir, job.source))
+
+def open_job(job: type[StreamJob], spark: SparkSession, data_dir: str, path: str) -> StreamJob:
+    """The job that lives under ``path``, with the tables that it needs besides its stream from ``data_dir``."""
+    if job in (ContinuousSync, RebuildQueue):
+        return job(spark, path, read_checked_catalog(spark, data_dir))
+    if job is IndexRefresh:
+        return job(spark, path, read_table(spark, data_dir, "stop_words"))
+    if job is SearchAlerts:
+        return job(spark, path, saved_searches(spark, data_dir, "match"), read_table(spark, data_dir, "stop_words"))
+    return job(spark, path)
+
+
+def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    opened = open_job(job, spark, data_dir, out_dir or scratch_folder(spark, "stream"))
+    return opened.replay(read_table(spark, data_dir, job.source))
 
 
 def continuous_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the catalogue, then keep the target current from the edit stream. It ends equal to a fresh load."""
-    return _replay(ContinuousSync, spark, data_dir, out_dir, read_checked_catalog(spark, data_dir))
+    return _replay(ContinuousSync, spark, data_dir, out_dir)
 
 
 def stream_edit_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +68,7 @@ def stream_edit_landing(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_touched_films(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn the edit stream into a queue of films to rebuild, following person and genre edits along the links."""
-    return _replay(RebuildQueue, spark, data_dir, out_dir, read_catalog(spark, data_dir))
+    return _replay(RebuildQueue, spark, data_dir, out_dir)
 
 
 def stream_edit_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +88,7 @@ def stream_bulk_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def stream_index_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the postings current while documents stream in, replacing each film's old ones."""
-    return _replay(IndexRefresh, spark, data_dir, out_dir, read_table(spark, data_dir, "stop_words"))
+    return _replay(IndexRefresh, spark, data_dir, out_dir)
 
 
 def stream_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,5 +98,4 @@ def stream_genre_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_search_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Match arriving documents against the saved word searches, with one alert per search and film."""
-    searches, stop_words = saved_searches(spark, data_dir, "match"), read_table(spark, data_dir, "stop_words")
-    return _replay(SearchAlerts, spark, data_dir, out_dir, searches, stop_words)
+    return _replay(SearchAlerts, spark, data_dir, out_dir)

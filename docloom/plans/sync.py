@@ -1,12 +1,14 @@
 """Whole runs of the sync, from the source tables to a stored target and its saved cursor.
 
-``backfill_movies``, ``incremental_sync`` and ``full_reindex`` are everyday jobs. The others rehearse several
-runs in a new folder, to show what edits, stops and failures do to a target.
+``backfill_movies``, ``incremental_sync``, ``repair_target`` and ``full_reindex`` are everyday jobs. The others
+rehearse several runs in a new folder, to show what edits, stops and failures do to a target.
 """
 
+from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from docloom.model import DOCUMENT_FIELDS, DOCUMENT_TYPES, INDEX_NAME, PAGE_SIZE
 from docloom.operators.edits import apply_edits
 from docloom.operators.films import FILMS_WITH_DIRECTORS, loadable_documents
 from docloom.operators.nesting import CHANGE_TIME
-from docloom.operators.versions import compare_documents, current_entries
+from docloom.operators.versions import compare_documents
 from docloom.scratch import scratch_folder
 from docloom.session import concurrently
 from docloom.sinks.batches import BATCH_NO
@@ -32,6 +34,7 @@ __all__ = [
     "full_reindex",
     "incremental_sync",
     "polling_sync_ledger",
+    "repair_target",
     "replay_failed_load",
     "resume_after_stop",
     "sync_after_edits",
@@ -91,16 +94,15 @@ def incremental_sync(
     """
     sync = _sync_at(spark, target_dir, state_dir)
 
-    def take_over_documents() -> None:
-        if sync.target.is_new():
-            sync.target.store(current_entries(read_table(spark, data_dir, "loaded_movies")).select(*DOCUMENT_FIELDS))
-
     def take_over_cursor() -> None:
         saved = read_table(spark, data_dir, "sync_state").where(F.col("job_name") == job_name).first()
         sync.state.adopt(None if saved is None else saved.content)
 
     catalog, *_ = concurrently(
-        spark, lambda: read_checked_catalog(spark, data_dir), take_over_documents, take_over_cursor
+        spark,
+        lambda: read_checked_catalog(spark, data_dir),
+        lambda: sync.target.adopt(read_table(spark, data_dir, "loaded_movies")),
+        take_over_cursor,
     )
     known = sync.target.documents().select("id", F.lit(True).alias("was_known"))
     is_written = _is_written_by(sync.poll(catalog))
@@ -110,6 +112,18 @@ def incremental_sync(
     return documents.select(*DOCUMENT_FIELDS, action.alias("action"), saved.alias("saved_cursor"))
 
 
+def repair_target(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Add the missing documents, rewrite the stale ones and remove the orphans, leaving all others untouched.
+
+    A new target takes over the documents in ``loaded_movies``. Returns the target, with what was wrong with each
+    document as ``repaired``: missing, stale or null.
+    """
+    sync = _sync_at(spark, target_dir, None)
+    sync.target.adopt(read_table(spark, data_dir, "loaded_movies"))
+    repaired = sync.repair(read_checked_catalog(spark, data_dir)).toDF("id", "repaired")
+    return sync.target.documents().join(repaired, "id", "left").select(*DOCUMENT_FIELDS, "repaired")
+
+
 def _sync_across_edits(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Catalog]:
     """The documents after two runs with all edits between them, with their ``run_no``, and the edited source."""
     folder = out_dir or scratch_folder(spark, "sync")
@@ -144,6 +158,28 @@ def sync_drift_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def _ledger(polls: list[Column], entries: DataFrame) -> DataFrame:
+    """Complete the record of each poll with how many films its batch, and all batches so far, brought in."""
+    first_batches = entries.groupBy("id").agg(F.min(BATCH_NO).alias(BATCH_NO))
+    arrivals = first_batches.groupBy(BATCH_NO).count().agg(F.collect_list(F.struct("*")).alias("arrivals"))
+
+    def arrived(condition: Callable[[Column], Column]) -> Column:
+        counts = F.filter("arrivals", lambda arrival: condition(arrival[BATCH_NO]))["count"]
+        return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
+
+    n_inserted = arrived(lambda batch_no: batch_no == F.col(BATCH_NO))
+    return arrivals.select("arrivals", F.inline(F.array(*polls))).select(
+        "poll_no",
+        "polled_at",
+        (F.col("n_loaded") + F.col("n_rejected")).alias("n_due"),
+        "n_rejected",
+        n_inserted.alias("n_inserted"),
+        (F.col("n_loaded") - n_inserted).alias("n_updated"),
+        arrived(lambda batch_no: batch_no <= F.col("n_batches")).alias("n_target"),
+        "cursor_after",
+    )
+
+
 def polling_sync_ledger(
     spark: SparkSession,
     data_dir: str,
@@ -156,41 +192,25 @@ def polling_sync_ledger(
     folder = out_dir or scratch_folder(spark, "sync")
     catalog = read_checked_catalog(spark, data_dir)
     edits = read_table(spark, data_dir, "catalog_edits")
+    times = [instant(first_poll + earlier * interval) for earlier in range(n_polls)]
+    visible = (edits.where(F.col("committed_at") <= time) for time in times)
+    sources = concurrently(spark, *(partial(apply_edits, catalog, committed) for committed in visible))
 
-    polls, last_batch = [], 0
-    for poll_no in range(1, n_polls + 1):
-        polled_at = instant(first_poll + (poll_no - 1) * interval)
+    polls = []
+    for poll_no, (polled_at, source) in enumerate(zip(times, sources), 1):
         sync = _sync_in(spark, folder)
-        load = sync.poll(apply_edits(catalog, edits.where(F.col("committed_at") <= polled_at)))
+        load = sync.poll(source)
         poll = {
             "poll_no": F.lit(poll_no),
             "polled_at": polled_at,
             "n_loaded": F.lit(load.n_loaded if load else 0).cast("bigint"),
             "n_rejected": F.lit(load.n_rejected if load else 0).cast("bigint"),
-            "batch_before": F.lit(last_batch),
-            "batch_after": F.lit(last_batch := load.batch_no if load else last_batch),
+            BATCH_NO: F.lit(load.batch_no if load else 0),
+            "n_batches": F.lit(len(sync.target.table.batches())),
             "cursor_after": _time_of(sync.state.load()),
         }
         polls.append(F.struct(*(value.alias(name) for name, value in poll.items())))
-
-    first_batches = sync.target.entries().groupBy("id").agg(F.min(BATCH_NO).alias(BATCH_NO))
-    arrivals = first_batches.groupBy(BATCH_NO).count().agg(F.collect_list(F.struct(BATCH_NO, "count")).alias("arrivals"))
-
-    def size_after(batch: str) -> Column:
-        arrived = F.filter("arrivals", lambda arrival: arrival[BATCH_NO] <= F.col(batch))["count"]
-        return F.aggregate(arrived, F.lit(0).cast("bigint"), lambda total, count: total + count)
-
-    n_inserted = size_after("batch_after") - size_after("batch_before")
-    return arrivals.select("arrivals", F.inline(F.array(*polls))).select(
-        "poll_no",
-        "polled_at",
-        (F.col("n_loaded") + F.col("n_rejected")).alias("n_due"),
-        "n_rejected",
-        n_inserted.alias("n_inserted"),
-        (F.col("n_loaded") - n_inserted).alias("n_updated"),
-        size_after("batch_after").alias("n_target"),
-        "cursor_after",
-    )
+    return _ledger(polls, _sync_in(spark, folder).target.entries())
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,37 +4,63 @@ import logging
 import time
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import TypeVar
 
 T = TypeVar("T")
 
 log = logging.getLogger(__name__)
 
+# What a lost or refused connection is called in the text of the errors that Spark passes on from its tasks.
+CONNECTION_ERRORS = (
+    "java.io.EOFException",
+    "java.net.ConnectException",
+    "java.net.NoRouteToHostException",
+    "java.net.SocketException",
+    "java.net.SocketTimeoutException",
+    "java.net.UnknownHostException",
+    "SQLNonTransientConnectionException",
+    "SQLRecoverableException",
+    "SQLTransientConnectionException",
+    "FAILED_JDBC.CONNECTION",
+    "terminating connection",
+    "the database system is",
+    "ServerUnavailable",
+)
+
+
+class ServerUnavailable(ConnectionError):
+    """A server could not be reached, or could not take all of a request just now."""
+
+
+def is_connection_error(error: Exception) -> bool:
+    return isinstance(error, ConnectionError) or any(name in str(error) for name in CONNECTION_ERRORS)
+
 
 @dataclass(frozen=True)
 class Backoff:
-    """Waits in seconds that grow by ``factor`` from ``first_wait`` up to ``longest_wait``."""
+    """Waits in seconds that grow by ``factor`` up to ``longest_wait``. With ``retries=None`` they never end."""
 
     first_wait: float = 0.2
     factor: float = 2.0
     longest_wait: float = 10.0
-    retries: int = 30
+    retries: int | None = 30
     sleep: Callable[[float], None] = time.sleep
 
-    def waits(self) -> Iterator[float]:
+    def _waits(self) -> Iterator[float]:
         wait = self.first_wait
-        for _ in range(self.retries):
+        while True:
             wait = min(wait, self.longest_wait)
             yield wait
             wait *= self.factor
 
-    def call(self, action: Callable[[], T], is_transient: Callable[[Exception], bool]) -> T:
-        """Run ``action`` until it succeeds, fails for good or has used up the retries."""
-        for wait in self.waits():
+    def call(self, action: Callable[[], T]) -> T:
+        """Run ``action`` until it succeeds, fails for another reason than a connection, or is out of retries."""
+        for wait in islice(self._waits(), self.retries):
             try:
                 return action()
             except Exception as error:
-                if not is_transient(error):
+                if not is_connection_error(error):
                     raise
                 log.warning("trying again in %.1f s after: %.200s", wait, error)
                 self.sleep(wait)

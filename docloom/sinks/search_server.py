@@ -58,10 +58,6 @@ class DeliveryError(RuntimeError):
     """The server refused a request for a reason that waiting will not cure."""
 
 
-class ServerBusy(ConnectionError):
-    """The server could not take a request, or part of one, just now."""
-
-
 def _field_mapping(name: str) -> dict:
     if name in NESTED_FIELDS:
         members = {member: _field_mapping(f"{name}.{member}") for member in PERSON_FIELDS}
@@ -101,6 +97,8 @@ class HttpTransport:
                 return response.status, response.read()
         except urllib.error.HTTPError as error:
             return error.code, error.read()
+        except (OSError, http.client.HTTPException) as error:
+            raise retry.ServerUnavailable(f"{method} {path} failed: {error}") from error
 
 
 def dry_run(method: str, path: str, body: bytes | None) -> tuple[int, bytes]:
@@ -109,10 +107,6 @@ def dry_run(method: str, path: str, body: bytes | None) -> tuple[int, bytes]:
     return 200, json.dumps({"items": [{"index": {"status": 202}}] * n_documents}).encode()
 
 
-def _is_transient(error: Exception) -> bool:
-    return isinstance(error, (OSError, http.client.HTTPException))
-
-
 @dataclass(frozen=True)
 class SearchServer:
     """An index on a server. Documents carry their ids, so a repeated task or request does no harm."""
@@ -133,18 +127,18 @@ class SearchServer:
                 raise DeliveryError(f"could not create index {self.index}: {answer[:500]!r}")
             return status != 400
 
-        return self.backoff.call(create, _is_transient)
+        return self.backoff.call(create)
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one task's ``(id, entry)`` rows in requests of a bounded size, and yield their receipts."""
         for rows in self._requests(batches):
-            self.backoff.call(partial(self._send_open, rows), _is_transient)
+            self.backoff.call(partial(self._send_open, rows))
             yield pa.RecordBatch.from_pylist(rows, RECEIPT_SCHEMA)
 
     def _request(self, method: str, path: str, body: bytes | None, tolerated: int = 200) -> tuple[int, bytes]:
         status, answer = self.transport(method, path, body)
         if status in TRANSIENT_STATUSES:
-            raise ServerBusy(f"{method} {path} gave status {status}")
+            raise retry.ServerUnavailable(f"{method} {path} gave status {status}")
         if status >= 300 and status != tolerated:
             raise DeliveryError(f"{method} {path} gave status {status}: {answer[:500]!r}")
         return status, answer
@@ -172,7 +166,7 @@ class SearchServer:
             error = item["index"].get("error")
             row.update(status=item["index"]["status"], error=None if error is None else json.dumps(error))
         if any(row["status"] in TRANSIENT_STATUSES for row in pending):
-            raise ServerBusy("the server turned away part of a bulk request")
+            raise retry.ServerUnavailable("the server turned away part of a bulk request")
 
 
 def deliver(documents: DataFrame, server: SearchServer, connections: int | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from docloom.functions.times import from_micros
 from docloom.model import DOCUMENT_TYPES
 from docloom.operators.films import rejection_reason
 from docloom.operators.nesting import CHANGE_TIME
+from docloom.operators.versions import current_entries
 from docloom.sinks.batches import BatchTable, newest_rows
 
 # What an entry of the target's log says about its film. Each outcome has its own folder within a batch.
@@ -86,6 +87,11 @@ class DocumentTarget:
         """Upsert documents that a target has accepted before, as they are, and return them as stored."""
         return _loaded(self.table.append(_entries(documents, F.lit(None))))
 
+    def adopt(self, load_log: DataFrame) -> None:
+        """Take over the current documents of a load log, unless this target has been written to before."""
+        if self.is_new():
+            self.store(current_entries(load_log).select(*DOCUMENT_TYPES))
+
     def refresh(self, ids: DataFrame, documents: DataFrame, token: str | None = None) -> None:
         """Make the films in ``ids`` equal to ``documents``. Those without a valid one leave the target.
 

@@ -15,22 +15,6 @@ from docloom.scratch import scratch_folder
 from docloom.sources.catalog import CATALOG_TABLES, Catalog
 from docloom.sources.tables import SCHEMAS, conform
 
-# What a lost or refused connection is called in the chain of errors that Spark passes on.
-CONNECTION_ERRORS = (
-    "java.io.EOFException",
-    "java.net.",
-    "SQLNonTransientConnectionException",
-    "SQLRecoverableException",
-    "SQLTransientConnectionException",
-    "FAILED_JDBC.CONNECTION",
-    "terminating connection",
-    "the database system is",
-)
-
-
-def is_connection_error(error: Exception) -> bool:
-    return any(name in str(error) for name in CONNECTION_ERRORS)
-
 
 def key_ranges(column: str, n_ranges: int) -> list[str]:
     """SQL conditions that split random UUIDs evenly. Any other value, or null, meets exactly one too."""
@@ -55,7 +39,8 @@ class Database:
         """A table, scanned in ranges of its first column. Filters and column choices reach the database."""
         ranges = key_ranges(next(iter(SCHEMAS[name])), self.scans_per_table)
         properties = {"fetchsize": "10000", **self.options}
-        return conform(spark.read.jdbc(self.url, f"{self.schema}.{name}", predicates=ranges, properties=properties), name)
+        rows = spark.read.jdbc(self.url, f"{self.schema}.{name}", predicates=ranges, properties=properties)
+        return conform(rows, name)
 
     def newest_stamp(self, spark: SparkSession) -> datetime | None:
         """The greatest ``updated_at`` in any table. One statement finds it, so it holds for one moment."""
@@ -66,7 +51,7 @@ class Database:
             stamps = spark.read.jdbc(self.url, f"({maxima}) maxima", properties=dict(self.options))
             return stamps.agg(F.max(F.unix_micros("newest"))).first()[0]
 
-        micros = self.backoff.call(ask, is_connection_error)
+        micros = self.backoff.call(ask)
         return None if micros is None else from_micros(micros)
 
     def catalog(self, spark: SparkSession) -> Catalog:
@@ -75,6 +60,4 @@ class Database:
 
     def snapshot(self, spark: SparkSession) -> Catalog:
         """A copy for which each table is read exactly once. Lost connections are waited out."""
-        return self.backoff.call(
-            lambda: self.catalog(spark).copy_to(scratch_folder(spark, "snapshot")), is_connection_error
-        )
+        return self.backoff.call(lambda: self.catalog(spark).copy_to(scratch_folder(spark, "snapshot")))

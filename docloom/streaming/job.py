@@ -9,21 +9,16 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docloom.files import SharedPath
+from docloom.files import NewFolder, SharedPath
 from docloom.model import POLL_SECONDS, ddl
 from docloom.scratch import scratch_scope
 from docloom.sinks.batches import BatchTable
 from docloom.sources.tables import SCHEMAS
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, max_files: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, with the declared schema of ``table``."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table]))
-    return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(inbox)
-
-
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie together under ``path``. A new instance resumes from them."""
 
@@ -56,6 +51,11 @@ class StreamJob(ABC):
                 table.prepare(token)
             self.process(batch, token)
 
+    def read(self, inbox: str, max_files: int | None = None) -> DataFrame:
+        """The stream of Parquet files that arrive in ``inbox`` or its subfolders, with the declared schema."""
+        reader = self.spark.readStream.schema(ddl(SCHEMAS[self.source])).option("recursiveFileLookup", True)
+        return (reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)).parquet(inbox)
+
     def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
         """Handle what has arrived and stop, or with ``follow`` keep looking for more every few seconds."""
         trigger = {"processingTime": f"{POLL_SECONDS} seconds"} if follow else {"availableNow": True}
@@ -69,18 +69,23 @@ class StreamJob(ABC):
 
     def drain(self, inbox: str, max_files: int | None = None) -> None:
         """Handle all files that are in ``inbox`` and have not been handled yet."""
-        self.start(read_stream(self.spark, inbox, self.source, max_files)).awaitTermination()
+        self.start(self.read(inbox, max_files)).awaitTermination()
 
     def replay(self, recorded: DataFrame, deliveries: int = 2) -> DataFrame:
         """Feed a whole recorded table through the job, and return the result.
 
-        Every row is put into one of ``deliveries``, at random, so that versions arrive out of order and
+        One write deals every row to one of ``deliveries``, at random, so that versions arrive out of order and
         copies far apart. The stream stops after each delivery and resumes from its checkpoint for the next.
         """
         inbox = f"{self.path}/inbox"
         if SharedPath(self.spark, inbox).exists():
             raise FileExistsError(f"{self.path} has had a replay already; choose a new folder")
-        for delivery in recorded.randomSplit([1.0] * deliveries, seed=0):
-            delivery.write.mode("append").parquet(inbox)
+        SharedPath(self.spark, inbox).make_folder()
+        waiting = NewFolder(self.spark, self.path, "waiting-")
+        dealt = recorded.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+        dealt.write.partitionBy("delivery").parquet(waiting.path)
+        for delivery in range(deliveries):
+            waiting.hand_over(f"delivery={delivery}", inbox)
             self.drain(inbox)
+        waiting.remove()
         return self.result()
