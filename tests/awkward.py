@@ -226,7 +226,8 @@ class Maker:
         searches += [("keyword", field, pick(exact[field]), None, None, None) for field in [*exact] * 5]
         for _ in range(60):
             person = pick([None, None, self.people[0], pick(self.people), "unknown"])
-            searches.append(("nested", pick(["actors", "actors", "writers", "director"]), pick(NAMES), person, None, None))
+            path = pick(["actors", "actors", "writers", "director"])
+            searches.append(("nested", path, pick(NAMES), person, None, None))
         bounds = [None, None, 6.7, 8.3, 0.0, 10.0, 1e300, float("nan")]
         searches += [("browse", "genre", pick(GENRE_NAMES), None, pick(bounds), pick(bounds)) for _ in range(60)]
         searches += [("like", pick([None, "title"]), self.reference(self.films), None, None, None) for _ in range(15)]

@@ -1,6 +1,5 @@
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -8,8 +7,10 @@ from pyspark.sql import SparkSession
 
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING
 from docloom.session import build_session
+from docloom.sources.catalog import Catalog, read_catalog
 from tests.awkward import awkward_tables
-from tests.support import Dataset
+from tests.six_films import SIX_FILMS
+from tests.support import Dataset, settings_changed
 
 # Makes small tables take the paths of huge ones: nothing fits a broadcast and partitions stay apart. The zone
 # and the ANSI mode are changed too, because no result may depend on them.
@@ -55,21 +56,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@contextmanager
-def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
     with settings_changed(spark, AS_IF_HUGE):
@@ -98,3 +84,13 @@ def data(request: pytest.FixtureRequest, spark: SparkSession, datasets) -> Itera
     name, _, mode = request.param.partition(":")
     with settings_changed(spark, AS_IF_HUGE if mode == "huge" else {}):
         yield datasets(name)
+
+
+@pytest.fixture
+def six_films(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Catalog]:
+    """Makes the hand-worked catalogue, with any tables that are given in place of its own."""
+
+    def make(**tables: list[tuple]) -> Catalog:
+        return read_catalog(spark, Dataset.write(tmp_path_factory.mktemp("films"), **SIX_FILMS | tables).dir)
+
+    return make

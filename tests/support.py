@@ -1,9 +1,10 @@
 """Folders of test tables, and comparing Spark's results with expected rows."""
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import cache, cached_property
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -48,15 +49,11 @@ class Dataset:
             write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
         return cls(folder)
 
-    @cached_property
-    def _connection(self) -> duckdb.DuckDBPyConnection:
-        connection = duckdb.connect()
-        for name in SCHEMAS:
-            connection.sql(f"CREATE VIEW {name} AS FROM '{self.dir}/{name}.parquet'")
-        return connection
-
     def sql(self, query: str) -> pa.Table:
-        return pa.table(self._connection.sql(query))
+        with duckdb.connect() as connection:
+            for name in SCHEMAS:
+                connection.sql(f"CREATE VIEW {name} AS FROM '{self.dir}/{name}.parquet'")
+            return pa.table(connection.sql(query))
 
     @cache
     def rows(self, name: str) -> list[dict]:
@@ -64,6 +61,25 @@ class Dataset:
         return self.sql(f"FROM {name}" if name in SCHEMAS else definition(name)).to_pylist()
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def ids_of(frame: DataFrame) -> list[str]:
+    return sorted(row.id for row in frame.select("id").collect())
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

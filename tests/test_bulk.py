@@ -6,9 +6,8 @@ from docloom.plans import bulk, streams
 from docloom.sinks.bulk_files import BulkExport
 from docloom.sinks.bulk_target import BulkTarget
 from docloom.sinks.releases import read_published
-from tests.conftest import settings_changed
 from tests.naive import bulk as naive
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, settings_changed
 
 
 def requests_of(data) -> dict[int, list[tuple[int, str | None]]]:
@@ -62,7 +61,8 @@ def pairing(action: tuple[int, str] | None) -> tuple:
     target = (naive.parse(action[1]) or {}).get("index")
     if not isinstance(target, dict):
         return "bad_action", action[0], None, None
-    return "paired", action[0], *(target[key] if isinstance(target.get(key), str) else None for key in ("_index", "_id"))
+    named = (target[key] if isinstance(target.get(key), str) else None for key in ("_index", "_id"))
+    return "paired", action[0], *named
 
 
 def test_bulk_action_pairs(spark, data):
@@ -107,20 +107,23 @@ def test_bulk_export(spark, data):
     pairs = rows_of(bulk.bulk_export(spark, data.dir))
     assert_rows([[pair[field] for field in naive.FIELDS] for pair in pairs], exportable(data))
     for pair in pairs:
-        assert pair["action_line"] == '{"index":{"_index":"movies","_id":%s}}' % json.dumps(pair["id"], ensure_ascii=False)
+        quoted_id = json.dumps(pair["id"], ensure_ascii=False)
+        assert pair["action_line"] == '{"index":{"_index":"movies","_id":' + quoted_id + "}}"
         assert json.loads(pair["document_line"]) == {field: pair[field] for field in naive.FIELDS}
 
 
 def test_exported_files_hold_whole_pairs_and_a_rerun_replaces_them(spark, datasets, tmp_path):
     data = datasets("awkward-1")
     bulk.bulk_export(spark, datasets("awkward-2").dir, str(tmp_path))
-    with settings_changed(spark, {"spark.sql.files.maxRecordsPerFile": "51", "spark.sql.files.maxPartitionBytes": "3001"}):
+    small_pieces = {"spark.sql.files.maxRecordsPerFile": "51", "spark.sql.files.maxPartitionBytes": "3001"}
+    with settings_changed(spark, small_pieces):
         assert_rows(bulk.bulk_export(spark, data.dir, str(tmp_path)).select(*naive.FIELDS), exportable(data))
 
     for file in Path(tmp_path).glob("*/part=requests/*.txt"):
         *lines, end = file.read_bytes().split(b"\n")
         assert end == b"" and len(lines) % 2 == 0
-        assert [json.loads(line)["index"]["_id"] for line in lines[::2]] == [json.loads(line)["id"] for line in lines[1::2]]
+        values = list(map(json.loads, lines))
+        assert [action["index"]["_id"] for action in values[::2]] == [document["id"] for document in values[1::2]]
     refused = {film["id"] for film in data.rows("dated_documents")} - {film["id"] for film in exportable(data)}
     quarantine = BulkExport(spark, str(tmp_path)).quarantine()
     assert_rows(quarantine.select("id", "reason"), [(key, "bad_rating") for key in refused])

@@ -2,6 +2,8 @@ import random
 from collections import defaultdict
 from itertools import pairwise
 
+import pytest
+
 from docloom.operators import graph
 from docloom.plans import credits
 from tests.naive.text import tokens
@@ -67,7 +69,9 @@ def test_credit_rank(spark, data):
     assert_rows(credits.credit_rank(spark, data.dir), expected)
 
 
-def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
+@pytest.mark.parametrize("remainder", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_scattered_edges(spark, monkeypatch, remainder):
+    monkeypatch.setattr(graph, "REMAINDER_EDGES", remainder)
     generator = random.Random(1)
     edges = [*pairwise(range(3000)), *((-1, leaf) for leaf in range(5000, 6000))]
     edges += [tuple(generator.sample(range(10_000, 12_000), 2)) for _ in range(900)]
@@ -77,7 +81,10 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert sorted(found.values(), key=min) == sorted(components_of(edges), key=min)
 
 
-def test_page_rank_is_the_same_when_hubs_are_split(spark, monkeypatch):
+@pytest.mark.parametrize("iterations", [0, 1, 2, 7])
+def test_page_rank_after_any_number_of_iterations_with_hubs_split(spark, monkeypatch, iterations):
     monkeypatch.setattr(graph, "NEIGHBOURS_PER_SHARD", 3)
-    edges = [*pairwise(range(1, 40)), *((0, leaf) for leaf in range(20, 90))]
-    assert_rows(graph.page_rank(spark.createDataFrame(edges, "a bigint, b bigint"), 6), page_rank_of(edges, 6))
+    edges = [(even, even + step) for even in range(2, 40, 2) for step in (-1, 1)]
+    edges += [(0, odd) for odd in range(21, 90, 2)] * 2 + [(even, 1) for even in range(30, 70, 2)]
+    found = graph.page_rank(spark.createDataFrame(edges, "a bigint, b bigint"), iterations)
+    assert_rows(found, page_rank_of(edges, iterations))

@@ -13,7 +13,7 @@ def test_approx_field_cardinality(spark, data):
     for row in data.rows("keyword_index"):
         exact["keyword", row["field"]][row["value"]] += 1
     for field in TEXT_FIELDS:
-        exact["text", field] = Counter({term: sum(counts) for term, counts in index_of(data).frequencies(field).items()})
+        exact["text", field] = Counter({term: sum(tfs) for term, tfs in index_of(data).frequencies(field).items()})
     found = {(row[0], row[1]): row[2:] for row in estimates.approx_field_cardinality(spark, data.dir).collect()}
     assert found == {key: (counts.total(), approx(len(counts), rel=0.05, abs=2)) for key, counts in exact.items()}
 

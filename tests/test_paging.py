@@ -8,9 +8,8 @@ import pytest
 
 from docloom.operators.paging import skipped_by_time_cursor
 from docloom.plans import documents
-from tests.conftest import settings_changed
 from tests.naive.bulk import FIELDS
-from tests.support import assert_rows, day, rows_of
+from tests.support import assert_rows, day, rows_of, settings_changed
 
 
 def in_change_order(data) -> list[dict]:

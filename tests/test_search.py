@@ -34,7 +34,8 @@ def test_fuzzy_search(spark, data):
         for word in naive.query_terms(saved):
             allowance = (len(word) > 2) + (len(word) > 5)
             similar_length = (term for term in naive.frequencies(saved["field"]) if abs(len(term) - len(word)) <= 2)
-            accepted.append({term: edits for term in similar_length if (edits := edit_distance(word, term)) <= allowance})
+            distances = {term: edit_distance(word, term) for term in similar_length}
+            accepted.append({term: edits for term, edits in distances.items() if edits <= allowance})
         for film, terms in naive.films(saved["field"]).items():
             found = [{term: close[term] for term in close.keys() & terms.keys()} for close in accepted]
             if found and all(found):

@@ -30,7 +30,9 @@ RUSSIAN_STEMS = (
 )
 
 
-@pytest.mark.parametrize(("stem", "pairs"), [(english_stem, ENGLISH_STEMS), (russian_stem, RUSSIAN_STEMS)], ids=["en", "ru"])
+@pytest.mark.parametrize(
+    ("stem", "pairs"), [(english_stem, ENGLISH_STEMS), (russian_stem, RUSSIAN_STEMS)], ids=["en", "ru"]
+)
 def test_stemmers_give_the_published_stems(spark, stem, pairs):
     expected = dict(pair.split(">") for pair in pairs.split())
     assert apply_to(spark, stem, expected) == expected
@@ -59,7 +61,7 @@ def test_tokenizer_agrees_with_the_rule_on_generated_text(spark):
 
 
 @pytest.mark.parametrize("n_common", [1, 30, 1_000_000])
-def test_terms_are_the_same_however_much_of_the_vocabulary_is_broadcast(spark, datasets, as_if_huge, monkeypatch, n_common):
+def test_terms_are_the_same_however_much_vocabulary_is_broadcast(spark, datasets, as_if_huge, monkeypatch, n_common):
     monkeypatch.setattr(analysis, "COMMON_TOKENS", n_common)
     data = datasets("awkward-1")
     texts, chain = read_table(spark, data.dir, "documents"), naive.Chain(data.rows("stop_words"))
@@ -87,8 +89,9 @@ def test_text_tokens(spark, data):
 
 def test_stop_word_removal(spark, data):
     chain, expected = naive.Chain(data.rows("stop_words")), []
+    stop_words = chain.english | chain.russian
     for key, tokens in film_tokens(data).items():
-        kept = {pos: token for pos, token in enumerate(tokens) if token not in chain.english and token not in chain.russian}
+        kept = {pos: token for pos, token in enumerate(tokens) if token not in stop_words}
         dropped = [sum(token in words for token in tokens) for words in (chain.english, chain.russian)]
         expected.append((*key, list(kept.values()), list(kept), *dropped))
     assert_rows(text.stop_word_removal(spark, data.dir), expected)
@@ -112,6 +115,7 @@ def test_russian_stems(spark, data):
 
 def test_analyzed_vocabulary(spark, data):
     chain = naive.Chain(data.rows("stop_words"))
-    counts = token_counts(data) + Counter(token for row in data.rows("person") for token in naive.tokens(row["full_name"]))
+    in_names = Counter(token for row in data.rows("person") for token in naive.tokens(row["full_name"]))
+    counts = token_counts(data) + in_names
     expected = [(token, chain.term(token), chain.dropped_by(token), n) for token, n in counts.items()]
     assert_rows(text.analyzed_vocabulary(spark, data.dir), expected)
