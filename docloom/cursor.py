@@ -61,7 +61,7 @@ class Cursor:
             if not re.fullmatch(TIME_PATTERN, time):
                 return None
             at = datetime.fromisoformat(time).astimezone(UTC)
-        except (KeyError, OverflowError, TypeError, ValueError):
+        except (KeyError, OverflowError, RecursionError, TypeError, ValueError):
             return None
         last_id = state.get(ID_KEY)
         return cls(at, last_id if isinstance(last_id, str) else None)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Runs of letters, numbers and underscores, joined by single apostrophes or full stops. The quantifiers are
-# possessive so that a token of any length is matched without recursion.
-TOKEN_PATTERN = r"[\p{L}\p{N}_]++(?:['’.][\p{L}\p{N}_]++)*+"
+# Runs of letters, numbers and underscores, joined by single apostrophes or full stops. The group repeats
+# possessively so that a token of any length is matched without recursion.
+TOKEN_PATTERN = r"[\p{L}\p{N}_]+(?:['’.][\p{L}\p{N}_]+)*+"
 
 
 def fold_case(text: Column) -> Column:

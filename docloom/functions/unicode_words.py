@@ -68,7 +68,10 @@ _KEYCAP = rf"[0-9#*]\x{{FE0F}}?\x{{20E3}}{_TAIL}"
 _FLAG = f"(?:[{_code_points('1F1E6-1F1FF')}]{_TAIL}){{2}}"
 _EMOJI = rf"{_PICTURE}(?:(?<=\x{{200D}}){_PICTURE})*+|{_KEYCAP}|{_FLAG}"
 
-WORD_PATTERN = rf"(?=\S)(?:{_WORD}|{_EMOJI}|(?:{_UNSPACED}{_TAIL})++|[{_HAN}{_HIRAGANA}]{_TAIL})"
+# Most words are plain letters before a space. The general rule would find the same, but more slowly.
+_PLAIN_WORD = r"(?>[a-zA-Zа-яА-Я]+)(?=[.,]? |\z)"
+
+WORD_PATTERN = rf"(?=\S)(?:{_PLAIN_WORD}|{_WORD}|{_EMOJI}|(?:{_UNSPACED}{_TAIL})++|[{_HAN}{_HIRAGANA}]{_TAIL})"
 
 # The types that a tokenizer reports, each with the pattern for a whole token of it. The rest is ALPHANUM.
 _TOKEN_TYPES = {

@@ -8,13 +8,10 @@ from pyspark.sql import functions as F
 
 from docloom.jobs.search_index import SearchIndex
 from docloom.operators import indexing, search
-from docloom.operators.joins import lookup
+from docloom.operators.joins import lookup, pushed_filter
 from docloom.operators.sizing import measured
 from docloom.session import concurrently
 
-# Up to so many terms are also given to the Parquet reader, which then skips the pages that hold none of them.
-PUSHED_TERMS = 1000
-
 
 @dataclass(frozen=True)
 class Searcher:
@@ -25,10 +22,7 @@ class Searcher:
 
     def postings_for(self, wanted: DataFrame) -> DataFrame:
         """The postings of each ``(field, term)`` in ``wanted``, partitioned by film."""
-        postings = self.index.postings
-        terms = [row.term for row in wanted.select("term").distinct().take(PUSHED_TERMS + 1)]
-        if len(terms) <= PUSHED_TERMS:
-            postings = postings.where(F.col("term").isin(terms))
+        postings = self.index.postings.where(pushed_filter("term", wanted.select("term")))
         return indexing.only_terms(postings, wanted).repartition("id")
 
     def match(self, searches: DataFrame) -> DataFrame:

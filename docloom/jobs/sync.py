@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.times import instant
 from docloom.model import DOCUMENT_TYPES, POLL_SECONDS
-from docloom.operators.changes import changed_documents, due_keys
+from docloom.operators.changes import changed_documents, changed_excerpt, due_keys
 from docloom.operators.films import FILMS, rejection_reason
 from docloom.operators.nesting import CHANGE_TIME, Nesting, nest
 from docloom.operators.versions import compare_documents
@@ -94,7 +94,7 @@ class Sync:
     def poll_database(
         self, spark: SparkSession, database: Database, limit: int | None = None, complete_until: datetime | None = None
     ) -> Load | None:
-        """One poll of a running database. If nothing has changed it costs one small query.
+        """One poll of a running database. It reads what the changed films need, or if idle runs one query.
 
         The five tables cannot be scanned in one transaction. So the newest stamp is taken first and the cursor
         never passes it: whatever is edited during the scans lies after the cursor and is read again.
@@ -103,7 +103,15 @@ class Sync:
         cursor = self.state.load() or ORIGIN
         if newest is None or newest < cursor.at or cursor == Cursor(newest):
             return None
-        return self.poll(database.snapshot(spark), limit, complete_until=min(newest, complete_until or newest))
+        copy = database.snapshot(spark) if cursor == ORIGIN else self._copy_changes(spark, database, cursor)
+        if not copy.has_films():
+            return None
+        return self.poll(copy, limit, complete_until=min(newest, complete_until or newest))
+
+    def _copy_changes(self, spark: SparkSession, database: Database, cursor: Cursor) -> Catalog:
+        return database.backoff.call(
+            lambda: Catalog(**changed_excerpt(self.nesting, database.catalog(spark).tables(), cursor))
+        )
 
     def repair(self, catalog: Catalog) -> DataFrame:
         """Make the target equal to a fresh load by rewriting only what differs. Returns their ``(id, status)``.

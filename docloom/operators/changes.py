@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.cursor import ORIGIN, Cursor
-from docloom.operators.joins import lookup
+from docloom.operators.joins import lookup, pushed_filter
 from docloom.operators.nesting import CHANGE_TIME, Nesting, Tables, nest
 from docloom.operators.sizing import broadcast_if_small, measured
 from docloom.scratch import materialize
@@ -46,7 +46,7 @@ def contributions(nesting: Nesting, tables: Tables, condition: Column) -> DataFr
     for branch in nesting.branches:
         members = _stamps(nesting, tables, branch.member_table, branch.member_key, condition)
         links = branch.links(tables).drop("role")
-        parts.append(lookup(links, measured(members, "changed-members"), "member_id"))
+        parts.append(lookup(links, measured(members, "changed-members"), "member_id", sparse=True))
     return _union(parts)
 
 
@@ -85,6 +85,31 @@ def changed_documents(nesting: Nesting, tables: Tables, cursor: Cursor, keys: Da
     return documents.where(cursor.precedes(CHANGE_TIME, nesting.key)) if keys is None else documents
 
 
+def changed_excerpt(nesting: Nesting, tables: Tables, cursor: Cursor) -> Tables:
+    """Stored copies of the tables that hold all that the documents after ``cursor`` are made of.
+
+    This is for a source that finds rows by key. It is asked for the changed rows, the roots that they lead to, and
+    the links and members of those roots. Where the keys are too many, the whole table is copied instead.
+    """
+    is_changed = cursor.may_precede(nesting.stamp)
+    roots = tables[nesting.root_table]
+    due = roots.where(is_changed).select(nesting.key)
+    for branch in nesting.branches:
+        changed = tables[branch.member_table].where(is_changed).select(branch.member_key)
+        links = tables[branch.link_table].where(pushed_filter(branch.member_ref, changed))
+        due = due.union(links.select(branch.root_ref))
+    due = materialize(due, "due-keys")
+
+    def copy(table: str, column: str, keys: DataFrame) -> DataFrame:
+        return materialize(tables[table].where(pushed_filter(column, keys)), table)
+
+    excerpt = {nesting.root_table: copy(nesting.root_table, nesting.key, due)}
+    for branch in nesting.branches:
+        links = excerpt[branch.link_table] = copy(branch.link_table, branch.root_ref, due)
+        excerpt[branch.member_table] = copy(branch.member_table, branch.member_key, links.select(branch.member_ref))
+    return excerpt
+
+
 def newest_contributions(nesting: Nesting, tables: Tables) -> DataFrame:
     """Per root key, one ``(stamp, id)`` column for each table: its newest row, with the least id on ties."""
     entities = [nesting.root_table, *(branch.member_table for branch in nesting.branches)]

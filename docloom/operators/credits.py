@@ -19,8 +19,8 @@ def credit_graph(catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     films = catalog.film_work.select(F.lit(FILM).alias("entity"), "id")
     nodes = numbered(films.union(catalog.person.select(F.lit(PERSON), "id")))
 
-    def numbers(entity: str, reference: str, end: str) -> DataFrame:
-        return nodes.where(F.col("entity") == entity).select(F.col("id").alias(reference), F.col("node").alias(end))
+    def numbers(entity: str, column: str, end: str) -> DataFrame:
+        return nodes.where(F.col("entity") == entity).select(F.col("id").alias(column), F.col("node").alias(end))
 
     credits = catalog.person_film_work
     edges = lookup(credits, numbers(PERSON, "person_id", "a"), "person_id")

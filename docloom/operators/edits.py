@@ -65,7 +65,7 @@ def _merge_table(rows: DataFrame, table: str, net: DataFrame) -> DataFrame:
     )
     # Structs compare nulls as equal, which a link with a null role needs.
     address = F.struct(*(column for column, carrier in columns.items() if carrier in ADDRESS)).alias("_address")
-    untouched = lookup(rows.select("*", address), changes.select(address), "_address", "left_anti")
+    untouched = lookup(rows.select("*", address), changes.select(address), "_address", "left_anti", sparse=True)
     return untouched.select(*columns).unionByName(changes.where(~is_delete()).select(*columns))
 
 
@@ -104,7 +104,7 @@ def touched_films(edited_rows: DataFrame, catalog: Catalog) -> DataFrame:
     for branch in FILMS.branches:
         members = edited_rows.where(F.col("entity") == branch.member_table).withColumnRenamed("id", "member_id")
         links = branch.links(catalog.tables()).select(F.col("root_id").alias("id"), "member_id")
-        linked = lookup(links, measured(members, "edited-members"), "member_id").distinct()
+        linked = lookup(links, measured(members, "edited-members"), "member_id", sparse=True).distinct()
         touched = touched.unionByName(linked.drop("member_id").withColumn("is_direct", F.lit(False)))
     return touched
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
-from docloom.operators.sizing import hashed_if_small, measured, shuffle_partitions
+from docloom.operators.sizing import hashed_if_small, measured, partitions_for
 from docloom.scratch import materialize
 from docloom.session import concurrently
 
@@ -126,11 +126,10 @@ def page_rank(edges: DataFrame, iterations: int) -> DataFrame:
     No node may occur both as ``a`` and as ``b``. A side's scores then depend only on the other side's. So each
     pass carries two successive iterations across in one direction, which walks every edge once instead of twice.
     """
-    spark = edges.sparkSession
     edges = materialize(edges.distinct(), "edges")
     arcs = [edges.select(*ends).toDF("node", "neighbour") for ends in (("a", "b"), ("b", "a"))]
-    stored = concurrently(spark, *(partial(_adjacency, side) for side in arcs))
-    sides = [side.repartition(shuffle_partitions(spark), "node", "shard").persist() for side in stored]
+    stored = concurrently(edges.sparkSession, *(partial(_adjacency, side) for side in arcs))
+    sides = [side.repartition(partitions_for(side), "node", "shard").persist() for side in stored]
     try:
         start = F.lit(1.0)
         scores = _degrees(arcs[0]).withColumns({"previous": start, "score": start})

@@ -6,13 +6,14 @@ compact, and their tokens are grouped without another shuffle.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.ratings import index_rating
 from docloom.model import KEYWORD_FIELDS, NESTED_FIELDS, NUMBER_FIELDS, PROSE_FIELDS, RAW_SUFFIX, TEXT_FIELDS, is_list
 from docloom.operators.analysis import Analyzer
-from docloom.operators.sizing import broadcast_if_small, spread_by
+from docloom.operators.joins import fan_out
+from docloom.operators.sizing import spread_by
 from docloom.scratch import materialize
 from docloom.sources.catalog import Catalog
 
@@ -67,21 +68,11 @@ def frequencies_of(occurrences: DataFrame) -> DataFrame:
 
 
 def postings_of(occurrences: DataFrame) -> DataFrame:
-    """Gather occurrences into ``tf`` and sorted ``positions``, which hold ``(elem, pos)`` or just ``pos``.
-
-    A window is used instead of an aggregate because its one sort does three jobs: it groups the occurrences,
-    orders their positions and leaves each partition in term order, ready to be stored for lookups.
-    """
-    place = [column for column in ("elem", "pos") if column in occurrences.columns]
-    keys = occurrences.drop(*place).columns
-    posting = Window.partitionBy("term", *(key for key in keys if key != "term")).orderBy(*place)
-    whole = posting.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    positions = F.collect_list(F.struct(*place) if len(place) > 1 else "pos").over(whole)
-    return (
-        occurrences.select(*keys, positions.alias("positions"), F.row_number().over(posting).alias("nth"))
-        .where(F.col("nth") == 1)
-        .select(*keys, F.size("positions").alias("tf"), "positions")
-    )
+    """Gather occurrences into ``tf`` and sorted ``positions``, which hold ``(elem, pos)`` or just ``pos``."""
+    place = F.struct("elem", "pos") if "elem" in occurrences.columns else F.col("pos")
+    keys = occurrences.drop("elem", "pos").columns
+    postings = occurrences.groupBy(*keys).agg(F.sort_array(F.collect_list(place)).alias("positions"))
+    return postings.select(*keys, F.size("positions").alias("tf"), "positions")
 
 
 def text_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
@@ -91,7 +82,7 @@ def text_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
 
 def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The occurrences or postings whose ``(field, term)`` is in ``wanted``."""
-    return rows.join(broadcast_if_small(wanted.select("field", "term")), ["field", "term"], "left_semi")
+    return fan_out(rows, wanted.select("field", "term"), ["field", "term"], "left_semi")
 
 
 def field_profiles(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -101,7 +92,7 @@ def field_profiles(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """
     terms = wanted.select("field", "term", F.col("term").alias("wanted_term")).distinct()
     profiles = (
-        rows.join(broadcast_if_small(terms), ["field", "term"], "left")
+        fan_out(rows, terms, ["field", "term"], "left")
         .groupBy("id", "field", F.col("wanted_term").alias("term"))
         .agg((F.sum("tf") if "tf" in rows.columns else F.count("*")).alias("tf"))
         .groupBy("id", "field")

@@ -117,7 +117,7 @@ def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFra
     )
     links = branch.links(tables)
     if only is not None:
-        links = lookup(links, only.toDF("root_id"), "root_id", "left_semi")
+        links = lookup(links, only.toDF("root_id"), "root_id", "left_semi", sparse=True)
         if not fits_broadcast(members):
             links = measured(links, "links")
     stamp = [F.max(nesting.stamp).alias(_branch_stamp(branch))] if nesting.stamp else []
@@ -140,7 +140,7 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
     documents = tables[nesting.root_table]
     if only is not None:
         is_selective = estimated_bytes(only) < SELECTIVE_SHARE * estimated_bytes(documents.select(nesting.key))
-        documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi")
+        documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi", sparse=True)
         only = only if is_selective else None
     values = {field: F.col(column) for field, column in nesting.columns.items()}
     for branch in nesting.branches:

@@ -13,7 +13,7 @@ from docloom.functions.ratings import index_rating
 from docloom.model import NESTED_FIELDS
 from docloom.operators.analysis import Analyzer, analyse_texts
 from docloom.operators.indexing import field_profiles, field_totals, idf
-from docloom.operators.joins import lookup
+from docloom.operators.joins import fan_out, lookup
 from docloom.operators.ranking import top_per_group
 from docloom.operators.sizing import broadcast_if_small, measured, spread_by
 from docloom.scratch import materialize
@@ -62,7 +62,7 @@ def _complete(groups, *aggregates: Column) -> DataFrame:
 
 def match_all(postings: DataFrame, terms: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """``(search_id, keys, n_occurrences)`` for documents whose field holds all of a search's ``word_terms``."""
-    found = postings.join(broadcast_if_small(terms), _TERM)
+    found = fan_out(postings, terms, _TERM)
     return _complete(found.groupBy("search_id", *keys), F.sum("tf").alias("n_occurrences"))
 
 
@@ -72,7 +72,7 @@ def match_phrase(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
     Each occurrence of a term votes for the place where the phrase would have to start, so positions are never
     compared in pairs.
     """
-    found = occurrences.join(broadcast_if_small(terms), _TERM)
+    found = fan_out(occurrences, terms, _TERM)
     votes = found.groupBy("search_id", "id", "elem", (F.col("pos") - F.col("offset")).alias("start"))
     first = F.min(F.struct("elem", "start"))
     return (
@@ -133,7 +133,7 @@ def close_terms(terms: DataFrame, indexed_terms: DataFrame) -> DataFrame:
 def match_fuzzy(postings: DataFrame, expansions: DataFrame) -> DataFrame:
     """``(search_id, id, distance, matched_terms)`` for films with one of the ``close_terms`` of every term."""
     served = (
-        postings.join(broadcast_if_small(expansions), _TERM)
+        fan_out(postings, expansions, _TERM)
         .groupBy("search_id", "id", "query_term", "n_terms")
         .agg(F.min("distance").alias("distance"), F.collect_list("term").alias("terms"))
     )
@@ -160,10 +160,9 @@ def _scores(profiles: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFr
     found = spread_by(profiles.where(F.size("found") > 0), "id").select("id", "field", "n_terms", F.inline("found"))
     tf, relative_length = F.col("tf"), F.col("n_terms") / F.col("mean_length")
     weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
+    weighed = lookup(found, weights, _TERM).select(*_TERM, "id", weight.alias("weight"))
     return (
-        lookup(found, weights, _TERM)
-        .select(*_TERM, "id", weight.alias("weight"))
-        .join(broadcast_if_small(terms), _TERM)
+        fan_out(weighed, terms, _TERM)
         .groupBy("search_id", "field", "id")
         .agg(F.sum("weight").alias("score"), F.count("*").cast("int").alias("n_shared"))
     )
@@ -225,7 +224,7 @@ def similar_films(rows: DataFrame, model_postings: DataFrame, k: int = TOP_HITS)
 def match_keyword(keywords: DataFrame, searches: DataFrame) -> DataFrame:
     """``search_id`` and the film's columns for each keyword entry that is exactly a search's ``query_text``."""
     sought = searches.select("search_id", "field", F.col("query_text").alias("value"))
-    found = keywords.join(broadcast_if_small(sought), ["field", "value"])
+    found = fan_out(keywords, sought, ["field", "value"])
     return found.select("search_id", *keywords.drop("field", "value").columns)
 
 
@@ -243,14 +242,14 @@ def match_people(people: DataFrame, searches: DataFrame, stop_words: DataFrame)
 
     names = people.select("person_id", F.col("name").alias("text"))
     name_terms = Analyzer.of(names, stop_words).terms(spread_by(names, "person_id")).drop("pos")
-    met = name_terms.union(people.select("person_id", id_term)).join(broadcast_if_small(conditions), "term")
+    met = fan_out(name_terms.union(people.select("person_id", id_term)), conditions, ["term"])
     return _complete(met.distinct().groupBy("search_id", F.col("field").alias("path"), "person_id"))
 
 
 def match_nested(nested: DataFrame, matching_people: DataFrame) -> DataFrame:
     """``(search_id, id, person_ids)`` for films whose ``(id, path, person_id)`` has one of ``match_people``."""
     return (
-        nested.join(broadcast_if_small(measured(matching_people, "matching-people")), ["path", "person_id"])
+        fan_out(nested, measured(matching_people, "matching-people"), ["path", "person_id"])
         .groupBy("search_id", "id")
         .agg(F.sort_array(F.collect_set("person_id")).alias("person_ids"))
     )

@@ -21,12 +21,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
+def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def hashed_if_small(table: DataFrame, size_of: DataFrame | None = None) -> DataF
     """
     spark = table.sparkSession
     size = estimated_bytes(table if size_of is None else size_of)
-    return table.hint("shuffle_hash") if size <= _broadcast_limit(spark) * shuffle_partitions(spark) else table
+    return table.hint("shuffle_hash") if size <= broadcast_limit(spark) * shuffle_partitions(spark) else table
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -60,8 +60,18 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
 
 
-def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by ``keys`` before rows multiply, so that later groups within a key need no shuffle."""
+def partitions_for(rows: DataFrame) -> int:
+    """Enough partitions for work that multiplies these rows, and at least one per core."""
     spark = rows.sparkSession
     wanted = min(estimated_bytes(rows) // BYTES_PER_TASK, shuffle_partitions(spark))
-    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)
+    return max(wanted, spark.sparkContext.defaultParallelism)
+
+
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` before rows multiply, so that later groups within a key need no shuffle.
+
+    If the estimate asks for all shuffle partitions it may be a wild guess, so Spark may merge small ones.
+    """
+    partitions = partitions_for(rows)
+    is_guess = partitions == shuffle_partitions(rows.sparkSession) > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(*keys) if is_guess else rows.repartition(partitions, *keys)

@@ -51,7 +51,7 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the postings, with positions, of the text fields of all films."""
     postings = indexing.text_postings(*_corpus(spark, data_dir))
-    return publish(postings, out_dir or scratch_folder(spark, "postings"))
+    return publish(in_lookup_order(postings, "term"), out_dir or scratch_folder(spark, "postings"))
 
 
 def term_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -93,5 +93,6 @@ def corpus_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the postings of ``documents``, a table of long texts, with the same analysis as for films."""
     texts = read_table(spark, data_dir, "documents")
     analyzer = Analyzer.of(texts, read_table(spark, data_dir, "stop_words"))
-    postings = indexing.postings_of(analyzer.terms(spread_by(texts, "doc_id")))
-    return publish(postings.select("term", "doc_id", "tf", "positions"), out_dir or scratch_folder(spark, "postings"))
+    occurrences = analyzer.terms(spread_by(texts, "doc_id"))
+    postings = indexing.postings_of(occurrences).select("term", "doc_id", "tf", "positions")
+    return publish(in_lookup_order(postings, "term"), out_dir or scratch_folder(spark, "postings"))

@@ -19,6 +19,8 @@ TUNING = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "65536",
     # Loaded and rejected rows go to separate files in one pass, without being sorted apart first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Spark's default type for times has no statistics in Parquet, so a cursor could not skip any of a file.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

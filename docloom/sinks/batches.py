@@ -44,7 +44,7 @@ def newest_rows(log: DataFrame, keys: Sequence[str], later: DataFrame | None = N
     """
     newest = (log if later is None else later).groupBy(*keys).agg(F.max(BATCH_NO).alias("_newest"))
     is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(BATCH_NO))
-    return lookup(log, newest, keys, "left").where(is_newest).select(*log.columns)
+    return lookup(log, newest, keys, "left", sparse=later is not None).where(is_newest).select(*log.columns)
 
 
 class BatchTable:

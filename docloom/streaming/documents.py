@@ -84,7 +84,7 @@ class GenreCounts(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         known = self._counted.read().drop(BATCH_NO)
-        before = current_entries(lookup(known, batch.select("id").distinct(), "id", "left_semi"))
+        before = current_entries(lookup(known, batch.select("id").distinct(), "id", "left_semi", sparse=True))
         after = current_entries(before.unionByName(batch))
         change = self._add_up(self._contribution(after, 1).unionByName(self._contribution(before, -1)))
         concurrently(

@@ -130,14 +130,14 @@ class Maker:
         old = IMPORTED + timedelta(days=self.pick(range(900)))
         return self.pick([IMPORTED] * 6 + [old] * 3 + [None, datetime(1650, 1, 1, tzinfo=UTC)])
 
-    def reference(self, ids: list[str]) -> str | None:
+    def link_to(self, ids: list[str]) -> str | None:
         return self.pick([self.pick(ids)] * 12 + [ids[0]] * 3 + ["unknown", None])
 
     def catalog(self) -> dict[str, list[tuple]]:
-        pick, reference, crowd = self.pick, self.reference, self.people[:-30]
-        credits = [(reference(self.films[:-90]), reference(crowd), pick(ROLES)) for _ in range(2 * len(self.films))]
+        pick, link_to, crowd = self.pick, self.link_to, self.people[:-30]
+        credits = [(link_to(self.films[:-90]), link_to(crowd), pick(ROLES)) for _ in range(2 * len(self.films))]
         chain = [(self.films[-2 - n - step], self.people[-1 - n], pick(ROLES)) for n in range(25) for step in (0, 1)]
-        genre_links = [(reference(self.films), reference(self.genres[:-1])) for _ in self.films]
+        genre_links = [(link_to(self.films), link_to(self.genres[:-1])) for _ in self.films]
         return {
             "film_work": [(key, self.text(3), self.text(45), pick(RATINGS), self.stamp(0.5)) for key in self.films],
             "person": [(key, pick(NAMES) if key in crowd else "Chain Link", self.stamp(0.1)) for key in self.people],
@@ -176,7 +176,7 @@ class Maker:
             return self.pick(NAMES)
 
         def person() -> dict | None:
-            return self.pick([{"id": self.reference(self.people[:12]), "name": name()}] * 7 + [None])
+            return self.pick([{"id": self.link_to(self.people[:12]), "name": name()}] * 7 + [None])
 
         genres = self.stored_list(lambda: self.pick(GENRE_NAMES))
         lists = [self.stored_list(element) for element in (name, name, name, person, person)]
@@ -230,7 +230,7 @@ class Maker:
             searches.append(("nested", path, pick(NAMES), person, None, None))
         bounds = [None, None, 6.7, 8.3, 0.0, 10.0, 1e300, float("nan")]
         searches += [("browse", "genre", pick(GENRE_NAMES), None, pick(bounds), pick(bounds)) for _ in range(60)]
-        searches += [("like", pick([None, "title"]), self.reference(self.films), None, None, None) for _ in range(15)]
+        searches += [("like", pick([None, "title"]), self.link_to(self.films), None, None, None) for _ in range(15)]
         return [(number, *search) for number, search in enumerate(searches)]
 
     def shuffled(self, rows: list) -> list:

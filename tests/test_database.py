@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from docloom.cursor import Cursor
 from docloom.jobs.sync import Sync
-from docloom.operators.films import loadable_documents
+from docloom.operators import joins
+from docloom.operators.changes import changed_excerpt
+from docloom.operators.films import FILMS, loadable_documents
 from docloom.plans.source import source_extract
 from docloom.retry import Backoff
 from docloom.sources.database import Database, key_ranges
@@ -65,7 +67,9 @@ def test_an_extract_copies_every_row(spark, derby):
     assert_rows(counts, [(name, len(rows)) for name, rows in SIX_FILMS.items()])
 
 
-def test_polls_follow_the_database(spark, six_films, derby, sync):
+@pytest.mark.parametrize("pushed_keys", [0, 1, 100])
+def test_polls_follow_the_database(spark, six_films, derby, sync, monkeypatch, pushed_keys):
+    monkeypatch.setattr(joins, "PUSHED_KEYS", pushed_keys)
     loaded = sync.poll_database(spark, derby.database).documents
     assert_rows(loaded.drop("batch_no"), rows_of(loadable_documents(six_films())))
     assert sync.poll_database(spark, derby.database) is None
@@ -75,6 +79,17 @@ def test_polls_follow_the_database(spark, six_films, derby, sync):
     assert_rows(loaded.select("id", "director", "actors_names"), [("f1", ["Bo Lim"], ["Ann Lee"])])
 
 
+def test_only_the_rows_of_changed_films_are_fetched(spark, derby):
+    excerpt = changed_excerpt(FILMS, derby.database.catalog(spark).tables(), Cursor(day(3)))
+    assert [ids_of(excerpt[name]) for name in ("film_work", "genre", "person")] == [["f4", "f6"], ["g1"], ["p4"]]
+
+
+def test_a_changed_person_without_films_loads_nothing(spark, derby, sync):
+    sync.state.save(Cursor(day(5)))
+    derby.insert("person", ("p5", "Di Fox", day(9)))
+    assert sync.poll_database(spark, derby.database) is None
+
+
 def test_an_edit_that_the_scans_miss_is_found_by_the_next_poll(spark, derby, sync, monkeypatch):
     """A film arrives after its table is scanned, and a later edit of a person before theirs is."""
     snapshot = Database.snapshot

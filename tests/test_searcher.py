@@ -2,8 +2,9 @@
 
 import pytest
 
-from docloom.jobs import searcher
 from docloom.jobs.search_index import SearchIndex
+from docloom.jobs.searcher import Searcher
+from docloom.operators import joins
 from docloom.plans import index, search
 from docloom.sources.tables import read_table
 from tests.awkward import awkward_tables
@@ -31,9 +32,9 @@ def indexed(spark, tmp_path_factory) -> Dataset:
 
 
 @pytest.fixture(scope="module")
-def stored(spark, indexed) -> searcher.Searcher:
+def stored(spark, indexed) -> Searcher:
     stop_words = read_table(spark, indexed.dir, "stop_words")
-    return searcher.Searcher(SearchIndex.open(spark, f"{indexed.dir}/index"), stop_words)
+    return Searcher(SearchIndex.open(spark, f"{indexed.dir}/index"), stop_words)
 
 
 @pytest.fixture(scope="module")
@@ -58,5 +59,5 @@ def test_ranking(spark, indexed, stored):
 def test_no_hit_is_lost_when_there_are_too_many_terms_to_push_down(spark, indexed, stored, monkeypatch):
     searches = search.saved_searches(spark, indexed.dir, "match")
     expected = rows_of(stored.match(searches))
-    monkeypatch.setattr(searcher, "PUSHED_TERMS", 2)
+    monkeypatch.setattr(joins, "PUSHED_KEYS", 2)
     assert_rows(stored.match(searches), expected)

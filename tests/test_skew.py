@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import lookup
+from docloom.operators.indexing import postings_of
+from docloom.operators.joins import fan_out, lookup
 from docloom.operators.ordered import SLICE, OrderedRows, count_before, max_before, next_row, previous_row
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from tests.support import assert_rows, rows_of, settings_changed
@@ -35,6 +36,34 @@ def test_lookup_equals_a_plain_join(spark, skewed, how, within_limit):
         assert_rows(lookup(skewed, table, "key", how), rows_of(skewed.join(table, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_equals_a_plain_join(spark, skewed, how):
+    table = spark.range(0, 5000, 25).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "400"}):
+        found = lookup(skewed, table, "key", how, sparse=True)
+    assert any("bloom-filter" in file for file in found.inputFiles())
+    assert_rows(found, rows_of(skewed.join(table, "key", how)))
+
+
+def test_a_sparse_lookup_keeps_most_unmatched_rows_where_they_are(spark, skewed):
+    rows = spark.range(200_000).withColumn("name", F.md5(F.bin("id")))
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
+        found = lookup(rows, spark.range(0, 200_000, 100), "id", "left_anti", sparse=True)
+    by_partition = dict(found.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(by_partition.values()) == 198_000
+    assert sum(n_rows for partition, n_rows in by_partition.items() if partition < PARTITIONS) < 2000
+
+
+def test_fan_out_equals_a_plain_join(spark, skewed):
+    table = spark.range(60).select((F.col("id") % 20).alias("key"), F.col("id").alias("search"))
+    assert_rows(fan_out(skewed, table, ["key"]), rows_of(skewed.join(table, "key")))
+
+
+def test_one_word_repeated_throughout_a_long_text_takes_linear_time(spark):
+    occurrences = spark.range(300_000).select(F.col("id").alias("pos"), F.bin(F.signum("id")).alias("term"))
+    assert_rows(postings_of(occurrences), [("0", 1, [0]), ("1", 299_999, [*range(1, 300_000)])])
+
+
 def test_lookup_spreads_a_hot_key(spark, skewed):
     table = spark.range(500).toDF("key")
     assert largest_share(skewed.join(table, "key", "left"), F.spark_partition_id()) > 1 / 3
