@@ -1,55 +1,85 @@
 """The command line: run a ready-made query, or one of the jobs that keep a target or an index current."""
 
-import argparse
 import json
 import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.jobs.sync import Sync, forward_to, keep_polling
-from docloom.model import INDEX_NAME
+from docloom.jobs.sync import Forward, Sync, forward_to, keep_polling
+from docloom.model import INDEX_NAME, POLL_SECONDS
 from docloom.plans import all_queries, index, search, streams
 from docloom.session import build_session
 from docloom.sinks.search_server import HttpTransport, SearchServer
+from docloom.sinks.target import DocumentTarget
 from docloom.sources.catalog import read_checked_catalog
 from docloom.sources.database import Database
 
 
-def _summary(documented: object) -> str:
-    return documented.__doc__.splitlines()[0].replace("``", "")
-
-
 def _json_file(path: str) -> dict[str, str]:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
-def _emit(rows: DataFrame, output: str | None) -> None:
-    if output is None:
+OPTIONS = {
+    "query": {"choices": all_queries(), "metavar": "query", "help": "a name from the list command"},
+    "job": {"choices": streams.JOBS},
+    "--data": {"required": True, "help": "folder of <table>.parquet"},
+    "--output": {"help": "new folder for the result as Parquet; by default its start is printed"},
+    "--source": {"required": True, "help": "folder of <table>.parquet, or a jdbc: URL"},
+    "--schema": {"default": Database.schema, "help": "database schema of the five tables"},
+    "--jdbc-options": {"type": _json_file, "default": {}, "help": "JSON file with user, password and so on"},
+    "--scans": {"type": int, "default": Database.scans_per_table, "help": "database connections per table"},
+    "--target": {"required": True, "help": "folder of the stored documents"},
+    "--state": {"required": True, "help": "folder of the saved cursor"},
+    "--adopt-state": {"type": Path, "help": "JSON file with the last_record_date to start a new job from"},
+    "--limit": {"type": int, "help": "documents per poll; by default all that are due"},
+    "--look-back": {"type": float, "help": "seconds by which a commit may trail its stamp"},
+    "--follow": {"action": "store_true", "help": f"keep looking for more every {POLL_SECONDS} seconds"},
+    "--server": {"help": "URL of a search server that also gets every change"},
+    "--server-headers": {"type": _json_file, "default": {}, "help": "JSON file with HTTP headers for the server"},
+    "--server-index": {"default": INDEX_NAME, "help": "name of the index on the server"},
+    "--connections": {"type": int, "help": "tasks that may send to the server at once"},
+    "--index": {"required": True, "help": "folder of the stored index"},
+    "--inbox": {"required": True, "help": "folder in which the stream's files arrive"},
+    "--home": {"required": True, "help": "folder of the job's checkpoint and tables"},
+    "--max-files": {"type": int, "help": "files per micro-batch"},
+}
+SOURCE_OPTIONS = ("--source", "--schema", "--jdbc-options", "--scans", "--target", "--state")
+SERVER_OPTIONS = ("--server", "--server-headers", "--server-index", "--connections")
+
+
+def _emit(rows: DataFrame, args: Namespace) -> None:
+    if args.output is None:
         rows.show()
     else:
-        rows.write.parquet(output)
+        rows.write.parquet(args.output)
 
 
-def _database(args: argparse.Namespace) -> Database | None:
+def _database(args: Namespace) -> Database | None:
     if not args.source.startswith("jdbc:"):
         return None
     return Database(args.source, args.schema, args.jdbc_options, args.scans)
 
 
-def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+def _forwarding(args: Namespace, folder: str) -> dict[str, Forward]:
+    """The setting that makes a sync feed the search server, if one is named."""
+    if args.server is None:
+        return {}
+    transport = HttpTransport(args.server, args.server_headers)
+    server = SearchServer(transport, args.server_index, connections=args.connections)
+    return {"forward": forward_to(server, f"{folder}/refused")}
+
+
+def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    _emit(all_queries()[args.query](spark, args.data), args.output)
+    _emit(all_queries()[args.query](spark, args.data), args)
 
 
-def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+def _sync(spark: SparkSession, args: Namespace) -> None:
     """Load the films that changed since the saved cursor; all of them on the first run."""
-    forward = None
-    if args.server is not None:
-        server = SearchServer(HttpTransport(args.server, args.server_headers), args.index_name)
-        forward = forward_to(server, f"{args.state}/refused")
     database = _database(args)
 
     def poll(sync: Sync) -> None:
@@ -59,79 +89,77 @@ def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
         else:
             sync.poll_database(spark, database, args.limit, complete_until=settled)
 
-    keep_polling(spark, Sync.at(spark, args.target, args.state, forward=forward), poll, None if args.follow else 1)
+    sync = Sync.at(spark, args.target, args.state, **_forwarding(args, args.state))
+    if args.adopt_state is not None:
+        sync.state.adopt(args.adopt_state.read_text(encoding="utf-8"))
+    keep_polling(spark, sync, poll, None if args.follow else 1)
 
 
-def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Fix what a cursor cannot see in a stored target: deletes, link edits and backdated edits."""
+def _repair(spark: SparkSession, args: Namespace) -> None:
+    """Fix what a cursor cannot see: deletes, link edits and backdated edits."""
     database = _database(args)
     catalog = read_checked_catalog(spark, args.source) if database is None else database.snapshot(spark)
-    Sync.at(spark, args.target, args.state).repair(catalog).groupBy("status").count().show()
+    sync = Sync.at(spark, args.target, args.state, **_forwarding(args, args.state))
+    sync.repair(catalog).groupBy("status").count().show()
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a stored target as one batch, so that readers no longer have to pick the newest documents."""
+    DocumentTarget(spark, args.target).table.compact()
 
 
-def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the stored search index, or replace it."""
     index.search_index_build(spark, args.data, args.index).show()
 
 
-def _search(spark: SparkSession, args: argparse.Namespace) -> None:
+def _search(spark: SparkSession, args: Namespace) -> None:
     """Answer all saved searches from a stored index."""
-    _emit(search.stored_index_search(spark, args.data, args.index), args.output)
+    _emit(search.stored_index_search(spark, args.data, args.index), args)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    job = streams.open_job(streams.JOBS[args.job], spark, args.data, args.home)
+    job = streams.open_job(streams.JOBS[args.job], spark, args.data, args.home, **_forwarding(args, args.home))
     job.start(job.read(args.inbox, args.max_files), args.follow).awaitTermination()
-    _emit(job.result(), args.output)
+    _emit(job.result(), args)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="docloom", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default the one that spark-submit sets")
+COMMANDS = {
+    "run": (_run, "query", "--data", "--output"),
+    "sync": (_sync, *SOURCE_OPTIONS, "--adopt-state", "--limit", "--look-back", "--follow", *SERVER_OPTIONS),
+    "repair": (_repair, *SOURCE_OPTIONS, *SERVER_OPTIONS),
+    "compact": (_compact, "--target"),
+    "index": (_index, "--data", "--index"),
+    "search": (_search, "--data", "--index", "--output"),
+    "stream": (_stream, "job", "--data", "--inbox", "--home", "--max-files", "--follow", "--output", *SERVER_OPTIONS),
+}
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("``", "")
+
+
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    parser = ArgumentParser(prog="docloom", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default the one in Spark's own settings")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name the ready-made queries.")
-
-    def command(action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        added = commands.add_parser(action.__name__.lstrip("_"), help=_summary(action), parents=shared)
-        added.set_defaults(action=action)
-        return added
-
-    data, output, source, follow = (argparse.ArgumentParser(add_help=False) for _ in range(4))
-    data.add_argument("--data", required=True, help="folder of <table>.parquet")
-    output.add_argument("--output", help="new folder for the result as Parquet; by default its start is printed")
-    follow.add_argument("--follow", action="store_true", help="keep looking for more every 3 seconds")
-    source.add_argument("--source", required=True, help="folder of <table>.parquet, or a jdbc: URL")
-    source.add_argument("--target", required=True, help="folder of the stored documents")
-    source.add_argument("--state", required=True, help="folder of the saved cursor")
-    source.add_argument("--schema", default=Database.schema, help="database schema of the five tables")
-    source.add_argument("--jdbc-options", type=_json_file, default={}, help="JSON file with user, password and so on")
-    source.add_argument("--scans", type=int, default=Database.scans_per_table, help="connections per table")
-
-    command(_run, data, output).add_argument("query", choices=all_queries(), metavar="query", help="see the list")
-    sync = command(_sync, source, follow)
-    sync.add_argument("--limit", type=int, help="documents per poll; by default all that are due")
-    sync.add_argument("--look-back", type=float, help="seconds by which a commit may trail its stamp")
-    sync.add_argument("--server", help="URL of a search server that also gets each batch")
-    sync.add_argument("--server-headers", type=_json_file, default={}, help="JSON file with HTTP headers for it")
-    sync.add_argument("--index-name", default=INDEX_NAME, help="its index")
-    command(_repair, source)
-    for with_index in (command(_index, data), command(_search, data, output)):
-        with_index.add_argument("--index", required=True, help="folder of the stored index")
-    stream = command(_stream, data, output, follow)
-    stream.add_argument("job", choices=streams.JOBS)
-    stream.add_argument("--inbox", required=True, help="folder in which the stream's files arrive")
-    stream.add_argument("--home", required=True, help="folder of the job's checkpoint and tables")
-    stream.add_argument("--max-files", type=int, help="files per micro-batch")
-    return parser
+    for name, (action, *options) in COMMANDS.items():
+        command = commands.add_parser(name, help=_summary(action), description=_summary(action))
+        for option in options:
+            command.add_argument(option, **OPTIONS[option])
+    args = parser.parse_args(argv)
+    if args.command == "stream" and args.server is not None and args.job != "sync":
+        parser.error("only the sync job can feed a search server")
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name}: {_summary(query)}")
+        print("\n".join(f"{name}: {_summary(query)}" for name, query in all_queries().items()))
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("docloom").setLevel(logging.INFO)
-    args.action(build_session(master=args.master), args)
+    COMMANDS[args.command][0](build_session(master=args.master), args)

@@ -1,5 +1,6 @@
 """A stored search index: built in one go from the catalogue, or kept current as documents are replaced."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,10 @@ from docloom.operators.analysis import Analyzer
 from docloom.operators.films import due_documents
 from docloom.operators.joins import lookup
 from docloom.operators.versions import current_entries
-from docloom.scratch import materialize, write_table
+from docloom.scratch import materialize
 from docloom.session import concurrently
 from docloom.sinks.batches import BatchTable, newest_rows
+from docloom.sinks.index_tables import write_index_table
 from docloom.sinks.releases import Releases
 from docloom.sinks.target import DocumentTarget
 from docloom.sources.catalog import Catalog
@@ -21,11 +23,6 @@ from docloom.sources.catalog import Catalog
 INDEX_FIELDS = {"text": TEXT_FIELDS, "keyword": KEYWORD_FIELDS, "nested": NESTED_FIELDS, "number": NUMBER_FIELDS}
 
 
-def in_lookup_order(entries: DataFrame, *columns: str) -> DataFrame:
-    """Sort each file by what is searched for, so that Parquet's statistics let a lookup skip most of it."""
-    return entries.sortWithinPartitions(*columns)
-
-
 @dataclass(frozen=True)
 class SearchIndex:
     """The documents and the four tables that searches run on."""
@@ -49,15 +46,15 @@ class SearchIndex:
             )
             documents = target.documents()
 
-            def writer(name: str, entries: DataFrame, *order: str):
-                return lambda: write_table(in_lookup_order(entries, *order), f"{folder}/{name}")
+            def writer(name: str, entries: DataFrame, *sought: str) -> Callable[[], DataFrame]:
+                return lambda: write_index_table(entries, f"{folder}/{name}", *sought)
 
             tables = concurrently(
                 spark,
                 writer("postings", indexing.text_postings(documents, analyzer), "term"),
-                writer("keywords", indexing.keyword_entries(documents), "field", "value"),
-                writer("nested", indexing.nested_entries(documents), "path", "person_id"),
-                writer("numbers", indexing.number_entries(documents), "field", "value"),
+                writer("keywords", indexing.keyword_entries(documents), "value"),
+                writer("nested", indexing.nested_entries(documents), "person_id"),
+                writer("numbers", indexing.number_entries(documents), "value"),
             )
         return cls(documents, *tables)
 
@@ -136,5 +133,8 @@ class LiveTextIndex:
 
     def postings(self) -> DataFrame:
         """``(field, term, id, tf, positions, entry_id)`` as of now; later updates do not change the result."""
-        current = self.table.newest(["id"]).where(_is_posting())
+        batches = self.table.batches()
+        current = self.table.read(batches).where(_is_posting())
+        if len(batches) > 1:
+            current = newest_rows(current, ["id"], later=self.table.read(batches[1:]).where(~_is_posting()))
         return current.select("field", "term", "id", "tf", "positions", "entry_id")

@@ -47,7 +47,8 @@ class Searcher:
         return search.similar_films(postings, postings.join(search.model_films(searches), "id"), k)
 
     def keyword(self, searches: DataFrame) -> DataFrame:
-        hits = measured(search.match_keyword(self.index.keywords, searches), "hits")
+        keywords = self.index.keywords.where(pushed_filter("value", searches.select("query_text")))
+        hits = measured(search.match_keyword(keywords, searches), "hits")
         films = self.index.documents.select("id", "title", "imdb_rating")
         return lookup(hits, films, "id").select("search_id", *films.columns)
 

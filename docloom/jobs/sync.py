@@ -21,18 +21,21 @@ from docloom.retry import Backoff
 from docloom.scratch import materialize, scratch_scope
 from docloom.sinks.search_server import SearchServer, deliver
 from docloom.sinks.state import CursorStore
-from docloom.sinks.target import DocumentTarget, Load
+from docloom.sinks.target import Changes, DocumentTarget, Load
 from docloom.sources.catalog import Catalog
 from docloom.sources.database import Database
 
 log = logging.getLogger(__name__)
 
+# Passes the changes of a batch on to another system. It may be given the same changes more than once.
+Forward = Callable[[Changes], object]
+
 
 @dataclass(frozen=True)
 class Sync:
     """Keeps a target in step with a catalogue. It holds no state of its own, so a restart is a new ``Sync``.
 
-    ``forward`` is given the documents of each batch after they are stored and before the cursor is saved, for
+    ``forward`` is given the changes of each batch after they are stored and before the cursor is saved, for
     example to send them to a search server. If it fails, or the job dies, the next poll reads the batch again
     and the new copy takes the place of the first.
     """
@@ -40,7 +43,7 @@ class Sync:
     target: DocumentTarget
     state: CursorStore
     nesting: Nesting = FILMS
-    forward: Callable[[DataFrame], object] | None = None
+    forward: Forward | None = None
 
     @classmethod
     def at(
@@ -82,7 +85,7 @@ class Sync:
         if load is None:
             return None
         if self.forward is not None:
-            self.forward(load.documents)
+            self.forward(Changes(load.documents))
 
         reached = load.last if load.n_loaded + load.n_rejected == limit else Cursor(load.last.at)
         if complete_until is not None and reached.at > complete_until:
@@ -116,27 +119,31 @@ class Sync:
     def repair(self, catalog: Catalog) -> DataFrame:
         """Make the target equal to a fresh load by rewriting only what differs. Returns their ``(id, status)``.
 
-        This catches up with what no cursor sees: deletes, link edits and backdated edits. The cursor stays.
+        This catches up with what no cursor sees: deletes, link edits and backdated edits. The cursor stays. The
+        changes are forwarded before they are stored, so that the next repair finds them again if that fails.
         """
-        tables = catalog.tables()
-        expected = nest(self.nesting, tables).where(ORIGIN.precedes() & rejection_reason().isNull())
-        wrong = compare_documents(self.target.documents(), expected).select("id", "status")
+        tables, is_loadable = catalog.tables(), ORIGIN.precedes() & rejection_reason().isNull()
+        wrong = compare_documents(self.target.documents(), nest(self.nesting, tables).where(is_loadable))
         if not catalog.has_films():
             log.warning("the source has no films; the target is left as it is")
-            return wrong.where(F.lit(False))
-        wrong = materialize(wrong, "wrong-documents")
-        if not wrong.isEmpty():
-            ids = wrong.select("id")
-            self.target.refresh(ids, nest(self.nesting, tables, ids).where(ORIGIN.precedes()))
+            wrong = wrong.where(F.lit(False))
+        wrong = materialize(wrong.select("id", "status"), "wrong-documents")
+        if wrong.isEmpty():
+            return wrong
+
+        rebuilt = nest(self.nesting, tables, wrong.select("id")).where(ORIGIN.precedes())
+        if self.forward is not None:
+            self.forward(Changes(rebuilt.where(is_loadable), wrong.where(F.col("status") == "orphan").select("id")))
+        self.target.refresh(wrong.select("id"), rebuilt)
         return wrong
 
 
-def forward_to(server: SearchServer, refused_dir: str) -> Callable[[DataFrame], None]:
-    """A ``Sync.forward`` that delivers each batch, and appends the receipts of refused documents to a table."""
+def forward_to(server: SearchServer, refused_dir: str) -> Forward:
+    """Delivers each batch to a search server, and appends the receipts of refused documents to a table."""
 
-    def forward(documents: DataFrame) -> None:
+    def forward(changes: Changes) -> None:
         server.create_index()
-        refused = deliver(documents, server).where(F.col("error").isNotNull())
+        refused = deliver(changes.documents, server, changes.removed).where(F.col("error").isNotNull())
         if not refused.isEmpty():
             log.warning("the search server refused documents; see %s", refused_dir)
             refused.write.mode("append").parquet(refused_dir)

@@ -25,15 +25,14 @@ _STRING_FIELDS = [field for field, data_type in DOCUMENT_TYPES.items() if data_t
 _NAME_LISTS = [field for field, data_type in DOCUMENT_TYPES.items() if data_type == NAMES]
 
 
-def action_line(index: str, document_id: Column) -> Column:
-    """The line before a document. It names the id, so a document that is sent again replaces itself."""
-    target = F.struct(F.lit(index).alias("_index"), document_id.alias("_id"))
-    return F.to_json(F.struct(target.alias("index")))
+def action_line(index: str, action: str = "index") -> Column:
+    """The line that says what to do with the document ``id``. A document that is sent again replaces itself."""
+    return F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("id").alias("_id")).alias(action)))
 
 
 def bulk_entry(index: str, fields: tuple[str, ...] = DOCUMENT_FIELDS) -> Column:
     """A document's two lines as one value, so that nothing can come between them."""
-    return F.concat_ws("\n", action_line(index, F.col("id")), json.to_json_with_nulls(F.struct(*fields)))
+    return F.concat_ws("\n", action_line(index), json.to_json_with_nulls(F.struct(*fields)))
 
 
 def _is_blank() -> Column:

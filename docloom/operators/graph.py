@@ -17,8 +17,8 @@ from docloom.session import concurrently
 # The task function below travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Contraction stops when no more edges than this are left: 16 MB, which one task labels in less than a second.
-REMAINDER_EDGES = 1_000_000
+# Contraction stops when no more edges than this are left: under 2 MB, which one task labels at once.
+REMAINDER_EDGES = 100_000
 
 DAMPING = 0.85
 

@@ -6,7 +6,7 @@ so hits are always counted or ranked within each task before they are brought to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from docloom.functions.ratings import index_rating
@@ -15,7 +15,7 @@ from docloom.operators.analysis import Analyzer, analyse_texts
 from docloom.operators.indexing import field_profiles, field_totals, idf
 from docloom.operators.joins import fan_out, lookup
 from docloom.operators.ranking import top_per_group
-from docloom.operators.sizing import broadcast_if_small, measured, spread_by
+from docloom.operators.sizing import broadcast_if_small, measured, spread, spread_by
 from docloom.scratch import materialize
 
 # BM25's saturation of term frequency, and how much a field's length counts against it.
@@ -54,7 +54,7 @@ def phrase_terms(searches: DataFrame, stop_words: DataFrame) -> DataFrame:
     return _counted(_query_terms(searches, stop_words).withColumn("offset", offset).drop("pos"))
 
 
-def _complete(groups, *aggregates: Column) -> DataFrame:
+def _complete(groups: GroupedData, *aggregates: Column) -> DataFrame:
     """Aggregate, and keep the groups that have a row for each of their search's ``n_terms``."""
     is_complete = (F.count("*") == F.max("n_terms")).alias("is_complete")
     return groups.agg(is_complete, *aggregates).where("is_complete").drop("is_complete")
@@ -241,7 +241,7 @@ def match_people(people: DataFrame, searches: DataFrame, stop_words: DataFrame)
     conditions = _counted(by_name.unionByName(by_id))
 
     names = people.select("person_id", F.col("name").alias("text"))
-    name_terms = Analyzer.of(names, stop_words).terms(spread_by(names, "person_id")).drop("pos")
+    name_terms = Analyzer.of(names, stop_words).narrowed_to(conditions).terms(spread(names)).drop("pos")
     met = fan_out(name_terms.union(people.select("person_id", id_term)), conditions, ["term"])
     return _complete(met.distinct().groupBy("search_id", F.col("field").alias("path"), "person_id"))
 

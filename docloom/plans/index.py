@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.times import instant
-from docloom.jobs.search_index import LiveTextIndex, SearchIndex, in_lookup_order
+from docloom.jobs.search_index import LiveTextIndex, SearchIndex
 from docloom.operators import indexing
 from docloom.operators.analysis import Analyzer
 from docloom.operators.films import build_documents
@@ -14,6 +14,7 @@ from docloom.operators.joins import lookup
 from docloom.operators.sizing import spread_by
 from docloom.operators.versions import current_entries
 from docloom.scratch import scratch_folder
+from docloom.sinks.index_tables import publish_index_table
 from docloom.sinks.releases import publish
 from docloom.sources.catalog import read_catalog, read_checked_catalog
 from docloom.sources.tables import read_table
@@ -51,7 +52,7 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
 def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the postings, with positions, of the text fields of all films."""
     postings = indexing.text_postings(*_corpus(spark, data_dir))
-    return publish(in_lookup_order(postings, "term"), out_dir or scratch_folder(spark, "postings"))
+    return publish_index_table(postings, out_dir or scratch_folder(spark, "postings"), "term")
 
 
 def term_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -67,7 +68,7 @@ def field_lengths(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def keyword_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the exact values of ids, genres, raw titles and nested person ids, with their films."""
     keywords = indexing.keyword_entries(build_documents(read_catalog(spark, data_dir)))
-    return publish(in_lookup_order(keywords, "field", "value"), out_dir or scratch_folder(spark, "keywords"))
+    return publish_index_table(keywords, out_dir or scratch_folder(spark, "keywords"), "value")
 
 
 def nested_people(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -95,4 +96,4 @@ def corpus_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     analyzer = Analyzer.of(texts, read_table(spark, data_dir, "stop_words"))
     occurrences = analyzer.terms(spread_by(texts, "doc_id"))
     postings = indexing.postings_of(occurrences).select("term", "doc_id", "tf", "positions")
-    return publish(in_lookup_order(postings, "term"), out_dir or scratch_folder(spark, "postings"))
+    return publish_index_table(postings, out_dir or scratch_folder(spark, "postings"), "term")

@@ -40,15 +40,15 @@ JOBS: dict[str, type[StreamJob]] = {
 }
 
 
-def open_job(job: type[StreamJob], spark: SparkSession, data_dir: str, path: str) -> StreamJob:
+def open_job(job: type[StreamJob], spark: SparkSession, data_dir: str, path: str, **settings) -> StreamJob:
     """The job that lives under ``path``, with the tables that it needs besides its stream from ``data_dir``."""
     if job in (ContinuousSync, RebuildQueue):
-        return job(spark, path, read_checked_catalog(spark, data_dir))
-    if job is IndexRefresh:
-        return job(spark, path, read_table(spark, data_dir, "stop_words"))
+        settings["catalog"] = read_checked_catalog(spark, data_dir)
+    if job in (IndexRefresh, SearchAlerts):
+        settings["stop_words"] = read_table(spark, data_dir, "stop_words")
     if job is SearchAlerts:
-        return job(spark, path, saved_searches(spark, data_dir, "match"), read_table(spark, data_dir, "stop_words"))
-    return job(spark, path)
+        settings["searches"] = saved_searches(spark, data_dir, "match")
+    return job(spark, path, **settings)
 
 
 def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:

@@ -25,7 +25,7 @@ from docloom.operators.versions import compare_documents
 from docloom.scratch import scratch_folder
 from docloom.session import concurrently
 from docloom.sinks.batches import BATCH_NO
-from docloom.sinks.target import Load
+from docloom.sinks.target import Changes, Load
 from docloom.sources.catalog import Catalog, read_checked_catalog
 from docloom.sources.tables import read_table
 
@@ -237,7 +237,7 @@ def replay_failed_load(
     folder = out_dir or scratch_folder(spark, "sync")
     catalog = read_checked_catalog(spark, data_dir)
 
-    def crash(_: DataFrame) -> None:
+    def crash(_: Changes) -> None:
         raise PlannedFailure("the batch is written and its cursor is not saved")
 
     sync = _sync_in(spark, folder)

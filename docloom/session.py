@@ -21,6 +21,9 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Spark's default type for times has no statistics in Parquet, so a cursor could not skip any of a file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A poll or micro-batch compiles more than the 100 classes that Spark keeps by default, and needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting where each column expression was written costs several calls to the JVM for each of them.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

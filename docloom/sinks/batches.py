@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from docloom.files import Journal, NewFolder
 from docloom.model import ddl
 from docloom.operators.joins import lookup
+from docloom.operators.sizing import measured
 from docloom.sources.tables import SchemaError
 
 BATCH_NO = "batch_no"
@@ -44,7 +45,8 @@ def newest_rows(log: DataFrame, keys: Sequence[str], later: DataFrame | None = N
     """
     newest = (log if later is None else later).groupBy(*keys).agg(F.max(BATCH_NO).alias("_newest"))
     is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(BATCH_NO))
-    return lookup(log, newest, keys, "left", sparse=later is not None).where(is_newest).select(*log.columns)
+    marked = lookup(log, measured(newest, "newest-batches"), keys, "left", sparse=later is not None)
+    return marked.where(is_newest).select(*log.columns)
 
 
 class BatchTable:
@@ -139,7 +141,9 @@ class BatchTable:
         self.commit(staged)
         return [*staged.earlier, staged.batch]
 
-    def _write(self, rows: DataFrame, earlier: list[Batch], number: int, token: str | None, level: int = 0):
+    def _write(
+        self, rows: DataFrame, earlier: list[Batch], number: int, token: str | None, level: int = 0
+    ) -> StagedBatch:
         if dict(rows.dtypes) != self._types:
             raise SchemaError(f"{self._path} takes ({ddl(self._types)}), not ({ddl(dict(rows.dtypes))})")
         folder = NewFolder(self._spark, f"{self._path}/{BATCH_NO}={number}", "attempt=")

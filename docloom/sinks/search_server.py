@@ -24,7 +24,7 @@ from docloom.model import (
     PERSON_FIELDS,
     RAW_SUFFIX,
 )
-from docloom.operators.bulk import bulk_entry
+from docloom.operators.bulk import action_line, bulk_entry
 from docloom.scratch import materialize
 
 # The client travels with the job, so executors do not need this package installed.
@@ -102,19 +102,24 @@ class HttpTransport:
 
 
 def dry_run(method: str, path: str, body: bytes | None) -> tuple[int, bytes]:
-    """A transport that sends nothing and answers 202 for every document, to size a delivery beforehand."""
-    n_documents = body.count(b"\n") // 2 if path.endswith("_bulk") else 0
-    return 200, json.dumps({"items": [{"index": {"status": 202}}] * n_documents}).encode()
+    """A transport that sends nothing and answers 202 for every action, to size a delivery beforehand."""
+    lines = body.split(b"\n") if path.endswith("_bulk") else []
+    n_actions = sum(line.startswith((b'{"index"', b'{"delete"')) for line in lines)
+    return 200, json.dumps({"items": [{"index": {"status": 202}}] * n_actions}).encode()
 
 
 @dataclass(frozen=True)
 class SearchServer:
-    """An index on a server. Documents carry their ids, so a repeated task or request does no harm."""
+    """An index on a server. Documents carry their ids, so a repeated task or request does no harm.
+
+    ``connections`` limits how many tasks send at the same time; without it, all of the cluster's do.
+    """
 
     transport: Transport
     index: str = INDEX_NAME
     backoff: retry.Backoff = retry.Backoff()
     request_size: int = PAGE_SIZE
+    connections: int | None = None
 
     def create_index(self) -> bool:
         """Create the index unless it exists. Returns whether this call created it."""
@@ -163,19 +168,20 @@ class SearchServer:
             row["n_attempts"] += 1
         _, answer = self._request("POST", "/_bulk", b"".join(row["entry"] + b"\n" for row in pending))
         for row, item in zip(pending, json.loads(answer)["items"], strict=True):
-            error = item["index"].get("error")
-            row.update(status=item["index"]["status"], error=None if error is None else json.dumps(error))
+            (outcome,) = item.values()
+            row.update(status=outcome["status"], error=json.dumps(outcome["error"]) if "error" in outcome else None)
         if any(row["status"] in TRANSIENT_STATUSES for row in pending):
             raise retry.ServerUnavailable("the server turned away part of a bulk request")
 
 
-def deliver(documents: DataFrame, server: SearchServer, connections: int | None = None) -> DataFrame:
-    """Send the documents and return a stored receipt for each: its status, error, attempts and size.
+def deliver(documents: DataFrame, server: SearchServer, removed: DataFrame | None = None) -> DataFrame:
+    """Send the documents, delete each ``id`` in ``removed``, and return a stored receipt for every one of them.
 
-    A document that the server refuses does not hold up the others. ``connections`` limits how many tasks send
-    at the same time.
+    A receipt holds the status, error, attempts and size. A refused document does not hold up the others.
     """
     entries = documents.select("id", bulk_entry(server.index).cast("binary").alias("entry"))
-    if connections is not None:
-        entries = entries.repartition(connections, "id")
+    if removed is not None:
+        entries = entries.union(removed.select("id", action_line(server.index, "delete").cast("binary")))
+    if server.connections is not None:
+        entries = entries.repartition(server.connections, "id")
     return materialize(entries.mapInArrow(server.send, RECEIPT_DDL), "receipts")

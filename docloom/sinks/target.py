@@ -31,6 +31,14 @@ class Load:
     documents: DataFrame
 
 
+@dataclass(frozen=True)
+class Changes:
+    """What a copy of the target has to do to follow one batch: upsert ``documents``, delete the ``removed`` ids."""
+
+    documents: DataFrame
+    removed: DataFrame | None = None
+
+
 def _is(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
@@ -92,15 +100,17 @@ class DocumentTarget:
         if self.is_new():
             self.store(current_entries(load_log).select(*DOCUMENT_TYPES))
 
-    def refresh(self, ids: DataFrame, documents: DataFrame, token: str | None = None) -> None:
+    def refresh(self, ids: DataFrame, documents: DataFrame, token: str | None = None) -> Changes:
         """Make the films in ``ids`` equal to ``documents``. Those without a valid one leave the target.
 
-        Every id is marked as removed, and a document in the same batch stands beside its mark. That saves a
-        join to find the films that have none.
+        Every id is marked as removed, and a document in the same batch stands beside its mark. That saves the
+        write a join to find the films that have none.
         """
-        removals = ids.select("id", F.lit(REMOVED).alias("outcome"))
-        entries = _entries(documents, rejection_reason())
-        self.table.append(entries.unionByName(removals, allowMissingColumns=True), token)
+        marks = ids.select("id", F.lit(REMOVED).alias("outcome"))
+        entries = _entries(documents, rejection_reason()).unionByName(marks, allowMissingColumns=True)
+        stored = self.table.append(entries, token)
+        loaded = _loaded(stored)
+        return Changes(loaded, stored.where(_is(REMOVED)).select("id").subtract(loaded.select("id")))
 
     def documents(self) -> DataFrame:
         """The current document of each film, with ``last_update_at`` and the ``batch_no`` that wrote it."""

@@ -1,6 +1,7 @@
 """The declared schemas of the input tables, and readers that apply them."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,7 +88,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 def check_files(spark: SparkSession, data_dir: str, names: Iterable[str]) -> None:
     """Compare the files with their declarations, because Parquet reads a missing column as nulls."""
 
-    def check(name: str):
-        return lambda: conform(spark.read.parquet(table_path(data_dir, name)), name)
+    def check(name: str) -> None:
+        conform(spark.read.parquet(table_path(data_dir, name)), name)
 
-    concurrently(spark, *map(check, names))
+    concurrently(spark, *(partial(check, name) for name in names))

@@ -125,7 +125,7 @@ class SearchAlerts(StreamJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         entry = ("entry_id", "id", "loaded_at")
-        analyzer = Analyzer.of(indexing.document_texts(batch), self._stop_words)
+        analyzer = Analyzer.of(indexing.document_texts(batch), self._stop_words).narrowed_to(self._terms)
         sought = indexing.only_terms(indexing.term_occurrences(batch, analyzer, keys=entry), self._terms)
         alerts = match_all(indexing.frequencies_of(sought), self._terms, entry).select(
             "search_id",

@@ -1,14 +1,17 @@
 """Keeping the target current from the stream of edits instead of by polling."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from docloom.cursor import ORIGIN
-from docloom.jobs.sync import Sync
+from docloom.jobs.sync import Forward, Sync
 from docloom.model import INDEX_NAME
 from docloom.operators.edits import apply_net_edits, net_edits, touched_films
 from docloom.operators.films import build_documents
+from docloom.retry import Backoff
 from docloom.scratch import materialize
 from docloom.sinks.batches import BATCH_NO
+from docloom.sinks.target import Changes
 from docloom.sources.catalog import Catalog
 from docloom.sources.tables import SCHEMAS
 from docloom.streaming.job import StreamJob
@@ -21,31 +24,37 @@ class ContinuousSync(StreamJob):
 
     Unlike polling, this sees deletes, link edits and backdated edits. ``catalog`` is the source as it was when
     the stream began. It is never rewritten: the net edits are kept beside it and laid over it for each batch.
+    ``forward`` gets the first load and the changes of every batch, and its outages are waited out.
     """
 
     source = "catalog_edits"
     columns = tuple(_EDIT_TYPES)
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+    def __init__(self, spark: SparkSession, path: str, catalog: Catalog, forward: Forward | None = None):
         super().__init__(spark, path)
         self._catalog = catalog
-        self._first_load = Sync.at(spark, f"{self.path}/{INDEX_NAME}", f"{self.path}/state")
+        self._forward = forward
+        self._first_load = Sync.at(spark, f"{self.path}/{INDEX_NAME}", f"{self.path}/state", forward=self._pass_on)
         self.target = self._first_load.target
         self._edits = self._table("net_edits", _EDIT_TYPES, net_edits)
         self.tables.append(self.target.table)
 
-    def start(self, stream: DataFrame, follow: bool = False):
-        if self.target.is_new():
+    def _pass_on(self, changes: Changes) -> None:
+        if self._forward is not None:
+            Backoff(retries=None).call(lambda: self._forward(changes))
+
+    def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
+        if self._first_load.state.load() is None and not self._edits.batches():
             self._first_load.poll(self._catalog)
         return super().start(stream, follow)
 
     def process(self, batch: DataFrame, token: str) -> None:
         arrived = self._edits.append(net_edits(batch), token)
-        is_first = len(self._edits.batches()) == 1
-        edited = apply_net_edits(self._catalog, arrived if is_first else materialize(self._edits.merged(), "net-edits"))
+        so_far = arrived if len(self._edits.batches()) == 1 else materialize(self._edits.merged(), "net-edits")
+        edited = apply_net_edits(self._catalog, so_far)
         touched = touched_films(arrived.select("entity", "id").distinct(), edited)
         ids = materialize(touched.select("id").distinct(), "touched-films")
-        self.target.refresh(ids, build_documents(edited, ids).where(ORIGIN.precedes()), token)
+        self._pass_on(self.target.refresh(ids, build_documents(edited, ids).where(ORIGIN.precedes()), token))
 
     def result(self) -> DataFrame:
         return self.target.documents().drop(BATCH_NO)

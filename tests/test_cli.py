@@ -26,12 +26,15 @@ def test_run(spark, docloom, tmp_path):
     assert ids_of(spark.read.parquet(str(tmp_path / "out"))) == ["g1", "g2"]
 
 
-def test_sync_and_repair(spark, docloom, tmp_path):
+def test_sync_repair_and_compact(spark, docloom, tmp_path):
     target = DocumentTarget(spark, str(tmp_path / "movies"))
-    docloom("sync --source @/data --target @/movies --state @/state --limit 2 --look-back 60")
-    assert ids_of(target.documents()) == sorted(IN_CHANGE_ORDER[:2])
+    (tmp_path / "old.json").write_text('{"last_record_date": "02.01.2021"}')
+    docloom("sync --source @/data --target @/movies --state @/state --adopt-state @/old.json --limit 2 --look-back 60")
+    assert ids_of(target.documents()) == IN_CHANGE_ORDER[1:3]
     docloom("repair --source @/data --target @/movies --state @/state")
+    docloom("compact --target @/movies")
     assert ids_of(target.documents()) == sorted(IN_CHANGE_ORDER)
+    assert len(target.table.batches()) == 1
 
 
 def test_index_and_search(spark, docloom, tmp_path):

@@ -1,3 +1,4 @@
+import math
 import random
 from collections import Counter, defaultdict
 from datetime import UTC, datetime
@@ -5,6 +6,7 @@ from statistics import fmean
 
 import pytest
 
+from docloom.operators.synonyms import closest_common_terms
 from docloom.plans import learning
 from tests.support import Dataset, assert_rows, day, ids_of, rows_of
 
@@ -114,3 +116,22 @@ def test_synonyms_are_other_terms_in_order_of_similarity(spark, data):
     for term, place, synonym, similarity in sorted(learning.learned_synonyms(spark, data.dir).collect()):
         lists[term].append(similarity)
         assert synonym != term and place == len(lists[term]) <= 5 and 0.4 <= similarity == min(lists[term])
+
+
+def test_closest_terms_equal_a_comparison_of_all_pairs(spark):
+    generator = random.Random(1)
+    vectors = {f"t{number:03}": [generator.randint(-900, 900) for _ in range(6)] for number in range(300)}
+    common = sorted(vectors)[::3]
+    expected = []
+    for term, vector in vectors.items():
+        cosines = {
+            other: round(math.sumprod(vector, vectors[other]) / math.hypot(*vector) / math.hypot(*vectors[other]), 6)
+            for other in common
+            if other != term
+        }
+        best = enumerate(sorted(cosines, key=lambda other: -cosines[other])[:4], 1)
+        expected += [(term, place, other, cosines[other]) for place, other in best if cosines[other] >= 0.7]
+
+    rows = [(term, float(term in common), [*range(6)], vector) for term, vector in vectors.items()]
+    table = spark.createDataFrame(rows, "term string, share double, dimensions array<long>, weights array<long>")
+    assert_rows(closest_common_terms(table, 4, 0.7), expected)

@@ -13,7 +13,8 @@ from docloom.plans.bulk import search_server_delivery
 from docloom.retry import Backoff, ServerUnavailable, is_connection_error
 from docloom.sinks import search_server
 from docloom.sinks.search_server import DeliveryError, HttpTransport, SearchServer, index_definition
-from tests.support import assert_rows
+from docloom.streaming.sync import ContinuousSync
+from tests.support import assert_rows, day, write_rows
 
 
 class Script:
@@ -129,3 +130,46 @@ def test_the_cursor_moves_only_after_delivery_and_refusals_are_kept(spark, six_f
     sync_to(refusing_one).poll(six_films())
     assert overloaded.state.load() is not None
     assert_rows(spark.read.parquet(str(tmp_path / "refused")).select("id", "error"), [("f4", '"too spooky"')])
+
+
+@pytest.fixture
+def mirror(tmp_path):
+    """A forward to a stand-in for an index, and the folder in which that keeps one file per document."""
+    folder = tmp_path / "index"
+    folder.mkdir()
+
+    def transport(method, path, body):
+        lines, results = iter((body or b"").splitlines()), []
+        for line in lines:
+            ((action, target),) = json.loads(line).items()
+            if action == "index":
+                (folder / target["_id"]).write_bytes(next(lines))
+            else:
+                (folder / target["_id"]).unlink(missing_ok=True)
+            results.append({action: {"status": 200}})
+        return 200, json.dumps({"items": results}).encode()
+
+    return forward_to(SearchServer(transport, connections=2), str(tmp_path / "refused")), folder
+
+
+def titles_in(folder) -> dict[str, str]:
+    return {file.name: json.loads(file.read_bytes())["title"] for file in folder.iterdir()}
+
+
+def test_a_repair_reaches_the_server(spark, six_films, mirror, tmp_path):
+    forward, folder = mirror
+    sync = Sync.at(spark, str(tmp_path / "movies"), str(tmp_path / "state"), forward=forward)
+    sync.poll(six_films())
+    sync.repair(six_films(film_work=[("f2", "Together", None, None, day(2)), ("f4", "Loud", None, 1e99, day(4))]))
+    assert titles_in(folder) == {"f2": "Together"}
+
+
+def test_the_streaming_sync_reaches_the_server(spark, six_films, mirror, tmp_path):
+    forward, folder = mirror
+    edits = [
+        (1, day(9), "film_work", "delete", "f1", *[None] * 6),
+        (2, day(9), "film_work", "update", "f3", None, None, "Renamed", None, None, day(9)),
+    ]
+    write_rows(tmp_path / "inbox/1.parquet", "catalog_edits", edits)
+    ContinuousSync(spark, str(tmp_path / "job"), six_films(), forward).drain(str(tmp_path / "inbox"))
+    assert titles_in(folder) == {"f2": "Alone", "f3": "Renamed", "f4": "Ghost", "f6": "Backstage"}
