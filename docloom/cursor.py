@@ -35,6 +35,11 @@ class Cursor:
     at: datetime
     id: str | None = None
 
+    @property
+    def is_under_way(self) -> bool:
+        """Whether a job has got past its start, so that most rows can be expected to lie behind it."""
+        return self.at > ORIGIN.at
+
     def precedes(self, time: str = "last_update_at", key: str = "id") -> Column:
         """True for rows that come after this position. Undated rows never do."""
         later = F.col(time) > instant(self.at)
@@ -73,3 +78,6 @@ def _refuse(constant: str):
 
 # Where a job without usable state starts.
 ORIGIN = Cursor(datetime(1700, 1, 1, tzinfo=UTC))
+
+# For reports that cover stamps from before that start too.
+BEFORE_ANY_STAMP = Cursor(datetime.min.replace(tzinfo=UTC), id="")

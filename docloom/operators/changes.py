@@ -8,10 +8,10 @@ documents that the remaining rows lead to are built.
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.cursor import ORIGIN, Cursor
+from docloom.cursor import BEFORE_ANY_STAMP, ORIGIN, Cursor
 from docloom.operators.joins import lookup, pushed_filter
 from docloom.operators.nesting import CHANGE_TIME, Nesting, Tables, nest
 from docloom.operators.sizing import broadcast_if_small, measured
@@ -22,36 +22,37 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def _stamps(nesting: Nesting, tables: Tables, entity: str, key: str, condition: Column) -> DataFrame:
+def _stamps(nesting: Nesting, tables: Tables, entity: str, key: str, cursor: Cursor) -> DataFrame:
     return (
         tables[entity]
-        .where(condition)
+        .where(cursor.may_precede(nesting.stamp))
         .select(F.lit(entity).alias("entity"), F.col(key).alias("member_id"), F.col(nesting.stamp).alias("stamp"))
     )
 
 
-def stamped_rows(nesting: Nesting, tables: Tables, condition: Column) -> DataFrame:
-    """``(entity, member_id, stamp)`` for the rows of the root and member tables that meet ``condition``."""
+def stamped_rows(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
+    """``(entity, member_id, stamp)`` for the rows of the root and member tables that changed after ``cursor``."""
     keys = {nesting.root_table: nesting.key} | {b.member_table: b.member_key for b in nesting.branches}
-    return _union(_stamps(nesting, tables, entity, key, condition) for entity, key in keys.items())
+    return _union(_stamps(nesting, tables, entity, key, cursor) for entity, key in keys.items())
 
 
-def contributions(nesting: Nesting, tables: Tables, condition: Column) -> DataFrame:
+def contributions(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
     """The ``stamped_rows``, once for each link to a ``root_id``. A root row leads to itself.
 
     Links are taken as they are, so they may repeat and their root need not exist.
     """
-    roots = _stamps(nesting, tables, nesting.root_table, nesting.key, condition)
+    roots = _stamps(nesting, tables, nesting.root_table, nesting.key, cursor)
     parts = [roots.withColumn("root_id", F.col("member_id"))]
     for branch in nesting.branches:
-        members = _stamps(nesting, tables, branch.member_table, branch.member_key, condition)
-        links = branch.links(tables).drop("role")
-        parts.append(lookup(links, measured(members, "changed-members"), "member_id", sparse=True))
+        members = _stamps(nesting, tables, branch.member_table, branch.member_key, cursor)
+        if cursor.is_under_way:
+            members = measured(members, "changed-members")
+        parts.append(lookup(branch.links(tables).drop("role"), members, "member_id", sparse=cursor.is_under_way))
     return _union(parts)
 
 
 def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
-    changed = contributions(nesting, tables, cursor.may_precede(nesting.stamp))
+    changed = contributions(nesting, tables, cursor)
     times = changed.groupBy(F.col("root_id").alias(nesting.key)).agg(F.max("stamp").alias(CHANGE_TIME))
     return times.where(cursor.precedes(CHANGE_TIME, nesting.key))
 
@@ -59,7 +60,7 @@ def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> Da
 def change_times(nesting: Nesting, tables: Tables, cursor: Cursor = ORIGIN) -> DataFrame:
     """The key and ``last_update_at`` of every document after ``cursor``, without building any of them."""
     times = _linked_change_times(nesting, tables, cursor)
-    if cursor.at > ORIGIN.at:
+    if cursor.is_under_way:
         times = broadcast_if_small(measured(times, "change-times"))
     return tables[nesting.root_table].select(nesting.key).join(times, nesting.key)
 
@@ -72,7 +73,7 @@ def due_keys(nesting: Nesting, tables: Tables, cursor: Cursor, limit: int | None
     """
     if limit is not None:
         due = change_times(nesting, tables, cursor).orderBy(CHANGE_TIME, nesting.key).limit(limit)
-    elif cursor.at > ORIGIN.at:
+    elif cursor.is_under_way:
         due = _linked_change_times(nesting, tables, cursor)
     else:
         return None
@@ -116,7 +117,7 @@ def newest_contributions(nesting: Nesting, tables: Tables) -> DataFrame:
     row = F.struct("stamp", F.col("member_id").alias("id"))
     newest_first = F.struct(-F.unix_micros("stamp"), "member_id")
     newest = (
-        contributions(nesting, tables, F.col(nesting.stamp).isNotNull())
+        contributions(nesting, tables, BEFORE_ANY_STAMP)
         .groupBy(F.col("root_id").alias(nesting.key))
         .agg(*(F.min_by(row, F.when(F.col("entity") == name, newest_first)).alias(name) for name in entities))
     )
@@ -128,9 +129,8 @@ def fanout(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
 
     ``n_only_cause`` counts the documents that would not be due without this change.
     """
-    is_changed = cursor.may_precede(nesting.stamp)
     cause = ["entity", "member_id", "stamp"]
-    causes = measured(contributions(nesting, tables, is_changed).distinct(), "causes")
+    causes = measured(contributions(nesting, tables, cursor).distinct(), "causes")
     roots = tables[nesting.root_table].select(F.col(nesting.key).alias("root_id"))
     causes = lookup(causes, roots, "root_id", "left_semi")
     sole_causes = (
@@ -143,7 +143,7 @@ def fanout(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
     def tally(rows: DataFrame, linked: int, sole: int) -> DataFrame:
         return rows.select(*cause, F.lit(linked).alias("linked"), F.lit(sole).alias("sole"))
 
-    everyone = stamped_rows(nesting, tables, is_changed)
+    everyone = stamped_rows(nesting, tables, cursor)
     return (
         _union([tally(everyone, 0, 0), tally(causes, 1, 0), tally(sole_causes, 0, 1)])
         .where(F.col("entity") != nesting.root_table)

@@ -9,7 +9,8 @@ BROADCAST_LIMIT_SETTING = "spark.docloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # Stored bytes per task for work that multiplies its input, such as splitting text into tokens.
-BYTES_PER_TASK = 32 * 1024 * 1024
+LEAST_BYTES_PER_TASK = 64 * 1024
+MOST_BYTES_PER_TASK = 32 * 1024 * 1024
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -54,17 +55,24 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, label)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that is too small to be split by the scan. Large ones stay put."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_TASK else rows
+def _cores(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
 
 
 def partitions_for(rows: DataFrame) -> int:
-    """Enough partitions for work that multiplies these rows, and at least one per core."""
-    spark = rows.sparkSession
-    wanted = min(estimated_bytes(rows) // BYTES_PER_TASK, shuffle_partitions(spark))
-    return max(wanted, spark.sparkContext.defaultParallelism)
+    """Enough partitions for work that multiplies these rows: one per core, unless they are very few or very many.
+
+    It is never just one, because Spark would then keep all later steps in that task too.
+    """
+    spark, size = rows.sparkSession, estimated_bytes(rows)
+    busy_cores = min(size // LEAST_BYTES_PER_TASK + 1, _cores(spark))
+    return max(2, busy_cores, min(size // MOST_BYTES_PER_TASK, shuffle_partitions(spark)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share out an input that is too small to be split among the cores by the scan. Large ones stay put."""
+    is_small = estimated_bytes(rows) < _cores(rows.sparkSession) * MOST_BYTES_PER_TASK
+    return rows.repartition(partitions_for(rows)) if is_small else rows
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -72,6 +80,6 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
 
     If the estimate asks for all shuffle partitions it may be a wild guess, so Spark may merge small ones.
     """
-    partitions = partitions_for(rows)
-    is_guess = partitions == shuffle_partitions(rows.sparkSession) > rows.sparkSession.sparkContext.defaultParallelism
+    spark, partitions = rows.sparkSession, partitions_for(rows)
+    is_guess = partitions == shuffle_partitions(spark) and partitions > _cores(spark)
     return rows.repartition(*keys) if is_guess else rows.repartition(partitions, *keys)

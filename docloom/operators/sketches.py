@@ -12,6 +12,10 @@ DISTINCT_SKETCH_BITS = 14
 # Percentiles are off by at most one part in this many, by rank.
 PERCENTILE_ACCURACY = 10_000
 
+# One task merges the sketches of all others. So the larger sketches are built by no more tasks than this, each of
+# which reads more of the input.
+MOST_SKETCHES = 4096
+
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregates non-null values into a HyperLogLog sketch. They are hashed first, so empty text counts."""
@@ -25,8 +29,9 @@ def frequent_values(rows: DataFrame, value: Column, share: float, tolerance: flo
     """
     counters = math.ceil(3.5 / tolerance)
     most_possible = min(math.ceil(1 / (share - tolerance)), counters)
-    sketch = F.call_function("approx_top_k", value, F.lit(most_possible), F.lit(counters))
-    summary = rows.where(value.isNotNull()).agg(sketch.alias("top"), F.count("*").alias("total"))
+    sketch = F.call_function("approx_top_k", "value", F.lit(most_possible), F.lit(counters))
+    values = rows.select(value.alias("value")).where(F.col("value").isNotNull()).coalesce(MOST_SKETCHES)
+    summary = values.agg(sketch.alias("top"), F.count("*").alias("total"))
     candidates = summary.select(F.inline("top").alias("value", "approx_count"), "total")
     return candidates.where(F.col("approx_count") >= share * F.col("total"))
 
@@ -36,6 +41,7 @@ def percentiles(rows: DataFrame, keys: Sequence[str], value: Column, points: Seq
     fractions = [point / 100 for point in points]
     summary = (
         rows.where(value.isNotNull())
+        .coalesce(MOST_SKETCHES)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_values"),

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.cursor import ORIGIN, Cursor
+from docloom.cursor import BEFORE_ANY_STAMP, ORIGIN, Cursor
 from docloom.functions.cursors import cursor_text, saved_time
 from docloom.functions.times import instant
 from docloom.model import DOCUMENT_FIELDS, PAGE_SIZE
@@ -150,7 +150,7 @@ def cursor_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     cursors = states.select(
         "job_name", F.col("saved").isNotNull().alias("usable"), F.coalesce("saved", instant(ORIGIN.at)).alias("cursor")
     )
-    times = change_times(FILMS, read_catalog(spark, data_dir).tables(), Cursor(datetime.min.replace(tzinfo=UTC)))
+    times = change_times(FILMS, read_catalog(spark, data_dir).tables(), BEFORE_ANY_STAMP)
     return backlog(cursors, times, "job_name").select(
         "job_name",
         "usable",
