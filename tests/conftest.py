@@ -22,6 +22,10 @@ AS_IF_HUGE = {
     "spark.sql.ansi.enabled": "false",
 }
 
+# Lets only the smallest tables be broadcast, so that one query mixes broadcasts, Bloom filters and shuffles.
+AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+MODES = {"": {}, "large": AS_IF_LARGE, "huge": AS_IF_HUGE}
 DEFAULT_DATA = ("awkward-1", "awkward-2:huge", "sf0.001")
 
 
@@ -30,7 +34,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
         "--data",
         action="append",
         help="tables to run the queries on: awkward-SEED, empty, or a folder in TEST_DATA_DIR; "
-        "add :huge to plan as for huge tables",
+        "add :large or :huge to plan as for such tables",
     )
 
 
@@ -83,7 +87,7 @@ def datasets(tmp_path_factory: pytest.TempPathFactory):
 @pytest.fixture
 def data(request: pytest.FixtureRequest, spark: SparkSession, datasets) -> Iterator[Dataset]:
     name, _, mode = request.param.partition(":")
-    with settings_changed(spark, AS_IF_HUGE if mode == "huge" else {}):
+    with settings_changed(spark, MODES[mode]):
         yield datasets(name)
 
 
