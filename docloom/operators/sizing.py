@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from docloom.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.docloom.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# Sizes are estimated from compressed files. Repetitive strings take this many times as much room in a hash table.
+EXPANSION = 16
 
 # Stored bytes per task for work that multiplies its input, such as splitting text into tokens.
 LEAST_BYTES_PER_TASK = 64 * 1024
@@ -23,7 +26,8 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """The largest stored size that stays within the configured memory once it is decoded."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))) // EXPANSION
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -23,7 +23,7 @@ AS_IF_HUGE = {
 }
 
 # Lets only the smallest tables be broadcast, so that one query mixes broadcasts, Bloom filters and shuffles.
-AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 MODES = {"": {}, "large": AS_IF_LARGE, "huge": AS_IF_HUGE}
 DEFAULT_DATA = ("awkward-1", "awkward-2:huge", "sf0.001")
