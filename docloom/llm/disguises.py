@@ -41,12 +41,13 @@ def _bracketed(names: str) -> str:
 
 
 _NAME = rf"(?<![^\W\d])(?:{'|'.join(DIGITS)})(?![^\W\d])"
+_DIGITS = rf"(?:{_NAME}|[0-9]++)"
 _BRACKETED_AT, _BRACKETED_DOT = _bracketed(f"{AT_NAMES}|@"), _bracketed(rf"{DOT_NAMES}|\.")
 _DOT = rf"(?:{_BRACKETED_DOT}| (?:{DOT_NAMES}) )"
 _LABEL = "[a-z0-9-]{1,63}+"
 
 _NOT_ASCII = re.compile(r"[^\x00-\x7fÀ-ÿ]")
-_SPELLED_NUMBER = re.compile(rf"(?:\bplus )?(?:{_NAME}|[0-9]++)(?:(?:{_DOT}|[ ,.()-]{{0,2}})(?:{_NAME}|[0-9]++))*+", re.I)
+_SPELLED_NUMBER = re.compile(rf"(?:\bplus )?{_DIGITS}(?:(?:{_DOT}|[ ,.()-]{{0,2}}){_DIGITS})*+", re.I)
 _SPELLED_PART = re.compile(rf"plus |({_NAME})(?:(?:, |[ -])(?={_NAME}))?", re.I)
 _SIGN = re.compile(rf"(?P<at>{_BRACKETED_AT}| (?:{AT_NAMES}|@) )|{_DOT}", re.I)
 

@@ -1,15 +1,29 @@
 """Ready-made queries: each operator with its production settings on a folder of corpus tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.llm.corpus import whole_text
 from docloom.llm.exact_dedup import comparable_bytes, find_exact_duplicates
+from docloom.llm.jaccard import find_similar_texts
+from docloom.llm.lm_scoring import score_documents
+from docloom.llm.mixing import mixing_rates
+from docloom.llm.nn_descent import find_similar_vectors
+from docloom.llm.packing import pack_documents
 from docloom.llm.personal_data import KINDS, find_personal_data
+from docloom.llm.quality import score_quality
+from docloom.llm.token_files import read_token_files, write_token_files
 from docloom.llm.warc import read_warc, write_warc
+from docloom.operators.joins import lookup
 from docloom.scratch import scratch_folder
 from docloom.sources.tables import table_path
 
+# The share of the tokens that each domain should have: good text in four languages, and no junk.
+JUNK_DOMAIN = "low_quality"
+DOMAIN_TARGETS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12, JUNK_DOMAIN: 0.0}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``documents``, ``labels``, ``embeddings`` or ``pages``, with all the columns that its files have."""
@@ -20,6 +34,23 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def _tokenizer_path(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def domain_examples(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
+    """``(text, domain)`` for the ``docs`` with a quality label: their language, or junk if any label says so."""
+    labels = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    domain = F.when(F.col("quality") > 0, F.col("lang")).when(F.col("quality") == 0, JUNK_DOMAIN)
+    return lookup(docs.select("doc_id", "text", "lang"), labels, "doc_id").select("text", domain.alias("domain"))
+
+
+def domain_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that a corpus of the same size meets ``DOMAIN_TARGETS``."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mixing_rates(docs, domain_examples(spark, data_dir, docs), DOMAIN_TARGETS).drop("key")
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in whitespace, and the one of them that stays.
 
@@ -29,6 +60,21 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is prose worth keeping, by a classifier that learns from heuristics and needs no labels."""
+    return score_quality(_texts(spark, data_dir)).select("doc_id", "quality_score", "kept")
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's group of near duplicates: those with its label and a cosine of 0.93 or more."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"), threshold=0.93)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a recurrent and a unigram model, with a seventh held out of training."""
+    return score_documents(_texts(spark, data_dir), held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in each document: counts and a digest of the undisguised spans, and a list of all spans."""
 
@@ -52,3 +98,29 @@ def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = Non
     folder = folder or scratch_folder(spark, "warc")
     write_warc(read_corpus_table(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, folder: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Store all documents as Huffman-coded token ids, and give the place and a checksum of each as it is read back."""
+    folder = folder or scratch_folder(spark, "tokens")
+    write_token_files(_texts(spark, data_dir), folder, _tokenizer_path("word_bpe_49k.json", tokenizer_dir), end_id=2)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
+    pieces = pack_documents(docs, _tokenizer_path("byte_bpe_50k.json", tokenizer_dir), end_id=1, window=2048)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents, packed into training sequences beside their lexical neighbours."""
+    return packing_plan(_texts(spark, data_dir), tokenizer_dir)
+
+
+def similar_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies: those whose 3-word shingles have a Jaccard index of 0.9 or more."""
+    return find_similar_texts(_texts(spark, data_dir), shingle_words=3, threshold=0.9)
