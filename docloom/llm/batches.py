@@ -57,7 +57,8 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str, limit: int = PIECE_BY
 
 def unpacked(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The numbers that non-null strings or binaries consist of, as one array, and each value's offset in it."""
-    _, offsets, data = values.cast(pa.large_binary()).buffers()
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
     offsets = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     numbers = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return numbers, (offsets - offsets[0]) // numbers.itemsize

@@ -125,7 +125,7 @@ def _lexicon(vocabulary: DataFrame, head_words: int) -> Lexicon:
 
     spelling_counts = np.ones(1 << SPELLING_BITS, np.int64)
     np.add.at(spelling_counts, levels["spelling"].to_numpy(), (levels["n"] + levels["words"]).to_numpy())
-    np.subtract.at(spelling_counts, own["spelling"].to_numpy(), own["n"].to_numpy() + 1)
+    np.subtract.at(spelling_counts, own["spelling"].to_numpy(), (own["n"] + (own["n"] > 0)).to_numpy())
     counts = np.concatenate([own["n"].to_numpy() + 1, spelling_counts])
     symbols = np.argsort(np.argsort(-counts, kind="stable"))
     head = head[["n"]].assign(symbol=np.concatenate([symbols[: len(own)], np.full(len(head) - len(own), -1)]))

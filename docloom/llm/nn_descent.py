@@ -135,7 +135,7 @@ def _neighbourhoods(graph: DataFrame) -> DataFrame:
 
 
 def _tiles(cells: DataFrame) -> DataFrame:
-    """``(tile, side, node)`` for the cells with a new member. All blocks of a neighbourhood meet; random ones do not."""
+    """``(tile, side, node)`` for the cells with a new member. Only in a neighbourhood do the blocks meet."""
     cells = materialize(cells, "cells")
     sizes = cells.groupBy("cell").agg(F.count("*").alias("size"), F.bool_or("is_new").alias("has_news"))
     sizes = sizes.where(F.col("has_news") & (F.col("size") > 1))

@@ -75,7 +75,8 @@ FEATURE = np.dtype([("index", "<u2"), ("value", "<f2")])
 STEPS, STEP_DOCUMENTS, STEP_SIZE, MOMENTUM, WEIGHT_DECAY = 1000, 64, 2.0, 0.9, 1e-5
 
 # A random number for each ASCII sign and digit. Their sum describes a word apart from its letters.
-SIGN_CODES = np.random.default_rng(0).integers(1 << 40, size=256) * [n < 128 and not chr(n).isalpha() for n in range(256)]
+IS_SIGN = [byte < 128 and not chr(byte).isalpha() for byte in range(256)]
+SIGN_CODES = np.random.default_rng(0).integers(1 << 40, size=256) * IS_SIGN
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
