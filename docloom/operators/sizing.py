@@ -74,8 +74,9 @@ def partitions_for(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share out an input that is too small to be split among the cores by the scan. Large ones stay put."""
-    is_small = estimated_bytes(rows) < _cores(rows.sparkSession) * MOST_BYTES_PER_TASK
+    """Share out an input whose files are too few and too small for the scan to split it among the cores."""
+    cores = _cores(rows.sparkSession)
+    is_small = estimated_bytes(rows) < cores * MOST_BYTES_PER_TASK and len(rows.inputFiles()) < cores
     return rows.repartition(partitions_for(rows)) if is_small else rows
 
 
