@@ -14,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -36,6 +36,9 @@ NODE_SHINGLES = 100
 BYTES_PER_COUNTER = 64
 LEAST_COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 22
 
+# A set offers this much more of its rare shingles than it must, and may then ignore as many that others share.
+MARGIN = Fraction(1, 3)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,12 +60,19 @@ class Similarity:
                 sets.append(own[run_starts(own)])
         return sets
 
+    def _margin(self, size: int) -> int:
+        return math.floor((1 - self.threshold) * size * MARGIN)
+
+    def n_spare(self, size: int) -> int:
+        """A set has more than this many of its ``rarest`` in common with those of any similar set, however small."""
+        return self._margin(math.ceil(self.threshold * size))
+
     def rarest(self, shingles: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-        """So many of a set's rarest shingles that it has one of them in common with those of any similar set.
+        """More of a set's rarest shingles than a similar set can lack, by a margin.
 
-        That holds under any order which all sets agree on, so errors in the sketch cost time only.
+        Any order will do that all sets agree on, so errors in the sketch cost time only.
         """
-        n_needed = len(shingles) - math.ceil(self.threshold * len(shingles)) + 1
+        n_needed = len(shingles) - math.ceil(self.threshold * len(shingles)) + 1 + self._margin(len(shingles))
         order = frequencies[shingles % np.uint64(len(frequencies))].astype(np.int64) << 32 | np.arange(len(shingles))
         return shingles[np.sort(order)[:n_needed] & 0xFFFFFFFF].view(np.int64)
 
@@ -88,25 +98,34 @@ def _signatures(rows: DataFrame, similarity: Similarity) -> DataFrame:
         sets = similarity.sets_of(texts)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
+            "n_spare": pa.array([similarity.n_spare(len(own)) for own in sets], pa.int32()),
             "digest": pa.array([xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary()),
             "rarest": pa.array([similarity.rarest(own, frequencies.value) for own in sets], pa.list_(pa.int64())),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    signed = with_text_columns(rows, sign, "n_shingles bigint, digest binary, rarest array<bigint>")
+    signed = with_text_columns(rows, sign, "n_shingles bigint, n_spare int, digest binary, rarest array<bigint>")
     return numbered(signed.drop("text"))
 
 
+def _shared(holders: DataFrame, summary: Column) -> DataFrame:
+    """Those of ``(shingle, node)`` whose shingle has several holders, with a ``summary`` of these."""
+    shingles = holders.groupBy("shingle").agg(summary, (F.count("*") > 1).alias("is_shared"))
+    return lookup(holders, materialize(shingles.where("is_shared").drop("is_shared"), "shared-shingles"), "shingle")
+
+
 def _cells(nodes: DataFrame) -> DataFrame:
     """Stored ``(cell, node)``. All holders of a rare shingle go to the cell of the least among them.
 
-    Near copies share most of their rare shingles, and those mostly have the same least holder, so a node lands in
-    few cells. A node that shares none is in no cell, and its text is not read again.
+    First each node gives up its ``n_spare`` most widely held ones. That removes nearly all that texts share by
+    chance, and still leaves every similar pair its rarest common shingle. A node with none left is in no cell, and
+    its text is not read again. The shingles of near copies mostly have the same least holder, so cells are few.
     """
-    holders = nodes.select("node", F.explode("rarest").alias("shingle"))
-    shingles = holders.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n_holders"))
-    shared = materialize(shingles.where(F.col("n_holders") > 1).select("shingle", "cell"), "shared-shingles")
-    return materialize(lookup(holders, shared, "shingle").select("cell", "node").distinct(), "cells")
+    holders = nodes.select("node", "n_spare", F.explode("rarest").alias("shingle"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "shingle"))
+    ranked = _shared(holders, F.count("*").alias("n_holders")).withColumn("place", place)
+    telling = materialize(ranked.where(F.col("place") > F.col("n_spare")).select("shingle", "node"), "holders")
+    return materialize(_shared(telling, F.min("node").alias("cell")).select("cell", "node").distinct(), "cells")
 
 
 def _block(n_blocks: Column | str) -> Column:
