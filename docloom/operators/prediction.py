@@ -1,6 +1,6 @@
 """Filling in what a film lacks from the words that describe it. ``features`` is distinct ``(id, feature)``."""
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ SMOOTHING = 5.0
 # A feature counts only if its films differ from the average by this many standard errors.
 SIGNIFICANCE = 3.0
 
-# The size of the regression. Its normal equations, which tasks add up, grow with the square of this.
-REGRESSION_FEATURES = 512
+# The regression has this many weights. However many features there are, each is hashed to one of them.
+REGRESSION_WEIGHTS = 1 << 18
 
 # Weights and estimates are kept to this many decimals, so that the order of a sum cannot change a result.
 _EXACT = "decimal(18,6)"
@@ -74,34 +74,28 @@ def likeliest_labels(features: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def _telling_features(examples: DataFrame, mean: float, deviation: float) -> list[str]:
+def _telling_features(examples: DataFrame, mean: float, deviation: float) -> DataFrame:
     evidence = F.abs(F.sum(F.col("value").cast(_EXACT)) - mean * F.count("*")) / F.sqrt(F.count("*") + SMOOTHING)
-    strongest = (
-        examples.select(F.explode("features").alias("feature"), "value")
-        .groupBy("feature")
-        .agg(evidence.alias("evidence"))
-        .where(F.col("evidence") > SIGNIFICANCE * deviation)
-        .orderBy(F.desc("evidence"), "feature")
-        .limit(REGRESSION_FEATURES)
-    )
-    return [row.feature for row in strongest.collect()]
+    judged = examples.groupBy("feature").agg((evidence > SIGNIFICANCE * deviation).alias("is_telling"))
+    return materialize(judged.where(F.col("is_telling") | (F.col("feature") == BIAS)).select("feature"), "telling")
 
 
 def regress(features: DataFrame, values: DataFrame) -> DataFrame:
     """Learn from the ``(id, value)`` that have a value, and give ``(id, estimate)`` for those that have none.
 
-    This is ridge regression on the features that say most about the value, solved in one pass over the films.
-    There are no estimates if there is nothing to learn from.
+    This is ridge regression by L-BFGS, on all features that say anything about the value. They stay a table, and
+    are hashed into the model. There are no estimates if there is nothing to learn from.
     """
-    bags = features.groupBy("id").agg(F.collect_list("feature").alias("features"))
-    films = materialize(values.join(bags, "id"), "feature-bags")
-    examples, unknown = films.where(F.col("value").isNotNull()), films.where(F.col("value").isNull())
-    mean, deviation = examples.agg(F.avg(F.col("value").cast(_EXACT)).cast("double"), F.stddev_pop("value")).first()
-    telling = _telling_features(examples, mean, deviation) if deviation else []
-    if not telling:
-        return unknown.select("id", F.lit(mean).cast("double").alias("estimate")).dropna()
-
-    vectors = CountVectorizerModel.from_vocabulary(telling, inputCol="features", outputCol="vector")
-    ridge = LinearRegression(featuresCol="vector", labelCol="value", solver="normal", regParam=0.1)
-    estimated = ridge.fit(vectors.transform(examples)).transform(vectors.transform(unknown))
+    is_known = F.col("value").isNotNull()
+    mean, deviation = values.agg(F.avg(F.col("value").cast(_EXACT)).cast("double"), F.stddev_pop("value")).first()
+    if not deviation:
+        return values.where(~is_known).select("id", F.lit(mean).cast("double").alias("estimate")).dropna()
+
+    valued = materialize(features.join(broadcast_if_small(values), "id"), "features")
+    telling = lookup(valued, _telling_features(valued.where(is_known), mean, deviation), "feature")
+    bags = telling.groupBy("id", "value").agg(F.collect_list("feature").alias("features"))
+    hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=REGRESSION_WEIGHTS)
+    films = hashing.transform(materialize(bags, "feature-bags"))
+    ridge = LinearRegression(featuresCol="vector", labelCol="value", solver="l-bfgs", regParam=0.1)
+    estimated = ridge.fit(films.where(is_known)).transform(films.where(~is_known))
     return estimated.select("id", F.round("prediction", 4).alias("estimate"))

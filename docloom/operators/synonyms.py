@@ -2,10 +2,13 @@
 
 A term's vector holds the positive pointwise mutual information with each term near it, hashed into a fixed
 number of dimensions. All of that is counting, so it scales with the corpus and gives the same answer each time.
+
+Every term has a vector, and the vectors stay a table. Two terms are compared if they share one of their strongest
+contexts, so the search is approximate, but no term is too rare to find a synonym or to be one.
 """
 
+import math
 import sys
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
+from docloom.operators.ranking import top_per_group
+from docloom.operators.sizing import spread_by
 from docloom.scratch import materialize
 
 # The task functions below travel with the job, so executors do not need this package installed.
@@ -27,15 +32,22 @@ SMOOTHING = 5.0
 
 DIMENSIONS = 512
 
-# A synonym is worth adding to a search only if it is common enough to bring hits: one part in this many of all
-# meetings or more. So no more terms than this can qualify, and their vectors can be broadcast.
-COMMON_TERMS = 20_000
+# Weights are whole numbers in this unit, so that the order of a sum cannot change a result.
+UNIT = 10_000
+
+# Every vector has a further dimension of its own with this weight. Terms that were seen together once, and hardly
+# otherwise, then do not count as alike.
+DOUBT = UNIT
+
+# The strongest contexts under which a term is filed.
+FILED_CONTEXTS = 8
 
-_BLOCK_ROWS = 256
+# Contexts are hashed into buckets of about this many terms. Fuller ones are cut into blocks of twice that size.
+BUCKET_TERMS = 256
 
 
-def context_vectors(occurrences: DataFrame, least_meetings: int = 100) -> DataFrame:
-    """``(term, share, dimensions, weights)`` from ``(id, pos, term)``, for terms seen often enough to judge."""
+def context_vectors(occurrences: DataFrame) -> DataFrame:
+    """``(term, context, weight)`` from ``(id, pos, term)``, where ``context`` is the hash of a term near it."""
     in_text = Window.partitionBy("id").orderBy("pos")
     following = F.array(*(F.lead("term", distance).over(in_text) for distance in range(1, REACH + 1)))
     pairs = materialize(
@@ -49,59 +61,50 @@ def context_vectors(occurrences: DataFrame, least_meetings: int = 100) -> DataFr
     meetings = pairs.union(pairs.select("context", "term", "count"))
     totals = materialize(meetings.groupBy("term").agg(F.sum("count").alias("n_term")), "meeting-totals")
     n_all = totals.agg(F.sum("n_term")).first()[0] or 1
-    totals = totals.where(F.col("n_term") >= least_meetings)
 
     weighed = lookup(meetings, totals, "term")
     weighed = lookup(weighed, totals.toDF("context", "n_context"), "context", keys_like=meetings)
-    share = F.col("n_term") / n_all
-    information = F.log((F.col("count") + SMOOTHING) / (share * F.col("n_context") + SMOOTHING))
-    place = F.xxhash64("context")
-    return (
-        weighed.where(information > 0)
-        .groupBy("term", share.alias("share"), F.pmod(place, F.lit(DIMENSIONS)).alias("dimension"))
-        .agg(F.sum((F.signum(place) * information * 1e6).cast("bigint")).alias("weight"))
-        .groupBy("term", "share")
-        .agg(F.collect_list(F.struct("dimension", "weight")).alias("cells"))
-        .select("term", "share", F.col("cells.dimension").alias("dimensions"), F.col("cells.weight").alias("weights"))
-    )
-
-
-def _unit_rows(batch: pa.RecordBatch) -> np.ndarray:
-    matrix = np.zeros((batch.num_rows, DIMENSIONS))
-    rows = np.repeat(np.arange(batch.num_rows), batch["dimensions"].value_lengths())
-    matrix[rows, batch["dimensions"].flatten()] = batch["weights"].flatten()
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
-
-
-def _closest(batch: pa.RecordBatch, names: np.ndarray, common: np.ndarray, k: int, least: float) -> pa.RecordBatch:
-    terms = np.array(batch["term"].to_pylist(), dtype=object)
-    similarity = np.round(_unit_rows(batch) @ common.T, 6)
-    own = np.minimum(np.searchsorted(names, terms), len(names) - 1)
-    is_common = names[own] == terms
-    similarity[is_common, own[is_common]] = -np.inf
-    best = np.argsort(-similarity, axis=1, kind="stable")[:, :k]
-    scores = np.take_along_axis(similarity, best, axis=1)
-    rows, places = np.nonzero(scores >= least)
-    columns = {
-        "term": pa.array(terms[rows], pa.string()),
-        "place": pa.array(places + 1, pa.int32()),
-        "synonym": pa.array(names[best[rows, places]], pa.string()),
-        "similarity": scores[rows, places],
-    }
-    return pa.record_batch(columns)
-
-
-def closest_common_terms(vectors: DataFrame, k: int, least_similarity: float) -> DataFrame:
-    """``(term, place, synonym, similarity)``: for each term, exactly its ``k`` most similar common terms."""
+    expected = F.col("n_term") / n_all * F.col("n_context")
+    weight = (UNIT * F.log((F.col("count") + SMOOTHING) / (expected + SMOOTHING))).cast("bigint")
+    return weighed.where(weight > 0).select("term", F.xxhash64("context").alias("context"), weight.alias("weight"))
+
+
+def _tiles(vectors: DataFrame, n_terms: int) -> DataFrame:
+    """``(tile, term)``. A tile is a bucket, or two blocks of one that a common context has overfilled."""
+    n_buckets = max(math.ceil(n_terms * FILED_CONTEXTS / BUCKET_TERMS), 1)
+    strongest = top_per_group(vectors, ["term"], [F.desc("weight"), "context"], FILED_CONTEXTS)
+    filed = strongest.select("term", F.pmod(F.xxhash64("context"), F.lit(n_buckets)).alias("bucket"))
+    filed = materialize(filed.distinct(), "filed-terms")
+    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * BUCKET_TERMS)).alias("n_blocks"))
+    own, other = F.pmod(F.xxhash64("term"), F.col("n_blocks")), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    sent = lookup(filed, materialize(sizes, "bucket-sizes"), "bucket").withColumn("other", other)
+    return sent.select(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "term")
+
+
+def _closest_in(tile: pa.Table, k: int, least: float) -> pa.Table:
+    terms, cells = (column.combine_chunks() for column in tile.sort_by("term").select(["term", "cells"]).columns)
+    matrix, rows = np.zeros((len(terms), DIMENSIONS)), np.repeat(np.arange(len(terms)), cells.value_lengths())
+    matrix[rows, cells.flatten().field("dimension")] = cells.flatten().field("weight")
+    lengths = np.sqrt((matrix * matrix).sum(axis=1) + DOUBT**2)
+    similarity = np.round(matrix @ matrix.T / np.outer(lengths, lengths), 6)
+    np.fill_diagonal(similarity, -np.inf)
+    own, other = np.nonzero(similarity >= least)
+    best_first = np.lexsort((-similarity[own, other], own))
+    best = best_first[np.arange(len(own)) - np.searchsorted(own, own) < k]
+    own, other = own[best], other[best]
+    return pa.table({"term": terms.take(own), "synonym": terms.take(other), "similarity": similarity[own, other]})
+
+
+def closest_terms(vectors: DataFrame, k: int, least_similarity: float) -> DataFrame:
+    """``(term, place, synonym, similarity)``: for each of the ``context_vectors``, the ``k`` most similar found."""
     vectors = materialize(vectors, "context-vectors")
-    common = vectors.where(F.col("share") >= 1 / COMMON_TERMS).toArrow().sort_by("term")
-    matrix = np.vstack([np.empty((0, DIMENSIONS)), *map(_unit_rows, common.to_batches())])
-    shared = vectors.sparkSession.sparkContext.broadcast((np.array(common["term"].to_pylist(), dtype=object), matrix))
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, candidates = shared.value
-        for batch in batches:
-            for start in range(0, batch.num_rows if len(names) else 0, _BLOCK_ROWS):
-                yield _closest(batch.slice(start, _BLOCK_ROWS), names, candidates, k, least_similarity)
-
-    return vectors.mapInArrow(search, "term string, place int, synonym string, similarity double")
+    signed = F.when(F.col("context") < 0, -F.col("weight")).otherwise(F.col("weight"))
+    cells = vectors.groupBy("term", F.pmod("context", F.lit(DIMENSIONS)).alias("dimension"))
+    cells = cells.agg(F.sum(signed).alias("weight")).groupBy("term")
+    hashed = materialize(cells.agg(F.collect_list(F.struct("dimension", "weight")).alias("cells")), "hashed-vectors")
+    tiles = spread_by(lookup(_tiles(vectors, hashed.count()), hashed, "term"), "tile").groupBy("tile")
+    found = tiles.applyInArrow(
+        lambda tile: _closest_in(tile, k, least_similarity), "term string, synonym string, similarity double"
+    )
+    best = top_per_group(found.distinct(), ["term"], [F.desc("similarity"), "synonym"], k)
+    return best.select("term", "place", "synonym", "similarity")

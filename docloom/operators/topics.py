@@ -1,63 +1,79 @@
-"""Themes in a corpus: groups of documents that use the same telling terms."""
+"""Themes in a corpus: groups of documents that use the same telling terms.
 
-import math
+This is spherical k-means in which the centres are a table with a row per term, so every term takes part. Weights
+are whole numbers and the start follows from hashes, so the result does not depend on how the work is split.
+"""
 
-import numpy as np
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.operators.sizing import spread_by
+from docloom.operators.joins import lookup
+from docloom.operators.ranking import top_per_group
+from docloom.operators.sizing import broadcast_if_small, spread_by
 from docloom.scratch import materialize
 
-# The model is one vector per theme over this many terms: those that most documents use.
-VOCABULARY_SIZE = 8192
-LEAST_DOCUMENTS = 3
-GREATEST_SHARE = 0.5
-
-ITERATIONS = 15
+ITERATIONS = 6
 LABEL_TERMS = 8
 
+# The length of a document's vector.
+UNIT = 10_000
+
+# A term in this many documents has half the weight that its rarity would give it, since it says little of a theme.
+HALF_WEIGHT_DOCUMENTS = 3
+
+
+def _unit_vectors(terms: DataFrame) -> DataFrame:
+    """Stored ``(id, term, weight)``, weighted by inverse document frequency."""
+    bags = materialize(terms.select("id", "term").distinct(), "term-bags")
+    n_documents, doc_freq = bags.select("id").distinct().count(), F.count("*")
+    weight = F.log((n_documents + 1) / doc_freq) * doc_freq / (doc_freq + HALF_WEIGHT_DOCUMENTS)
+    weights = materialize(bags.groupBy("term").agg(F.ceil(weight * UNIT).alias("weight")), "term-weights")
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("id")))
+    vectors = spread_by(lookup(bags, weights, "term"), "id")
+    return materialize(vectors.withColumn("weight", F.ceil(F.col("weight") * UNIT / length)), "term-vectors")
+
 
-def _term_weights(bags: DataFrame) -> dict[str, float]:
-    """The terms of the model, each with its inverse document frequency."""
-    n_documents = bags.count()
-    usable = (
-        bags.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"))
-        .where(F.col("doc_freq").between(LEAST_DOCUMENTS, n_documents * GREATEST_SHARE))
+def _per_topic(aggregate: str, n_topics: int) -> Column:
+    """An array of the SQL ``aggregate`` with each topic's number in place of ``{0}``."""
+    return F.expr(f"array({', '.join(map(aggregate.format, range(n_topics)))})")
+
+
+def _centres(vectors: DataFrame, topics: DataFrame, n_topics: int) -> DataFrame:
+    """Stored ``(term, centres)``: the term's summed weight in the documents of each topic."""
+    sums = _per_topic("sum(if(topic = {0}, weight, 0))", n_topics).alias("centres")
+    return materialize(vectors.join(broadcast_if_small(topics), "id").groupBy("term").agg(sums), "centres")
+
+
+def _nearest(vectors: DataFrame, centres: DataFrame, n_topics: int) -> DataFrame:
+    """Stored ``(id, topic)``. A document that shares no term with any centre goes by its own heaviest term."""
+    lengths = centres.agg(_per_topic("sqrt(sum(CAST(centres[{0}] AS DECIMAL(19)) * centres[{0}]))", n_topics)).scalar()
+    documents = lookup(vectors, centres, "term", "left").groupBy("id")
+    products = documents.agg(
+        _per_topic("sum(weight * centres[{0}])", n_topics).alias("products"),
+        F.max(F.col("weight") * n_topics + F.pmod(F.xxhash64("term"), F.lit(n_topics))).alias("heaviest"),
     )
-    most_used = usable.orderBy(F.desc("doc_freq"), "term").take(VOCABULARY_SIZE)
-    return {term: math.log(n_documents / doc_freq) for term, doc_freq in most_used}
+    cosines = F.zip_with("products", "lengths", F.try_divide)
+    scored = products.withColumn("lengths", lengths).withColumn("cosines", cosines)
+    best = F.array_position("cosines", F.array_max("cosines")) - 1
+    topic = F.coalesce(best, F.col("heaviest") % n_topics).cast("int")
+    return materialize(scored.select("id", topic.alias("topic")), "topics")
 
 
 def discover_topics(terms: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
-    """``(id, topic, topic_terms)`` from ``(id, term)``, by spherical k-means on IDF-weighted terms.
+    """``(id, topic, topic_terms)`` for every document of ``(id, term)``.
 
-    Each document gets one theme, which suits short texts and a browsing facet. ``topic_terms`` are the theme's
-    heaviest terms, as its label. A document with only very rare or very common terms gets no row.
+    Each document gets one theme, which suits short texts and a browsing facet. The first centres are the documents
+    whose ids have the least hashes. ``topic_terms`` are the theme's heaviest terms, as its label.
     """
-    bags = materialize(terms.groupBy("id").agg(F.collect_set("term").alias("terms")), "term-bags")
-    weights = _term_weights(bags)
-    if not weights:
-        return bags.select("id", F.lit(0).alias("topic"), F.col("terms").alias("topic_terms")).where(F.lit(False))
-
-    known = list(weights)
-    counter = CountVectorizerModel.from_vocabulary(known, inputCol="terms", outputCol="counts")
-    weigher = ElementwiseProduct(scalingVec=list(weights.values()), inputCol="counts", outputCol="features")
-    vectors = weigher.transform(counter.transform(spread_by(bags, "id").sortWithinPartitions("id")))
-    vectors = vectors.select("id", "features").where(F.size(F.unwrap_udt("features")["values"]) > 0).persist()
-    try:
-        k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=ITERATIONS, seed=seed, predictionCol="topic")
-        model = k_means.fit(vectors)
-        topics = materialize(model.transform(vectors).drop("features"), "topics")
-    finally:
-        vectors.unpersist()
-
-    labels = [
-        " ".join(known[index] for index in np.argsort(-centre, kind="stable")[:LABEL_TERMS] if centre[index] > 0)
-        for centre in model.clusterCenters()
-    ]
-    return topics.withColumn("topic_terms", F.split(F.get(F.lit(labels), "topic"), " "))
+    vectors = _unit_vectors(terms)
+    drawn = vectors.select(F.xxhash64("id", F.lit(seed)).alias("draw"), "id").distinct().orderBy("draw").limit(n_topics)
+    first = drawn.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(F.posexplode("ids").alias("topic", "id"))
+    centres = _centres(vectors, materialize(first, "topics"), n_topics)
+    for _ in range(ITERATIONS):
+        topics = _nearest(vectors, centres, n_topics)
+        centres = _centres(vectors, topics, n_topics)
+
+    weights = centres.select("term", F.posexplode("centres").alias("topic", "weight")).where(F.col("weight") > 0)
+    heaviest = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], LABEL_TERMS).groupBy("topic")
+    labels = heaviest.agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_terms"))
+    return topics.join(F.broadcast(labels), "topic").select("id", "topic", "topic_terms")

@@ -13,7 +13,7 @@ from docloom.operators.films import films_with_genres
 from docloom.operators.indexing import film_texts, term_occurrences
 from docloom.operators.prediction import label_weights, likeliest_labels, regress, with_bias
 from docloom.operators.sizing import broadcast_if_small
-from docloom.operators.synonyms import closest_common_terms, context_vectors
+from docloom.operators.synonyms import closest_terms, context_vectors
 from docloom.operators.topics import discover_topics
 from docloom.scratch import materialize
 from docloom.session import concurrently
@@ -77,11 +77,11 @@ def rating_estimate(spark: SparkSession, data_dir: str, training_end: datetime =
 
 
 def description_topics(spark: SparkSession, data_dir: str, n_topics: int = 32) -> DataFrame:
-    """Each film with the theme of its description and that theme's terms; null if it has no telling term."""
+    """Each film with the theme of its description and that theme's terms; null if it has no term."""
     topics = discover_topics(_description_terms(spark, data_dir), n_topics)
     return read_table(spark, data_dir, "film_work").select("id").join(topics, "id", "left")
 
 
 def learned_synonyms(spark: SparkSession, data_dir: str, k: int = 5, least_similarity: float = 0.4) -> DataFrame:
     """For each index term of the descriptions, up to ``k`` terms that are used like it, to widen searches with."""
-    return closest_common_terms(context_vectors(_description_terms(spark, data_dir)), k, least_similarity)
+    return closest_terms(context_vectors(_description_terms(spark, data_dir)), k, least_similarity)

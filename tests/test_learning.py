@@ -6,9 +6,12 @@ from statistics import fmean
 
 import pytest
 
-from docloom.operators.synonyms import closest_common_terms
+from docloom.operators import synonyms
+from docloom.operators.prediction import regress, with_bias
+from docloom.operators.topics import discover_topics
 from docloom.plans import learning
-from tests.support import Dataset, assert_rows, day, ids_of, rows_of
+from tests.conftest import AS_IF_HUGE
+from tests.support import Dataset, assert_rows, day, ids_of, rows_of, settings_changed
 
 RECENT = datetime(2023, 6, 1, tzinfo=UTC)
 THEMES = {"sea": 3.0, "moon": 5.0, "лес": 8.0}
@@ -61,7 +64,7 @@ def test_ratings_are_learnt_without_seeing_the_answers(spark, themed, tmp_path):
     assert_rows(again, [(row["id"], row["estimated_rating"]) for row in estimated])
 
 
-def test_genre_suggestion(spark, data):
+def check_genre_suggestion(spark, data) -> int:
     labels = defaultdict(set)
     for row in data.rows("film_genres"):
         labels[row["id"]].add(row["genre"])
@@ -77,9 +80,10 @@ def test_genre_suggestion(spark, data):
     if len(examples) >= 1000:
         commonest = taught.most_common(1)[0][0]
         assert fmean(row["correct"] - (commonest in labels[row["id"]]) for row in found if row["has_genre"]) >= 0.1
+    return len(examples)
 
 
-def test_rating_estimate(spark, data):
+def check_rating_estimate(spark, data) -> int:
     films = data.rows("film_work")
     valid = {film["id"]: film["rating"] for film in films if film["rating"] is not None and 0 <= film["rating"] <= 10}
     examples = {film["id"] for film in films if is_old(film) and film["id"] in valid}
@@ -92,14 +96,43 @@ def test_rating_estimate(spark, data):
         mean, rated = fmean(map(valid.get, examples)), [row for row in found if row[1] is not None]
         error = fmean((known - estimate) ** 2 for _, known, estimate in rated)
         assert error <= 0.95**2 * fmean((known - mean) ** 2 for _, known, _ in rated)
+    return len(examples)
+
+
+@pytest.mark.parametrize("check", [check_genre_suggestion, check_rating_estimate])
+def test_every_film_that_is_no_example_is_judged(spark, data, check):
+    check(spark, data)
+
+
+@pytest.mark.parametrize("check", [check_genre_suggestion, check_rating_estimate])
+def test_a_thousand_examples_beat_the_best_constant_guess(spark, datasets, check):
+    assert check(spark, datasets("sf0.01")) >= 1000
+
+
+def test_each_of_a_thousand_features_moves_the_estimate(spark):
+    films = spark.range(41_000).selectExpr("CAST(id AS STRING) AS id", "id AS n")
+    features = with_bias(films.selectExpr("id", "concat('w', n % 1000) AS feature"), films)
+    values = films.selectExpr("id", "CASE WHEN n >= 1000 THEN 2D + 6 * (n % 2) END AS value")
+    errors = [abs(row["estimate"] - 2 - 6 * (int(row["id"]) % 2)) for row in rows_of(regress(features, values))]
+    assert len(errors) == 1000 and sum(error < 1 for error in errors) > 990
 
 
 def test_topics_keep_themes_apart_and_are_labelled_by_them(spark, themed):
     found = {row["id"]: row for row in rows_of(learning.description_topics(spark, themed.dir, n_topics=6))}
-    assert [found.pop(film)["topic"] for film in ("blank", "wild")] == [None, None]
+    assert found.pop("blank")["topic"] is None and found.pop("wild")["topic"] is not None
     assert fmean(theme_of(row["topic_terms"][0]) == theme_of(film) for film, row in found.items()) > 0.95
 
 
+def test_the_rarest_of_many_terms_get_a_topic_that_no_partitioning_changes(spark):
+    common = spark.range(60_000).selectExpr("concat('f', id % 1500) AS id", "concat('t', pmod(hash(id), 9000)) AS term")
+    terms, results = common.union(spark.createDataFrame([("rare", "once")], common.schema)), []
+    for n_partitions, mode in ((2, {}), (7, AS_IF_HUGE)):
+        with settings_changed(spark, mode | {"spark.sql.shuffle.partitions": str(n_partitions)}):
+            results.append(rows_of(discover_topics(terms.repartition(n_partitions), 5)))
+    assert_rows(*results)
+    assert len(results[0]) == 1501 and {row["topic"] for row in results[0]} == set(range(5))
+
+
 def test_every_film_has_one_row_of_topics(spark, data):
     films = learning.description_topics(spark, data.dir).select("id")
     assert_rows(films, [(film["id"],) for film in data.rows("film_work")])
@@ -111,6 +144,14 @@ def test_synonyms_share_their_theme(spark, themed):
     assert all(theme_of(row["term"]) == theme_of(row["synonym"]) for row in found)
 
 
+def test_a_rare_pair_of_synonyms_is_found(spark, tmp_path):
+    words = ["sofa", "couch"] * 4
+    rare = [(f"r{n}", None, f"red velvet {word} dusty parlour", None, None) for n, word in enumerate(words)]
+    data = Dataset.write(tmp_path, film_work=[*themed_tables()["film_work"], *rare])
+    best = learning.learned_synonyms(spark, data.dir).where("place = 1 AND term IN ('sofa', 'couch')")
+    assert_rows(best.select("term", "synonym"), [("sofa", "couch"), ("couch", "sofa")])
+
+
 def test_synonyms_are_other_terms_in_order_of_similarity(spark, data):
     lists = defaultdict(list)
     for term, place, synonym, similarity in sorted(learning.learned_synonyms(spark, data.dir).collect()):
@@ -118,20 +159,20 @@ def test_synonyms_are_other_terms_in_order_of_similarity(spark, data):
         assert synonym != term and place == len(lists[term]) <= 5 and 0.4 <= similarity == min(lists[term])
 
 
-def test_closest_terms_equal_a_comparison_of_all_pairs(spark):
+def test_closest_terms_in_an_overfull_bucket_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(synonyms, "BUCKET_TERMS", 40)
     generator = random.Random(1)
-    vectors = {f"t{number:03}": [generator.randint(-900, 900) for _ in range(6)] for number in range(300)}
-    common = sorted(vectors)[::3]
-    expected = []
+    vectors = {f"t{number:03}": [generator.randint(1, 30) ** 3 for _ in range(6)] for number in range(300)}
+    lengths, expected = {term: math.hypot(*vector, synonyms.DOUBT) for term, vector in vectors.items()}, []
     for term, vector in vectors.items():
         cosines = {
-            other: round(math.sumprod(vector, vectors[other]) / math.hypot(*vector) / math.hypot(*vectors[other]), 6)
-            for other in common
+            other: round(math.sumprod(vector, vectors[other]) / lengths[term] / lengths[other], 6)
+            for other in vectors
             if other != term
         }
         best = enumerate(sorted(cosines, key=lambda other: -cosines[other])[:4], 1)
         expected += [(term, place, other, cosines[other]) for place, other in best if cosines[other] >= 0.7]
 
-    rows = [(term, float(term in common), [*range(6)], vector) for term, vector in vectors.items()]
-    table = spark.createDataFrame(rows, "term string, share double, dimensions array<long>, weights array<long>")
-    assert_rows(closest_common_terms(table, 4, 0.7), expected)
+    rows = [(term, *cell) for term, vector in vectors.items() for cell in enumerate(vector)]
+    table = spark.createDataFrame(rows, "term string, context bigint, weight bigint")
+    assert_rows(synonyms.closest_terms(table, 4, 0.7), expected)
