@@ -1,6 +1,8 @@
 """Cutting the order of changes into pages, and measuring how much of it lies after given cursors."""
 
 import sys
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.functions.json_values import to_json_with_nulls
+from docloom.operators.joins import lookup
 from docloom.operators.nesting import CHANGE_TIME
 from docloom.operators.ordered import SLICE, OrderedRows, count_before, max_before, sum_before
+from docloom.operators.ranking import top_per_group
+from docloom.operators.sizing import shuffle_partitions
+from docloom.scratch import materialize
 
 # The task functions below travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -58,47 +64,45 @@ def backlog(cursors: DataFrame, times: DataFrame, key: str) -> DataFrame:
     return scanned.rows.where(~F.col("is_change")).select(*cursors.columns, "n_due", "newest_due")
 
 
-def _walk_pages(times: np.ndarray, rooms: np.ndarray, page_size: int):
-    """Page through one slice of sorted times, once for each room that the open page may have on arrival.
+def _page_ends(totals: np.ndarray, rooms: np.ndarray, page_size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Page through running ``totals`` of films by time, once for each room that the open page may have on arrival.
 
-    A room of 0 means that a page has ended at the slice's first time. Yields, page by page, the index at
-    which each walk's page ends; an index past the slice means that the walk has left it.
+    Yields, page by page, the total at which each walk's page is full, and the index of the time that fills it.
+    An index past the end means that the walk has left these times, as all have in the last step.
     """
-    last = np.where(rooms > 0, rooms, np.searchsorted(times, times[0], "right") + page_size) - 1
+    full_at = rooms
     while True:
-        yield last
-        inside = last < len(times)
-        if not inside.any():
+        ends = np.searchsorted(totals, full_at)
+        yield full_at, ends
+        if (ends == len(totals)).all():
             return
-        after_ties = np.searchsorted(times, times[np.minimum(last, len(times) - 1)], "right")
-        last = np.where(inside, after_ties + page_size - 1, last)
-
-
-def _slice_outcomes(rows: pa.Table, page_size: int) -> pa.Table:
-    """For every room on arrival: how many pages end in the slice, and the room that is left after it."""
-    times = np.sort(rows["micros"].to_numpy())
-    n_pages = np.zeros(page_size + 1, dtype=np.int64)
-    for last in _walk_pages(times, np.arange(page_size + 1), page_size):
-        n_pages += last < len(times)
-    outcome = {
-        SLICE: rows[SLICE][:1],
-        "first_time": times[:1],
-        "last_time": times[-1:],
-        "n_pages": [n_pages],
-        "room_left": [last - len(times) + 1],
-    }
-    return pa.table(outcome)
-
-
-def _skipped_in_slice(rows: pa.Table, room: int, pages_before: int, page_size: int) -> pa.Table:
-    rows = rows.sort_by([("micros", "ascending"), ("id", "ascending")])
-    times = rows["micros"].to_numpy()
-    ends = np.concatenate(list(_walk_pages(times, np.array([room]), page_size)))[:-1]
-    n_ended = np.searchsorted(ends, np.arange(len(times)), "left")
-    cursor_on_arrival = times[0] if room == 0 else times[0] - 1
-    cursor = np.concatenate([[cursor_on_arrival], times[ends]])[n_ended]
-    numbered = rows.select(["id", "micros"]).append_column("page_no", pa.array(pages_before + n_ended))
-    return numbered.filter(pa.array(times == cursor))
+        full_at = np.where(ends < len(totals), totals.take(ends, mode="clip") + page_size, full_at)
+
+
+def _slice_outcome(batches: Iterator[pa.RecordBatch], page_size: int) -> Iterator[pa.RecordBatch]:
+    """For every room on arrival, from 1: how many pages end in a slice, and the room that is left after it."""
+    rooms, n_pages, batch = np.arange(1, page_size + 1), np.zeros(page_size, np.int64), None
+    for batch in batches:
+        totals = np.cumsum(batch["count"])
+        for full_at, ends in _page_ends(totals, rooms, page_size):
+            n_pages += ends < len(totals)
+        rooms = full_at - totals[-1]
+    if batch is not None:
+        yield pa.record_batch({SLICE: batch[SLICE][:1], "n_pages": [n_pages], "room_left": [rooms]})
+
+
+def _cut_times(batches: Iterator[pa.RecordBatch], arrivals: dict, page_size: int) -> Iterator[pa.RecordBatch]:
+    """The times of a slice at which a page ends before their last film, with that page and how many it took."""
+    for number, own in groupby(batches, lambda batch: batch[SLICE][0].as_py()):
+        room, n_pages = arrivals[number]
+        for batch in own:
+            totals = np.cumsum(batch["count"])
+            full_at, ends = map(np.concatenate, zip(*_page_ends(totals, np.array([room]), page_size)))
+            cut, n_left = batch.take(ends[:-1]), totals[ends[:-1]] - full_at[:-1]
+            page_no = n_pages + np.arange(1, len(ends))
+            columns = {"micros": cut["micros"], "n_taken": cut["count"].to_numpy() - n_left, "page_no": page_no}
+            yield pa.record_batch(columns).filter(n_left > 0)
+            room, n_pages = full_at[-1] - totals[-1], n_pages + len(cut)
 
 
 def skipped_by_time_cursor(times: DataFrame, page_size: int) -> DataFrame:
@@ -106,33 +110,25 @@ def skipped_by_time_cursor(times: DataFrame, page_size: int) -> DataFrame:
 
     Where a page ends depends on every page before it, but all that crosses from one slice of the order to the
     next is the room left in the open page. So each slice works out its outcome for every possible room, these
-    summaries (one row per slice) are chained, and each slice then lists its own losses.
+    summaries (one row per slice) are chained, and each slice then lists the times that it cuts. A slice holds
+    counts per time, not films, and is streamed a batch at a time.
     """
-    micros = times.select("id", F.unix_micros(CHANGE_TIME).alias("micros"))
-    sliced = OrderedRows.of(micros, ["micros", "id"]).sliced
-    outcomes = (
-        sliced.select(SLICE, "micros")
-        .groupBy(SLICE)
-        .applyInArrow(
-            lambda rows: _slice_outcomes(rows, page_size),
-            f"{SLICE} int, first_time bigint, last_time bigint, n_pages array<bigint>, room_left array<bigint>",
-        )
+    films = materialize(times.select("id", CHANGE_TIME, F.unix_micros(CHANGE_TIME).alias("micros")), "change-times")
+    sliced = OrderedRows.of(films.groupBy("micros").count(), ["micros"]).sliced.select(SLICE, "micros", "count")
+    in_order = sliced.repartitionById(shuffle_partitions(times.sparkSession), SLICE).sortWithinPartitions("micros")
+    outcomes = in_order.mapInArrow(
+        lambda batches: _slice_outcome(batches, page_size),
+        f"{SLICE} int, n_pages array<bigint>, room_left array<bigint>",
     )
 
-    arrivals = {}
-    room, n_pages, last_time = page_size, 0, None
+    arrivals, room, n_pages = {}, page_size, 0
     for outcome in sorted(outcomes.collect()):
-        if room == page_size and outcome.first_time == last_time:
-            room = 0
         arrivals[outcome[SLICE]] = (room, n_pages)
-        room, n_pages, last_time = outcome.room_left[room], n_pages + outcome.n_pages[room], outcome.last_time
-
-    skipped = (
-        sliced.select(SLICE, "id", "micros")
-        .groupBy(SLICE)
-        .applyInArrow(
-            lambda key, rows: _skipped_in_slice(rows, *arrivals[key[0].as_py()], page_size),
-            "id string, micros bigint, page_no bigint",
-        )
+        room, n_pages = outcome.room_left[room - 1], n_pages + outcome.n_pages[room - 1]
+
+    cuts = in_order.mapInArrow(
+        lambda batches: _cut_times(batches, arrivals, page_size), "micros bigint, n_taken bigint, page_no bigint"
     )
-    return skipped.select("id", F.timestamp_micros("micros").alias(CHANGE_TIME), "page_no")
+    tied = lookup(films, materialize(cuts, "cut-times"), "micros")
+    taken = top_per_group(tied, ["micros"], ["id"], page_size).where(F.col("place") <= F.col("n_taken"))
+    return tied.join(taken.select("id"), "id", "left_anti").select("id", CHANGE_TIME, "page_no")

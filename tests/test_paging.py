@@ -48,5 +48,6 @@ def test_gaps_are_exact_wherever_slices_cut_pages_and_ties(spark, as_if_huge, pa
     generator = random.Random(page_size)
     changes = sorted((day(1) + timedelta(microseconds=generator.randrange(n_times)), f"f{n}") for n in range(400))
     times = spark.createDataFrame(changes, "last_update_at timestamp, id string")
-    with settings_changed(spark, {"spark.sql.shuffle.partitions": "17"}):
+    small_parts = {"spark.sql.shuffle.partitions": "17", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with settings_changed(spark, small_parts):
         assert_rows(skipped_by_time_cursor(times, page_size), skipped(changes, page_size))
