@@ -9,14 +9,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docloom.jobs.sync import Forward, Sync, forward_to, keep_polling
+from docloom.jobs.search_index import SearchIndex
+from docloom.jobs.sync import ServerFeed, Sync, keep_polling
 from docloom.model import INDEX_NAME, POLL_SECONDS
 from docloom.plans import all_queries, index, search, streams
 from docloom.session import build_session
 from docloom.sinks.search_server import HttpTransport, SearchServer
 from docloom.sinks.target import DocumentTarget
-from docloom.sources.catalog import read_checked_catalog
+from docloom.sources.catalog import Catalog, read_checked_catalog
 from docloom.sources.database import Database
+from docloom.sources.tables import read_table
 
 
 def _json_file(path: str) -> dict[str, str]:
@@ -43,6 +45,7 @@ OPTIONS = {
     "--server-index": {"default": INDEX_NAME, "help": "name of the index on the server"},
     "--connections": {"type": int, "help": "tasks that may send to the server at once"},
     "--index": {"required": True, "help": "folder of the stored index"},
+    "--update": {"action": "store_true", "help": "index only what changed since the last run"},
     "--inbox": {"required": True, "help": "folder in which the stream's files arrive"},
     "--home": {"required": True, "help": "folder of the job's checkpoint and tables"},
     "--max-files": {"type": int, "help": "files per micro-batch"},
@@ -64,13 +67,18 @@ def _database(args: Namespace) -> Database | None:
     return Database(args.source, args.schema, args.jdbc_options, args.scans)
 
 
-def _forwarding(args: Namespace, folder: str) -> dict[str, Forward]:
+def _whole_source(spark: SparkSession, args: Namespace) -> Catalog:
+    database = _database(args)
+    return read_checked_catalog(spark, args.source) if database is None else database.snapshot(spark)
+
+
+def _forwarding(args: Namespace, folder: str) -> dict[str, ServerFeed]:
     """The setting that makes a sync feed the search server, if one is named."""
     if args.server is None:
         return {}
     transport = HttpTransport(args.server, args.server_headers)
     server = SearchServer(transport, args.server_index, connections=args.connections)
-    return {"forward": forward_to(server, f"{folder}/refused")}
+    return {"forward": ServerFeed(server, f"{folder}/refused")}
 
 
 def _run(spark: SparkSession, args: Namespace) -> None:
@@ -97,10 +105,15 @@ def _sync(spark: SparkSession, args: Namespace) -> None:
 
 def _repair(spark: SparkSession, args: Namespace) -> None:
     """Fix what a cursor cannot see: deletes, link edits and backdated edits."""
-    database = _database(args)
-    catalog = read_checked_catalog(spark, args.source) if database is None else database.snapshot(spark)
     sync = Sync.at(spark, args.target, args.state, **_forwarding(args, args.state))
-    sync.repair(catalog).groupBy("status").count().show()
+    sync.repair(_whole_source(spark, args)).groupBy("status").count().show()
+
+
+def _resend(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild and load again the documents that the target or the search server refused."""
+    sync = Sync.at(spark, args.target, args.state, **_forwarding(args, args.state))
+    sync.resend(_whole_source(spark, args), None if sync.forward is None else sync.forward.refused(spark))
+    sync.target.quarantine().groupBy("reason").count().show()
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
@@ -109,8 +122,14 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _index(spark: SparkSession, args: Namespace) -> None:
-    """Build the stored search index, or replace it."""
-    index.search_index_build(spark, args.data, args.index).show()
+    """Build the stored search index, replace it, or bring it up to date."""
+    if not args.update:
+        index.search_index_build(spark, args.data, args.index).show()
+        return
+    stored = SearchIndex.open(args.index, read_table(spark, args.data, "stop_words"))
+    stored.sync.poll(read_checked_catalog(spark, args.data))
+    for table in (stored.sync.target.table, stored.table):
+        table.compact_if_due()
 
 
 def _search(spark: SparkSession, args: Namespace) -> None:
@@ -129,8 +148,9 @@ COMMANDS = {
     "run": (_run, "query", "--data", "--output"),
     "sync": (_sync, *SOURCE_OPTIONS, "--adopt-state", "--limit", "--look-back", "--follow", *SERVER_OPTIONS),
     "repair": (_repair, *SOURCE_OPTIONS, *SERVER_OPTIONS),
+    "resend": (_resend, *SOURCE_OPTIONS, *SERVER_OPTIONS),
     "compact": (_compact, "--target"),
-    "index": (_index, "--data", "--index"),
+    "index": (_index, "--data", "--index", "--update"),
     "search": (_search, "--data", "--index", "--output"),
     "stream": (_stream, "job", "--data", "--inbox", "--home", "--max-files", "--follow", "--output", *SERVER_OPTIONS),
 }

@@ -3,7 +3,7 @@
 import json
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,6 +40,10 @@ class Cursor:
         """Whether a job has got past its start, so that most rows can be expected to lie behind it."""
         return self.at > ORIGIN.at
 
+    def earlier_by(self, span: timedelta) -> "Cursor":
+        """The position that lies ``span`` before this time, but not before the origin."""
+        return Cursor(self.at - min(span, self.at - ORIGIN.at))
+
     def precedes(self, time: str = "last_update_at", key: str = "id") -> Column:
         """True for rows that come after this position. Undated rows never do."""
         later = F.col(time) > instant(self.at)

@@ -1,6 +1,7 @@
 """Small files on whichever file system the cluster shares: HDFS, an object store or a local disk."""
 
 import json
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -30,6 +31,15 @@ class SharedPath:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def names(self) -> list[str]:
+        """The names in this folder, fetched in one call however many they are. A missing folder has none."""
+        if not self.exists():
+            return []
+        java, entries = self.spark._jvm, self._file_system.listStatus(self._hadoop_path)
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(java, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        return f",{listed}".split(f",{self._file_system.makeQualified(self._hadoop_path).toString()}/")[1:]
+
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._hadoop_path)
 
@@ -77,42 +87,30 @@ class NewFolder:
 
 
 class Journal:
-    """Numbered JSON records in a folder, of which the newest counts.
+    """Numbered JSON records in a folder, of which only the newest counts. Older ones may be deleted.
 
-    Records are never changed, so a crash cannot damage the one before, and two writers cannot both win a
-    number. The newest is found by probing names, because a listing grows with the age of the job.
+    Records are never changed, so a crash cannot damage the one before.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder.rstrip("/")
-        self._known_length = 0
+        self._folder = SharedPath(spark, folder.rstrip("/"))
 
     def _file(self, number: int) -> SharedPath:
-        return SharedPath(self._spark, f"{self._folder}/{number:012d}.json")
-
-    def length(self) -> int:
-        present, step = self._known_length, 1
-        while self._file(present + step).exists():
-            present, step = present + step, step * 2
-        while step > 1:
-            step //= 2
-            if self._file(present + step).exists():
-                present += step
-        self._known_length = present
-        return present
+        return SharedPath(self._folder.spark, f"{self._folder.path}/{number:012d}.json")
+
+    def _newest_number(self) -> int:
+        return max((int(name[:12]) for name in self._folder.names() if re.fullmatch(r"\d{12}\.json", name)), default=0)
 
     def newest_text(self) -> str | None:
-        length = self.length()
-        return self._file(length).read_text() if length else None
+        number = self._newest_number()
+        return self._file(number).read_text() if number else None
 
     def newest(self) -> dict | None:
         text = self.newest_text()
         return None if text is None else json.loads(text)
 
     def append_text(self, text: str) -> None:
-        self._file(self.length() + 1).create_text(text)
-        self._known_length += 1
+        self._file(self._newest_number() + 1).create_text(text)
 
     def append(self, record: dict) -> None:
         self.append_text(json.dumps(record, ensure_ascii=False))

@@ -2,34 +2,35 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from docloom.jobs.sync import Sync
-from docloom.model import INDEX_NAME
-from docloom.operators.nesting import Nesting
 from docloom.sinks.releases import Releases
 from docloom.sources.catalog import Catalog
 
 
 class TargetGenerations:
-    """Successive targets under ``path``, each with its own cursor. The newest complete one is live."""
+    """Successive targets under ``path``, each with its own schema and cursor. The newest complete one is live."""
 
-    def __init__(self, spark: SparkSession, path: str, nesting: Nesting, fields: Mapping[str, str]):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._releases = Releases(spark, path)
-        self._nesting = nesting
-        self._fields = fields
-
-    def _sync(self, folder: str) -> Sync:
-        return Sync.at(self._spark, f"{folder}/{INDEX_NAME}", f"{folder}/state", self._fields, nesting=self._nesting)
+        self.releases = Releases(spark, path)
 
     def live(self) -> Sync | None:
-        """The target that readers use and later polls update, or None while the first is being built."""
-        folder = self._releases.current()
-        return None if folder is None else self._sync(folder)
+        """The target that readers use and later polls update, or None while there has never been one."""
+        folder = self.releases.current()
+        return None if folder is None else Sync.under(self._spark, folder)
+
+    def adopt(self, load_log: DataFrame) -> None:
+        """Make the current documents of a load log the first generation, unless there is one."""
+        if self.live() is None:
+            with self.releases.new() as folder:
+                Sync.under(self._spark, folder).target.adopt(load_log)
 
-    def rebuild(self, catalog: Catalog) -> Sync:
+    def rebuild(self, catalog: Catalog, fields: Mapping[str, str]) -> Sync:
         """Load everything into a new target and make it live. A failure leaves the live one as it is."""
-        with self._releases.new() as folder:
-            self._sync(folder).poll(catalog)
+        with self.releases.new() as folder:
+            sync = Sync.under(self._spark, folder, fields=fields)
+            sync.target.table.create()
+            sync.poll(catalog)
         return self.live()

@@ -1,87 +1,156 @@
-"""A stored search index: built in one go from the catalogue, or kept current as documents are replaced."""
+"""A stored search index that a sync keeps current, and text postings that follow a load log."""
 
-from collections.abc import Callable
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.model import INDEX_NAME, KEYWORD_FIELDS, NESTED_FIELDS, NUMBER_FIELDS, TEXT_FIELDS
-from docloom.operators import indexing
+from docloom.jobs.sync import Sync
+from docloom.model import KEYWORD_FIELDS, NAME_FIELDS, NESTED_FIELDS, NUMBER_FIELDS, PROSE_FIELDS, TEXT_FIELDS
+from docloom.operators import indexing, search
 from docloom.operators.analysis import Analyzer
-from docloom.operators.films import due_documents
-from docloom.operators.joins import lookup
+from docloom.operators.joins import lookup, pushed_filter
 from docloom.operators.versions import current_entries
 from docloom.scratch import materialize
 from docloom.session import concurrently
 from docloom.sinks.batches import BatchTable, newest_rows
-from docloom.sinks.index_tables import write_index_table
 from docloom.sinks.releases import Releases
-from docloom.sinks.target import DocumentTarget
+from docloom.sinks.target import Changes
 from docloom.sources.catalog import Catalog
 
+# The four tables of entries, and the fields in each.
 INDEX_FIELDS = {"text": TEXT_FIELDS, "keyword": KEYWORD_FIELDS, "nested": NESTED_FIELDS, "number": NUMBER_FIELDS}
 
+# A film's marker takes back all that earlier batches hold for it: its entries and the lengths of its fields.
+MARKER, LENGTH = "marker", "length"
+FILM_KINDS = (*INDEX_FIELDS, LENGTH, MARKER)
+
+# What searches would otherwise derive from all entries: the dictionary, the people by the terms of their names,
+# and what each batch adds to the number and the length of each field. The first two may outlive their films.
+TERM, PERSON, TOTAL = "term", "person", "total"
+
+
+def _merge(log: DataFrame) -> DataFrame:
+    is_of_film = F.col("kind").isin(*FILM_KINDS)
+    return newest_rows(log.where(is_of_film), ["id"]).union(log.where(~is_of_film))
+
 
-@dataclass(frozen=True)
 class SearchIndex:
-    """The documents and the four tables that searches run on."""
+    """The documents in ``folder``, and the tables that searches run on, each clustered by the ``value`` sought.
 
-    documents: DataFrame
-    postings: DataFrame
-    keywords: DataFrame
-    nested: DataFrame
-    numbers: DataFrame
+    The tables are the partitions of one batch, so all of them change together. ``sync.poll`` brings them up to
+    date, at a cost that follows the changed documents.
+    """
+
+    TYPES = {
+        "field": "string",
+        "value": "string",
+        "id": "string",
+        "tf": "int",
+        "positions": "array<struct<elem:int,pos:int>>",
+        "elem": "int",
+        "name": "string",
+        "rating": "float",
+        "n_terms": "bigint",
+        "n_documents": "bigint",
+        "kind": "string",
+    }
+
+    def __init__(self, folder: str, stop_words: DataFrame):
+        spark = stop_words.sparkSession
+        self.stop_words = stop_words
+        self.table = BatchTable(spark, f"{folder}/entries", self.TYPES, _merge, ["kind"], sought=["value", "id"])
+        self.sync = Sync.under(spark, folder, forward=self.apply)
 
     @classmethod
     def build(cls, catalog: Catalog, stop_words: DataFrame, path: str) -> "SearchIndex":
         """Index what a full load would deliver. Readers see the old index until all tables are written."""
-        spark = stop_words.sparkSession
-        with Releases(spark, path).new() as folder:
-            target = DocumentTarget(spark, f"{folder}/{INDEX_NAME}")
-            analyzer, _ = concurrently(
-                spark,
-                lambda: Analyzer.of(indexing.catalog_texts(catalog), stop_words),
-                lambda: target.load(due_documents(catalog)),
-            )
-            documents = target.documents()
-
-            def writer(name: str, entries: DataFrame, *sought: str) -> Callable[[], DataFrame]:
-                return lambda: write_index_table(entries, f"{folder}/{name}", *sought)
-
-            tables = concurrently(
-                spark,
-                writer("postings", indexing.text_postings(documents, analyzer), "term"),
-                writer("keywords", indexing.keyword_entries(documents), "value"),
-                writer("nested", indexing.nested_entries(documents), "person_id"),
-                writer("numbers", indexing.number_entries(documents), "value"),
-            )
-        return cls(documents, *tables)
+        with Releases(stop_words.sparkSession, path).new() as folder:
+            cls(folder, stop_words).sync.poll(catalog)
+        return cls(folder, stop_words)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> "SearchIndex":
-        folder = Releases(spark, path).require_current()
-        tables = (spark.read.parquet(f"{folder}/{table.name}") for table in fields(cls)[1:])
-        return cls(DocumentTarget(spark, f"{folder}/{INDEX_NAME}").documents(), *tables)
+    def open(cls, path: str, stop_words: DataFrame) -> "SearchIndex":
+        return cls(Releases(stop_words.sparkSession, path).require_current(), stop_words)
+
+    def documents(self) -> DataFrame:
+        """The documents as of the last batch that is indexed."""
+        batches = self.table.batches()
+        return self.sync.target.documents(int(batches[-1].token) if batches and batches[-1].token else None)
+
+    def rows(self, kind: str, values: DataFrame | None = None) -> DataFrame:
+        """The current rows of one table. Given a single column of ``values``, those with others may be left out."""
+        batches = self.table.batches()
+        rows = self.table.read(batches).where(F.col("kind") == kind)
+        if values is not None:
+            rows = rows.where(pushed_filter("value", values))
+        if kind in FILM_KINDS and len(batches) > 1:
+            rows = newest_rows(rows, ["id"], later=self.table.read(batches[1:]).where(F.col("kind") == MARKER))
+        return rows
+
+    def entries(self) -> DataFrame:
+        """The rows of the four tables of entries together."""
+        return reduce(DataFrame.union, map(self.rows, INDEX_FIELDS))
+
+    def postings(self, terms: DataFrame | None = None) -> DataFrame:
+        """``(field, term, id, tf, positions, n_terms)``, where ``n_terms`` is the length of the film's field."""
+        postings = self.rows("text", terms).withColumnRenamed("value", "term")
+        return postings.select("field", "term", "id", "tf", "positions", "n_terms")
+
+    def field_totals(self) -> DataFrame:
+        """``(field, n_documents, mean_length)``: one row per text field."""
+        n_documents = F.sum("n_documents")
+        mean_length = F.try_divide(F.sum("n_terms"), n_documents).alias("mean_length")
+        return F.broadcast(self.rows(TOTAL).groupBy("field").agg(n_documents.alias("n_documents"), mean_length))
+
+    def apply(self, changes: Changes) -> None:
+        """Replace all rows of the changed films. Only their own documents are analysed."""
+        documents, ids = changes.documents, changes.documents.select("id")
+        ids = ids if changes.removed is None else ids.union(changes.removed)
+        names = indexing.document_texts(documents, NAME_FIELDS).select("text").distinct()
+        texts = indexing.document_texts(documents, PROSE_FIELDS).select("text").union(names)
+        analyzer, nested = Analyzer.of(texts, self.stop_words), indexing.nested_entries(documents)
+        people = nested.where(F.col("person_id").isNotNull()).select("person_id", "name").distinct()
+        postings, people, replaced = concurrently(
+            documents.sparkSession,
+            lambda: materialize(indexing.with_field_lengths(indexing.text_postings(documents, analyzer)), "postings"),
+            lambda: materialize(search.person_terms(people, analyzer), "person-terms"),
+            lambda: lookup(self.rows(LENGTH, ids), ids, "id", "left_semi"),
+        )
+        lengths = postings.select("field", "id", "n_terms").distinct()
+
+        def counted(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select("field", F.lit(sign).alias("n_documents"), (sign * F.col("n_terms")).alias("n_terms"))
+
+        totals = counted(lengths, 1).union(counted(replaced, -1)).groupBy("field")
+        tables = {
+            "text": postings.withColumnRenamed("term", "value"),
+            "keyword": indexing.keyword_entries(documents),
+            "nested": nested.withColumnsRenamed({"path": "field", "person_id": "value"}),
+            "number": indexing.number_entries(documents).withColumnRenamed("value", "rating"),
+            LENGTH: lengths.withColumn("value", F.col("id")),
+            MARKER: ids,
+            TERM: analyzer.known_terms().toDF("value"),
+            PERSON: people.withColumnsRenamed({"term": "value", "person_id": "id"}),
+            TOTAL: totals.agg(F.sum("n_documents").alias("n_documents"), F.sum("n_terms").alias("n_terms")),
+        }
+        batch = (rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
+        stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batch)
+        self.table.append(stacked, None if changes.batch_no is None else str(changes.batch_no))
 
     def summary(self) -> DataFrame:
-        """``(kind, field, n_entries, n_films, n_values)`` for every field of the index."""
-
-        def entries(kind: str, table: DataFrame, field: str, value: str) -> DataFrame:
-            # Adding zero turns the float -0.0 into 0.0, so that the two are one value as text too.
-            text = (F.col(value) + 0 if kind == "number" else F.col(value)).cast("string")
-            return table.select(F.lit(kind).alias("kind"), F.col(field).alias("field"), text.alias("value"), "id")
-
-        stacked = (
-            entries("text", self.postings, "field", "term")
-            .union(entries("keyword", self.keywords, "field", "value"))
-            .union(entries("nested", self.nested, "path", "person_id"))
-            .union(entries("number", self.numbers, "field", "value"))
-            .groupBy("kind", "field")
+        """``(kind, field, n_entries, n_films, n_values)`` for every field of the index, in one pass over it."""
+        # Adding zero turns the float -0.0 into 0.0, so that the two are one value as text too.
+        entries = self.entries().withColumn("value", F.coalesce("value", (F.col("rating") + 0).cast("string")))
+        by_film_or_value = [["kind", "field", "id"], ["kind", "field", "value"]]
+        tallies = entries.groupingSets(by_film_or_value, "kind", "field", "id", "value").count()
+        summary = tallies.groupBy("kind", "field").agg(
+            F.sum(F.when(F.col("id").isNotNull(), F.col("count"))).alias("n_entries"),
+            F.count("id").alias("n_films"),
+            F.count("value").alias("n_values"),
         )
-        films = stacked.agg(F.count("*").alias("n_entries"), F.count_distinct("id").alias("n_films"))
-        values = stacked.agg(F.count_distinct("value").alias("n_values"))
-        return indexing.for_every_field(films.join(values, ["kind", "field"]), INDEX_FIELDS)
+        return indexing.for_every_field(summary, INDEX_FIELDS)
 
 
 def _is_posting() -> Column:
@@ -101,6 +170,7 @@ class LiveTextIndex:
 
     A batch holds the postings of the entries that it indexed, and one marker per entry. The marker retracts
     the film's earlier postings even if the new entry has no terms, and tells which entries are out of date.
+    Postings are clustered by term and markers by film, so an update reads just the markers of its own films.
     """
 
     TYPES = {
@@ -115,11 +185,11 @@ class LiveTextIndex:
 
     def __init__(self, spark: SparkSession, path: str, stop_words: DataFrame):
         self._stop_words = stop_words
-        self.table = BatchTable(spark, path, self.TYPES, lambda log: newest_rows(log, ["id"]), ["kind"])
+        self.table = BatchTable(spark, path, self.TYPES, lambda log: newest_rows(log, ["id"]), ["kind"], ["term", "id"])
 
     def update(self, entries: DataFrame, token: str | None = None) -> IndexUpdate:
         """Index those entries that are newer than what the index has for their film."""
-        markers = self.table.read().where(~_is_posting())
+        markers = self.table.read().where(~_is_posting() & pushed_filter("id", entries.select("id")))
         indexed = markers.groupBy("id").agg(F.max("entry_id").alias("indexed"))
         is_newer = F.col("indexed").isNull() | (F.col("entry_id") > F.col("indexed"))
         fresh = current_entries(lookup(entries, indexed, "id", "left").where(is_newer))
@@ -127,6 +197,7 @@ class LiveTextIndex:
 
         analyzer = Analyzer.of(indexing.document_texts(fresh), self._stop_words)
         postings = indexing.postings_of(indexing.term_occurrences(fresh, analyzer, keys=("id", "entry_id")))
+        postings = materialize(postings, "postings")
         new_markers = fresh.select("id", "entry_id", F.lit("marker").alias("kind"))
         batch = postings.withColumn("kind", F.lit("posting")).unionByName(new_markers, allowMissingColumns=True)
         return IndexUpdate(fresh.select("id"), self.table.append(batch, token).where(_is_posting()))

@@ -6,59 +6,72 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.jobs.search_index import SearchIndex
+from docloom.jobs.search_index import PERSON, TERM, SearchIndex
 from docloom.operators import indexing, search
+from docloom.operators.analysis import analyse_texts
 from docloom.operators.joins import lookup, pushed_filter
-from docloom.operators.sizing import measured
+from docloom.scratch import materialize
 from docloom.session import concurrently
 
 
 @dataclass(frozen=True)
 class Searcher:
-    """Each method runs all the searches that it is given at once. See ``operators.search`` for the results."""
+    """Each method runs all the searches that it is given at once, and reads only the entries of their terms.
+
+    See ``operators.search`` for the results.
+    """
 
     index: SearchIndex
-    stop_words: DataFrame
 
-    def postings_for(self, wanted: DataFrame) -> DataFrame:
+    def _postings(self, wanted: DataFrame) -> DataFrame:
         """The postings of each ``(field, term)`` in ``wanted``, partitioned by film."""
-        postings = self.index.postings.where(pushed_filter("term", wanted.select("term")))
-        return indexing.only_terms(postings, wanted).repartition("id")
+        return indexing.only_terms(self.index.postings(wanted.select("term")), wanted).repartition("id")
+
+    def _matches(self, wanted: DataFrame) -> search.Matches:
+        return search.Matches(self._postings(wanted), self.index.field_totals())
+
+    def _documents(self, ids: DataFrame) -> DataFrame:
+        return self.index.documents().where(pushed_filter("id", ids.select("id")))
 
     def match(self, searches: DataFrame) -> DataFrame:
-        terms = search.word_terms(searches, self.stop_words)
-        return search.match_all(self.postings_for(terms), terms)
+        terms = search.word_terms(searches, self.index.stop_words)
+        return search.match_all(self._postings(terms).drop("n_terms"), terms)
 
     def phrase(self, searches: DataFrame) -> DataFrame:
-        terms = search.phrase_terms(searches, self.stop_words)
-        return search.match_phrase(self.postings_for(terms).select("*", F.inline("positions")), terms)
+        terms = search.phrase_terms(searches, self.index.stop_words)
+        return search.match_phrase(self._postings(terms).select("field", "term", "id", F.inline("positions")), terms)
 
     def fuzzy(self, searches: DataFrame) -> DataFrame:
-        known = self.index.postings.select("term").distinct()
-        expansions = search.close_terms(search.word_terms(searches, self.stop_words), known)
-        return search.match_fuzzy(self.postings_for(expansions), expansions)
+        known = self.index.rows(TERM).select(F.col("value").alias("term"))
+        expansions = search.close_terms(search.word_terms(searches, self.index.stop_words), known)
+        return search.match_fuzzy(self._postings(expansions).drop("n_terms"), expansions)
 
     def ranked(self, searches: DataFrame, k: int = search.TOP_HITS) -> DataFrame:
-        terms = search.word_terms(searches, self.stop_words)
-        return search.best_hits(search.bm25_scores(self.index.postings, terms), k)
+        terms = search.word_terms(searches, self.index.stop_words)
+        return search.best_hits(search.bm25_scores(self._matches(terms), terms), k)
 
     def like(self, searches: DataFrame, k: int = search.TOP_HITS) -> DataFrame:
-        postings = self.index.postings.where(F.col("field") == "description")
-        return search.similar_films(postings, postings.join(search.model_films(searches), "id"), k)
+        wanted = search.model_films(searches)
+        texts = indexing.document_texts(self._documents(wanted).join(wanted, "id"), ["description"], wanted.columns)
+        model_postings = indexing.frequencies_of(analyse_texts(texts, self.index.stop_words))
+        return search.similar_films(self._matches, model_postings, k)
 
     def keyword(self, searches: DataFrame) -> DataFrame:
-        keywords = self.index.keywords.where(pushed_filter("value", searches.select("query_text")))
-        hits = measured(search.match_keyword(keywords, searches), "hits")
-        films = self.index.documents.select("id", "title", "imdb_rating")
+        keywords = self.index.rows("keyword", searches.select("query_text")).select("field", "value", "id")
+        hits = materialize(search.match_keyword(keywords, searches), "hits")
+        films = self._documents(hits).select("id", "title", "imdb_rating")
         return lookup(hits, films, "id").select("search_id", *films.columns)
 
     def nested(self, searches: DataFrame) -> DataFrame:
-        people = self.index.nested.where(F.col("person_id").isNotNull()).select("person_id", "name").distinct()
-        return search.match_nested(self.index.nested, search.match_people(people, searches, self.stop_words))
+        conditions = search.person_conditions(searches, self.index.stop_words)
+        terms = self.index.rows(PERSON, conditions.select("term")).select("id", "name", "value")
+        people = search.match_people(terms.toDF("person_id", "name", "term"), conditions)
+        entries = self.index.rows("nested", people.select("person.person_id")).select("id", "field", "value", "name")
+        return search.match_nested(entries.toDF("id", "path", "person_id", "name"), people)
 
     def browse(self, searches: DataFrame) -> DataFrame:
         rating, genres = F.col("imdb_rating").alias("rating"), F.array_compact("genre").alias("genres")
-        return search.browse(self.index.documents.select("id", "title", rating, genres), searches)
+        return search.browse(self.index.documents().select("id", "title", rating, genres), searches)
 
     def hits(self, searches: DataFrame) -> DataFrame:
         """``(search_id, kind, id, place)`` for searches of any ``kind``. ``place`` is null for unranked kinds."""

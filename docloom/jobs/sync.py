@@ -2,9 +2,9 @@
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 
 from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.times import instant
-from docloom.model import DOCUMENT_TYPES, POLL_SECONDS
+from docloom.model import INDEX_NAME, POLL_SECONDS, TYPES_WITH_DIRECTORS, document_types
 from docloom.operators.changes import changed_documents, changed_excerpt, due_keys
-from docloom.operators.films import FILMS, rejection_reason
+from docloom.operators.films import FILMS, FILMS_WITH_DIRECTORS
+from docloom.operators.joins import lookup
 from docloom.operators.nesting import CHANGE_TIME, Nesting, nest
 from docloom.operators.versions import compare_documents
 from docloom.retry import Backoff
 from docloom.scratch import materialize, scratch_scope
+from docloom.sinks.batches import BatchTable, newest_rows
 from docloom.sinks.search_server import SearchServer, deliver
 from docloom.sinks.state import CursorStore
 from docloom.sinks.target import Changes, DocumentTarget, Load
@@ -30,6 +32,9 @@ log = logging.getLogger(__name__)
 # Passes the changes of a batch on to another system. It may be given the same changes more than once.
 Forward = Callable[[Changes], object]
 
+# How often a job that is meant to end starts a poll anew after an outage.
+POLL_RETRIES = 8
+
 
 @dataclass(frozen=True)
 class Sync:
@@ -37,24 +42,28 @@ class Sync:
 
     ``forward`` is given the changes of each batch after they are stored and before the cursor is saved, for
     example to send them to a search server. If it fails, or the job dies, the next poll reads the batch again
-    and the new copy takes the place of the first.
+    and the new copy takes the place of the first. Once its cursor is saved, a batch is sealed and never replaced.
     """
 
     target: DocumentTarget
     state: CursorStore
-    nesting: Nesting = FILMS
     forward: Forward | None = None
 
     @classmethod
     def at(
-        cls,
-        spark: SparkSession,
-        target_dir: str,
-        state_dir: str,
-        fields: Mapping[str, str] = DOCUMENT_TYPES,
-        **settings,
+        cls, spark: SparkSession, target_dir: str, state_dir: str, forward: Forward | None = None, **target_settings
     ) -> "Sync":
-        return cls(DocumentTarget(spark, target_dir, fields), CursorStore(spark, state_dir), **settings)
+        return cls(DocumentTarget(spark, target_dir, **target_settings), CursorStore(spark, state_dir), forward)
+
+    @classmethod
+    def under(cls, spark: SparkSession, folder: str, **settings) -> "Sync":
+        """The sync whose target and cursor lie side by side in ``folder``."""
+        return cls.at(spark, f"{folder}/{INDEX_NAME}", f"{folder}/state", **settings)
+
+    @property
+    def nesting(self) -> Nesting:
+        """How the target's version of the document is built."""
+        return FILMS_WITH_DIRECTORS if self.target.fields == TYPES_WITH_DIRECTORS else FILMS
 
     def poll(
         self,
@@ -62,35 +71,41 @@ class Sync:
         limit: int | None = None,
         until: datetime | None = None,
         complete_until: datetime | None = None,
+        look_back: timedelta | None = None,
     ) -> Load | None:
         """Handle the due documents in one batch, or return None if there are none.
 
         ``limit`` and ``until`` end the batch early, after so many documents or at that change time.
         ``complete_until`` is for a source whose newest changes may not all be visible yet: newer documents are
-        loaded, but the cursor stops there, so the next poll looks at that stretch again.
+        loaded, but the cursor stops there, so the next poll looks at that stretch again. ``look_back`` serves the
+        same end without a clock: documents are due from that long before the cursor, which never moves back.
         """
+        if look_back and limit is not None:
+            raise ValueError("pages that each start before the cursor might never get past it")
         if not catalog.has_films():
             log.warning("the source has no films; nothing is loaded")
             return None
         self.target.table.create()
         cursor = self.state.load() or ORIGIN
-        keys = due_keys(self.nesting, catalog.tables(), cursor, limit)
+        bound = cursor.earlier_by(look_back) if look_back else cursor
+        keys = due_keys(self.nesting, catalog.tables_and_copies(), bound, limit)
         if keys is not None and keys.isEmpty():
             return None
 
-        due = changed_documents(self.nesting, catalog.tables(), cursor, keys)
+        due = changed_documents(self.nesting, catalog.tables(), bound, keys)
         if until is not None:
             due = due.where(F.col(CHANGE_TIME) <= instant(until))
         load = self.target.load(due, token=cursor.to_state())
         if load is None:
             return None
         if self.forward is not None:
-            self.forward(Changes(load.documents))
+            self.forward(Changes(load.documents, batch_no=load.batch_no))
 
         reached = load.last if load.n_loaded + load.n_rejected == limit else Cursor(load.last.at)
         if complete_until is not None and reached.at > complete_until:
             reached = Cursor(complete_until)
-        self.state.save(reached)
+        self.state.save(cursor if look_back and reached.at < cursor.at else reached)
+        self.target.table.seal()
         log.info("batch %d: %d loaded, %d quarantined", load.batch_no, load.n_loaded, load.n_rejected)
         return load
 
@@ -112,7 +127,7 @@ class Sync:
         return self.poll(copy, limit, complete_until=min(newest, complete_until or newest))
 
     def _copy_changes(self, spark: SparkSession, database: Database, cursor: Cursor) -> Catalog:
-        return database.backoff.call(
+        return database.patiently(
             lambda: Catalog(**changed_excerpt(self.nesting, database.catalog(spark).tables(), cursor))
         )
 
@@ -122,7 +137,7 @@ class Sync:
         This catches up with what no cursor sees: deletes, link edits and backdated edits. The cursor stays. The
         changes are forwarded before they are stored, so that the next repair finds them again if that fails.
         """
-        tables, is_loadable = catalog.tables(), ORIGIN.precedes() & rejection_reason().isNull()
+        tables, is_loadable = catalog.tables(), ORIGIN.precedes() & self.target.rejection.isNull()
         wrong = compare_documents(self.target.documents(), nest(self.nesting, tables).where(is_loadable))
         if not catalog.has_films():
             log.warning("the source has no films; the target is left as it is")
@@ -137,18 +152,47 @@ class Sync:
         self.target.refresh(wrong.select("id"), rebuilt)
         return wrong
 
+    def resend(self, catalog: Catalog, also: DataFrame | None = None) -> None:
+        """Rebuild the quarantined films, and any ``id`` in ``also``, from the current source and load them again.
+
+        The cursor stays. A film that is gone or undated by now leaves the quarantine, and one that is rejected
+        again stays there with its new reason. If forwarding or storing fails, nothing changes.
+        """
+        ids = self.target.quarantine().select("id")
+        ids = materialize(ids if also is None else ids.union(also.select("id")).distinct(), "refused-films")
+        if ids.isEmpty():
+            return
+        rebuilt = materialize(nest(self.nesting, catalog.tables(), ids).where(ORIGIN.precedes()), "rebuilt")
+        if self.forward is not None:
+            self.forward(Changes(rebuilt.where(self.target.rejection.isNull())))
+        self.target.retry(ids, rebuilt)
+
+
+@dataclass(frozen=True)
+class ServerFeed:
+    """A ``Forward`` that delivers to a search server, and keeps the documents that it refuses under ``refused_dir``."""
 
-def forward_to(server: SearchServer, refused_dir: str) -> Forward:
-    """Delivers each batch to a search server, and appends the receipts of refused documents to a table."""
+    server: SearchServer
+    refused_dir: str
 
-    def forward(changes: Changes) -> None:
-        server.create_index()
-        refused = deliver(changes.documents, server, changes.removed).where(F.col("error").isNotNull())
-        if not refused.isEmpty():
-            log.warning("the search server refused documents; see %s", refused_dir)
-            refused.write.mode("append").parquet(refused_dir)
+    def _answers(self, spark: SparkSession) -> BatchTable:
+        types = {"id": "string", "status": "int", "error": "string"}
+        return BatchTable(spark, self.refused_dir, types, lambda log: newest_rows(log, ["id"]))
 
-    return forward
+    def refused(self, spark: SparkSession) -> DataFrame:
+        """``(id, status, error)`` for each film whose last document the server refused, for ``Sync.resend``."""
+        return self._answers(spark).merged().where(F.col("error").isNotNull())
+
+    def __call__(self, changes: Changes) -> None:
+        spark = changes.documents.sparkSession
+        self.server.create_index(document_types(changes.documents.columns))
+        answers = deliver(changes.documents, self.server, changes.removed).select("id", "status", "error")
+        cured = lookup(answers.where(F.col("error").isNull()), self.refused(spark).select("id"), "id", "left_semi")
+        news = answers.where(F.col("error").isNotNull()).union(cured)
+        if not news.isEmpty():
+            log.warning("the list of refused documents in %s has changed", self.refused_dir)
+            self._answers(spark).append(news)
+            self._answers(spark).compact_if_due()
 
 
 def keep_polling(
@@ -158,15 +202,18 @@ def keep_polling(
     n_polls: int | None = None,
     sleep: Callable[[float], None] = time.sleep,
 ) -> None:
-    """Poll for ever, or ``n_polls`` times, with a pause in between. An outage of any length is waited out."""
+    """Poll for ever, or ``n_polls`` times, with a pause in between.
+
+    Only an outage of the database or the server is waited out, and only a job without end waits without end.
+    """
 
     def turn() -> None:
         with scratch_scope(spark):
             poll(sync)
-            sync.target.table.prepare(None)
+            sync.target.table.compact_if_due()
 
     for poll_no in count(1):
-        Backoff(retries=None, sleep=sleep).call(turn)
+        Backoff(retries=None if n_polls is None else POLL_RETRIES, sleep=sleep).call(turn)
         if poll_no == n_polls:
             return
         sleep(POLL_SECONDS)

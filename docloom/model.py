@@ -1,5 +1,7 @@
 """The film document: its fields, and how the search index treats each of them."""
 
+from collections.abc import Iterable
+
 INDEX_NAME = "movies"
 
 # Documents per page or bulk request, and seconds between two polls of the source.
@@ -26,6 +28,9 @@ DOCUMENT_TYPES = {
 DOCUMENT_FIELDS = tuple(DOCUMENT_TYPES)
 CONTENT_FIELDS = tuple(field for field in DOCUMENT_FIELDS if field != "id")
 
+# The next version of the document, in which directors can be searched by id like actors and writers.
+TYPES_WITH_DIRECTORS = {**DOCUMENT_TYPES, "directors": PEOPLE}
+
 # The roles that a document lists. People in any other role still move its change time.
 LISTED_ROLES = ("actor", "writer", "director")
 
@@ -44,6 +49,16 @@ def is_list(field: str) -> bool:
     return DOCUMENT_TYPES[field.partition(".")[0]] in (NAMES, PEOPLE)
 
 
+def document_types(columns: Iterable[str]) -> dict[str, str]:
+    """The version of the document that a table with these columns holds."""
+    return TYPES_WITH_DIRECTORS if "directors" in columns else DOCUMENT_TYPES
+
+
+def by_member(link_table: str) -> str:
+    """The name of a link table's second copy, which is sorted by its other end."""
+    return f"{link_table}_by_member"
+
+
 def ddl(types: dict[str, str]) -> str:
     """A schema in the text form that Spark's readers take."""
     return ", ".join(f"{name} {data_type}" for name, data_type in types.items())

@@ -6,16 +6,17 @@ documents that the remaining rows lead to are built.
 """
 
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.cursor import BEFORE_ANY_STAMP, ORIGIN, Cursor
 from docloom.operators.joins import lookup, pushed_filter
-from docloom.operators.nesting import CHANGE_TIME, Nesting, Tables, nest
+from docloom.operators.nesting import CHANGE_TIME, Branch, Nesting, Tables, nest
 from docloom.operators.sizing import broadcast_if_small, measured
 from docloom.scratch import materialize
+from docloom.session import concurrently
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:
@@ -41,14 +42,17 @@ def contributions(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame
 
     Links are taken as they are, so they may repeat and their root need not exist.
     """
-    roots = _stamps(nesting, tables, nesting.root_table, nesting.key, cursor)
-    parts = [roots.withColumn("root_id", F.col("member_id"))]
-    for branch in nesting.branches:
-        members = _stamps(nesting, tables, branch.member_table, branch.member_key, cursor)
+
+    def through(branch: Branch) -> DataFrame:
+        members, links = _stamps(nesting, tables, branch.member_table, branch.member_key, cursor), branch.links(tables)
         if cursor.is_under_way:
-            members = measured(members, "changed-members")
-        parts.append(lookup(branch.links(tables).drop("role"), members, "member_id", sparse=cursor.is_under_way))
-    return _union(parts)
+            members = materialize(members, "changed-members")
+            links = branch.links_to(tables, members)
+        return lookup(links.drop("role"), members, "member_id")
+
+    roots = _stamps(nesting, tables, nesting.root_table, nesting.key, cursor)
+    linked = concurrently(roots.sparkSession, *(partial(through, branch) for branch in nesting.branches))
+    return _union([roots.withColumn("root_id", F.col("member_id")), *linked])
 
 
 def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
@@ -59,17 +63,18 @@ def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> Da
 
 def change_times(nesting: Nesting, tables: Tables, cursor: Cursor = ORIGIN) -> DataFrame:
     """The key and ``last_update_at`` of every document after ``cursor``, without building any of them."""
-    times = _linked_change_times(nesting, tables, cursor)
+    roots, times = tables[nesting.root_table].select(nesting.key), _linked_change_times(nesting, tables, cursor)
     if cursor.is_under_way:
-        times = broadcast_if_small(measured(times, "change-times"))
-    return tables[nesting.root_table].select(nesting.key).join(times, nesting.key)
+        times = materialize(times, "change-times")
+        roots, times = roots.where(pushed_filter(nesting.key, times.select(nesting.key))), broadcast_if_small(times)
+    return roots.join(times, nesting.key)
 
 
 def due_keys(nesting: Nesting, tables: Tables, cursor: Cursor, limit: int | None = None) -> DataFrame | None:
     """The stored keys of the documents after ``cursor``; with ``limit``, of the oldest changes among them.
 
-    Returns None for a full load, where building everything is cheaper than selecting. If no row has changed,
-    Spark sees that the broadcasts are empty and skips the link tables, so an idle poll costs little.
+    Returns None for a full load, where building everything is cheaper than selecting. If no member has
+    changed, the link tables are not read, so an idle poll costs little.
     """
     if limit is not None:
         due = change_times(nesting, tables, cursor).orderBy(CHANGE_TIME, nesting.key).limit(limit)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from docloom.functions.times import micros_between
 from docloom.operators.films import FILMS
 from docloom.operators.joins import lookup
-from docloom.operators.ordered import OrderedRows, max_before
+from docloom.operators.ordered import OrderedRows, max_before, sum_before
 from docloom.operators.ranking import latest
 from docloom.operators.sizing import measured
 from docloom.scratch import materialize
-from docloom.sources.catalog import Catalog
+from docloom.sources.catalog import LINK_TABLES, Catalog
 
 # For each table, the column of an edit that carries each of the table's columns.
 EDIT_COLUMNS: Mapping[str, Mapping[str, str]] = {
@@ -34,8 +34,6 @@ EDIT_COLUMNS: Mapping[str, Mapping[str, str]] = {
 ADDRESS = ("id", "linked_id", "role")
 VALUES = ("name", "description", "rating", "updated_at")
 
-LINK_TABLES = tuple(branch.link_table for branch in FILMS.branches)
-
 
 def is_delete() -> Column:
     return F.col("op") == "delete"
@@ -65,18 +63,14 @@ def _merge_table(rows: DataFrame, table: str, net: DataFrame) -> DataFrame:
     )
     # Structs compare nulls as equal, which a link with a null role needs.
     address = F.struct(*(column for column, carrier in columns.items() if carrier in ADDRESS)).alias("_address")
-    untouched = lookup(rows.select("*", address), changes.select(address), "_address", "left_anti", sparse=True)
+    untouched = lookup(rows.select("*", address), changes.select(address), "_address", "left_anti")
     return untouched.select(*columns).unionByName(changes.where(~is_delete()).select(*columns))
 
 
-def apply_net_edits(catalog: Catalog, net: DataFrame) -> Catalog:
-    """The catalogue with stored ``net_edits`` applied. Deletes do not cascade to links."""
-    return Catalog(**{table: _merge_table(rows, table, net) for table, rows in catalog.tables().items()})
-
-
 def apply_edits(catalog: Catalog, edits: DataFrame) -> Catalog:
-    """The catalogue after ``edits``, in whatever order and however often they were delivered."""
-    return apply_net_edits(catalog, materialize(net_edits(edits), "net-edits"))
+    """The catalogue after ``edits``, in whatever order and however often they came. Deletes do not cascade."""
+    net = materialize(net_edits(edits), "net-edits")
+    return Catalog(**{table: _merge_table(rows, table, net) for table, rows in catalog.tables().items()})
 
 
 def in_edit_layout(catalog: Catalog) -> DataFrame:
@@ -92,6 +86,23 @@ def in_edit_layout(catalog: Catalog) -> DataFrame:
     return stacked.select("entity", *ADDRESS, *VALUES)
 
 
+def edits_between(old: Catalog, new: Catalog) -> DataFrame:
+    """The edits that turn one snapshot into another, with the ``changed_columns`` of each update.
+
+    Links count by their presence. Both sides meet in one aggregate, which folds repeated links before the shuffle.
+    """
+    values = F.struct(*VALUES)
+    before, after = F.col("before"), F.col("after")
+    sides = in_edit_layout(old).withColumn("before", values)
+    sides = sides.unionByName(in_edit_layout(new).withColumn("after", values), allowMissingColumns=True)
+    compared = sides.groupBy("entity", *ADDRESS).agg(F.max(before).alias("before"), F.max(after).alias("after"))
+    op = F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(before != after, "update")
+    changed = (F.when((op == "update") & ~before[name].eqNullSafe(after[name]), name) for name in sorted(VALUES))
+    return compared.where(op.isNotNull()).select(
+        "entity", *ADDRESS, op.alias("op"), "after.*", F.array_compact(F.array(*changed)).alias("changed_columns")
+    )
+
+
 def touched_films(edited_rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Follow edited rows to the films that show them.
 
@@ -103,12 +114,23 @@ def touched_films(edited_rows: DataFrame, catalog: Catalog) -> DataFrame:
     touched = direct.withColumn("is_direct", F.lit(True))
     for branch in FILMS.branches:
         members = edited_rows.where(F.col("entity") == branch.member_table).withColumnRenamed("id", "member_id")
-        links = branch.links(catalog.tables()).select(F.col("root_id").alias("id"), "member_id")
-        linked = lookup(links, measured(members, "edited-members"), "member_id", sparse=True).distinct()
+        members = measured(members, "edited-members")
+        links = branch.links_to(catalog.tables_and_copies(), members).select(F.col("root_id").alias("id"), "member_id")
+        linked = lookup(links, members, "member_id").distinct()
         touched = touched.unionByName(linked.drop("member_id").withColumn("is_direct", F.lit(False)))
     return touched
 
 
+def covering_lag(edits: DataFrame, percent: int) -> int:
+    """The least ``commit_lag``, from 0 on, that ``percent`` of the stamped edits of every entity stay within."""
+    lags = edits.select("edit_id", "entity", commit_lag().alias("lag")).dropna(subset="lag").distinct()
+    counts = OrderedRows.of(lags.groupBy("entity", "lag").count(), ["lag"], keys=["entity"])
+    totals = measured(counts.rows.groupBy("entity").agg(F.sum("count").alias("total")), "edit-totals")
+    ranked = lookup(counts.scan(n_less=sum_before(F.col("count"))).rows, totals, "entity")
+    longest = ranked.where(100 * F.col("n_less") < percent * F.col("total")).agg(F.max("lag")).first()[0]
+    return max(longest or 0, 0)
+
+
 def invisible_edits(edits: DataFrame) -> DataFrame:
     """The edits that polling by stamp can overlook, with the reason and the stamp that had been reached."""
     distinct = edits.select("edit_id", "entity", "id", "op", "updated_at").distinct()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.ratings import is_unindexable, plausible_rating
-from docloom.model import DOCUMENT_FIELDS
+from docloom.model import DOCUMENT_FIELDS, NESTED_FIELDS
 from docloom.operators.changes import changed_documents, due_keys
 from docloom.operators.joins import lookup
 from docloom.operators.nesting import Branch, ListField, Nesting, nest
@@ -49,7 +49,6 @@ FILMS = Nesting(
     stamp="updated_at",
 )
 
-# The next version of the document, in which directors can be searched by id like actors and writers.
 FILMS_WITH_DIRECTORS = replace(
     FILMS,
     branches=(
@@ -67,13 +66,16 @@ def build_documents(catalog: Catalog, only: DataFrame | None = None) -> DataFram
 
 def due_documents(catalog: Catalog, cursor: Cursor = ORIGIN, limit: int | None = None) -> DataFrame:
     """The documents that a sync from ``cursor`` has to handle. Undated films are never due."""
-    tables = catalog.tables()
+    tables = catalog.tables_and_copies()
     return changed_documents(FILMS, tables, cursor, due_keys(FILMS, tables, cursor, limit))
 
 
-def rejection_reason() -> Column:
-    """Why the index would refuse a built document, or null. Only the rating can break its schema."""
-    return F.when(is_unindexable(F.col("imdb_rating")), "bad_rating")
+def rejection_reason(most_people: int | None = None) -> Column:
+    """Why the index would refuse a built document, or null: its rating, or more than ``most_people`` nested objects."""
+    reason = F.when(is_unindexable(F.col("imdb_rating")), "bad_rating")
+    if most_people is None:
+        return reason
+    return reason.when(sum(F.zeroifnull(F.array_size(field)) for field in NESTED_FIELDS) > most_people, "too_large")
 
 
 def loadable_documents(catalog: Catalog) -> DataFrame:
@@ -88,6 +90,7 @@ def with_only_people(catalog: Catalog, ids: DataFrame) -> Catalog:
         catalog,
         person=measured(lookup(catalog.person, ids.toDF("id"), "id", "left_semi"), "people"),
         person_film_work=lookup(catalog.person_film_work, ids.toDF("person_id"), "person_id", "left_semi"),
+        copies={},
     )
 
 

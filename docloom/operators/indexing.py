@@ -6,7 +6,7 @@ compact, and their tokens are grouped without another shuffle.
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.functions.ratings import index_rating
@@ -80,6 +80,11 @@ def text_postings(documents: DataFrame, analyzer: Analyzer) -> DataFrame:
     return postings_of(term_occurrences(documents, analyzer)).select("field", "term", "id", "tf", "positions")
 
 
+def with_field_lengths(postings: DataFrame) -> DataFrame:
+    """Each posting with ``n_terms``, the length of its film's field, so that ranking needs no other posting."""
+    return postings.withColumn("n_terms", F.sum("tf").over(Window.partitionBy("id", "field")))
+
+
 def only_terms(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The occurrences or postings whose ``(field, term)`` is in ``wanted``."""
     return fan_out(rows, wanted.select("field", "term"), ["field", "term"], "left_semi")

@@ -2,20 +2,14 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.sizing import (
-    broadcast_limit,
-    estimated_bytes,
-    fits_broadcast,
-    hashed_if_small,
-    shuffle_partitions,
-)
+from docloom.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions
 from docloom.operators.sketches import frequent_values
-from docloom.scratch import materialize
+from docloom.session import KEYS_PER_FILTER
 
 # No key with less than this share of the rows is salted, which keeps the list of hot keys to a few hundred.
 # Adaptive execution splits the partitions that lesser keys still overfill.
@@ -24,15 +18,6 @@ LEAST_HOT_SHARE = 0.002
 # A hot key is cut into pieces this many times smaller than a partition, because some will land together.
 OVERSPLIT = 4
 
-# A key sets this many bits in one 64-bit word of a Bloom filter. With 4 keys per word, 1 in 200 other keys passes
-# the filter; with more than 16, too many do for it to pay.
-BLOOM_BITS = 4
-BEST_KEYS_PER_WORD = 4
-MOST_KEYS_PER_WORD = 16
-
-# A Bloom filter is built only for rows that are at least this many times as large as the table.
-SPARSE_RATIO = 8
-
 # The longest list of keys that is handed to a source as a filter.
 PUSHED_KEYS = 2000
 
@@ -59,34 +44,12 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, k
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _sift(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame] | None:
-    """The rows that may have a partner and those that surely have none, told apart by a Bloom filter.
-
-    The filter's words are kept within the broadcast limit. Returns None if they are too few for the table.
-    """
-    n_keys = table.count()
-    n_words = min(n_keys // BEST_KEYS_PER_WORD + 1, broadcast_limit(rows.sparkSession) // 8)
-    if n_keys >= MOST_KEYS_PER_WORD * n_words:
-        return None
-    key_hash = F.xxhash64(*keys)
-    word = F.pmod(F.shiftright(key_hash, 6 * BLOOM_BITS), F.lit(n_words))
-    one = F.lit(1).cast("bigint")
-    bits = (F.call_function("shiftleft", one, F.shiftright(key_hash, 6 * n).bitwiseAND(63)) for n in range(BLOOM_BITS))
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-
-    words = materialize(table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")), "bloom-filter")
-    marked = rows.join(F.broadcast(words), word == F.col("_word"), "left")
-    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
-    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
-    sparse: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. ``how`` is inner, left, left_semi or left_anti.
 
@@ -94,22 +57,13 @@ def lookup(
     the table down before it is shuffled. If both are large, they are shuffled with their hot keys salted.
 
     ``keys_like`` is sketched in place of ``rows``, for when rows with much the same keys are cheaper to read.
-    ``sparse`` says that few rows have a partner, so that it pays to keep the others out of the shuffle. The keys
-    must then have the same types on both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if fits_broadcast(rows):
         return rows.join(table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi"), keys, how)
-
-    is_worth_sifting = sparse and estimated_bytes(rows) >= SPARSE_RATIO * estimated_bytes(table)
-    sifted = _sift(rows, table, keys) if is_worth_sifting else None
-    if sifted is None:
-        return _salted_join(rows, hashed_if_small(table), keys, how, rows if keys_like is None else keys_like)
-    candidates, unmatched = sifted
-    joined = _salted_join(candidates, hashed_if_small(table), keys, how, candidates)
-    return joined.unionByName(unmatched, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+    return _salted_join(rows, hashed_if_small(table), keys, how, rows if keys_like is None else keys_like)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -119,11 +73,25 @@ def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return _salted_join(rows, table, list(on), how, rows)
 
 
-def pushed_filter(column: str, keys: DataFrame) -> Column:
-    """A condition that holds wherever ``column`` is in the single column ``keys``, and that a source can apply.
+def listed_keys(keys: DataFrame) -> list[str | int] | None:
+    """The distinct non-null values of a single column in order, or None if they are too many to list."""
+    values = [value for (value,) in keys.dropna().distinct().take(PUSHED_KEYS + 1)]
+    return sorted(values) if len(values) <= PUSHED_KEYS else None
+
+
+def among(column: str, keys: list[str | int] | None) -> Column:
+    """A condition that holds wherever ``column`` is one of the ``listed_keys``, and that a source can apply.
 
-    A database answers it from an index, and sorted Parquet files skip pages by it. If there are too many keys to
-    list, it is true for all rows, so it saves work but does not take the place of a join.
+    A database answers it from an index, and sorted Parquet files skip pages by it. If the keys were too many to
+    list, it is true for all rows, so it saves work but does not take the place of a join. It is written as SQL,
+    because ``isin`` would call the JVM for each key.
     """
-    values = [value for (value,) in keys.dropna().distinct().take(PUSHED_KEYS + 1)]
-    return F.col(column).isin(values) if len(values) <= PUSHED_KEYS else F.lit(True)
+    if not keys:
+        return F.lit(keys is None)
+    literals = (f"CAST(X'{key.encode().hex()}' AS STRING)" if isinstance(key, str) else str(key) for key in keys)
+    return F.expr(" OR ".join(f"{column} IN ({', '.join(part)})" for part in batched(literals, KEYS_PER_FILTER)))
+
+
+def pushed_filter(column: str, keys: DataFrame) -> Column:
+    """``among`` for the single column ``keys``."""
+    return among(column, listed_keys(keys))

@@ -6,12 +6,16 @@ aggregated by itself and then joined to the root: a film with g genres and p peo
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.joins import lookup
+from docloom.model import by_member
+from docloom.operators.joins import among, listed_keys, lookup, pushed_filter
 from docloom.operators.sizing import estimated_bytes, fits_broadcast, measured
+from docloom.scratch import materialize
+from docloom.session import concurrently
 
 Tables = Mapping[str, DataFrame]
 
@@ -55,6 +59,11 @@ class Branch:
             F.col(self.root_ref).alias("root_id"), F.col(self.member_ref).alias("member_id"), role.alias("role")
         )
 
+    def links_to(self, tables: Tables, members: DataFrame) -> DataFrame:
+        """At least the ``links`` to each ``member_id`` of ``members``, from the copy sorted by it if there is one."""
+        copy = tables.get(by_member(self.link_table), tables[self.link_table])
+        return self.links({self.link_table: copy}).where(pushed_filter("member_id", members.select("member_id")))
+
 
 @dataclass(frozen=True)
 class Nesting:
@@ -117,7 +126,7 @@ def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFra
     )
     links = branch.links(tables)
     if only is not None:
-        links = lookup(links, only.toDF("root_id"), "root_id", "left_semi", sparse=True)
+        links = lookup(links, only.toDF("root_id"), "root_id", "left_semi")
         if not fits_broadcast(members):
             links = measured(links, "links")
     stamp = [F.max(nesting.stamp).alias(_branch_stamp(branch))] if nesting.stamp else []
@@ -130,6 +139,13 @@ def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFra
     )
 
 
+def _excerpt(branch: Branch, tables: Tables, keys: list) -> Tables:
+    """A branch's tables cut down to what a few roots need, by filters that their scans can skip by."""
+    links = materialize(tables[branch.link_table].where(among(branch.root_ref, keys)), "links")
+    members = tables[branch.member_table].where(pushed_filter(branch.member_key, links.select(branch.member_ref)))
+    return {branch.link_table: links, branch.member_table: members}
+
+
 def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """One document per root row, with ``last_update_at`` if the tables carry stamps.
 
@@ -137,15 +153,18 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
     whole. Names sort by code point and objects by id. A link to an unknown member gives a null name and the
     object ``(null, null)``, which come last.
     """
-    documents = tables[nesting.root_table]
-    if only is not None:
+    documents, sources = tables[nesting.root_table], [tables] * len(nesting.branches)
+    if only is not None and (keys := listed_keys(only)) is not None:
+        documents, only = documents.where(among(nesting.key, keys)), None
+        sources = concurrently(documents.sparkSession, *(partial(_excerpt, b, tables, keys) for b in nesting.branches))
+    elif only is not None:
         is_selective = estimated_bytes(only) < SELECTIVE_SHARE * estimated_bytes(documents.select(nesting.key))
-        documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi", sparse=True)
+        documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi")
         only = only if is_selective else None
     values = {field: F.col(column) for field, column in nesting.columns.items()}
-    for branch in nesting.branches:
+    for branch, source in zip(nesting.branches, sources, strict=True):
         # The planner takes a list for a few bytes, and without the hint might broadcast all of them.
-        documents = documents.join(_fold_branch(nesting, branch, tables, only).hint("merge"), nesting.key, "left")
+        documents = documents.join(_fold_branch(nesting, branch, source, only).hint("merge"), nesting.key, "left")
         values.update({field.name: _or_placeholder(field) for field in branch.lists})
     result = [values[field].alias(field) for field in nesting.fields]
     if nesting.stamp:

@@ -4,7 +4,8 @@ The tables can be a stored index or be derived on the fly. A frequent term match
 so hits are always counted or ranked within each task before they are brought together per search.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from docloom.operators.analysis import Analyzer, analyse_texts
 from docloom.operators.indexing import field_profiles, field_totals, idf
 from docloom.operators.joins import fan_out, lookup
 from docloom.operators.ranking import top_per_group
-from docloom.operators.sizing import broadcast_if_small, measured, spread, spread_by
+from docloom.operators.sizing import broadcast_if_small, spread, spread_by
 from docloom.scratch import materialize
 
 # BM25's saturation of term frequency, and how much a field's length counts against it.
@@ -121,7 +122,7 @@ def close_terms(terms: DataFrame, indexed_terms: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = (
-        indexed.join(probes, key)
+        fan_out(indexed, materialize(probes, "probes"), key)
         .withColumn("distance", F.levenshtein("query_term", "term", 2))
         .where(F.col("distance").between(0, edits))
         .select("query_term", "term", "distance")
@@ -144,20 +145,28 @@ def match_fuzzy(postings: DataFrame, expansions: DataFrame) -> DataFrame:
     )
 
 
-def _term_weights(profiles: DataFrame) -> DataFrame:
-    """``(field, term, idf, mean_length)`` for the terms that were found in any of the ``field_profiles``."""
-    weights = (
-        profiles.select("field", F.explode("found.term").alias("term"))
-        .groupBy(*_TERM)
-        .agg(F.count("*").alias("doc_freq"))
-        .join(field_totals(profiles), "field")
-    )
+class Matches(NamedTuple):
+    """All that BM25 needs for some terms: their ``(id, field, term, tf, n_terms)``, and the fields' totals."""
+
+    postings: DataFrame
+    totals: DataFrame
+
+
+def matches_in(rows: DataFrame, wanted: DataFrame) -> Matches:
+    """``rows`` are all occurrences or all postings, because every term counts towards the length of its field."""
+    profiles = field_profiles(rows, wanted)
+    found = spread_by(profiles.where(F.size("found") > 0), "id")
+    return Matches(found.select("id", "field", "n_terms", F.inline("found")), field_totals(profiles))
+
+
+def _term_weights(matches: Matches) -> DataFrame:
+    """``(field, term, idf, mean_length)`` for the terms that were found."""
+    weights = matches.postings.groupBy(*_TERM).agg(F.count("*").alias("doc_freq")).join(matches.totals, "field")
     return materialize(weights.select(*_TERM, idf().alias("idf"), "mean_length"), "term-weights")
 
 
-def _scores(profiles: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFrame:
-    """Films are partitioned before they meet the searches, so their many scores are never shuffled."""
-    found = spread_by(profiles.where(F.size("found") > 0), "id").select("id", "field", "n_terms", F.inline("found"))
+def _scores(found: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFrame:
+    """Postings are partitioned by film before they meet the searches, so their many scores are never shuffled."""
     tf, relative_length = F.col("tf"), F.col("n_terms") / F.col("mean_length")
     weight = F.col("idf") * (K1 + 1) * tf / (tf + K1 * (1 - B + B * relative_length))
     weighed = lookup(found, weights, _TERM).select(*_TERM, "id", weight.alias("weight"))
@@ -168,13 +177,9 @@ def _scores(profiles: DataFrame, weights: DataFrame, terms: DataFrame) -> DataFr
     )
 
 
-def bm25_scores(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """``(search_id, field, id, score, n_shared)`` for each film that has any of a search's terms.
-
-    ``rows`` are all occurrences or all postings, because every term counts towards the length of its field.
-    """
-    profiles = field_profiles(rows, terms)
-    return _scores(profiles, _term_weights(profiles), terms)
+def bm25_scores(matches: Matches, terms: DataFrame) -> DataFrame:
+    """``(search_id, field, id, score, n_shared)`` for each film that has any of a search's terms."""
+    return _scores(matches.postings, _term_weights(matches), terms)
 
 
 def _comparable(score: Column | str) -> Column:
@@ -206,17 +211,17 @@ def model_films(searches: DataFrame) -> DataFrame:
     return broadcast_if_small(searches.select("search_id", F.col("query_text").alias("id")))
 
 
-def similar_films(rows: DataFrame, model_postings: DataFrame, k: int = TOP_HITS) -> DataFrame:
+def similar_films(find: Callable[[DataFrame], Matches], model_postings: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """For each search, the other films that best match the most telling terms of its model film.
 
-    ``rows`` are as for ``bm25_scores``. ``model_postings`` is ``(search_id, field, term, id, tf)``.
+    ``find`` gives the matches of some terms. ``model_postings`` is ``(search_id, field, term, id, tf)``.
     """
     model_postings = materialize(model_postings.select("search_id", *_TERM, "id", "tf"), "model-postings")
-    profiles = field_profiles(rows, model_postings)
-    weights = _term_weights(profiles)
+    matches = find(model_postings)
+    weights = _term_weights(matches)
     heaviest_first = [_comparable(F.col("tf") * F.col("idf")).desc(), "term"]
     chosen = top_per_group(lookup(model_postings, weights, _TERM), ["search_id"], heaviest_first, MODEL_TERMS)
-    scores = _scores(profiles, weights, materialize(chosen.select("search_id", *_TERM), "model-terms"))
+    scores = _scores(matches.postings, weights, materialize(chosen.select("search_id", *_TERM), "model-terms"))
     others = lookup(scores, model_postings.select("search_id", "id").distinct(), ["search_id", "id"], "left_anti")
     return best_hits(others, k).select("search_id", "place", "id", "score", "n_shared")
 
@@ -228,31 +233,47 @@ def match_keyword(keywords: DataFrame, searches: DataFrame) -> DataFrame:
     return found.select("search_id", *keywords.drop("field", "value").columns)
 
 
-def match_people(people: DataFrame, searches: DataFrame, stop_words: DataFrame) -> DataFrame:
-    """``(search_id, path, person_id)`` for each ``(person_id, name)`` that meets all of a search's conditions.
+def _id_term() -> Column:
+    """An id counts as one more term of the name, so one join serves searches by name, by id and by both."""
+    return F.concat(F.lit("id "), "person_id").alias("term")
 
-    The id counts as one more term of the name, so one join serves searches by name, by id and by both.
-    """
+
+def person_conditions(searches: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(search_id, field, term, n_terms)`` for the terms that one person must have all of."""
     searches = searches.where(F.col("field").isin(*NESTED_FIELDS))
     by_name = word_terms(searches, stop_words).drop("n_terms")
     answerable = searches.where(F.col("query_text").isNull()).union(searches.join(by_name, "search_id", "left_semi"))
-    id_term = F.concat(F.lit("id "), "person_id").alias("term")
-    by_id = answerable.where(F.col("person_id").isNotNull()).select("search_id", "field", id_term)
-    conditions = _counted(by_name.unionByName(by_id))
+    by_id = answerable.where(F.col("person_id").isNotNull()).select("search_id", "field", _id_term())
+    return _counted(by_name.unionByName(by_id))
 
-    names = people.select("person_id", F.col("name").alias("text"))
-    name_terms = Analyzer.of(names, stop_words).narrowed_to(conditions).terms(spread(names)).drop("pos")
-    met = fan_out(name_terms.union(people.select("person_id", id_term)), conditions, ["term"])
-    return _complete(met.distinct().groupBy("search_id", F.col("field").alias("path"), "person_id"))
+
+def person_terms(people: DataFrame, analyzer: Analyzer) -> DataFrame:
+    """``(person_id, name, term)`` for each term of the name and for the id."""
+    name_terms = analyzer.terms(spread(people.select("person_id", "name", F.col("name").alias("text"))))
+    return name_terms.drop("pos").union(people.select("person_id", "name", _id_term()))
+
+
+def _person() -> Column:
+    """Films that were stored at different times may know one id under different names."""
+    return F.struct("person_id", "name").alias("person")
+
+
+def match_people(terms: DataFrame, conditions: DataFrame) -> DataFrame:
+    """Stored ``(search_id, path, person)`` for those in ``person_terms`` who meet all of a search's conditions."""
+    met = fan_out(terms, conditions, ["term"]).distinct()
+    return materialize(_complete(met.groupBy("search_id", F.col("field").alias("path"), _person())), "matching-people")
 
 
 def match_nested(nested: DataFrame, matching_people: DataFrame) -> DataFrame:
-    """``(search_id, id, person_ids)`` for films whose ``(id, path, person_id)`` has one of ``match_people``."""
-    return (
-        fan_out(nested, measured(matching_people, "matching-people"), ["path", "person_id"])
-        .groupBy("search_id", "id")
-        .agg(F.sort_array(F.collect_set("person_id")).alias("person_ids"))
-    )
+    """``(search_id, id, person_ids)`` for films whose ``(id, path, person_id)`` has one of ``match_people``.
+
+    If ``nested`` has a ``name``, that must be the matching one too.
+    """
+    if "name" in nested.columns:
+        found = fan_out(nested.select("*", _person()), matching_people, ["path", "person"])
+    else:
+        found = fan_out(nested, matching_people.select("search_id", "path", "person.person_id"), ["path", "person_id"])
+    return found.groupBy("search_id", "id").agg(F.sort_array(F.collect_set("person_id")).alias("person_ids"))
 
 
 def browse(films: DataFrame, searches: DataFrame, page_size: int = BROWSE_PAGE) -> DataFrame:
@@ -279,7 +300,7 @@ def browse(films: DataFrame, searches: DataFrame, page_size: int = BROWSE_PAGE)
         F.coalesce("min_rating", F.lit(float("-inf"))).cast("float").alias("low"),
         F.coalesce("max_rating", F.lit(float("inf"))).cast("float").alias("high"),
     ).where(~F.isnan(low) & ~F.isnan(high))
-    admitted = cells.join(broadcast_if_small(filters), "shelf").where(F.col("imdb_rating").between(low, high))
+    admitted = fan_out(cells, filters, ["shelf"]).where(F.col("imdb_rating").between(low, high))
     totals = admitted.groupBy("search_id").agg(F.sum("n_films").alias("total_hits"))
     best_cells = top_per_group(admitted, ["search_id"], [F.desc("imdb_rating")], page_size).drop("place")
     candidates = best_cells.join(cell_pages, cell)

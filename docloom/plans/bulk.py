@@ -17,8 +17,8 @@ from docloom.operators.sizing import spread
 from docloom.scratch import scratch_folder
 from docloom.sinks.bulk_files import BulkExport
 from docloom.sinks.bulk_target import BulkTarget
-from docloom.sinks.releases import publish
-from docloom.sinks.search_server import HttpTransport, SearchServer, deliver, dry_run
+from docloom.sinks.releases import Releases, publish
+from docloom.sinks.search_server import HttpTransport, SearchServer, deliver, store_requests
 from docloom.sources.catalog import read_checked_catalog
 from docloom.sources.tables import read_table
 
@@ -40,14 +40,24 @@ def bulk_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return export.read()
 
 
-def search_server_delivery(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def search_server_delivery(
+    spark: SparkSession, data_dir: str, url: str | None = None, out_dir: str | None = None
+) -> DataFrame:
     """Create the index on the server at ``url``, send it the catalogue, and return a receipt per document.
 
-    Without a ``url`` it is a dry run: all requests are built, none is sent, and every status is 202.
+    Its ``outcome`` is stored or refused. Without a ``url`` it is unsent: the index definition and the bodies of
+    all requests are written under ``out_dir`` instead.
     """
-    server = SearchServer(dry_run if url is None else HttpTransport(url))
-    server.create_index()
-    return deliver(loadable_documents(read_checked_catalog(spark, data_dir)), server)
+    documents = loadable_documents(read_checked_catalog(spark, data_dir))
+    if url is None:
+        with Releases(spark, out_dir or scratch_folder(spark, "requests")).new() as folder:
+            receipts = store_requests(documents, folder)
+    else:
+        server = SearchServer(HttpTransport(url))
+        server.create_index()
+        receipts = deliver(documents, server)
+    outcome = F.when(F.col("status").isNull(), "unsent").when(F.col("error").isNull(), "stored").otherwise("refused")
+    return receipts.withColumn("outcome", outcome)
 
 
 def bulk_load(spark: SparkSession, data_dir: str, target_dir: str | None = None) -> DataFrame:

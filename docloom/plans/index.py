@@ -9,11 +9,13 @@ from docloom.functions.times import instant
 from docloom.jobs.search_index import LiveTextIndex, SearchIndex
 from docloom.operators import indexing
 from docloom.operators.analysis import Analyzer
+from docloom.operators.edits import apply_edits
 from docloom.operators.films import build_documents
 from docloom.operators.joins import lookup
 from docloom.operators.sizing import spread_by
 from docloom.operators.versions import current_entries
 from docloom.scratch import scratch_folder
+from docloom.sinks.batches import BATCH_NO
 from docloom.sinks.index_tables import publish_index_table
 from docloom.sinks.releases import publish
 from docloom.sources.catalog import read_catalog, read_checked_catalog
@@ -27,6 +29,7 @@ __all__ = [
     "keyword_index",
     "nested_people",
     "search_index_build",
+    "search_index_sync",
     "term_dictionary",
 ]
 
@@ -49,6 +52,20 @@ def search_index_build(spark: SparkSession, data_dir: str, out_dir: str | None =
     return SearchIndex.build(catalog, stop_words, out_dir or scratch_folder(spark, "index")).summary()
 
 
+def search_index_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the index, apply all edits to the source, and let a sync update all four of its tables.
+
+    Returns every entry of the stored index, with the run that last loaded its film.
+    """
+    catalog, stop_words = read_checked_catalog(spark, data_dir), read_table(spark, data_dir, "stop_words")
+    path = out_dir or scratch_folder(spark, "index")
+    n_built = len(SearchIndex.build(catalog, stop_words, path).table.batches())
+    index = SearchIndex.open(path, stop_words)
+    index.sync.poll(apply_edits(catalog, read_table(spark, data_dir, "catalog_edits")))
+    run_no = F.when(F.col(BATCH_NO) > n_built, 2).otherwise(1).alias("run_no")
+    return index.entries().select("kind", "field", "id", "value", "tf", "positions", "elem", "name", "rating", run_no)
+
+
 def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the postings, with positions, of the text fields of all films."""
     postings = indexing.text_postings(*_corpus(spark, data_dir))

@@ -5,6 +5,7 @@ answers them from a stored index.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,14 +82,16 @@ def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most relevant films for each word search, by BM25 in its field."""
     catalog, analyzer, terms = _analyse(spark, data_dir, "match")
     occurrences = indexing.term_occurrences(build_documents(catalog), analyzer)
-    return search.best_hits(search.bm25_scores(occurrences, terms)).select("search_id", "place", "id", "score")
+    scores = search.bm25_scores(search.matches_in(occurrences, terms), terms)
+    return search.best_hits(scores).select("search_id", "place", "id", "score")
 
 
 def multi_field_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best films for each word search over titles, descriptions and names, each by its best field."""
     catalog, analyzer, terms = _analyse(spark, data_dir, "match")
     occurrences = indexing.term_occurrences(build_documents(catalog), analyzer, search.BEST_FIELDS)
-    return search.best_field_hits(search.bm25_scores(occurrences, search.in_every_field(terms)))
+    terms = search.in_every_field(terms)
+    return search.best_field_hits(search.bm25_scores(search.matches_in(occurrences, terms), terms))
 
 
 def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +100,8 @@ def more_like_this(spark: SparkSession, data_dir: str) -> DataFrame:
     analyzer = Analyzer.of(indexing.document_texts(films, fields), read_table(spark, data_dir, "stop_words"))
     models = films.join(search.model_films(saved_searches(spark, data_dir, "like")), "id")
     model_postings = indexing.frequencies_of(indexing.term_occurrences(models, analyzer, fields, ("search_id", "id")))
-    return search.similar_films(indexing.term_occurrences(films, analyzer, fields), model_postings)
+    occurrences = indexing.term_occurrences(films, analyzer, fields)
+    return search.similar_films(partial(search.matches_in, occurrences), model_postings)
 
 
 def keyword_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +119,9 @@ def nested_search(spark: SparkSession, data_dir: str) -> DataFrame:
     credits = catalog.person_film_work.select(
         F.col("film_work_id").alias("id"), F.coalesce(*paths).alias("path"), "person_id"
     )
-    hits = search.match_nested(credits, search.match_people(people, searches, stop_words))
+    conditions = search.person_conditions(searches, stop_words)
+    analyzer = Analyzer.of(indexing.person_texts(catalog), stop_words).narrowed_to(conditions)
+    hits = search.match_nested(credits, search.match_people(search.person_terms(people, analyzer), conditions))
     return hits.join(catalog.film_work, "id", "left_semi").select(*hits.columns)
 
 
@@ -131,8 +137,8 @@ def stored_index_search(spark: SparkSession, data_dir: str, index_dir: str | Non
     if index_dir is None:
         index = SearchIndex.build(read_catalog(spark, data_dir), stop_words, scratch_folder(spark, "index"))
     else:
-        index = SearchIndex.open(spark, index_dir)
-    return Searcher(index, stop_words).hits(read_table(spark, data_dir, "saved_searches"))
+        index = SearchIndex.open(index_dir, stop_words)
+    return Searcher(index).hits(read_table(spark, data_dir, "saved_searches"))
 
 
 def search_genre_facets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,16 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.operators.edits import apply_edits, in_edit_layout, invisible_edits
+from docloom.operators.edits import apply_edits, edits_between, in_edit_layout, invisible_edits
 from docloom.operators.films import FILMS
 from docloom.operators.integrity import link_problems
 from docloom.scratch import scratch_folder
-from docloom.sinks.releases import Releases
+from docloom.sinks.releases import Releases, publish
 from docloom.sources.catalog import Catalog, read_catalog, read_checked_catalog
 from docloom.sources.database import Database
 from docloom.sources.tables import read_table
 
-__all__ = ["merge_source_edits", "missed_edits", "source_extract", "source_integrity_audit"]
+__all__ = ["merge_source_edits", "missed_edits", "snapshot_change_capture", "source_extract", "source_integrity_audit"]
 
 
 def _release(spark: SparkSession, catalog: Catalog, out_dir: str | None) -> Catalog:
@@ -40,10 +40,12 @@ def _profile(name: str, rows: DataFrame) -> DataFrame:
 def source_extract(spark: SparkSession, source: str | Database, out_dir: str | None = None) -> DataFrame:
     """Copy the five tables from a folder or a database into a typed snapshot, and describe the copy.
 
-    The source is ready for a sync if it has a film. A missing or wrongly typed column raises ``SchemaError``.
+    The snapshot is clustered by key, so a sync from it reads only the rows of the films that it rebuilds. It is
+    ready for one if it has a film. A missing or wrongly typed column raises ``SchemaError``.
     """
-    catalog = source.catalog(spark) if isinstance(source, Database) else read_checked_catalog(spark, source)
-    copy = _release(spark, catalog, out_dir)
+    catalog = source.snapshot(spark) if isinstance(source, Database) else read_checked_catalog(spark, source)
+    with Releases(spark, out_dir or scratch_folder(spark, "catalog")).new() as folder:
+        copy = catalog.cluster_to(folder)
     profiles = reduce(DataFrame.unionByName, (_profile(name, rows) for name, rows in copy.tables().items()))
     return profiles.withColumn("source_ready", F.lit(copy.has_films()))
 
@@ -54,6 +56,21 @@ def merge_source_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     return in_edit_layout(_release(spark, edited, out_dir))
 
 
+def snapshot_change_capture(
+    spark: SparkSession, old_dir: str, new_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Write the inserts, updates and deletes between two snapshots, including all that a cursor cannot see.
+
+    Without ``new_dir``, the new snapshot is written first: the old one after its ``catalog_edits``.
+    """
+    old = read_checked_catalog(spark, old_dir)
+    if new_dir is None:
+        new = _release(spark, apply_edits(old, read_table(spark, old_dir, "catalog_edits")), None)
+    else:
+        new = read_checked_catalog(spark, new_dir)
+    return publish(edits_between(old, new), out_dir or scratch_folder(spark, "changes"))
+
+
 def source_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links to unknown films, genres or people, repeated links, and credits in roles that no document lists."""
     problems = link_problems(FILMS, read_catalog(spark, data_dir).tables())

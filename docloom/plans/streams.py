@@ -1,7 +1,8 @@
 """The streaming jobs, run on recorded tables.
 
-Each table is delivered whole but in parts and out of order, with a stop and a restart between the parts. To
-follow a live folder instead, start the same jobs from ``docloom.streaming`` or from the command line.
+A table's own files are the stream. Run again with the same ``out_dir``, a query resumes from its checkpoint and
+handles just the files that were added. To follow a live folder, start the same jobs from ``docloom.streaming`` or
+from the command line.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docloom.plans.search import saved_searches
 from docloom.scratch import scratch_folder
 from docloom.sources.catalog import read_checked_catalog
-from docloom.sources.tables import read_table
+from docloom.sources.tables import read_table, table_path
 from docloom.streaming.documents import BulkIngest, GenreCounts, IndexRefresh, SearchAlerts
 from docloom.streaming.edits import EditBursts, EditLanding, EditRates, RebuildQueue
 from docloom.streaming.job import StreamJob
@@ -53,7 +54,9 @@ def open_job(job: type[StreamJob], spark: SparkSession, data_dir: str, path: str
 
 def _replay(job: type[StreamJob], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     opened = open_job(job, spark, data_dir, out_dir or scratch_folder(spark, "stream"))
-    return opened.replay(read_table(spark, data_dir, job.source))
+    # A stream reads a folder or a pattern, but no single file. A pattern of one name matches both kinds of table.
+    opened.drain(table_path(data_dir, f"{{{job.source}}}"))
+    return opened.result()
 
 
 def continuous_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

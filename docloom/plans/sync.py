@@ -4,11 +4,11 @@
 rehearse several runs in a new folder, to show what edits, stops and failures do to a target.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from contextlib import suppress
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,9 @@ from docloom.cursor import ORIGIN, Cursor
 from docloom.functions.times import instant
 from docloom.jobs.reindex import TargetGenerations
 from docloom.jobs.sync import Sync
-from docloom.model import DOCUMENT_FIELDS, DOCUMENT_TYPES, INDEX_NAME, PAGE_SIZE, PEOPLE
-from docloom.operators.edits import apply_edits
-from docloom.operators.films import FILMS_WITH_DIRECTORS, loadable_documents
+from docloom.model import DOCUMENT_FIELDS, INDEX_NAME, PAGE_SIZE, TYPES_WITH_DIRECTORS
+from docloom.operators.edits import apply_edits, covering_lag
+from docloom.operators.films import loadable_documents
 from docloom.operators.nesting import CHANGE_TIME
 from docloom.operators.versions import compare_documents
 from docloom.scratch import scratch_folder
@@ -33,15 +33,17 @@ __all__ = [
     "backfill_movies",
     "full_reindex",
     "incremental_sync",
+    "look_back_sync",
     "polling_sync_ledger",
     "repair_target",
     "replay_failed_load",
+    "resend_refused",
     "resume_after_stop",
     "sync_after_edits",
     "sync_drift_audit",
 ]
 
-FIRST_POLL = datetime(2024, 1, 1, tzinfo=UTC)
+WEEKLY_POLLS = tuple(datetime(2024, 1, 1, tzinfo=UTC) + timedelta(weeks=week) for week in range(6))
 FIRST_BATCH_END = datetime(2023, 12, 1, tzinfo=UTC)
 
 
@@ -57,10 +59,6 @@ def _is_written_by(load: Load | None) -> Column:
     return F.lit(False) if load is None else F.col(BATCH_NO) == load.batch_no
 
 
-def _sync_in(spark: SparkSession, folder: str) -> Sync:
-    return Sync.at(spark, f"{folder}/{INDEX_NAME}", f"{folder}/state")
-
-
 def _sync_at(spark: SparkSession, target_dir: str | None, state_dir: str | None) -> Sync:
     folder = scratch_folder(spark, "sync")
     return Sync.at(spark, target_dir or f"{folder}/{INDEX_NAME}", state_dir or f"{folder}/state")
@@ -131,9 +129,9 @@ def _sync_across_edits(spark: SparkSession, data_dir: str, out_dir: str | None)
     edited, _ = concurrently(
         spark,
         lambda: apply_edits(catalog, read_table(spark, data_dir, "catalog_edits")),
-        lambda: _sync_in(spark, folder).poll(catalog),
+        lambda: Sync.under(spark, folder).poll(catalog),
     )
-    second_run = _sync_in(spark, folder)
+    second_run = Sync.under(spark, folder)
     run_no = F.when(_is_written_by(second_run.poll(edited)), 2).otherwise(1)
     return second_run.target.documents().select(*DOCUMENT_FIELDS, CHANGE_TIME, run_no.alias("run_no")), edited
 
@@ -158,8 +156,46 @@ def sync_drift_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
-def _ledger(polls: list[Column], entries: DataFrame) -> DataFrame:
-    """Complete the record of each poll with how many films its batch, and all batches so far, brought in."""
+@dataclass(frozen=True)
+class Poll:
+    """One poll of a series: the cursor and the documents that it found, and what it did."""
+
+    number: int
+    at: datetime
+    cursor: Cursor
+    stored: DataFrame
+    load: Load | None
+    n_batches: int
+    cursor_after: Cursor | None
+
+    def record(self) -> Column:
+        return F.struct(
+            F.lit(self.number).alias("poll_no"),
+            instant(self.at).alias("polled_at"),
+            F.lit(self.load.n_loaded if self.load else 0).cast("bigint").alias("n_loaded"),
+            F.lit(self.load.n_rejected if self.load else 0).cast("bigint").alias("n_rejected"),
+            F.lit(self.load.batch_no if self.load else 0).alias(BATCH_NO),
+            F.lit(self.n_batches).alias("n_batches"),
+            _time_of(self.cursor_after).alias("cursor_after"),
+        )
+
+
+def _poll_at(spark: SparkSession, data_dir: str, folder: str, times: Sequence[datetime], **settings) -> list[Poll]:
+    """Poll the source as it was at each of these times, each time from the stored state alone."""
+    catalog, edits = read_checked_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_edits")
+    visible = (edits.where(F.col("committed_at") <= instant(time)) for time in times)
+    sources = concurrently(spark, *(partial(apply_edits, catalog, committed) for committed in visible))
+    polls = []
+    for number, (time, source) in enumerate(zip(times, sources), 1):
+        sync = Sync.under(spark, folder)
+        cursor, stored = sync.state.load() or ORIGIN, sync.target.documents()
+        load = sync.poll(source, **settings)
+        polls.append(Poll(number, time, cursor, stored, load, len(sync.target.table.batches()), sync.state.load()))
+    return polls
+
+
+def _ledger(polls: list[Poll], entries: DataFrame) -> DataFrame:
+    """The record of each poll, with how many films its batch, and all batches so far, brought in."""
     first_batches = entries.groupBy("id").agg(F.min(BATCH_NO).alias(BATCH_NO))
     arrivals = first_batches.groupBy(BATCH_NO).count().agg(F.collect_list(F.struct("*")).alias("arrivals"))
 
@@ -168,7 +204,7 @@ def _ledger(polls: list[Column], entries: DataFrame) -> DataFrame:
         return F.aggregate(counts, F.lit(0).cast("bigint"), lambda total, count: total + count)
 
     n_inserted = arrived(lambda batch_no: batch_no == F.col(BATCH_NO))
-    return arrivals.select("arrivals", F.inline(F.array(*polls))).select(
+    return arrivals.select("arrivals", F.inline(F.array(*(poll.record() for poll in polls)))).select(
         "poll_no",
         "polled_at",
         (F.col("n_loaded") + F.col("n_rejected")).alias("n_due"),
@@ -181,36 +217,79 @@ def _ledger(polls: list[Column], entries: DataFrame) -> DataFrame:
 
 
 def polling_sync_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, times: Sequence[datetime] = WEEKLY_POLLS
+) -> DataFrame:
+    """Poll the source as it was at regular times while the edits came in, and account for every poll."""
+    folder = out_dir or scratch_folder(spark, "sync")
+    return _ledger(_poll_at(spark, data_dir, folder, times), Sync.under(spark, folder).target.entries())
+
+
+def _late_edits(edits: DataFrame, polls: list[Poll], look_back: timedelta) -> DataFrame:
+    """Per poll, the newly visible edits with a stamp that its cursor had passed, and those within its look-back."""
+
+    def if_visible(poll: Poll) -> Column:
+        cursor, bound = instant(poll.cursor.at), instant(poll.cursor.earlier_by(look_back).at)
+        known = F.struct(F.lit(poll.number).alias("poll_no"), cursor.alias("cursor"), bound.alias("bound"))
+        return F.when(F.col("committed_at") <= instant(poll.at), known)
+
+    seen = edits.select("edit_id", "updated_at", F.coalesce(*map(if_visible, polls)).alias("poll"))
+    late = seen.where(F.col("updated_at") <= F.col("poll.cursor")).distinct()
+    return late.groupBy("poll.poll_no").agg(
+        F.count("*").alias("n_late_edits"),
+        F.count_if(F.col("updated_at") > F.col("poll.bound")).alias("n_recovered_edits"),
+    )
+
+
+def _recovered_films(poll: Poll) -> DataFrame:
+    """A row for each new or different document that the poll loaded although its cursor had passed it."""
+    loaded = poll.load.documents.where(~poll.cursor.precedes()) if poll.load else poll.stored.where(F.lit(False))
+    recovered = loaded.select(*DOCUMENT_FIELDS).subtract(poll.stored.select(*DOCUMENT_FIELDS))
+    return recovered.select(F.lit(poll.number).alias("poll_no"))
+
+
+def look_back_sync(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    first_poll: datetime = FIRST_POLL,
-    interval: timedelta = timedelta(days=7),
-    n_polls: int = 6,
+    times: Sequence[datetime] = WEEKLY_POLLS,
+    percent: int = 99,
 ) -> DataFrame:
-    """Poll the source as it was at regular times while the edits came in, and account for every poll."""
-    folder = out_dir or scratch_folder(spark, "sync")
-    catalog = read_checked_catalog(spark, data_dir)
-    edits = read_table(spark, data_dir, "catalog_edits")
-    times = [instant(first_poll + earlier * interval) for earlier in range(n_polls)]
-    visible = (edits.where(F.col("committed_at") <= time) for time in times)
-    sources = concurrently(spark, *(partial(apply_edits, catalog, committed) for committed in visible))
+    """Poll from as far before the cursor as ``percent`` of the commits lag, and count what that recovers."""
+    folder, edits = out_dir or scratch_folder(spark, "sync"), read_table(spark, data_dir, "catalog_edits")
+    micros = covering_lag(edits, percent)
+    look_back = timedelta(microseconds=micros)
+    polls = _poll_at(spark, data_dir, folder, times, look_back=look_back)
+    films = reduce(DataFrame.union, map(_recovered_films, polls)).groupBy("poll_no")
+    counts = ("n_due", "n_rejected", "n_late_edits", "n_recovered_edits", "n_recovered_films", "n_target")
+    return (
+        _ledger(polls, Sync.under(spark, folder).target.entries())
+        .join(_late_edits(edits, polls, look_back), "poll_no", "left")
+        .join(films.agg(F.count("*").alias("n_recovered_films")), "poll_no", "left")
+        .select("poll_no", "polled_at", F.lit(micros).cast("bigint").alias("look_back_micros"), *counts, "cursor_after")
+        .fillna(0, subset=counts)
+    )
 
-    polls = []
-    for poll_no, (polled_at, source) in enumerate(zip(times, sources), 1):
-        sync = _sync_in(spark, folder)
-        load = sync.poll(source)
-        poll = {
-            "poll_no": F.lit(poll_no),
-            "polled_at": polled_at,
-            "n_loaded": F.lit(load.n_loaded if load else 0).cast("bigint"),
-            "n_rejected": F.lit(load.n_rejected if load else 0).cast("bigint"),
-            BATCH_NO: F.lit(load.batch_no if load else 0),
-            "n_batches": F.lit(len(sync.target.table.batches())),
-            "cursor_after": _time_of(sync.state.load()),
-        }
-        polls.append(F.struct(*(value.alias(name) for name, value in poll.items())))
-    return _ledger(polls, _sync_in(spark, folder).target.entries())
+
+def resend_refused(spark: SparkSession, data_dir: str, out_dir: str | None = None, most_people: int = 20) -> DataFrame:
+    """Load under a size limit, lift it, apply all edits to the source, and work off the quarantine.
+
+    Returns each film that was quarantined at first, with why, whether it is now loaded, refused again or
+    withdrawn, and its document if it is loaded.
+    """
+    folder, catalog = out_dir or scratch_folder(spark, "sync"), read_checked_catalog(spark, data_dir)
+    limited = Sync.under(spark, folder, most_people=most_people)
+    limited.poll(catalog)
+    at_first = limited.target.quarantine().select("id", F.col("reason").alias("first_reason"))
+
+    sync = Sync.under(spark, folder)
+    sync.resend(apply_edits(catalog, read_table(spark, data_dir, "catalog_edits")))
+    outcome = F.when(F.col("reason").isNotNull(), "refused").when(F.col(BATCH_NO).isNotNull(), "loaded")
+    return (
+        at_first.join(sync.target.documents(), "id", "left")
+        .join(sync.target.quarantine().select("id", "reason"), "id", "left")
+        .select(*DOCUMENT_FIELDS, CHANGE_TIME, "first_reason", outcome.otherwise("withdrawn").alias("outcome"))
+        .withColumn("saved_cursor", _time_of(sync.state.load()))
+    )
 
 
 def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -222,8 +301,8 @@ def resume_after_stop(spark: SparkSession, data_dir: str, out_dir: str | None =
     folder = out_dir or scratch_folder(spark, "sync")
     catalog = read_checked_catalog(spark, data_dir)
     for limit in (PAGE_SIZE, PAGE_SIZE, None, None):
-        _sync_in(spark, folder).poll(catalog, limit)
-    entries = _sync_in(spark, folder).target.entries()
+        Sync.under(spark, folder).poll(catalog, limit)
+    entries = Sync.under(spark, folder).target.entries()
     return entries.select(*DOCUMENT_FIELDS, CHANGE_TIME, F.col(BATCH_NO).alias("run_no"))
 
 
@@ -240,18 +319,19 @@ def replay_failed_load(
     def crash(_: Changes) -> None:
         raise PlannedFailure("the batch is written and its cursor is not saved")
 
-    sync = _sync_in(spark, folder)
-    sync.poll(catalog, until=first_batch_end)
+    sync = Sync.under(spark, folder)
+    # An empty first batch is not stored, but it keeps its number.
+    n_unstored = 0 if sync.poll(catalog, until=first_batch_end) else 1
     with suppress(PlannedFailure):
         replace(sync, forward=crash).poll(catalog)
 
-    restarted = _sync_in(spark, folder)
+    restarted = Sync.under(spark, folder)
     found = restarted.state.load()
     restarted.poll(catalog)
     return restarted.target.documents().select(
         *DOCUMENT_FIELDS,
         CHANGE_TIME,
-        F.when(F.col(CHANGE_TIME) <= instant(first_batch_end), 1).otherwise(2).alias("batch_no"),
+        (F.col(BATCH_NO) + n_unstored).alias("batch_no"),
         _time_of(found).alias("cursor_at_restart"),
         _time_of(restarted.state.load()).alias("saved_cursor"),
     )
@@ -260,11 +340,13 @@ def replay_failed_load(
 def full_reindex(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the edited source into a new target that has nested ``directors``, and switch readers to it.
 
-    Returns what they then see, with whether the old target, ``loaded_movies``, had the film.
+    Until then, and if the rebuild fails, they see the documents of ``loaded_movies``. Returns the new target, with
+    whether the old one had the film.
     """
-    fields = {**DOCUMENT_TYPES, "directors": PEOPLE}
-    generations = TargetGenerations(spark, out_dir or scratch_folder(spark, "reindex"), FILMS_WITH_DIRECTORS, fields)
+    load_log = read_table(spark, data_dir, "loaded_movies")
+    generations = TargetGenerations(spark, out_dir or scratch_folder(spark, "reindex"))
+    generations.adopt(load_log)
     edited = apply_edits(read_checked_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_edits"))
-    live = generations.rebuild(edited).target.documents()
-    old = read_table(spark, data_dir, "loaded_movies").select("id", F.lit(True).alias("in_old")).distinct()
-    return live.join(old, "id", "left").select(*fields, CHANGE_TIME, F.col("in_old").isNotNull().alias("was_loaded"))
+    live = generations.rebuild(edited, TYPES_WITH_DIRECTORS).target.documents()
+    compared = live.join(load_log.select("id", F.lit(True).alias("in_old")).distinct(), "id", "left")
+    return compared.select(*TYPES_WITH_DIRECTORS, CHANGE_TIME, F.col("in_old").isNotNull().alias("was_loaded"))

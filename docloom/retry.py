@@ -11,30 +11,9 @@ T = TypeVar("T")
 
 log = logging.getLogger(__name__)
 
-# What a lost or refused connection is called in the text of the errors that Spark passes on from its tasks.
-CONNECTION_ERRORS = (
-    "java.io.EOFException",
-    "java.net.ConnectException",
-    "java.net.NoRouteToHostException",
-    "java.net.SocketException",
-    "java.net.SocketTimeoutException",
-    "java.net.UnknownHostException",
-    "SQLNonTransientConnectionException",
-    "SQLRecoverableException",
-    "SQLTransientConnectionException",
-    "FAILED_JDBC.CONNECTION",
-    "terminating connection",
-    "the database system is",
-    "ServerUnavailable",
-)
-
 
 class ServerUnavailable(ConnectionError):
-    """A server could not be reached, or could not take all of a request just now."""
-
-
-def is_connection_error(error: Exception) -> bool:
-    return isinstance(error, ConnectionError) or any(name in str(error) for name in CONNECTION_ERRORS)
+    """A database or search server could not be reached, or could not take all of a request just now."""
 
 
 @dataclass(frozen=True)
@@ -59,9 +38,7 @@ class Backoff:
         for wait in islice(self._waits(), self.retries):
             try:
                 return action()
-            except Exception as error:
-                if not is_connection_error(error):
-                    raise
+            except ConnectionError as error:
                 log.warning("trying again in %.1f s after: %.200s", wait, error)
                 self.sleep(wait)
         return action()

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# The longest list of keys in one condition. Parquet recurses once per key.
+KEYS_PER_FILTER = 250
+
 # These settings affect speed only. Results are the same in any session.
 TUNING = {
     "spark.sql.adaptive.enabled": "true",
@@ -21,6 +24,10 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Spark's default type for times has no statistics in Parquet, so a cursor could not skip any of a file.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Up to this length Parquet skips pages by each key of a list, and beyond it only by the least and the greatest.
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_FILTER),
+    # Changed rows that are too many to broadcast still keep most links out of a shuffle, through a Bloom filter.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256m",
     # A poll or micro-batch compiles more than the 100 classes that Spark keeps by default, and needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting where each column expression was written costs several calls to the JVM for each of them.

@@ -1,22 +1,25 @@
-"""Parquet tables that grow batch by batch, where a batch becomes visible all at once and only once."""
+"""Parquet tables that grow batch by batch, where a batch becomes visible all at once and only once.
+
+A batch is an ordinary folder of files. A commit record has a row for each folder that readers should use.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docloom.files import Journal, NewFolder
+from docloom.files import Journal, NewFolder, SharedPath
 from docloom.model import ddl
 from docloom.operators.joins import lookup
 from docloom.operators.sizing import measured
+from docloom.sinks.index_tables import LOOKUP_OPTIONS, clustered
 from docloom.sources.tables import SchemaError
 
 BATCH_NO = "batch_no"
 
-# So many batches of one level are folded into one of the next. The number of folders, and the number of times
-# that a row is rewritten, then both grow with the logarithm of the number of batches.
-FOLD_WIDTH = 10
+# A job that never ends compacts its later batches whenever there are more than this many.
+MOST_BATCHES = 50
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,6 @@ class Batch:
     number: int
     folder: str
     token: str | None = None
-    level: int = 0
 
 
 @dataclass(frozen=True)
@@ -45,15 +47,26 @@ def newest_rows(log: DataFrame, keys: Sequence[str], later: DataFrame | None = N
     """
     newest = (log if later is None else later).groupBy(*keys).agg(F.max(BATCH_NO).alias("_newest"))
     is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(BATCH_NO))
-    marked = lookup(log, measured(newest, "newest-batches"), keys, "left", sparse=later is not None)
+    marked = lookup(log, measured(newest, "newest-batches"), keys, "left")
     return marked.where(is_newest).select(*log.columns)
 
 
+def _commits(spark: SparkSession, path: str) -> Journal:
+    return Journal(spark, f"{path.rstrip('/')}/_commits")
+
+
+def stored_types(spark: SparkSession, path: str) -> dict[str, str] | None:
+    """The columns and types of the table at ``path``, or None if there is none."""
+    record = _commits(spark, path).newest()
+    return None if record is None else record["schema"]
+
+
 class BatchTable:
-    """A folder of Parquet batches and a journal that lists the committed ones. It takes one writer.
+    """The batches under ``path``. It takes one writer.
 
     ``merge`` reduces the rows of several batches to fewer that mean the same, such as the newest per key or
-    a sum. It is applied for readers of ``merged`` and when small batches are folded together.
+    a sum. It is applied for readers of ``merged`` and by ``compact``. Each batch is clustered by the ``sought``
+    columns, if there are any, so that a filter on the first of them reads little.
     """
 
     def __init__(
@@ -63,26 +76,30 @@ class BatchTable:
         types: dict[str, str],
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
+        sought: Sequence[str] = (),
     ):
         self._spark = spark
         self._path = path.rstrip("/")
         self._types = dict(types)
         self._merge = merge
         self._partition_by = list(partition_by)
-        self._journal = Journal(spark, f"{self._path}/_commits")
+        self._sought = list(sought)
+        self._journal = _commits(spark, path)
 
     def create(self) -> None:
         """Create the table unless it exists. Raises ``SchemaError`` if it exists with another schema."""
-        if not self.batches() and not self._journal.length():
+        if not self.batches() and self._journal.newest() is None:
             self._commit([])
 
     def batches(self) -> list[Batch]:
         record = self._journal.newest()
         if record is None:
+            if any(name.startswith(f"{BATCH_NO}=") for name in SharedPath(self._spark, self._path).names()):
+                raise FileNotFoundError(f"{self._path} has batches but no commit record")
             return []
         if record["schema"] != self._types:
             raise SchemaError(f"{self._path} has the schema ({ddl(record['schema'])}), not ({ddl(self._types)})")
-        return [Batch(**batch) for batch in record["batches"]]
+        return [Batch(row["number"], row["folder"], row["token"]) for row in record["batches"]]
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """Every row of the committed batches, or of those given, with its ``batch_no``."""
@@ -106,6 +123,8 @@ class BatchTable:
     def stage(self, rows: DataFrame, token: str | None = None) -> StagedBatch:
         """Write the next batch. If the last one has the same ``token``, this is a replay and takes its place."""
         earlier = self._without(token)
+        if not earlier:
+            self.create()
         return self._write(rows, earlier, earlier[-1].number + 1 if earlier else 1, token)
 
     def commit(self, staged: StagedBatch) -> None:
@@ -117,38 +136,43 @@ class BatchTable:
         self.commit(staged)
         return staged.rows
 
-    def prepare(self, token: str | None) -> None:
-        """Get ready for the batch ``token``: withdraw what a failed attempt left, and fold small batches."""
-        batches = self._without(token)
-        if batches != self.batches():
+    def withdraw(self, token: str | None) -> None:
+        """Take back the last batch if a failed attempt left it under ``token``."""
+        if (batches := self._without(token)) != self.batches():
             self._commit(batches)
-        while len(batches) > FOLD_WIDTH and batches[-FOLD_WIDTH].level == batches[-1].level:
-            batches = self._fold(batches, len(batches) - FOLD_WIDTH)
 
-    def compact(self) -> None:
-        """Fold all batches into one, the first included. The old files stay for readers that use them."""
+    def seal(self) -> None:
+        """Record that the last batch is final. It loses its token, so that nothing can take it for a failed one."""
         batches = self.batches()
-        if len(batches) > 1:
-            self._fold(batches, 0)
+        if batches and batches[-1].token is not None:
+            self._commit([*batches[:-1], replace(batches[-1], token=None)])
+
+    def compact(self, n_spared: int = 0) -> None:
+        """Rewrite all batches but the first ``n_spared`` as one. The old files stay for readers that use them."""
+        batches = self.batches()
+        if len(batches) > n_spared + 1:
+            rows = self._merge(self.read(batches[n_spared:])).select(*self._types)
+            self.commit(self._write(rows, batches[:n_spared], batches[-1].number, None))
+
+    def compact_if_due(self) -> None:
+        """The first batch tends to hold nearly all rows, and is left alone."""
+        if len(self.batches()) > MOST_BATCHES:
+            self.compact(n_spared=1)
 
     def _without(self, token: str | None) -> list[Batch]:
         batches = self.batches()
         return batches[:-1] if token is not None and batches and batches[-1].token == token else batches
 
-    def _fold(self, batches: list[Batch], start: int) -> list[Batch]:
-        rows = self._merge(self.read(batches[start:])).select(*self._types)
-        staged = self._write(rows, batches[:start], batches[-1].number, None, batches[start].level + 1)
-        self.commit(staged)
-        return [*staged.earlier, staged.batch]
-
-    def _write(
-        self, rows: DataFrame, earlier: list[Batch], number: int, token: str | None, level: int = 0
-    ) -> StagedBatch:
+    def _write(self, rows: DataFrame, earlier: list[Batch], number: int, token: str | None) -> StagedBatch:
         if dict(rows.dtypes) != self._types:
             raise SchemaError(f"{self._path} takes ({ddl(self._types)}), not ({ddl(dict(rows.dtypes))})")
         folder = NewFolder(self._spark, f"{self._path}/{BATCH_NO}={number}", "attempt=")
-        rows.write.partitionBy(*self._partition_by).parquet(folder.path)
-        batch = Batch(number, f"{BATCH_NO}={number}/{folder.name}", token, level)
+        if self._sought:
+            writer = clustered(rows, *self._partition_by, *self._sought).write.options(**LOOKUP_OPTIONS)
+        else:
+            writer = rows.write
+        writer.partitionBy(*self._partition_by).parquet(folder.path)
+        batch = Batch(number, f"{BATCH_NO}={number}/{folder.name}", token)
         return StagedBatch(self.read([batch]), batch, earlier, folder)
 
     def _commit(self, batches: list[Batch]) -> None:

@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from docloom.files import SharedPath
 from docloom.functions.json_values import to_json_with_nulls
-from docloom.model import DOCUMENT_FIELDS, DOCUMENT_TYPES, INDEX_NAME, ddl
+from docloom.model import INDEX_NAME, ddl, document_types
 from docloom.operators.bulk import ACTION_PREFIX, bulk_entry
 from docloom.operators.films import rejection_reason
 from docloom.sinks.releases import Releases
 
-# The two folders of an export.
+# The two folders of an export, and the file that names the fields of its documents.
 REQUESTS = "requests"
 QUARANTINE = "quarantine"
+SCHEMA = "_schema"
 
 
 class BulkExport:
@@ -24,14 +25,15 @@ class BulkExport:
 
     def write(self, documents: DataFrame, index: str = INDEX_NAME) -> str:
         """Write a pair of lines per valid document, and the others with their reason. Returns the folder."""
-        reason = rejection_reason()
-        quarantined = to_json_with_nulls(F.struct(*DOCUMENT_FIELDS, reason.alias("reason")))
+        reason, fields = rejection_reason(), document_types(documents.columns)
+        quarantined = to_json_with_nulls(F.struct(*fields, reason.alias("reason")))
         lines = documents.select(
-            F.when(reason.isNull(), bulk_entry(index)).otherwise(quarantined).alias("value"),
+            F.when(reason.isNull(), bulk_entry(index, tuple(fields))).otherwise(quarantined).alias("value"),
             F.when(reason.isNull(), REQUESTS).otherwise(QUARANTINE).alias("part"),
         )
         with self._releases.new() as folder:
             lines.write.partitionBy("part").text(folder)
+            SharedPath(self._spark, f"{folder}/{SCHEMA}").create_text(ddl(fields))
         return f"{folder}/part={REQUESTS}"
 
     def read(self) -> DataFrame:
@@ -45,13 +47,16 @@ class BulkExport:
         pairs = self._records(REQUESTS, f"\n{ACTION_PREFIX}").select(
             action.alias("action_line"), F.get(lines, 1).alias("document_line")
         )
-        document = F.from_json("document_line", ddl(DOCUMENT_TYPES), {"mode": "FAILFAST"})
+        document = F.from_json("document_line", self._schema(), {"mode": "FAILFAST"})
         return pairs.withColumn("document", document).select("document.*", *pairs.columns)
 
     def quarantine(self) -> DataFrame:
-        rejected = F.from_json("value", ddl({**DOCUMENT_TYPES, "reason": "string"}), {"mode": "FAILFAST"})
+        rejected = F.from_json("value", f"{self._schema()}, reason string", {"mode": "FAILFAST"})
         return self._records(QUARANTINE, "\n").select(rejected.alias("rejected")).select("rejected.*")
 
+    def _schema(self) -> str:
+        return SharedPath(self._spark, f"{self._releases.require_current()}/{SCHEMA}").read_text()
+
     def _records(self, part: str, separator: str) -> DataFrame:
         reader = self._spark.read.option("lineSep", separator)
         folder = f"{self._releases.require_current()}/part={part}"

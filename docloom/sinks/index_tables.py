@@ -1,17 +1,26 @@
-"""Index tables laid out for lookups."""
+"""Tables laid out for lookups: sorted by what is sought, so that Parquet's statistics skip all the rest."""
 
 from pyspark.sql import DataFrame
 
 from docloom.sinks.releases import Releases
 
-# Sorting by term scatters each film's id over the file. With Parquet's default of 1 MB the dictionary of ids
-# overflows, and the table takes several times the space.
-DICTIONARY_BYTES = 32 * 1024 * 1024
+LOOKUP_OPTIONS = {
+    # A page is the least that a lookup reads.
+    "parquet.page.row.count.limit": 512,
+    # Sorting by term scatters each film's id over the file. With Parquet's default of 1 MB the dictionary of ids
+    # overflows, and the table takes several times the space.
+    "parquet.dictionary.page.size": 32 * 1024 * 1024,
+}
+
+
+def clustered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Sorted across all files, so that a key lies in few of them. Later ``keys`` split a frequent first one."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
 
 
 def write_index_table(entries: DataFrame, path: str, *sought: str) -> DataFrame:
-    """Write each file sorted by the ``sought`` columns, so that Parquet's statistics let a lookup skip most of it."""
-    entries.sortWithinPartitions(*sought).write.option("parquet.dictionary.page.size", DICTIONARY_BYTES).parquet(path)
+    """Write each file sorted by the ``sought`` columns, which takes no shuffle."""
+    entries.sortWithinPartitions(*sought).write.options(**LOOKUP_OPTIONS).parquet(path)
     return entries.sparkSession.read.schema(entries.schema).parquet(path)
 
 

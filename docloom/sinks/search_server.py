@@ -10,22 +10,27 @@ from dataclasses import dataclass, field
 from functools import partial
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle
+from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docloom import retry
+from docloom.files import SharedPath
 from docloom.model import (
-    DOCUMENT_FIELDS,
+    DOCUMENT_TYPES,
     INDEX_NAME,
     KEYWORD_FIELDS,
-    NESTED_FIELDS,
     NUMBER_FIELDS,
     PAGE_SIZE,
+    PEOPLE,
     PERSON_FIELDS,
     RAW_SUFFIX,
+    document_types,
 )
 from docloom.operators.bulk import action_line, bulk_entry
-from docloom.scratch import materialize
+from docloom.scratch import materialize, write_table
 
 # The client travels with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,6 +41,10 @@ Transport = Callable[[str, str, bytes | None], tuple[int, bytes]]
 
 MAX_REQUEST_BYTES = 10 * 1024 * 1024
 TRANSIENT_STATUSES = frozenset({408, 429, 500, 502, 503, 504})
+BAD_REQUEST, NOT_FOUND, TOO_LARGE = 400, 404, 413
+
+# Errors that the server reports as a document's bad request, although they are faults of the index.
+INDEX_FAULTS = ("index_closed_exception", "invalid_index_name_exception", "no write index", "maximum shards open")
 
 # The index settings: its refresh interval and the analysis chain for English and Russian text.
 ANALYZER = "ru_en"
@@ -58,9 +67,9 @@ class DeliveryError(RuntimeError):
     """The server refused a request for a reason that waiting will not cure."""
 
 
-def _field_mapping(name: str) -> dict:
-    if name in NESTED_FIELDS:
-        members = {member: _field_mapping(f"{name}.{member}") for member in PERSON_FIELDS}
+def _field_mapping(name: str, data_type: str = "string") -> dict:
+    if data_type == PEOPLE:
+        members = {member: _field_mapping(member) for member in PERSON_FIELDS}
         return {"type": "nested", "dynamic": "strict", "properties": members}
     if name in NUMBER_FIELDS:
         return {"type": "float"}
@@ -70,13 +79,13 @@ def _field_mapping(name: str) -> dict:
     return {"type": "text", "analyzer": ANALYZER, **raw}
 
 
-def index_definition() -> dict:
+def index_definition(fields: Mapping[str, str] = DOCUMENT_TYPES) -> dict:
     """The body that creates the index. It follows from the same field lists as the stored index tables."""
     chain = {"tokenizer": "standard", "filter": ["lowercase", *TOKEN_FILTERS]}
     analysis = {"filter": TOKEN_FILTERS, "analyzer": {ANALYZER: chain}}
     return {
         "settings": {"refresh_interval": REFRESH_INTERVAL, "analysis": analysis},
-        "mappings": {"dynamic": "strict", "properties": {name: _field_mapping(name) for name in DOCUMENT_FIELDS}},
+        "mappings": {"dynamic": "strict", "properties": {name: _field_mapping(name, fields[name]) for name in fields}},
     }
 
 
@@ -101,11 +110,34 @@ class HttpTransport:
             raise retry.ServerUnavailable(f"{method} {path} failed: {error}") from error
 
 
-def dry_run(method: str, path: str, body: bytes | None) -> tuple[int, bytes]:
-    """A transport that sends nothing and answers 202 for every action, to size a delivery beforehand."""
-    lines = body.split(b"\n") if path.endswith("_bulk") else []
-    n_actions = sum(line.startswith((b'{"index"', b'{"delete"')) for line in lines)
-    return 200, json.dumps({"items": [{"index": {"status": 202}}] * n_actions}).encode()
+def _requests(batches: Iterable[pa.RecordBatch], request_size: int) -> Iterator[list[dict]]:
+    """One task's ``(id, entry)`` rows, in groups of a bounded number and size."""
+    request, size = [], 0
+    for batch in batches:
+        for row in batch.to_pylist():
+            row.update(n_bytes=len(row["entry"]) + 1, n_attempts=0, status=None)
+            if request and (len(request) == request_size or size + row["n_bytes"] > MAX_REQUEST_BYTES):
+                yield request
+                request, size = [], 0
+            request.append(row)
+            size += row["n_bytes"]
+    if request:
+        yield request
+
+
+def _body(rows: list[dict]) -> bytes:
+    return b"".join(row["entry"] + b"\n" for row in rows)
+
+
+def _error_of(action: str, outcome: dict) -> str | None:
+    """What the server holds against one document. Raises if the fault is not the document's, and will not pass."""
+    status = outcome["status"]
+    if status < 300 or (action, status, "error" in outcome) == ("delete", NOT_FOUND, False):
+        return None
+    error = json.dumps(outcome.get("error", f"status {status}"))
+    if status not in {BAD_REQUEST, TOO_LARGE, *TRANSIENT_STATUSES} or any(fault in error for fault in INDEX_FAULTS):
+        raise DeliveryError(f"the index takes no documents: status {status}, {error[:500]}")
+    return error
 
 
 @dataclass(frozen=True)
@@ -121,13 +153,13 @@ class SearchServer:
     request_size: int = PAGE_SIZE
     connections: int | None = None
 
-    def create_index(self) -> bool:
+    def create_index(self, fields: Mapping[str, str] = DOCUMENT_TYPES) -> bool:
         """Create the index unless it exists. Returns whether this call created it."""
 
         def create() -> bool:
             if self._request("HEAD", f"/{self.index}", None, tolerated=404)[0] != 404:
                 return False
-            status, answer = self._request("PUT", f"/{self.index}", json.dumps(index_definition()).encode(), 400)
+            status, answer = self._request("PUT", f"/{self.index}", json.dumps(index_definition(fields)).encode(), 400)
             if status == 400 and b"resource_already_exists_exception" not in answer:
                 raise DeliveryError(f"could not create index {self.index}: {answer[:500]!r}")
             return status != 400
@@ -136,7 +168,7 @@ class SearchServer:
 
     def send(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Send one task's ``(id, entry)`` rows in requests of a bounded size, and yield their receipts."""
-        for rows in self._requests(batches):
+        for rows in _requests(batches, self.request_size):
             self.backoff.call(partial(self._send_open, rows))
             yield pa.RecordBatch.from_pylist(rows, RECEIPT_SCHEMA)
 
@@ -148,40 +180,65 @@ class SearchServer:
             raise DeliveryError(f"{method} {path} gave status {status}: {answer[:500]!r}")
         return status, answer
 
-    def _requests(self, batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-        request, size = [], 0
-        for batch in batches:
-            for row in batch.to_pylist():
-                row.update(n_bytes=len(row["entry"]) + 1, n_attempts=0, status=None)
-                if request and (len(request) == self.request_size or size + row["n_bytes"] > MAX_REQUEST_BYTES):
-                    yield request
-                    request, size = [], 0
-                request.append(row)
-                size += row["n_bytes"]
-        if request:
-            yield request
-
     def _send_open(self, rows: list[dict]) -> None:
-        """Send the rows that have no final status yet, and note what the server says about each."""
+        """Send the rows that have no final status yet, and note what the server says about each.
+
+        A request that is too large is halved, down to a single document, which is then refused.
+        """
         pending = [row for row in rows if row["status"] is None or row["status"] in TRANSIENT_STATUSES]
         for row in pending:
             row["n_attempts"] += 1
-        _, answer = self._request("POST", "/_bulk", b"".join(row["entry"] + b"\n" for row in pending))
-        for row, item in zip(pending, json.loads(answer)["items"], strict=True):
-            (outcome,) = item.values()
-            row.update(status=outcome["status"], error=json.dumps(outcome["error"]) if "error" in outcome else None)
+        status, answer = self._request("POST", "/_bulk", _body(pending), tolerated=TOO_LARGE)
+        if status != TOO_LARGE:
+            for row, item in zip(pending, json.loads(answer)["items"], strict=True):
+                ((action, outcome),) = item.items()
+                row.update(status=outcome["status"], error=_error_of(action, outcome))
+        elif len(pending) == 1:
+            pending[0].update(status=status, error=json.dumps("the document is larger than any request may be"))
+        else:
+            self._send_open(pending[: len(pending) // 2])
+            self._send_open(pending[len(pending) // 2 :])
         if any(row["status"] in TRANSIENT_STATUSES for row in pending):
             raise retry.ServerUnavailable("the server turned away part of a bulk request")
 
 
+def _entries(documents: DataFrame, index: str) -> DataFrame:
+    entry = bulk_entry(index, tuple(document_types(documents.columns)))
+    return documents.select("id", entry.cast("binary").alias("entry"))
+
+
 def deliver(documents: DataFrame, server: SearchServer, removed: DataFrame | None = None) -> DataFrame:
     """Send the documents, delete each ``id`` in ``removed``, and return a stored receipt for every one of them.
 
-    A receipt holds the status, error, attempts and size. A refused document does not hold up the others.
+    A receipt holds the status, error, attempts and size. A document that is refused for a fault of its own does
+    not hold up the others. A fault of the index or the cluster raises, and an outage does as ``ServerUnavailable``.
     """
-    entries = documents.select("id", bulk_entry(server.index).cast("binary").alias("entry"))
+    entries = _entries(documents, server.index)
     if removed is not None:
         entries = entries.union(removed.select("id", action_line(server.index, "delete").cast("binary")))
     if server.connections is not None:
         entries = entries.repartition(server.connections, "id")
-    return materialize(entries.mapInArrow(server.send, RECEIPT_DDL), "receipts")
+    try:
+        return materialize(entries.mapInArrow(server.send, RECEIPT_DDL), "receipts")
+    except (Py4JJavaError, PythonException) as error:
+        # A task's exception arrives as text.
+        if f"{retry.ServerUnavailable.__name__}: " in str(error):
+            raise retry.ServerUnavailable("the search server stayed unavailable") from error
+        raise
+
+
+def store_requests(documents: DataFrame, folder: str, index: str = INDEX_NAME) -> DataFrame:
+    """Store what a delivery would send: ``index.json``, and the table ``requests`` with each one's ``body``.
+
+    Returns receipts without a status or an attempt, since nothing is sent.
+    """
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _requests(batches, PAGE_SIZE):
+            receipts = pa.array([rows], pa.list_(pa.struct(RECEIPT_SCHEMA)))
+            yield pa.record_batch({"receipts": receipts, "body": [_body(rows)]})
+
+    definition = index_definition(document_types(documents.columns))
+    SharedPath(documents.sparkSession, f"{folder}/index.json").create_text(json.dumps(definition))
+    requests = _entries(documents, index).mapInArrow(pack, f"receipts array<struct<{RECEIPT_DDL}>>, body binary")
+    return write_table(requests, f"{folder}/requests").select(F.inline("receipts"))

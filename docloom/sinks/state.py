@@ -21,5 +21,5 @@ class CursorStore:
 
     def adopt(self, state: str | None) -> None:
         """Take over the text of a state file kept elsewhere, unless this store has been written to before."""
-        if state is not None and not self._journal.length():
+        if state is not None and self._journal.newest_text() is None:
             self._journal.append_text(state)

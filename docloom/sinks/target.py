@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 
 from docloom.cursor import Cursor
 from docloom.functions.times import from_micros
-from docloom.model import DOCUMENT_TYPES
+from docloom.model import DOCUMENT_TYPES, document_types
 from docloom.operators.films import rejection_reason
 from docloom.operators.nesting import CHANGE_TIME
 from docloom.operators.versions import current_entries
-from docloom.sinks.batches import BatchTable, newest_rows
+from docloom.sinks.batches import BATCH_NO, BatchTable, newest_rows, stored_types
 
 # What an entry of the target's log says about its film. Each outcome has its own folder within a batch.
 LOADED = "loaded"
 REJECTED = "rejected"
 REMOVED = "removed"
+WITHDRAWN = "withdrawn"
 
 
 @dataclass(frozen=True)
@@ -33,23 +34,27 @@ class Load:
 
 @dataclass(frozen=True)
 class Changes:
-    """What a copy of the target has to do to follow one batch: upsert ``documents``, delete the ``removed`` ids."""
+    """What a copy of the target has to do to follow one batch: upsert ``documents``, delete the ``removed`` ids.
+
+    A poll gives its ``batch_no``, which comes again if that poll fails and is repeated.
+    """
 
     documents: DataFrame
     removed: DataFrame | None = None
+    batch_no: int | None = None
 
 
-def _is(outcome: str) -> Column:
-    return F.col("outcome") == outcome
+def _is(*outcomes: str) -> Column:
+    return F.col("outcome").isin(*outcomes)
 
 
 def _in_force(log: DataFrame) -> DataFrame:
-    """A rejected document replaces nothing."""
-    return log.where(~_is(REJECTED))
+    """A document that is rejected, or withdrawn from the quarantine, replaces nothing."""
+    return log.where(_is(LOADED, REMOVED))
 
 
 def _merge(log: DataFrame) -> DataFrame:
-    return newest_rows(_in_force(log), ["id"]).unionByName(newest_rows(log, ["id"]).where(_is(REJECTED)))
+    return newest_rows(_in_force(log), ["id"]).unionByName(newest_rows(log, ["id"]).where(_is(REJECTED, WITHDRAWN)))
 
 
 def _loaded(log: DataFrame) -> DataFrame:
@@ -67,11 +72,16 @@ class DocumentTarget:
     """Documents upserted by id. A write costs as much as its batch; readers take the newest entry per film.
 
     Documents, removals and quarantined rows of a batch are committed together. A batch with other fields or
-    types than the target's is refused.
+    types than the target's is refused. By default ``fields`` are those of the version that is stored at ``path``.
+    Documents with more than ``most_people`` nested objects are quarantined.
     """
 
-    def __init__(self, spark: SparkSession, path: str, fields: Mapping[str, str] = DOCUMENT_TYPES):
-        types = {**fields, CHANGE_TIME: "timestamp", "reason": "string", "outcome": "string"}
+    def __init__(
+        self, spark: SparkSession, path: str, fields: Mapping[str, str] | None = None, most_people: int | None = None
+    ):
+        self.fields = fields or document_types(stored_types(spark, path) or ())
+        self.rejection = rejection_reason(most_people)
+        types = {**self.fields, CHANGE_TIME: "timestamp", "reason": "string", "outcome": "string"}
         self.table = BatchTable(spark, path, types, _merge, partition_by=["outcome"])
 
     def is_new(self) -> bool:
@@ -79,7 +89,7 @@ class DocumentTarget:
 
     def load(self, documents: DataFrame, token: str | None = None) -> Load | None:
         """Upsert the valid documents and quarantine the others. Commits nothing if there are none."""
-        staged = self.table.stage(_entries(documents, rejection_reason()), token)
+        staged = self.table.stage(_entries(documents, self.rejection), token)
         position = F.struct(F.unix_micros(CHANGE_TIME).alias("micros"), "id")
         n_loaded, n_rejected, last = staged.rows.agg(
             F.count_if(_is(LOADED)), F.count_if(_is(REJECTED)), F.max(position)
@@ -107,14 +117,29 @@ class DocumentTarget:
         write a join to find the films that have none.
         """
         marks = ids.select("id", F.lit(REMOVED).alias("outcome"))
-        entries = _entries(documents, rejection_reason()).unionByName(marks, allowMissingColumns=True)
+        entries = _entries(documents, self.rejection).unionByName(marks, allowMissingColumns=True)
         stored = self.table.append(entries, token)
         loaded = _loaded(stored)
         return Changes(loaded, stored.where(_is(REMOVED)).select("id").subtract(loaded.select("id")))
 
-    def documents(self) -> DataFrame:
+    def retry(self, ids: DataFrame, documents: DataFrame) -> None:
+        """Load the ``documents`` of the films in ``ids``. Those that have none leave the quarantine.
+
+        That is one commit, so no film is released before it is stored. There is none if nothing would change.
+        """
+        entries = _entries(documents, self.rejection)
+        waiting = self.quarantine().withColumn("outcome", F.lit(REJECTED)).select(*entries.columns)
+        gone = ids.join(documents, "id", "left_anti").withColumn("outcome", F.lit(WITHDRAWN))
+        staged = self.table.stage(entries.subtract(waiting).unionByName(gone, allowMissingColumns=True))
+        if staged.rows.isEmpty():
+            staged.folder.remove()
+        else:
+            self.table.commit(staged)
+
+    def documents(self, until_batch: int | None = None) -> DataFrame:
         """The current document of each film, with ``last_update_at`` and the ``batch_no`` that wrote it."""
-        return _loaded(self.table.newest(["id"], _in_force))
+        counts = F.lit(True) if until_batch is None else F.col(BATCH_NO) <= until_batch
+        return _loaded(self.table.newest(["id"], lambda log: _in_force(log).where(counts)))
 
     def entries(self) -> DataFrame:
         """Every document that a committed batch wrote, replaced ones included."""

@@ -1,28 +1,42 @@
 """The five tables of the film catalogue, handled as one value."""
 
-from dataclasses import dataclass, fields
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from docloom.files import SharedPath
+from docloom.model import by_member
 from docloom.scratch import write_table
 from docloom.session import concurrently
+from docloom.sinks.index_tables import LOOKUP_OPTIONS, clustered
 from docloom.sources.tables import check_files, read_table, table_path
 
+LINK_TABLES = ("genre_film_work", "person_film_work")
+CATALOG_TABLES = ("film_work", "genre", "person", *LINK_TABLES)
+
 
 @dataclass(frozen=True)
 class Catalog:
-    """Films, genres and people, and the two link tables between them."""
+    """Films, genres and people, and the two link tables between them.
+
+    A clustered snapshot also has ``copies`` of the link tables, in which a member's links lie together.
+    """
 
     film_work: DataFrame
     genre: DataFrame
     person: DataFrame
     genre_film_work: DataFrame
     person_film_work: DataFrame
+    copies: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in CATALOG_TABLES}
 
+    def tables_and_copies(self) -> dict[str, DataFrame]:
+        return {**self.tables(), **self.copies}
+
     def has_films(self) -> bool:
         return not self.film_work.isEmpty()
 
@@ -31,13 +45,28 @@ class Catalog:
         writes = [partial(write_table, rows, table_path(folder, name)) for name, rows in self.tables().items()]
         return Catalog(*concurrently(self.film_work.sparkSession, *writes))
 
+    def cluster_to(self, folder: str) -> "Catalog":
+        """Like ``copy_to``, but clustered by key, so that the rows of a few films or members can be looked up."""
+
+        def write(name: str, rows: DataFrame, keys: list[str]) -> None:
+            clustered(rows, *keys).write.options(**LOOKUP_OPTIONS).parquet(table_path(folder, name))
 
-CATALOG_TABLES = tuple(field.name for field in fields(Catalog))
+        tables = self.tables().items()
+        layouts = [(name, rows, rows.columns[:2] if name in LINK_TABLES else ["id"]) for name, rows in tables]
+        layouts += [(by_member(name), rows, keys[::-1]) for name, rows, keys in layouts if name in LINK_TABLES]
+        concurrently(self.film_work.sparkSession, *(partial(write, *layout) for layout in layouts))
+        return read_catalog(self.film_work.sparkSession, folder)
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:
     """The catalogue in a folder of Parquet tables."""
-    return Catalog(*(read_table(spark, data_dir, name) for name in CATALOG_TABLES))
+    tables = {name: read_table(spark, data_dir, name) for name in CATALOG_TABLES}
+    copies = {
+        by_member(name): spark.read.schema(tables[name].schema).parquet(path)
+        for name in LINK_TABLES
+        if SharedPath(spark, path := table_path(data_dir, by_member(name))).exists()
+    }
+    return Catalog(**tables, copies=copies)
 
 
 def read_checked_catalog(spark: SparkSession, data_dir: str) -> Catalog:

@@ -1,20 +1,39 @@
 """The catalogue in a running relational database, read over JDBC by many tasks at once."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 from itertools import pairwise
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.functions.times import from_micros
-from docloom.retry import Backoff
+from docloom.retry import Backoff, ServerUnavailable
 from docloom.scratch import scratch_folder
 from docloom.sources.catalog import CATALOG_TABLES, Catalog
 from docloom.sources.tables import SCHEMAS, conform
 
+T = TypeVar("T")
+
+# What a lost or refused connection is called in the text of the JDBC errors that Spark passes on from its tasks.
+CONNECTION_ERRORS = (
+    "java.net.ConnectException",
+    "java.net.NoRouteToHostException",
+    "java.net.SocketException",
+    "java.net.SocketTimeoutException",
+    "java.net.UnknownHostException",
+    "SQLNonTransientConnectionException",
+    "SQLRecoverableException",
+    "SQLTransientConnectionException",
+    "FAILED_JDBC.CONNECTION",
+    "I/O error occurred while sending to the backend",
+    "terminating connection",
+    "the database system is",
+)
+
 
 def key_ranges(column: str, n_ranges: int) -> list[str]:
     """SQL conditions that split random UUIDs evenly. Any other value, or null, meets exactly one too."""
@@ -35,6 +54,19 @@ class Database:
     scans_per_table: int = 8
     backoff: Backoff = Backoff()
 
+    def patiently(self, read: Callable[[], T]) -> T:
+        """Run an action that reads the database, again after each lost connection. Other errors pass at once."""
+
+        def attempt() -> T:
+            try:
+                return read()
+            except Exception as error:
+                if any(name in str(error) for name in CONNECTION_ERRORS):
+                    raise ServerUnavailable("the connection to the database failed") from error
+                raise
+
+        return self.backoff.call(attempt)
+
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """A table, scanned in ranges of its first column. Filters and column choices reach the database."""
         ranges = key_ranges(next(iter(SCHEMAS[name])), self.scans_per_table)
@@ -51,7 +83,7 @@ class Database:
             stamps = spark.read.jdbc(self.url, f"({maxima}) maxima", properties=dict(self.options))
             return stamps.agg(F.max(F.unix_micros("newest"))).first()[0]
 
-        micros = self.backoff.call(ask)
+        micros = self.patiently(ask)
         return None if micros is None else from_micros(micros)
 
     def catalog(self, spark: SparkSession) -> Catalog:
@@ -60,4 +92,4 @@ class Database:
 
     def snapshot(self, spark: SparkSession) -> Catalog:
         """A copy for which each table is read exactly once. Lost connections are waited out."""
-        return self.backoff.call(lambda: self.catalog(spark).copy_to(scratch_folder(spark, "snapshot")))
+        return self.patiently(lambda: self.catalog(spark).copy_to(scratch_folder(spark, "snapshot")))

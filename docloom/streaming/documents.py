@@ -8,9 +8,10 @@ from docloom.jobs.search_index import LiveTextIndex
 from docloom.model import INDEX_NAME
 from docloom.operators import indexing
 from docloom.operators.analysis import Analyzer
-from docloom.operators.joins import lookup
+from docloom.operators.joins import lookup, pushed_filter
 from docloom.operators.search import match_all, word_terms
 from docloom.operators.versions import current_entries
+from docloom.scratch import materialize
 from docloom.session import concurrently
 from docloom.sinks.batches import BATCH_NO
 from docloom.sinks.bulk_target import BulkTarget
@@ -66,7 +67,7 @@ class GenreCounts(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self._counted = self._table("counted_entries", self._COUNTED, current_entries)
+        self._counted = self._table("counted_entries", self._COUNTED, current_entries, sought=["id"])
         self._counts = self._table("counts", self._COUNTS, self._add_up)
 
     @staticmethod
@@ -83,8 +84,9 @@ class GenreCounts(StreamJob):
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        known = self._counted.read().drop(BATCH_NO)
-        before = current_entries(lookup(known, batch.select("id").distinct(), "id", "left_semi", sparse=True))
+        ids = batch.select("id").distinct()
+        known = self._counted.read().drop(BATCH_NO).where(pushed_filter("id", ids))
+        before = materialize(current_entries(lookup(known, ids, "id", "left_semi")), "counted-before")
         after = current_entries(before.unionByName(batch))
         change = self._add_up(self._contribution(after, 1).unionByName(self._contribution(before, -1)))
         concurrently(

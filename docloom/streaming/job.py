@@ -9,10 +9,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from docloom.files import NewFolder, SharedPath
 from docloom.model import POLL_SECONDS, ddl
 from docloom.scratch import scratch_scope
 from docloom.sinks.batches import BatchTable
@@ -39,8 +37,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has made of the stream so far."""
 
-    def _table(self, name: str, types: dict[str, str], merge) -> BatchTable:
-        self.tables.append(BatchTable(self.spark, f"{self.path}/{name}", types, merge))
+    def _table(self, name: str, types: dict[str, str], merge, sought: Sequence[str] = ()) -> BatchTable:
+        self.tables.append(BatchTable(self.spark, f"{self.path}/{name}", types, merge, sought=sought))
         return self.tables[-1]
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +46,8 @@ class StreamJob(ABC):
         token = f"micro-batch {batch_id}"
         with scratch_scope(self.spark):
             for table in self.tables:
-                table.prepare(token)
+                table.withdraw(token)
+                table.compact_if_due()
             self.process(batch, token)
 
     def read(self, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -70,22 +69,3 @@ class StreamJob(ABC):
     def drain(self, inbox: str, max_files: int | None = None) -> None:
         """Handle all files that are in ``inbox`` and have not been handled yet."""
         self.start(self.read(inbox, max_files)).awaitTermination()
-
-    def replay(self, recorded: DataFrame, deliveries: int = 2) -> DataFrame:
-        """Feed a whole recorded table through the job, and return the result.
-
-        One write deals every row to one of ``deliveries``, at random, so that versions arrive out of order and
-        copies far apart. The stream stops after each delivery and resumes from its checkpoint for the next.
-        """
-        inbox = f"{self.path}/inbox"
-        if SharedPath(self.spark, inbox).exists():
-            raise FileExistsError(f"{self.path} has had a replay already; choose a new folder")
-        SharedPath(self.spark, inbox).make_folder()
-        waiting = NewFolder(self.spark, self.path, "waiting-")
-        dealt = recorded.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        dealt.write.partitionBy("delivery").parquet(waiting.path)
-        for delivery in range(deliveries):
-            waiting.hand_over(f"delivery={delivery}", inbox)
-            self.drain(inbox)
-        waiting.remove()
-        return self.result()

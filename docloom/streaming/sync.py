@@ -1,30 +1,39 @@
 """Keeping the target current from the stream of edits instead of by polling."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from docloom.cursor import ORIGIN
 from docloom.jobs.sync import Forward, Sync
-from docloom.model import INDEX_NAME
-from docloom.operators.edits import apply_net_edits, net_edits, touched_films
-from docloom.operators.films import build_documents
+from docloom.operators.edits import apply_edits, net_edits, touched_films
+from docloom.operators.films import FILMS, build_documents
+from docloom.operators.joins import among, listed_keys
 from docloom.retry import Backoff
 from docloom.scratch import materialize
+from docloom.session import concurrently
 from docloom.sinks.batches import BATCH_NO
+from docloom.sinks.releases import Releases
 from docloom.sinks.target import Changes
-from docloom.sources.catalog import Catalog
+from docloom.sources.catalog import Catalog, read_catalog
 from docloom.sources.tables import SCHEMAS
 from docloom.streaming.job import StreamJob
 
 _EDIT_TYPES = {column: data_type for column, data_type in SCHEMAS["catalog_edits"].items() if column != "committed_at"}
 
 
+def _filed(edits: DataFrame) -> DataFrame:
+    """The net edits, each ``filed_under`` its id. That of a link is there again under the link's other end."""
+    return net_edits(edits).withColumn("filed_under", F.explode(F.array_compact(F.array("id", "linked_id"))))
+
+
 class ContinuousSync(StreamJob):
     """Rebuilds the films that each batch of edits touches, whatever their stamps say.
 
     Unlike polling, this sees deletes, link edits and backdated edits. ``catalog`` is the source as it was when
-    the stream began. It is never rewritten: the net edits are kept beside it and laid over it for each batch.
-    ``forward`` gets the first load and the changes of every batch, and its outages are waited out.
+    the stream began. The job keeps a clustered snapshot of it, and appends each batch's edits beside that, also
+    clustered. A batch looks up the rows and the earlier edits of its own films, and rewrites neither.
+    ``forward`` gets the first load and the changes of every batch. A job that follows waits out its outages.
     """
 
     source = "catalog_edits"
@@ -33,28 +42,52 @@ class ContinuousSync(StreamJob):
     def __init__(self, spark: SparkSession, path: str, catalog: Catalog, forward: Forward | None = None):
         super().__init__(spark, path)
         self._catalog = catalog
-        self._forward = forward
-        self._first_load = Sync.at(spark, f"{self.path}/{INDEX_NAME}", f"{self.path}/state", forward=self._pass_on)
+        self._forward, self._backoff = forward, Backoff(retries=0)
+        self._first_load = Sync.under(spark, self.path, forward=self._pass_on)
         self.target = self._first_load.target
-        self._edits = self._table("net_edits", _EDIT_TYPES, net_edits)
+        self._edits = self._table("net_edits", {**_EDIT_TYPES, "filed_under": "string"}, _filed, ["filed_under", "id"])
         self.tables.append(self.target.table)
 
     def _pass_on(self, changes: Changes) -> None:
         if self._forward is not None:
-            Backoff(retries=None).call(lambda: self._forward(changes))
+            self._backoff.call(lambda: self._forward(changes))
 
-    def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
+    def _snapshot(self) -> Catalog:
+        releases = Releases(self.spark, f"{self.path}/source")
+        if releases.current() is None:
+            with releases.new() as folder:
+                self._catalog.cluster_to(folder)
+        return read_catalog(self.spark, releases.require_current())
+
+    def _load_first(self) -> None:
         if self._first_load.state.load() is None and not self._edits.batches():
             self._first_load.poll(self._catalog)
+
+    def start(self, stream: DataFrame, follow: bool = False) -> StreamingQuery:
+        self._backoff = Backoff(retries=None if follow else 0)
+        self._catalog, _ = concurrently(self.spark, self._snapshot, self._load_first)
         return super().start(stream, follow)
 
+    def _edits_of(self, keys: list[str] | None) -> DataFrame:
+        return self._edits.read().where(among("filed_under", keys))
+
+    def _parts_of(self, ids: DataFrame) -> list[str] | None:
+        """These films and every genre and person that they are or were linked to, unless that is too many."""
+        if (films := listed_keys(ids)) is None:
+            return None
+        parts = ids.union(self._edits_of(films).select("linked_id"))
+        for branch in FILMS.branches:
+            parts = parts.union(branch.links(self._catalog.tables()).where(among("root_id", films)).select("member_id"))
+        return listed_keys(parts)
+
     def process(self, batch: DataFrame, token: str) -> None:
-        arrived = self._edits.append(net_edits(batch), token)
-        so_far = arrived if len(self._edits.batches()) == 1 else materialize(self._edits.merged(), "net-edits")
-        edited = apply_net_edits(self._catalog, so_far)
-        touched = touched_films(arrived.select("entity", "id").distinct(), edited)
-        ids = materialize(touched.select("id").distinct(), "touched-films")
-        self._pass_on(self.target.refresh(ids, build_documents(edited, ids).where(ORIGIN.precedes()), token))
+        edited_rows = self._edits.append(_filed(batch), token).select("entity", "id").distinct()
+        keys = listed_keys(edited_rows.select("id"))
+        source = apply_edits(self._catalog, self._edits_of(keys))
+        ids = materialize(touched_films(edited_rows, source).select("id").distinct(), "touched-films")
+        if keys is not None:
+            source = apply_edits(self._catalog, self._edits_of(self._parts_of(ids)))
+        self._pass_on(self.target.refresh(ids, build_documents(source, ids).where(ORIGIN.precedes()), token))
 
     def result(self) -> DataFrame:
         return self.target.documents().drop(BATCH_NO)

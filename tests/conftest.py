@@ -22,7 +22,7 @@ AS_IF_HUGE = {
     "spark.sql.ansi.enabled": "false",
 }
 
-# Lets only the smallest tables be broadcast, so that one query mixes broadcasts, Bloom filters and shuffles.
+# Lets only the smallest tables be broadcast, so that one query mixes broadcasts and shuffles.
 AS_IF_LARGE = {BROADCAST_LIMIT_SETTING: "16000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 MODES = {"": {}, "large": AS_IF_LARGE, "huge": AS_IF_HUGE}

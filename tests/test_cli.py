@@ -32,6 +32,7 @@ def test_sync_repair_and_compact(spark, docloom, tmp_path):
     docloom("sync --source @/data --target @/movies --state @/state --adopt-state @/old.json --limit 2 --look-back 60")
     assert ids_of(target.documents()) == IN_CHANGE_ORDER[1:3]
     docloom("repair --source @/data --target @/movies --state @/state")
+    docloom("resend --source @/data --target @/movies --state @/state")
     docloom("compact --target @/movies")
     assert ids_of(target.documents()) == sorted(IN_CHANGE_ORDER)
     assert len(target.table.batches()) == 1
@@ -39,8 +40,10 @@ def test_sync_repair_and_compact(spark, docloom, tmp_path):
 
 def test_index_and_search(spark, docloom, tmp_path):
     docloom("index --data @/data --index @/index")
+    write_rows(tmp_path / "data/film_work.parquet", "film_work", [("f7", "Войны", None, None, day(9))])
+    docloom("index --data @/data --index @/index --update")
     docloom("search --data @/data --index @/index --output @/out")
-    assert ids_of(spark.read.parquet(str(tmp_path / "out"))) == ["f3"]
+    assert ids_of(spark.read.parquet(str(tmp_path / "out"))) == ["f3", "f7"]
 
 
 def test_stream(spark, docloom, tmp_path):

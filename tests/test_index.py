@@ -64,8 +64,33 @@ def test_search_index_build(spark, data):
 def test_a_second_build_replaces_the_index(spark, datasets, tmp_path):
     for name in ("awkward-1", "awkward-2"):
         index.search_index_build(spark, datasets(name).dir, str(tmp_path))
-    stored = SearchIndex.open(spark, str(tmp_path))
-    assert_rows(stored.postings, index_of(datasets("awkward-2"), "loadable_documents").postings())
+    stored = SearchIndex.open(str(tmp_path), read_table(spark, datasets(name).dir, "stop_words"))
+    assert_rows(stored.postings().drop("n_terms"), index_of(datasets(name), "loadable_documents").postings())
+
+
+def test_a_synced_index_equals_a_full_build_over_its_documents(spark, data, tmp_path):
+    films = {film["id"]: film for film in data.rows("sync_after_edits")}
+
+    def entry(kind: str, field: str, key: str, value: str | None = None, **others) -> tuple:
+        details = map(others.get, ("tf", "positions", "elem", "name", "rating"))
+        return kind, field, key, value, *details, films[key]["run_no"]
+
+    postings = index_of(data, "sync_after_edits").postings()
+    expected = [entry("text", field, key, term, tf=tf, positions=at) for field, term, key, tf, at in postings]
+    for key, film in films.items():
+        exact = {"id": [key], "genre": film["genre"], "title.raw": [film["title"]]}
+        for path in ("actors", "writers"):
+            people = film[path] or []
+            exact[f"{path}.id"] = [person["id"] for person in people]
+            expected += [entry("nested", path, key, p["id"], elem=n, name=p["name"]) for n, p in enumerate(people)]
+        expected += [entry("keyword", field, key, value) for field in exact for value in set(exact[field]) - {None}]
+        if film["imdb_rating"] is not None:
+            expected.append(entry("number", "imdb_rating", key, rating=as_float32(film["imdb_rating"])))
+    assert_rows(index.search_index_sync(spark, data.dir, str(tmp_path)), expected)
+
+    stored = SearchIndex.open(str(tmp_path), read_table(spark, data.dir, "stop_words"))
+    stored.table.compact()
+    assert_rows(stored.postings().drop("n_terms"), postings)
 
 
 def test_index_incremental_update(spark, data, tmp_path):

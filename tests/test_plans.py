@@ -9,13 +9,12 @@ from docloom.plans import documents, load_log, search, source
 
 
 @pytest.fixture
-def plans_of(spark, datasets, capsys, monkeypatch):
+def plans_of(spark, datasets, monkeypatch):
     """Gives the plan of every table that a query stores on its way, and last that of its result."""
     plans, write = [], DataFrameWriter.parquet
 
     def note(rows: DataFrame) -> None:
-        rows.explain("formatted")
-        plans.append(capsys.readouterr().out)
+        plans.append(spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
 
     def noting_write(writer: DataFrameWriter, path: str) -> None:
         note(writer._df)
@@ -40,11 +39,18 @@ def test_documents_take_one_shuffle_per_table_that_is_not_broadcast(plans_of):
 
 
 def test_the_cursor_reaches_the_scan_of_every_stamped_table(plans_of):
-    due_keys = plans_of(documents.next_changed_page)[0]
+    due_keys = "".join(plans_of(documents.next_changed_page)[:-1])
     assert len(re.findall(r"PushedFilters: .*GreaterThan\(updated_at", due_keys)) == 3
     assert "TakeOrderedAndProject" in due_keys and "description" not in due_keys
 
 
+def test_the_due_keys_reach_the_scans_of_roots_links_and_members(plans_of):
+    plans = "".join(plans_of(documents.next_changed_page))
+    scans = re.findall(r"/(\w+)\.parquet\]\nPushedFilters: .*In\((\w+),", plans)
+    by_id, by_film = ("film_work", "genre", "person"), ("genre_film_work", "person_film_work")
+    assert set(scans) >= {(table, "id") for table in by_id} | {(table, "film_work_id") for table in by_film}
+
+
 def test_word_searches_filter_descriptions_before_any_join(plans_of):
     assert not any("description#" in shuffled_columns(plan) for plan in plans_of(search.match_search))
 

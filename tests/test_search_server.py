@@ -4,14 +4,17 @@ import io
 import json
 import urllib.error
 import urllib.request
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 
-from docloom.jobs.sync import Sync, forward_to
+from docloom.jobs.sync import ServerFeed, Sync
+from docloom.model import TYPES_WITH_DIRECTORS
 from docloom.plans.bulk import search_server_delivery
-from docloom.retry import Backoff, ServerUnavailable, is_connection_error
+from docloom.retry import Backoff, ServerUnavailable
 from docloom.sinks import search_server
+from docloom.sinks.releases import Releases
 from docloom.sinks.search_server import DeliveryError, HttpTransport, SearchServer, index_definition
 from docloom.streaming.sync import ContinuousSync
 from tests.support import assert_rows, day, write_rows
@@ -54,6 +57,7 @@ def test_the_index_is_strict_and_analyses_english_before_russian():
     fields |= dict.fromkeys(["id", "genre"], {"type": "keyword"}) | dict.fromkeys(["actors", "writers"], person)
     fields |= {"imdb_rating": {"type": "float"}, "title": {**text, "fields": {"raw": {"type": "keyword"}}}}
     assert definition["mappings"] == {"dynamic": "strict", "properties": fields}
+    assert index_definition(TYPES_WITH_DIRECTORS)["mappings"]["properties"] == fields | {"directors": person}
     chain = definition["settings"]["analysis"]["analyzer"]["ru_en"]["filter"]
     assert [stage.partition("_")[0] for stage in chain] == ["lowercase", *["english"] * 3, *["russian"] * 2]
 
@@ -86,6 +90,23 @@ def test_requests_are_cut_by_size(monkeypatch):
     assert script.sent() == ["ab", "c"]
 
 
+def test_a_request_that_is_too_large_is_halved_down_to_the_one_document():
+    too_large = (413, b"")
+    script = Script(too_large, items(201, 201), too_large, too_large, items(201))
+    assert script.send("abcd") == [("a", 201, 2), ("b", 201, 2), ("c", 413, 3), ("d", 201, 3)]
+    assert script.sent() == ["abcd", "ab", "cd", "c", "d"]
+
+
+@pytest.mark.parametrize(
+    ("status", "error"),
+    [(403, "cluster_block_exception"), (404, "index_not_found_exception"), (400, "index_closed_exception")],
+)
+def test_a_fault_of_the_index_is_not_held_against_a_document(status, error):
+    answer = {"items": [{"index": {"status": status, "error": {"type": error}}}]}
+    with pytest.raises(DeliveryError, match=error):
+        Script((200, json.dumps(answer).encode())).send("a")
+
+
 def test_lasting_failures_are_raised():
     with pytest.raises(ServerUnavailable):
         Script(*[(503, b"")] * 4).send("a")
@@ -107,29 +128,40 @@ def test_http_answers_and_failures_are_passed_on(monkeypatch):
         transport("POST", "/_bulk", b"")
 
 
-def test_a_dry_run_has_a_receipt_for_every_document(spark, data):
-    receipts = search_server_delivery(spark, data.dir).select("id", "status", "error", "n_attempts")
-    assert_rows(receipts, [(film["id"], 202, None, 1) for film in data.rows("loadable_documents")])
+def test_without_a_server_the_requests_are_stored_and_reported_as_unsent(spark, data, tmp_path):
+    ids = sorted(film["id"] for film in data.rows("loadable_documents"))
+    receipts = search_server_delivery(spark, data.dir, out_dir=str(tmp_path))
+    assert_rows(receipts.drop("n_bytes"), [(key, None, None, 0, "unsent") for key in ids])
 
+    folder = Releases(spark, str(tmp_path)).current()
+    bodies = [row.body.splitlines() for row in spark.read.parquet(f"{folder}/requests").collect()]
+    assert sorted(json.loads(line)["id"] for body in bodies for line in body[1::2]) == ids
+    assert json.loads(Path(folder, "index.json").read_text()) == index_definition()
 
-def test_the_cursor_moves_only_after_delivery_and_refusals_are_kept(spark, six_films, tmp_path):
-    def refusing_one(method, path, body):
-        ids = [json.loads(line)["id"] for line in (body or b"").splitlines()[1::2]]
-        results = [{"status": 400, "error": "too spooky"} if key == "f4" else {"status": 201} for key in ids]
-        return 200, json.dumps({"items": [{"index": result} for result in results]}).encode()
 
-    def sync_to(transport) -> Sync:
-        forward = forward_to(SearchServer(transport, backoff=Backoff(retries=0)), str(tmp_path / "refused"))
-        return Sync.at(spark, str(tmp_path / "movies"), str(tmp_path / "state"), forward=forward)
+def test_the_cursor_moves_only_after_delivery_and_refusals_can_be_sent_again(spark, six_films, tmp_path):
+    def sync_to(answer_for) -> Sync:
+        def transport(method, path, body):
+            ids = [json.loads(line)["id"] for line in (body or b"").splitlines()[1::2]]
+            return 200, json.dumps({"items": [{"index": answer_for(key)} for key in ids]}).encode()
 
-    overloaded = sync_to(lambda method, path, body: (503 if body else 200, b""))
-    with pytest.raises(Exception, check=is_connection_error):
+        feed = ServerFeed(SearchServer(transport, backoff=Backoff(retries=0)), str(tmp_path / "refused"))
+        return Sync.under(spark, str(tmp_path), forward=feed)
+
+    overloaded = sync_to(lambda _: {"status": 429})
+    with pytest.raises(ServerUnavailable):
         overloaded.poll(six_films())
+    with pytest.raises(Exception, match="the index takes no documents", check=lambda e: not isinstance(e, OSError)):
+        sync_to(lambda _: {"status": 403, "error": "blocked"}).poll(six_films())
     assert overloaded.state.load() is None
 
-    sync_to(refusing_one).poll(six_films())
-    assert overloaded.state.load() is not None
-    assert_rows(spark.read.parquet(str(tmp_path / "refused")).select("id", "error"), [("f4", '"too spooky"')])
+    picky = sync_to(lambda key: {"status": 400, "error": "too spooky"} if key == "f4" else {"status": 201})
+    picky.poll(six_films())
+    assert picky.state.load() is not None
+    assert_rows(picky.forward.refused(spark), [("f4", 400, '"too spooky"')])
+
+    sync_to(lambda key: {"status": 201 if key == "f4" else 403}).resend(six_films(), picky.forward.refused(spark))
+    assert picky.forward.refused(spark).isEmpty()
 
 
 @pytest.fixture
@@ -149,7 +181,7 @@ def mirror(tmp_path):
             results.append({action: {"status": 200}})
         return 200, json.dumps({"items": results}).encode()
 
-    return forward_to(SearchServer(transport, connections=2), str(tmp_path / "refused")), folder
+    return ServerFeed(SearchServer(transport, connections=2), str(tmp_path / "refused")), folder
 
 
 def titles_in(folder) -> dict[str, str]:

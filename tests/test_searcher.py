@@ -1,11 +1,14 @@
 """A stored index gives the answers that searching the source tables gives."""
 
+from datetime import UTC, datetime
+
 import pytest
 
 from docloom.jobs.search_index import SearchIndex
 from docloom.jobs.searcher import Searcher
 from docloom.operators import joins
-from docloom.plans import index, search
+from docloom.plans import search
+from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import Dataset, assert_rows, day, rows_of
@@ -23,18 +26,30 @@ QUERIES = {
 
 @pytest.fixture(scope="module")
 def indexed(spark, tmp_path_factory) -> Dataset:
-    """Tables in which every film can be loaded, with their index beside them."""
+    """Tables in which every film can be loaded, with their index beside them.
+
+    The index is built from an older catalogue, in which a third of the films have other texts, ratings and people.
+    A sync and a repair then bring it up to date.
+    """
     tables = awkward_tables(3)
     films = [(*film[:4], day(1)) for film in tables["film_work"] if film[3] is None or abs(film[3]) < 100]
+    older = [("gone", *films[1][1:]), *((film[0], *films[n - (n % 3 == 0)][1:]) for n, film in enumerate(films))]
+    credits = [*tables["person_film_work"], *((films[0][0], *credit[1:]) for credit in tables["person_film_work"][:50])]
+    films[::3] = [(*film[:4], datetime(2200, 1, 1, tzinfo=UTC)) for film in films[::3]]
+    old = Dataset.write(tmp_path_factory.mktemp("old"), **tables | {"film_work": older, "person_film_work": credits})
     data = Dataset.write(tmp_path_factory.mktemp("loadable"), **tables | {"film_work": films})
-    index.search_index_build(spark, data.dir, f"{data.dir}/index")
+
+    stop_words = read_table(spark, data.dir, "stop_words")
+    sync = SearchIndex.build(read_catalog(spark, old.dir), stop_words, f"{data.dir}/index").sync
+    sync.poll(read_catalog(spark, data.dir))
+    sync.repair(read_catalog(spark, data.dir))
     return data
 
 
 @pytest.fixture(scope="module")
 def stored(spark, indexed) -> Searcher:
     stop_words = read_table(spark, indexed.dir, "stop_words")
-    return Searcher(SearchIndex.open(spark, f"{indexed.dir}/index"), stop_words)
+    return Searcher(SearchIndex.open(f"{indexed.dir}/index", stop_words))
 
 
 @pytest.fixture(scope="module")

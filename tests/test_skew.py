@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from docloom.operators.indexing import postings_of
 from docloom.operators.joins import fan_out, lookup
 from docloom.operators.ordered import SLICE, OrderedRows, count_before, max_before, next_row, previous_row
-from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
+from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, EXPANSION, estimated_bytes, fits_broadcast
+from docloom.scratch import materialize
 from tests.support import assert_rows, rows_of, settings_changed
 
 PARTITIONS = 16
@@ -32,26 +33,14 @@ def largest_share(rows: DataFrame, part) -> float:
 def test_lookup_equals_a_plain_join(spark, skewed, how, within_limit):
     table = spark.range(0, 100_000, 2).select(F.col("id").alias("key"), F.md5(F.bin("id")).alias("name"))
     limit = {"both": estimated_bytes(table), "rows": estimated_bytes(skewed), "neither": -1}[within_limit]
-    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: str(EXPANSION * limit)}):
         assert_rows(lookup(skewed, table, "key", how), rows_of(skewed.join(table, "key", how)))
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_sparse_lookup_equals_a_plain_join(spark, skewed, how):
-    table = spark.range(0, 5000, 25).select(F.col("id").alias("key"), (-F.col("id")).alias("name"))
-    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "400"}):
-        found = lookup(skewed, table, "key", how, sparse=True)
-    assert any("bloom-filter" in file for file in found.inputFiles())
-    assert_rows(found, rows_of(skewed.join(table, "key", how)))
-
-
-def test_a_sparse_lookup_keeps_most_unmatched_rows_where_they_are(spark, skewed):
-    rows = spark.range(200_000).withColumn("name", F.md5(F.bin("id")))
-    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: "4000"}):
-        found = lookup(rows, spark.range(0, 200_000, 100), "id", "left_anti", sparse=True)
-    by_partition = dict(found.groupBy(F.spark_partition_id()).count().collect())
-    assert sum(by_partition.values()) == 198_000
-    assert sum(n_rows for partition, n_rows in by_partition.items() if partition < PARTITIONS) < 2000
+def test_a_table_that_fits_the_limit_only_while_compressed_is_not_broadcast(spark):
+    table = materialize(spark.range(2000).withColumn("name", F.repeat(F.lit("a"), 100)), "repetitive")
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: str(4 * estimated_bytes(table))}):
+        assert not fits_broadcast(table)
 
 
 def test_fan_out_equals_a_plain_join(spark, skewed):

@@ -35,16 +35,30 @@ def test_a_batch_is_seen_only_once_it_is_committed(spark, tmp_path):
         table.append(spark.range(3).withColumn("extra", F.lit(1)))
 
 
-def test_folding_keeps_the_sum_and_a_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "FOLD_WIDTH", 2)
+def test_compaction_keeps_the_sum_and_a_repeated_batch_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_BATCHES", 2)
     table = BatchTable(spark, str(tmp_path), {"id": "bigint"}, lambda rows: rows.agg(F.sum("id").alias("id")))
     for number in sorted([*range(10), 2, 5]):
-        table.prepare(str(number))
+        table.withdraw(str(number))
+        table.compact_if_due()
         table.append(spark.range(number, number + 1), str(number))
     assert table.merged().first().id == sum(range(10))
     assert len(table.batches()) == 3
 
 
+def test_old_commit_records_can_go_but_not_all_of_them(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), {"id": "bigint"})
+    for number in range(2):
+        table.append(spark.range(number, number + 1))
+    *older, newest = sorted((tmp_path / "_commits").glob("*.json"))
+    for record in older:
+        record.unlink()
+    assert table.read().count() == 2
+    newest.unlink()
+    with pytest.raises(FileNotFoundError, match="no commit record"):
+        table.read()
+
+
 def test_a_failed_release_leaves_the_current_one(spark, tmp_path):
     publish(spark.range(1), str(tmp_path))
     with pytest.raises(KeyError), Releases(spark, str(tmp_path)).new() as folder:

@@ -3,16 +3,15 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from docloom.plans.streams import JOBS, open_job
+from docloom.plans.streams import JOBS, open_job, stream_edit_landing
 from docloom.sinks import batches
-from docloom.sources.tables import read_table
 from docloom.streaming.sync import ContinuousSync
 from tests.support import assert_rows, day, ids_of, rows_of, write_rows
 
 
 @pytest.mark.parametrize("name", JOBS)
 def test_small_batches_and_a_crash_give_the_result_of_one_batch(spark, datasets, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(batches, "FOLD_WIDTH", 2)
+    monkeypatch.setattr(batches, "MOST_BATCHES", 2)
     data, job, inbox = datasets("awkward-1"), JOBS[name], tmp_path / "inbox"
     rows = [tuple(row.values()) for row in data.rows(job.source)]
     for part in range(4):
@@ -48,9 +47,11 @@ def test_a_running_sync_picks_up_new_edits(spark, six_films, tmp_path):
     assert ids_of(job.result()) == ["f2", "f3", "f4", "f6"]
 
 
-def test_a_folder_takes_one_replay_only(spark, datasets, tmp_path):
-    data = datasets("empty")
-    job = open_job(JOBS["edit-rates"], spark, data.dir, str(tmp_path))
-    assert job.replay(read_table(spark, data.dir, job.source)).isEmpty()
-    with pytest.raises(FileExistsError):
-        job.replay(read_table(spark, data.dir, job.source))
+def test_a_query_resumes_its_own_folder_and_takes_up_added_files(spark, tmp_path):
+    def edit_ids() -> list[int]:
+        return sorted(row.edit_id for row in stream_edit_landing(spark, str(tmp_path), str(tmp_path / "job")).collect())
+
+    for edit_id in (1, 2):
+        edit = (edit_id, day(9), "film_work", "delete", "f1", *[None] * 6)
+        write_rows(tmp_path / f"catalog_edits.parquet/{edit_id}.parquet", "catalog_edits", [edit])
+        assert edit_ids() == edit_ids() == [*range(1, edit_id + 1)]

@@ -1,3 +1,5 @@
+import math
+from collections import defaultdict
 from dataclasses import replace
 from datetime import timedelta
 
@@ -8,10 +10,12 @@ from docloom.cursor import ORIGIN, Cursor
 from docloom.jobs.reindex import TargetGenerations
 from docloom.jobs.sync import Sync, keep_polling
 from docloom.model import DOCUMENT_TYPES
-from docloom.operators.films import FILMS, loadable_documents
+from docloom.operators.films import loadable_documents
 from docloom.plans import sync as plans
 from docloom.plans.sql import definition
 from docloom.sinks import batches
+from docloom.sinks.bulk_files import BulkExport
+from docloom.sinks.target import DocumentTarget
 from docloom.sources.tables import SchemaError
 from tests.six_films import IN_CHANGE_ORDER, SIX_FILMS
 from tests.support import Dataset, assert_rows, day, ids_of
@@ -79,6 +83,37 @@ def test_damaged_state_means_a_first_run_without_duplicates(six_films, restart,
     assert ids_of(restart().target.documents()) == DATED
 
 
+@pytest.mark.parametrize("state", ["damaged", "missing"])
+@pytest.mark.parametrize("limit", [2, None], ids=["one page", "changed source"])
+def test_unusable_state_costs_no_stored_document(spark, six_films, restart, tmp_path, state, limit):
+    stored = restart().poll(six_films()).documents.drop("batch_no").collect()
+    # A state file that was cut off, made up for the test.
+    (tmp_path / "state" / f"{2:012}.json").write_text("{")
+    sync = restart() if state == "damaged" else Sync.at(spark, str(tmp_path / "movies"), str(tmp_path / "no state"))
+    one_gone_one_rejected = [("f2", "Loud", None, 9.9e99, day(2)), *SIX_FILMS["film_work"][2:]]
+    assert sync.poll(six_films() if limit else six_films(film_work=one_gone_one_rejected), limit).batch_no == 2
+    assert_rows(sync.target.documents().drop("batch_no"), stored)
+
+
+def test_a_resend_works_off_the_quarantine_or_changes_nothing(six_films, restart, tmp_path):
+    def blocked(_):
+        raise PermissionError
+
+    loud = [(key, "Loud", None, 1e99, day(6)) for key in ("f7", "f8")]
+    restart(most_people=2).poll(six_films(film_work=[*SIX_FILMS["film_work"], *loud]))
+    edited = six_films(film_work=[*SIX_FILMS["film_work"], loud[0]])
+    with pytest.raises(PermissionError):
+        restart(forward=blocked).resend(edited)
+    assert ids_of(restart().target.quarantine()) == ["f1", "f7", "f8"]
+
+    restart().resend(edited)
+    files = files_under(tmp_path)
+    restart().resend(edited)
+    assert files_under(tmp_path) == files and restart().state.load() == Cursor(day(6))
+    restart().target.table.compact()
+    assert ids_of(restart().target.quarantine()) == ["f7"] and ids_of(restart().target.documents()) == DATED
+
+
 def test_a_failed_write_changes_neither_target_nor_cursor(six_films, restart):
     restart().poll(six_films(), until=day(2))
     with pytest.raises(Exception, match="disk on fire"):
@@ -119,8 +154,8 @@ def test_a_source_with_another_schema_is_refused(spark, six_films, tmp_path, col
         plans.backfill_movies(spark, str(tmp_path))
 
 
-def test_polling_waits_out_an_outage_and_folds_its_batches(spark, six_films, restart, monkeypatch):
-    monkeypatch.setattr(batches, "FOLD_WIDTH", 2)
+def test_polling_waits_out_an_outage_and_compacts_its_batches(spark, six_films, restart, monkeypatch):
+    monkeypatch.setattr(batches, "MOST_BATCHES", 2)
     catalog, waits = six_films(), []
 
     def poll(sync: Sync) -> None:
@@ -134,6 +169,18 @@ def test_polling_waits_out_an_outage_and_folds_its_batches(spark, six_films, res
     assert len(restart().target.table.batches()) == 2
 
 
+# The second error is made up, in the form in which Spark reports a file that was cut off.
+@pytest.mark.parametrize(("error", "n_waits"), [(ConnectionError(), 8), (RuntimeError("java.io.EOFException"), 0)])
+def test_a_single_poll_gives_up_and_only_outages_are_waited_out(spark, restart, error, n_waits):
+    def poll(_: Sync) -> None:
+        raise error
+
+    waits = []
+    with pytest.raises(type(error)):
+        keep_polling(spark, restart(), poll, n_polls=1, sleep=waits.append)
+    assert len(waits) == n_waits
+
+
 def test_a_repair_catches_up_with_what_the_cursor_misses(six_films, restart):
     restart().poll(six_films())
     edited = six_films(
@@ -147,16 +194,35 @@ def test_a_repair_catches_up_with_what_the_cursor_misses(six_films, restart):
 
 
 def test_readers_keep_the_old_target_until_a_rebuild_is_complete(spark, six_films, tmp_path):
-    generations = TargetGenerations(spark, str(tmp_path), FILMS, DOCUMENT_TYPES)
-    generations.rebuild(six_films())
+    generations = TargetGenerations(spark, str(tmp_path))
+    generations.rebuild(six_films(), DOCUMENT_TYPES)
     with pytest.raises(Exception, match="disk on fire"):
-        generations.rebuild(unreadable(six_films()))
+        generations.rebuild(unreadable(six_films()), DOCUMENT_TYPES)
     old = generations.live().target.documents()
-    new = generations.rebuild(six_films(film_work=SIX_FILMS["film_work"][1:2]))
+    new = generations.rebuild(six_films(film_work=SIX_FILMS["film_work"][1:2]), DOCUMENT_TYPES)
     assert ids_of(old) == DATED
     assert ids_of(new.target.documents()) == ["f2"] and new.state.load() == Cursor(day(2))
 
 
+def test_a_failed_reindex_leaves_readers_on_the_load_log(spark, datasets, tmp_path, monkeypatch):
+    data = datasets("awkward-1")
+    monkeypatch.setattr(plans, "apply_edits", lambda catalog, _: unreadable(catalog))
+    with pytest.raises(Exception, match="disk on fire"):
+        plans.full_reindex(spark, data.dir, str(tmp_path))
+    live = TargetGenerations(spark, str(tmp_path)).live().target.documents().select(*DOCUMENT_TYPES)
+    assert_rows(live, [[entry[field] for field in DOCUMENT_TYPES] for entry in data.rows("current_entries")])
+
+
+def test_a_reindexed_target_is_synced_compacted_and_exported_with_its_directors(spark, six_films, tmp_path):
+    plans.full_reindex(spark, Dataset.write(tmp_path / "data", **SIX_FILMS).dir, str(tmp_path / "targets"))
+    folder = TargetGenerations(spark, str(tmp_path / "targets")).releases.current()
+    Sync.under(spark, folder).poll(six_films(person=[("p3", "Bo Lim", day(6))]))
+    target, export = DocumentTarget(spark, f"{folder}/movies"), BulkExport(spark, str(tmp_path / "export"))
+    target.table.compact()
+    export.write(target.documents())
+    assert_rows(export.read().where("directors IS NOT NULL").select("id", "directors"), [("f1", [("p3", "Bo Lim")])])
+
+
 def documents_at(data: Dataset, time, name: str) -> list[dict]:
     return data.sql(
         f"WITH catalog_edits AS (FROM main.catalog_edits WHERE committed_at <= '{time}'), "
@@ -167,8 +233,7 @@ def documents_at(data: Dataset, time, name: str) -> list[dict]:
 
 def test_polling_sync_ledger(spark, data):
     cursor, target, expected = None, set(), []
-    for week in range(6):
-        time = plans.FIRST_POLL + timedelta(weeks=week)
+    for week, time in enumerate(plans.WEEKLY_POLLS):
         dated = documents_at(data, time, "dated_documents")
         due = {film["id"]: film["last_update_at"] for film in dated if film["last_update_at"] > (cursor or ORIGIN.at)}
         loaded = due.keys() & {film["id"] for film in documents_at(data, time, "loadable_documents")}
@@ -176,3 +241,28 @@ def test_polling_sync_ledger(spark, data):
         cursor, target = max(due.values(), default=cursor), target | loaded
         expected.append((week + 1, time, *counts, len(target), cursor))
     assert_rows(plans.polling_sync_ledger(spark, data.dir), expected)
+
+
+@pytest.mark.parametrize(("name", "percent"), [("awkward-1", 60), ("sf0.001", 99)])
+def test_look_back_sync(spark, datasets, name, percent):
+    data, lags = datasets(name), defaultdict(list)
+    edits = {edit["edit_id"]: edit for edit in data.rows("catalog_edits") if edit["updated_at"]}
+    for edit in edits.values():
+        lags[edit["entity"]].append(edit["committed_at"] - edit["updated_at"])
+    look_back = max(timedelta(), *(sorted(own)[math.ceil(len(own) * percent / 100) - 1] for own in lags.values()))
+
+    cursor, target, expected = ORIGIN.at, {}, []
+    for poll_no, time in enumerate(plans.WEEKLY_POLLS, 1):
+        bound = cursor - min(look_back, cursor - ORIGIN.at)
+        stamps = [edits.pop(key)["updated_at"] for key, edit in list(edits.items()) if edit["committed_at"] <= time]
+        late = [stamp > bound for stamp in stamps if stamp <= cursor]
+        due, loaded = (
+            [(film.pop("last_update_at"), film) for film in films if film["last_update_at"] > bound]
+            for films in (documents_at(data, time, "dated_documents"), documents_at(data, time, "loadable_documents"))
+        )
+        recovered = sum(stamp <= cursor and target.get(film["id"]) != film for stamp, film in loaded)
+        target |= {film["id"]: film for _, film in loaded}
+        cursor = max([cursor, *(stamp for stamp, _ in due)])
+        counts = (len(due), len(due) - len(loaded), len(late), sum(late), recovered, len(target))
+        expected.append((poll_no, time, look_back // timedelta(microseconds=1), *counts, cursor))
+    assert_rows(plans.look_back_sync(spark, data.dir, percent=percent), expected)
