@@ -15,11 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts
+from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts, unpacked
 from docloom.llm.corpus import whole_text
 from docloom.llm.shards import rolled
 from docloom.llm.tokenizer import ID_TYPE, DocumentEncoder, share_tokenizer
-from docloom.llm.words import Words
+from docloom.llm.words import key_hashes, word_keys
 from docloom.operators.sizing import spread
 
 # Words are hashed to terms of this many bits, which bounds the table of their weights at 4 MB.
@@ -28,13 +28,16 @@ TERM_BITS = 20
 # The usual constants of BM25: how fast repeats of a term saturate, and how much a document's length counts.
 K1, B = 1.2, 0.75
 
+# A term in more than this share of a shard's texts also has its postings as a full row, which adds up faster.
+DENSE_SHARE = 1 / 24
+
 SHARD_BYTES = 4 * 1024 * 1024
 
 # What a row counts for besides its text, which bounds the rows of a shard.
 ROW_BYTES = 256
 
 # A task packs several shards, so that it can reuse the ids of words.
-SHARDS_PER_TASK = 12
+SHARDS_PER_TASK = 48
 
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -43,11 +46,13 @@ PIECE_COLUMNS = (
 
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The term, the text and the frequency of each posting, ordered by term."""
-    words = Words.of(texts)
-    terms = (words.hashes() >> np.uint64(64 - TERM_BITS)).astype(np.int64)
-    occurrences = np.sort(terms[words.indices] << 32 | words.owners())
+    data, offsets = unpacked(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " "))
+    starts, ends = np.flatnonzero(np.diff(data > ord(" "), prepend=False)).reshape(-1, 2).T
+    owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
+    occurrences = np.sort(key_hashes(word_keys(data, starts, ends), TERM_BITS) << 32 | owners)
     firsts = run_starts(occurrences)
-    return occurrences[firsts] >> 32, occurrences[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(occurrences))
+    postings = occurrences[firsts]
+    return postings >> 32, postings & 0xFFFFFFFF, np.diff(firsts, append=len(occurrences))
 
 
 class IndexShard:
@@ -57,20 +62,25 @@ class IndexShard:
         terms, self._docs, frequencies = _postings(texts)
         damping = K1 * (1 - B + B * pc.binary_length(texts).to_numpy() / mean_bytes)
         self._weights = idf[terms] * frequencies * (K1 + 1) / (frequencies + damping[self._docs])
-        starts = run_starts(terms)
-        sizes = np.diff(starts, append=len(terms))
-        # A text's query is the posting lists of its terms, without those that list no other text.
-        shared = np.flatnonzero(np.repeat(sizes, sizes) > 1)
-        lists = np.repeat(np.arange(len(starts)), sizes)[shared]
-        lists = np.sort(self._docs[shared] << 32 | lists) & 0xFFFFFFFF
-        self._starts, self._sizes = starts[lists], sizes[lists]
-        self._queries = offsets_of(np.bincount(self._docs[shared], minlength=len(texts)))
+        self._starts = run_starts(terms)
+        self._sizes = np.diff(self._starts, append=len(terms))
+        lists = np.repeat(np.arange(len(self._starts)), self._sizes)
+
+        is_dense = self._sizes > DENSE_SHARE * len(texts)
+        self._rows, self._dense = np.cumsum(is_dense) - 1, np.zeros((is_dense.sum(), len(texts)), np.float32)
+        in_dense = is_dense[lists]
+        self._dense[self._rows[lists[in_dense]], self._docs[in_dense]] = self._weights[in_dense]
+
+        # A text's query is two runs of the lists that it shares with other texts: the sparse, then the dense ones.
+        queries = np.sort(((2 * self._docs + in_dense) << 32 | lists)[self._sizes[lists] > 1])
+        self._lists, self._runs = queries & 0xFFFFFFFF, np.searchsorted(queries >> 32, np.arange(2 * len(texts) + 1))
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
         """All unused texts, those that best match the seed's terms first. Ties go by position."""
-        query = slice(self._queries[seed], self._queries[seed + 1])
-        hits = positions_of(self._starts[query], self._sizes[query])
-        scores = np.bincount(self._docs[hits], self._weights[hits], len(is_unused))
+        sparse, dense = (self._lists[self._runs[run] : self._runs[run + 1]] for run in (2 * seed, 2 * seed + 1))
+        hits = positions_of(self._starts[sparse], self._sizes[sparse])
+        scores = self._dense.take(self._rows[dense], axis=0).sum(axis=0)
+        scores += np.bincount(self._docs[hits], self._weights[hits], len(is_unused))
         unused = np.flatnonzero(is_unused)
         yield from unused[np.argsort(-scores[unused], kind="stable")]
 

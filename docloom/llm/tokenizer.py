@@ -1,6 +1,8 @@
-"""Token ids from the ``tokenizers`` library, which is asked about each distinct word of a task only once."""
+"""Token ids from the ``tokenizers`` library, which a task asks about each distinct word about once."""
 
 import os
+import string
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,22 +11,30 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from docloom.llm.batches import offsets_of, packed, spans_within, unpacked
+from docloom.llm.batches import offsets_of, packed, positions_of, spans_within, unpacked
+from docloom.llm.words import KEY_BYTES, key_hashes, word_keys
 
 # How ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")
 
-# A task remembers the first words that it meets, among them all the frequent ones, up to this total size.
-REMEMBERED_BYTES = 8 * 1024 * 1024
+# A task's memory of words: a table of 2 ** SLOT_BITS rows of 32 bytes, and so many ids, after which it starts anew.
+SLOT_BITS = 21
+REMEMBERED_IDS = 1 << 23
 
-# New words are encoded together, so many bytes at a time, with a word between them that marks their ends.
-CALL_BYTES = 4096
-SEPARATOR = " ~"
+# Texts are looked up in runs of this size, whose arrays stay in the processor's cache.
+RUN_BYTES = 256 * 1024
 
 # The bytes that begin a character which is surely not whitespace. The four exceptions begin Unicode's spaces.
 BEGINS_SOLID = np.isin(np.arange(256), [*range(0x21, 0x7F), *set(range(0xC2, 0xF5)) - {0xC2, 0xE1, 0xE2, 0xE3}])
 
-_PROBE = "It's  a test:\n\n of the 12 345 (cuts),   déjà vu !\tIn the end "
+# After a letter, each of these signs begins a new token.
+SIGNS = b'.,;:!?)"#$%&*'
+IS_SIGN, IS_LETTER = (np.isin(np.arange(256), list(own)) for own in (SIGNS, string.ascii_letters.encode()))
+
+# The Latin, Greek and Cyrillic letters, none of which Unicode composes with another.
+LETTERS = [char for char in map(chr, range(0x530)) if char.isalpha()]
+
+_PROBE = "It's  a test:\n\n of the 12 345 (cuts),   déjà vu !\tIn the end, ΟΔΟΣ camelCase. "
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -35,65 +45,91 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(tokenizer)
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that something solid follows. Returns the words, and each text's offset in them."""
-    data, offsets = unpacked(texts)
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words meet: between texts, before a space that something solid follows, and between letter and sign."""
     is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[spaces[BEGINS_SOLID[data[spaces + 1]]]] = True
+    places = np.flatnonzero(data[1:-1] <= max(SIGNS))
+    before, at, after = (data[shift:].take(places) for shift in range(3))
+    is_cut[1:][places] = ((at == ord(" ")) & BEGINS_SOLID.take(after)) | (IS_SIGN.take(at) & IS_LETTER.take(before))
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    return packed(data, cuts), np.searchsorted(cuts, offsets)
+    return np.flatnonzero(is_cut)
 
 
 class DocumentEncoder:
     """Gives the ids that the tokenizer gives for a whole text without special tokens, followed by ``end_id``.
 
-    Byte-level and word-end tokenizers never form a token across the start of a word, so the ids of words can be
+    Byte-level and word-end tokenizers never form a token across the edge of a word, so the ids of words can be
     remembered and put together. A tokenizer for which that fails on a probe text is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._end_id = tokenizer, end_id
-        self._separator = self._ids(SEPARATOR.encode())
-        self._words = self._word_ids = pa.array([], pa.binary())
-        self._splits_words = np.array_equal(self._by_words(pa.array([_PROBE]))[0], self._ids(_PROBE.encode()))
+        letters = [char for char in LETTERS if len(self._prepared(f"a{char}a")) == 1]
+        self._plain_word = f"^ ?(?:{'|'.join(letters)})+$"
+        self._spelling = {ord(char): "".join(self._prepared(char)) for char in [" ", *letters]}
+        self._forget()
+        probe = _PROBE + " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._splits_words = [self._by_words(pa.array([probe]))[0].tolist()] == self._in_full([probe])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the non-null ``texts``, and each text's offset in them."""
-        ids, offsets = self._by_words(texts) if self._splits_words else unpacked(self._singly(texts), ID_TYPE)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
-
-    def _singly(self, texts: pa.Array) -> pa.Array:
-        return pa.array([self._ids(text).tobytes() for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
-
-    def _together(self, words: pa.Array) -> pa.Array:
-        ids = self._ids(SEPARATOR.encode().join([*words.to_numpy(zero_copy_only=False), b""]))
-        ends = np.flatnonzero(np.isin(ids, self._separator))
-        if len(self._separator) != 1 or len(ends) != len(words):
-            return self._singly(words)
-        return packed(np.delete(ids, ends), np.concatenate([[0], ends - np.arange(len(ends))]))
-
-    def _new_word_ids(self, words: pa.Array) -> pa.Array:
-        """A word without its own space, such as the first of a text, could fuse with a separator before it."""
-        is_spaced = pc.starts_with(words, " ")
-        spaced = words.filter(is_spaced)
-        calls = spans_within(pc.binary_length(spaced).to_numpy(), CALL_BYTES)
-        parts = [self._singly(words.filter(pc.invert(is_spaced))), *(self._together(spaced[a:b]) for a, b in calls)]
-        return pa.concat_arrays(parts).take(pc.sort_indices(pc.sort_indices(is_spaced)))
+        """The ids of some non-null texts, and each text's offset in them."""
+        runs = (texts[start:end] for start, end in spans_within(pc.binary_length(texts).to_numpy(), RUN_BYTES))
+        ids, lengths = map(np.concatenate, zip(*map(self._by_words if self._splits_words else self._by_texts, runs)))
+        return np.insert(ids, np.cumsum(lengths), self._end_id), offsets_of(lengths + 1)
+
+    def _forget(self) -> None:
+        """A row of the table holds the last word that hashed to it, and where that word's ids lie in the pool."""
+        self._table = np.zeros((1 << SLOT_BITS, KEY_BYTES // 8 + 1), np.uint64)
+        self._pool, self._n_pooled = np.empty(REMEMBERED_IDS, ID_TYPE), 1
+
+    def _prepared(self, text: str) -> list[str]:
+        """What the tokenizer's model gets to see of a text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
+
+    def _in_full(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _by_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = self._in_full(texts.to_pylist())
+        return np.fromiter(chain.from_iterable(lists), ID_TYPE), np.fromiter(map(len, lists), np.int64)
+
+    def _by_model(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of letters alone are prepared letter by letter, which saves more than half of the library's time."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for word in "\n".join(words.to_numpy(zero_copy_only=False)).translate(self._spelling).splitlines():
+            ids += [token.id for token in tokenize(word)]
+            ends.append(len(ids))
+        return np.array(ids, ID_TYPE), np.diff(ends)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Add the ids of distinct words to the pool. Returns where each word's are, as ``start << 32 | length``."""
+        is_plain = pc.match_substring_regex(words, self._plain_word).to_numpy(zero_copy_only=False)
+        places = np.empty(len(words), np.int64)
+        for chosen, encode in ((is_plain, self._by_model), (~is_plain, self._by_texts)):
+            ids, lengths = encode(words.filter(chosen))
+            start, self._n_pooled = self._n_pooled, self._n_pooled + len(ids)
+            if self._n_pooled > len(self._pool):
+                self._pool = np.resize(self._pool, self._n_pooled)
+            self._pool[start : self._n_pooled] = ids
+            places[chosen] = (start + offsets_of(lengths)[:-1]) << 32 | lengths
+        return places
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words, first_words = _cut_into_words(texts)
-        n_known = len(self._words)
-        encoded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._new_word_ids(encoded.dictionary[n_known:])])
-        ends = offsets_of(pc.binary_length(encoded.dictionary).to_numpy())[1:]
-        n_kept = np.searchsorted(ends, REMEMBERED_BYTES)
-        self._words, self._word_ids = encoded.dictionary[:n_kept], word_ids[:n_kept]
-        ids, offsets = unpacked(word_ids.take(encoded.indices[n_known:]), ID_TYPE)
-        return ids, offsets[first_words]
+        if self._n_pooled >= REMEMBERED_IDS:
+            self._forget()
+        data, offsets = unpacked(texts)
+        cuts = _cuts(data, offsets)
+        keys = word_keys(data, cuts[:-1], cuts[1:])
+        slots = key_hashes(keys, SLOT_BITS)
+        *found, places = self._table.take(slots, axis=0).T
+        is_known = [np.diff(cuts) < KEY_BYTES, places > 0, *(own == other for own, other in zip(keys.T, found))]
+        new, places = np.flatnonzero(~np.logical_and.reduce(is_known)), places.astype(np.int64)
+        words = packed(data, cuts).take(new).dictionary_encode()
+        places[new] = self._learn(words.dictionary.cast(pa.string()))[words.indices]
+        self._table[slots[new]] = np.column_stack([keys[new], places[new].view(np.uint64)])
+        lengths = places & 0xFFFFFFFF
+        ids = self._pool.take(positions_of(places >> 32, lengths))
+        return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, offsets)])

@@ -12,6 +12,10 @@ from docloom.llm.batches import offsets_of, sums_by_list
 # 2^64 divided by the golden ratio: an odd multiplier that spreads a hash over all bits.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+# A key holds so many bytes of a word. Row ``n`` of the fills has the bytes from ``n`` on set.
+KEY_BYTES = 24
+KEY_FILLS = np.triu(np.full((KEY_BYTES + 1, KEY_BYTES), 0xFF, np.uint8)).view(np.uint64)
+
 
 @dataclass(frozen=True)
 class Words:
@@ -58,3 +62,21 @@ def ngram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         combined *= MULTIPLIER
         combined += hashes[shift : shift + len(combined)]
     return combined
+
+
+def word_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each word's first ``KEY_BYTES`` as a row of 64-bit numbers, filled up with a byte that UTF-8 never uses."""
+    padded = np.concatenate([data, np.zeros(KEY_BYTES, np.uint8)])
+    windows = np.ndarray(len(data) + 1, f"V{KEY_BYTES}", padded, strides=1)
+    keys = windows[starts].view(np.uint64).reshape(-1, KEY_BYTES // 8)
+    keys |= KEY_FILLS.take(ends - starts, axis=0, mode="clip")
+    return keys
+
+
+def key_hashes(keys: np.ndarray, n_bits: int) -> np.ndarray:
+    hashes = np.zeros(len(keys), np.uint64)
+    for column in keys.T:
+        hashes ^= hashes >> np.uint64(29)
+        hashes += column
+        hashes *= MULTIPLIER
+    return (hashes >> np.uint64(64 - n_bits)).view(np.int64)

@@ -15,15 +15,17 @@ from docloom.llm.tokenizer import DocumentEncoder
 from tests.llm.corpora import ODD_ROWS, data_dir, documents, plain_ids, prose, sql_rows, tokenizer_path
 from tests.support import assert_rows, rows_of
 
-FRAGMENTS = [*"    \n\t\r\x0b\x1c\x85\xa0 　́'~.1éΣİя中🙂", "'s", "the", "Word", " ~", "<|endoftext|>"]
+FRAGMENTS = [*"    \n\t\r\x0b\x1c\x85\xa0 　́'~.1éΣİя中🙂\x00ßͺ", "'s", "the", "Wordy" * 2, "!#", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
 def test_remembered_words_give_the_ids_of_whole_texts(name, monkeypatch):
-    monkeypatch.setattr(tokenizer, "REMEMBERED_BYTES", 2000)
-    monkeypatch.setattr(tokenizer, "CALL_BYTES", 30)
+    monkeypatch.setattr(tokenizer, "REMEMBERED_IDS", 3000)
+    monkeypatch.setattr(tokenizer, "RUN_BYTES", 500)
+    monkeypatch.setattr(tokenizer, "SLOT_BITS", 8)
     generator, encoder = random.Random(1), DocumentEncoder(Tokenizer.from_file(tokenizer_path(name)), 7)
     texts = ["", "", *("".join(generator.choices(FRAGMENTS, k=generator.randrange(25))) for _ in range(3000))]
+    texts += [" ".join(f"{letter} x{letter}{letter}." for letter in tokenizer.LETTERS), "\x00" * 24]
     parts = [pa.array(texts)[start:end] for start, end in ((0, 2), (2, 1000), (1000, None))]
     assert [ids for part in parts for ids in packed(*encoder.encode(part)).to_pylist()] == plain_ids(name, texts, 7)
 
