@@ -23,13 +23,16 @@ N_FEATURES = 1 << 16
 # This share of a domain's word distribution is that of all domains, so that no single word rules a domain out.
 POOLED_SHARE = 0.1
 
+# Evidence is kept as whole numbers in this unit, so that the order of a sum cannot change a result.
+UNIT = 1_000_000
+
 
 def _features(rows: DataFrame, *kept: Column | str) -> DataFrame:
-    """A row per word with its ``feature``, and at least one per text; the feature is null where there is no word."""
+    """A row per word with its ``pos`` and ``feature``, and at least one per text; without a word it has no feature."""
     spaced = whole_text()
     for space in WHITESPACE.replace(" ", ""):
         spaced = F.replace(spaced, F.lit(space), F.lit(" "))
-    words = rows.select(*kept, F.explode(F.split(spaced, " ")).alias("word"))
+    words = rows.select(*kept, F.posexplode(F.split(spaced, " ")).alias("pos", "word"))
     return words.withColumn("feature", F.when(F.col("word") != "", F.pmod(F.xxhash64("word"), F.lit(N_FEATURES))))
 
 
@@ -57,18 +60,24 @@ class DomainClassifier:
         priors = tuple(total / sum(totals) if any(totals) else 1 / len(domains) for total in totals)
         pooled = sum(map(F.col, names))
         ratios = (F.col(name) / pooled / prior if prior else F.lit(0.0) for name, prior in zip(names, priors))
-        evidence = (F.log(POOLED_SHARE + (1 - POOLED_SHARE) * ratio).alias(f"e{d}") for d, ratio in enumerate(ratios))
+        smoothed = (F.log(POOLED_SHARE + (1 - POOLED_SHARE) * ratio) for ratio in ratios)
+        evidence = ((UNIT * value).cast("bigint").alias(f"e{d}") for d, value in enumerate(smoothed))
         return cls(tuple(domains), priors, counts.select("feature", *evidence))
 
     def predict(self, docs: DataFrame) -> DataFrame:
         """``(key, n_tokens, posteriors)`` for each row. Its words are summed where it lies, before any shuffle.
 
         Words are far from independent, so their evidence is taken to grow with the root of their number only.
+        The repeats of a row within a task are summed as one, because a task that runs again would number them anew.
         """
-        rows = spread(docs).select(F.monotonically_increasing_id().alias("row"), row_key().alias("key"), "text")
-        words = _features(rows, "row", "key.*").join(F.broadcast(self.evidence), "feature", "left")
-        sums = (F.zeroifnull(F.sum(f"e{d}")).alias(f"e{d}") for d in range(len(self.domains)))
-        summed = words.groupBy("row", "doc_id", "text_hash").agg(F.count("feature").alias("n_tokens"), *sums)
+        rows = spread(docs).select(F.spark_partition_id().alias("task"), row_key().alias("key"), "text")
+        words = _features(rows, "task", "key.*").join(F.broadcast(self.evidence), "feature", "left")
+        n_rows = F.count_if(F.col("pos") == 0).cast("int")
+        summed = words.groupBy("task", "doc_id", "text_hash").agg(
+            F.array_repeat((F.count("feature") / n_rows).cast("bigint"), n_rows).alias("repeats"),
+            *((F.zeroifnull(F.sum(f"e{d}")) / n_rows / UNIT).alias(f"e{d}") for d in range(len(self.domains))),
+        )
+        summed = summed.withColumn("n_tokens", F.explode("repeats"))
         damping = F.sqrt(F.greatest("n_tokens", F.lit(1)))
         logits = [F.col(f"e{d}") / damping + (math.log(p) if p else -math.inf) for d, p in enumerate(self.priors)]
         odds = F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits")))

@@ -25,7 +25,7 @@ MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 
 # No transducer edits, and no detector matches, a text without one of these. Such texts skip the work per row.
-_CLEAR_NAMES = "|".join(name for name in DIGITS if name not in AMBIGUOUS_NAMES)
+_CLEAR_NAMES = "|".join(name for name in [*DIGITS, "plus"] if name not in AMBIGUOUS_NAMES)
 CUES = rf"[0-9@(\[{{<]|[^\x00-\x7fÀ-ÿ]| AT |(?i: (?:{DOT_NAMES}) |\b(?:{_CLEAR_NAMES})\b)"
 
 SPANS_TYPE = pa.list_(
