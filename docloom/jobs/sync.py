@@ -87,6 +87,8 @@ class Sync:
             return None
         self.target.table.create()
         cursor = self.state.load() or ORIGIN
+        # The last poll may have died between saving its cursor and sealing its batch.
+        self.target.table.seal(unless=cursor.to_state())
         bound = cursor.earlier_by(look_back) if look_back else cursor
         keys = due_keys(self.nesting, catalog.tables_and_copies(), bound, limit)
         if keys is not None and keys.isEmpty():

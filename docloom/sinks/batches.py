@@ -141,10 +141,10 @@ class BatchTable:
         if (batches := self._without(token)) != self.batches():
             self._commit(batches)
 
-    def seal(self) -> None:
-        """Record that the last batch is final. It loses its token, so that nothing can take it for a failed one."""
+    def seal(self, unless: str | None = None) -> None:
+        """Make the last batch final, ``unless`` it has that token. It loses its own, and so cannot be replaced."""
         batches = self.batches()
-        if batches and batches[-1].token is not None:
+        if batches and batches[-1].token not in (None, unless):
             self._commit([*batches[:-1], replace(batches[-1], token=None)])
 
     def compact(self, n_spared: int = 0) -> None:

@@ -2,7 +2,7 @@ from dataclasses import replace
 
 import pytest
 
-from docloom.operators import nesting
+from docloom.operators import joins, nesting
 from docloom.operators.films import FILMS, PEOPLE, build_documents
 from docloom.operators.nesting import ListField, nest
 from docloom.sources.catalog import read_catalog
@@ -38,8 +38,11 @@ def test_a_list_over_all_roles_holds_each_member_once(six_films):
     )
 
 
-@pytest.mark.parametrize("share", [0, float("inf")], ids=["all links", "their links"])
-def test_chosen_documents_are_built_whole(spark, data, monkeypatch, share):
+@pytest.mark.parametrize(
+    ("share", "n_pushed"), [(0, 0), (float("inf"), 0), (0, 2000)], ids=["all links", "their links", "listed keys"]
+)
+def test_chosen_documents_are_built_whole(spark, data, monkeypatch, share, n_pushed):
+    monkeypatch.setattr(joins, "PUSHED_KEYS", n_pushed)
     monkeypatch.setattr(nesting, "SELECTIVE_SHARE", share)
     chosen = data.rows("film_documents")[::7]
     keys = spark.createDataFrame([("no such film",), *((film["id"],) for film in chosen)], "id string")
