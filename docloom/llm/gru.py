@@ -29,15 +29,20 @@ SCORED_AT_ONCE = 8192
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.99, 1e-6
 
 
-def _softmax(weights: np.ndarray, bias: np.ndarray, states: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each target's log probability, and the derivative of its negative by the logits, as outputs x rows."""
-    logits, chosen = weights @ states.T + bias, (targets, np.arange(len(targets)))
+def _softmax(logits: np.ndarray, bias: np.ndarray, targets: np.ndarray, derive: bool) -> np.ndarray:
+    """Each target's log probability, from ``logits`` of outputs x rows, which are overwritten.
+
+    With ``derive`` they become the derivative of the negative log probability by themselves.
+    """
+    chosen = np.arange(len(targets)) + len(targets) * targets.astype(np.intp)
+    logits += bias
     logits -= logits.max(axis=0)
-    errors = np.exp(logits)
-    totals = errors.sum(axis=0)
-    errors /= totals
-    errors[chosen] -= 1
-    return logits[chosen] - np.log(totals), errors
+    log_p = logits.take(chosen)
+    totals = np.exp(logits, out=logits).sum(axis=0)
+    if derive:
+        logits *= 1 / totals
+        logits.reshape(-1)[chosen] -= 1
+    return log_p - np.log(totals)
 
 
 @dataclass(frozen=True)
@@ -99,14 +104,14 @@ class Gru:
         """The targets' log probabilities. Given a ``gradient`` to fill in, also the loss's derivative by the states."""
         w, sizes = self.weights, np.diff(self.class_bounds)
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[targets]
-        log_p, errors = _softmax(w["class"], w["class_bias"], states, classes)
+        errors = w["class"] @ states.T
+        log_p = _softmax(errors, w["class_bias"], classes, gradient is not None)
         order, ends = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes, minlength=len(sizes)))
         grouped, d_grouped = states.take(order, axis=0), np.zeros_like(states)
         for c in np.flatnonzero((np.diff(ends) > 0) & (sizes > 1)):
             rows, own = slice(ends[c], ends[c + 1]), slice(self.class_bounds[c], self.class_bounds[c + 1])
-            places = targets[order[rows]] - own.start
-            within, misses = _softmax(w["symbol"][own], w["symbol_bias"][own], grouped[rows], places)
-            log_p[order[rows]] += within
+            misses, places = w["symbol"][own] @ grouped[rows].T, targets[order[rows]] - own.start
+            log_p[order[rows]] += _softmax(misses, w["symbol_bias"][own], places, gradient is not None)
             if gradient is not None:
                 gradient["symbol"][own], gradient["symbol_bias"][own, 0] = misses @ grouped[rows], misses.sum(axis=1)
                 d_grouped[rows] = misses.T @ w["symbol"][own]

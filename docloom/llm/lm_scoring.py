@@ -47,7 +47,7 @@ SHARD_SYMBOLS = 1_000_000
 MOST_SHARDS = 8192
 
 # The bytes of symbols that a task holds at once.
-CHUNK_BYTES = 4 * 1024 * 1024
+CHUNK_BYTES = 10 * 1024 * 1024
 
 ENCODED_COLUMNS = (
     "n_tokens bigint, n_known bigint, log_counts double, log_symbol_counts double, symbols binary, tail array<bigint>"
@@ -65,7 +65,7 @@ def _spellings(words: pa.Array) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text", CHUNK_BYTES):
+    for piece in pieces(batches, "text"):
         words = Words.of(piece["text"]).terminated()
         counts = np.bincount(words.indices, minlength=len(words.distinct))
         columns = {"word": words.hashes().view(np.int64), "spelling": _spellings(words.distinct), "n": counts}
