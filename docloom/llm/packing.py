@@ -37,7 +37,7 @@ SHARD_BYTES = 4 * 1024 * 1024
 ROW_BYTES = 256
 
 # A task packs several shards, so that it can reuse the ids of words.
-SHARDS_PER_TASK = 48
+SHARDS_PER_TASK = 8
 
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"

@@ -18,8 +18,8 @@ from docloom.llm.words import KEY_BYTES, key_hashes, word_keys
 ID_TYPE = np.dtype("<u4")
 
 # A task's memory of words: a table of 2 ** SLOT_BITS rows of 32 bytes, and so many ids, after which it starts anew.
-SLOT_BITS = 21
-REMEMBERED_IDS = 1 << 23
+SLOT_BITS = 20
+REMEMBERED_IDS = 1 << 22
 
 # Texts are looked up in runs of this size, whose arrays stay in the processor's cache.
 RUN_BYTES = 256 * 1024
