@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from docloom.llm.batches import histogram, offsets_of, run_starts, with_text_columns
+from docloom.llm.batches import histogram, offsets_of, run_starts, sums_by_list, with_text_columns
 from docloom.llm.components import least_reachable
 from docloom.llm.corpus import kept_rows, row_key, settled, whole_text
 from docloom.llm.rtree import spanning_links
@@ -39,6 +39,10 @@ LEAST_COUNTERS, MOST_COUNTERS = 1 << 16, 1 << 22
 # A set offers this much more of its rare shingles than it must, and may then ignore as many that others share.
 MARGIN = Fraction(1, 3)
 
+# A shingle is common if its counter exceeds the average by this much. The holders of such shingles are not
+# counted, so those of no shingle that could fill a task ever meet in one.
+COMMON_EXCESS = 200
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -85,33 +89,34 @@ class Similarity:
 
 
 def _signatures(rows: DataFrame, similarity: Similarity) -> DataFrame:
-    """``rows`` stored with a ``node`` number, and with their set's size, ``digest`` and ``rarest`` for their text."""
+    """``rows`` stored with a ``node`` number, and with their set's size, ``digest`` and ``rarest`` for their text.
+
+    The last ``n_common`` of the rarest are common all the same.
+    """
     n_counters = min(max(estimated_bytes(rows) // BYTES_PER_COUNTER, LEAST_COUNTERS), MOST_COUNTERS)
 
     def counters_of(texts: pa.Array) -> np.ndarray:
         return (np.concatenate(similarity.sets_of(texts)) % np.uint64(n_counters)).view(np.int64)
 
     counts = histogram(rows, "text", counters_of, n_counters)
-    frequencies = rows.sparkSession.sparkContext.broadcast(counts.clip(max=2**31 - 1).astype(np.int32))
+    counts = counts.clip(max=2**31 - 1, out=counts).astype(np.int32)
+    frequencies, common_from = rows.sparkSession.sparkContext.broadcast(counts), counts.mean() + COMMON_EXCESS
 
     def sign(texts: pa.Array) -> pa.StructArray:
         sets = similarity.sets_of(texts)
+        rarest = pa.array([similarity.rarest(own, frequencies.value) for own in sets], pa.list_(pa.int64()))
+        counters = rarest.values.to_numpy().view(np.uint64) % np.uint64(n_counters)
         columns = {
             "n_shingles": pa.array(map(len, sets), pa.int64()),
             "n_spare": pa.array([similarity.n_spare(len(own)) for own in sets], pa.int32()),
             "digest": pa.array([xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary()),
-            "rarest": pa.array([similarity.rarest(own, frequencies.value) for own in sets], pa.list_(pa.int64())),
+            "rarest": rarest,
+            "n_common": sums_by_list(frequencies.value[counters] > common_from, rarest.offsets.to_numpy()),
         }
         return pa.record_batch(columns).to_struct_array()
 
-    signed = with_text_columns(rows, sign, "n_shingles bigint, n_spare int, digest binary, rarest array<bigint>")
-    return numbered(signed.drop("text"))
-
-
-def _shared(holders: DataFrame, summary: Column) -> DataFrame:
-    """Those of ``(shingle, node)`` whose shingle has several holders, with a ``summary`` of these."""
-    shingles = holders.groupBy("shingle").agg(summary, (F.count("*") > 1).alias("is_shared"))
-    return lookup(holders, materialize(shingles.where("is_shared").drop("is_shared"), "shared-shingles"), "shingle")
+    schema = "n_shingles bigint, n_spare int, digest binary, rarest array<bigint>, n_common bigint"
+    return numbered(with_text_columns(rows, sign, schema).drop("text"))
 
 
 def _cells(nodes: DataFrame) -> DataFrame:
@@ -121,11 +126,18 @@ def _cells(nodes: DataFrame) -> DataFrame:
     chance, and still leaves every similar pair its rarest common shingle. A node with none left is in no cell, and
     its text is not read again. The shingles of near copies mostly have the same least holder, so cells are few.
     """
-    holders = nodes.select("node", "n_spare", F.explode("rarest").alias("shingle"))
-    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n_holders"), "shingle"))
-    ranked = _shared(holders, F.count("*").alias("n_holders")).withColumn("place", place)
-    telling = materialize(ranked.where(F.col("place") > F.col("n_spare")).select("shingle", "node"), "holders")
-    return materialize(_shared(telling, F.min("node").alias("cell")).select("cell", "node").distinct(), "cells")
+    nodes = nodes.withColumn("n_rare", F.size("rarest") - F.col("n_common"))
+    holders = nodes.select("node", "n_spare", "n_rare", F.posexplode("rarest").alias("pos", "shingle"))
+    is_rare, columns = F.col("pos") < F.col("n_rare"), ("shingle", "node", "n_spare")
+    rare = holders.where(is_rare).select(*columns, F.count("*").over(Window.partitionBy("shingle")).alias("n_holders"))
+    shared = rare.where(F.col("n_holders") > 1).union(holders.where(~is_rare).select(*columns, F.lit(None)))
+
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc_nulls_first("n_holders"), "shingle"))
+    telling = shared.withColumn("place", place).where(F.col("place") > F.col("n_spare"))
+    telling = materialize(telling.select("shingle", "node"), "holders")
+    cells = telling.groupBy("shingle").agg(F.min("node").alias("cell"), F.max("node").alias("last"))
+    cells = materialize(cells.where(F.col("cell") < F.col("last")).drop("last"), "shingle-cells")
+    return materialize(lookup(telling, cells, "shingle").select("cell", "node").distinct(), "cells")
 
 
 def _block(n_blocks: Column | str) -> Column:

@@ -4,7 +4,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from docloom.llm import queries
+from docloom.llm import jaccard, queries
 from docloom.llm.batches import offsets_of
 from docloom.llm.definitions import SIMILAR_TEXTS_SQL
 from docloom.llm.jaccard import drop_similar_texts, find_similar_texts
@@ -55,8 +55,9 @@ def test_the_query_equals_its_definition(spark):
     assert_rows(queries.similar_texts(spark, data_dir()), sql_rows(SIMILAR_TEXTS_SQL, data_dir()))
 
 
-def test_groups_equal_those_of_all_pairs_when_large_cells_are_cut(spark, as_if_huge):
+def test_groups_equal_those_of_all_pairs_when_large_cells_are_cut(spark, as_if_huge, monkeypatch):
     """Around one text lie close copies, which link, and distant ones, which link only with a twin of their own."""
+    monkeypatch.setattr(jaccard, "COMMON_EXCESS", 40)
     base, passage, counting = prose(1, 100), prose(2, 60), [f"w{n}" for n in range(12)]
     distant = [edited(base, seed, 2) for seed in range(100, 160)]
     texts = [
