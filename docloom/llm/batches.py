@@ -88,24 +88,26 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], pa.StructAr
 def histogram(rows: DataFrame, column: str, bins_of: Callable[[pa.Array], np.ndarray], n_bins: int) -> np.ndarray:
     """How often each bin is named by ``bins_of``, over all values of ``column``. Each task counts on its own first."""
 
+    def compact(start: int, counts: np.ndarray) -> pa.RecordBatch:
+        counts = counts.astype(np.min_scalar_type(counts.max()))
+        return pa.record_batch({"start": [start], "dtype": [counts.dtype.str], "counts": [counts.tobytes()]})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_bins, np.int64)
         for piece in pieces(batches, column):
             np.add.at(counts, bins_of(piece[column]), 1)
         for start in range(0, n_bins, SLICE_ENTRIES):
-            part = counts[start : start + SLICE_ENTRIES]
-            if part.any():
-                part = part.astype(np.min_scalar_type(part.max()))
-                yield pa.record_batch({"start": [start], "dtype": [part.dtype.str], "counts": [part.tobytes()]})
+            if (part := counts[start : start + SLICE_ENTRIES]).any():
+                yield compact(start, part)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
         for row in (row for batch in batches for row in batch.to_pylist()):
             total += np.frombuffer(row["counts"], row["dtype"]).astype(np.int64)
-        yield pa.record_batch({"start": [row["start"]], "counts": [total.tobytes()]})
+        yield compact(row["start"], total)
 
-    parts = rows.select(column).coalesce(MOST_SKETCHES).mapInArrow(count, "start bigint, dtype string, counts binary")
-    totals = np.zeros(n_bins, np.int64)
-    for start, counts in parts.groupBy("start").applyInArrow(add, "start bigint, counts binary").collect():
-        totals[start : start + SLICE_ENTRIES] = np.frombuffer(counts, np.int64)
+    schema, totals = "start bigint, dtype string, counts binary", np.zeros(n_bins, np.int64)
+    parts = rows.select(column).coalesce(MOST_SKETCHES).mapInArrow(count, schema)
+    for start, dtype, counts in parts.groupBy("start").applyInArrow(add, schema).collect():
+        totals[start : start + SLICE_ENTRIES] = np.frombuffer(counts, dtype)
     return totals
