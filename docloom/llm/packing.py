@@ -2,6 +2,9 @@
 
 The inverted index is sharded by document: each shard indexes, searches and packs its own share of the corpus,
 with term weights from all of it. The texts are shuffled once, and no document can be claimed by two tasks.
+
+Shards are topical: runs of the corpus in the order of terms that weighted MinHash draws from each text. So the
+chance that two texts meet depends on the terms that they share, and does not vanish as the corpus grows.
 """
 
 import math
@@ -15,9 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts, unpacked
+from docloom.llm.batches import (
+    histogram,
+    offsets_of,
+    packed,
+    pieces,
+    positions_of,
+    run_starts,
+    unpacked,
+    with_text_columns,
+)
 from docloom.llm.corpus import whole_text
-from docloom.llm.shards import rolled
+from docloom.llm.shards import KeyRanges, rolled
 from docloom.llm.tokenizer import ID_TYPE, DocumentEncoder, share_tokenizer
 from docloom.llm.words import key_hashes, word_keys
 from docloom.operators.sizing import spread
@@ -36,8 +48,9 @@ SHARD_BYTES = 4 * 1024 * 1024
 # What a row counts for besides its text, which bounds the rows of a shard.
 ROW_BYTES = 256
 
-# A task packs several shards, so that it can reuse the ids of words.
-SHARDS_PER_TASK = 8
+# A row's place in the corpus has so many bits of each drawn term, and then of a salt that spreads a frequent topic
+# or a group of copies over many shards. Together they fit the 53 bits of a double.
+DRAW_BITS, SALT_BITS = (TERM_BITS, 12), 20
 
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -55,6 +68,39 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return postings >> 32, postings & 0xFFFFFFFF, np.diff(firsts, append=len(occurrences))
 
 
+def topic_keys(texts: pa.Array, waits: np.ndarray) -> np.ndarray:
+    """The terms that win each text's races, as one number. ``waits`` has each term's time in each race."""
+    terms, owners, frequencies = _postings(texts)
+    saturation, keys = (1 + K1 / frequencies).astype(np.float32), np.zeros(len(texts), np.int64)
+    for times, n_bits in zip(waits, DRAW_BITS, strict=True):
+        # Positive floats order like their bits, so the least entry has the least time and names its term.
+        entries = (times[terms] * saturation).view(np.int32).astype(np.int64) << TERM_BITS | terms
+        winners = np.full(len(texts), np.iinfo(np.int64).max)
+        np.minimum.at(winners, owners, entries)
+        keys = keys << n_bits | winners & ((1 << n_bits) - 1)
+    return keys
+
+
+def _by_topic(texts: DataFrame, weights: np.ndarray, n_shards: int) -> DataFrame:
+    """``(shard, doc_id, text)`` in topical order, with one ``shard`` number for each task's range of it.
+
+    Terms are drawn in proportion to their ``weights``. Both the tasks and the index shards that each of them packs
+    in turn grow with the root of ``n_shards``.
+    """
+    times = np.random.default_rng(0).standard_exponential((len(DRAW_BITS), len(weights)), np.float32)
+    waits = np.divide(times, weights, out=np.full_like(times, np.inf), where=weights > 0)
+    shared = texts.sparkSession.sparkContext.broadcast(waits)
+
+    def draw(piece: pa.Array) -> pa.StructArray:
+        return pa.StructArray.from_arrays([topic_keys(piece, shared.value)], ["topic"])
+
+    drawn = with_text_columns(texts.withColumn("row_hash", F.xxhash64("doc_id", "text")), draw, "topic bigint")
+    placed = drawn.withColumn("place", F.shiftleft("topic", SALT_BITS) + F.pmod("row_hash", F.lit(1 << SALT_BITS)))
+    n_tasks = min(n_shards, math.ceil(2 * math.sqrt(n_shards)))
+    ranges = KeyRanges.of(placed, "place", ROW_BYTES + F.octet_length("text"), n_tasks, drawn_by="row_hash")
+    return ranges.sort(placed.select("place", "doc_id", "text"), "doc_id", "text").drop("place")
+
+
 class IndexShard:
     """A BM25 index of some texts, each of which can be the query. Lengths are measured in bytes."""
 
@@ -120,10 +166,11 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     n_docs, n_bytes = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_holders = histogram(spread(texts), "text", lambda piece: _postings(piece)[0], 1 << TERM_BITS)
-    idf = spark.sparkContext.broadcast(np.log1p((n_docs - n_holders + 0.5) / (n_holders + 0.5)).astype(np.float32))
-    mean_bytes = max(n_bytes, 1) / max(n_docs, 1)
+    weights = np.log1p((n_docs - n_holders + 0.5) / (n_holders + 0.5)).astype(np.float32)
+    idf, mean_bytes = spark.sparkContext.broadcast(weights), max(n_bytes, 1) / max(n_docs, 1)
 
     def pack(shard: pa.RecordBatch, encoder: DocumentEncoder, first_sequence: int) -> pa.RecordBatch:
+        shard = shard.sort_by("doc_id")
         ids, offsets = encoder.encode(shard["text"])
         n_tokens, index = np.diff(offsets), IndexShard(shard["text"], idf.value, mean_bytes)
         doc, start, length = np.array(list(fill_windows(index, n_tokens, window))).T.copy()
@@ -142,18 +189,15 @@ def pack_documents(
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = DocumentEncoder(tokenizer.value, end_id)
         rows = (row for piece in pieces(batches, "text") for row in piece.to_pylist())
-        for number, shard in groupby(rows, itemgetter("shard")):
+        for number, in_range in groupby(rows, itemgetter("shard")):
             sequence = number << 32
-            # Repeats of one row all hash to one shard, which is then packed in parts.
-            for _, part in rolled(shard, lambda row: ROW_BYTES + len(row["text"]), 2 * shard_bytes):
-                yield (result := pack(pa.RecordBatch.from_pylist(list(part)), encoder, sequence))
+            for _, shard in rolled(in_range, lambda row: ROW_BYTES + len(row["text"]), shard_bytes):
+                yield (result := pack(pa.RecordBatch.from_pylist(list(shard)), encoder, sequence))
                 sequence = result["sequence_id"][-1].as_py() + 1
 
     n_shards = max(math.ceil((n_bytes + ROW_BYTES * n_docs) / shard_bytes), 1)
-    n_tasks = max(math.ceil(n_shards / SHARDS_PER_TASK), min(n_shards, spark.sparkContext.defaultParallelism))
-    sharded = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_shards)).cast("int"))
-    shards = sharded.repartitionById(n_tasks, "shard").sortWithinPartitions("shard", "doc_id", "text")
-    return shards.mapInArrow(pack_shards, PIECE_COLUMNS)
+    # A term that only one text holds leads to no neighbour.
+    return _by_topic(texts, weights * (n_holders > 1), n_shards).mapInArrow(pack_shards, PIECE_COLUMNS)
 
 
 def assemble_sequences(packed_pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
