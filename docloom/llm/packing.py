@@ -18,16 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import (
-    histogram,
-    offsets_of,
-    packed,
-    pieces,
-    positions_of,
-    run_starts,
-    unpacked,
-    with_text_columns,
-)
+from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts, unpacked
 from docloom.llm.corpus import whole_text
 from docloom.llm.shards import KeyRanges, rolled
 from docloom.llm.tokenizer import ID_TYPE, DocumentEncoder, share_tokenizer
@@ -91,10 +82,12 @@ def _by_topic(texts: DataFrame, weights: np.ndarray, n_shards: int) -> DataFrame
     waits = np.divide(times, weights, out=np.full_like(times, np.inf), where=weights > 0)
     shared = texts.sparkSession.sparkContext.broadcast(waits)
 
-    def draw(piece: pa.Array) -> pa.StructArray:
-        return pa.StructArray.from_arrays([topic_keys(piece, shared.value)], ["topic"])
+    @F.arrow_udf("bigint")
+    def topic_of(batch: pa.Array) -> pa.Array:
+        parts = pieces([pa.record_batch({"text": batch})], "text")
+        return pa.array(np.concatenate([topic_keys(piece["text"], shared.value) for piece in parts]))
 
-    drawn = with_text_columns(texts.withColumn("row_hash", F.xxhash64("doc_id", "text")), draw, "topic bigint")
+    drawn = texts.withColumns({"topic": topic_of("text"), "row_hash": F.xxhash64("doc_id", "text")})
     placed = drawn.withColumn("place", F.shiftleft("topic", SALT_BITS) + F.pmod("row_hash", F.lit(1 << SALT_BITS)))
     n_tasks = min(n_shards, math.ceil(2 * math.sqrt(n_shards)))
     ranges = KeyRanges.of(placed, "place", ROW_BYTES + F.octet_length("text"), n_tasks, drawn_by="row_hash")
