@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts, unpacked
 from docloom.llm.corpus import whole_text
-from docloom.llm.shards import KeyRanges, rolled
+from docloom.llm.shards import KEYS_PER_SHARD, KeyRanges, rolled
 from docloom.llm.tokenizer import ID_TYPE, DocumentEncoder, share_tokenizer
 from docloom.llm.words import key_hashes, word_keys
 from docloom.operators.sizing import spread
@@ -72,26 +72,29 @@ def topic_keys(texts: pa.Array, waits: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _by_topic(texts: DataFrame, weights: np.ndarray, n_shards: int) -> DataFrame:
-    """``(shard, doc_id, text)`` in topical order, with one ``shard`` number for each task's range of it.
+def _by_topic(texts: DataFrame, weights: np.ndarray, n_bytes: int, shard_bytes: int) -> DataFrame:
+    """``(doc_id, text, shard)`` in topical order, with one ``shard`` number for each task's range of it.
 
     Terms are drawn in proportion to their ``weights``. Both the tasks and the index shards that each of them packs
-    in turn grow with the root of ``n_shards``.
+    in turn grow with the root of the corpus's ``n_bytes``.
     """
     times = np.random.default_rng(0).standard_exponential((len(DRAW_BITS), len(weights)), np.float32)
     waits = np.divide(times, weights, out=np.full_like(times, np.inf), where=weights > 0)
     shared = texts.sparkSession.sparkContext.broadcast(waits)
 
-    @F.arrow_udf("bigint")
-    def topic_of(batch: pa.Array) -> pa.Array:
-        parts = pieces([pa.record_batch({"text": batch})], "text")
-        return pa.array(np.concatenate([topic_keys(piece["text"], shared.value) for piece in parts]))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            salts = piece["row_hash"].to_numpy() >> (64 - SALT_BITS) & ((1 << SALT_BITS) - 1)
+            places = topic_keys(piece["text"], shared.value) << SALT_BITS | salts
+            yield piece.drop_columns("row_hash").append_column("place", pa.array(places))
 
-    drawn = texts.withColumns({"topic": topic_of("text"), "row_hash": F.xxhash64("doc_id", "text")})
-    placed = drawn.withColumn("place", F.shiftleft("topic", SALT_BITS) + F.pmod("row_hash", F.lit(1 << SALT_BITS)))
+    n_shards = max(math.ceil(n_bytes / shard_bytes), 1)
     n_tasks = min(n_shards, math.ceil(2 * math.sqrt(n_shards)))
-    ranges = KeyRanges.of(placed, "place", ROW_BYTES + F.octet_length("text"), n_tasks, drawn_by="row_hash")
-    return ranges.sort(placed.select("place", "doc_id", "text"), "doc_id", "text").drop("place")
+    step = max(math.ceil(n_bytes / (n_tasks * KEYS_PER_SHARD)), 1)
+    rows, placed = texts.withColumn("row_hash", F.xxhash64("doc_id", "text")), f"{texts.schema.toDDL()}, place bigint"
+    sample = rows.where(F.pmod("row_hash", F.lit(step)) < ROW_BYTES + F.octet_length("text"))
+    ranges = KeyRanges.from_sample(sample.mapInArrow(place, placed), "place", n_tasks)
+    return ranges.sort(rows.mapInArrow(place, placed), "doc_id", "text").drop("place")
 
 
 class IndexShard:
@@ -188,9 +191,9 @@ def pack_documents(
                 yield (result := pack(pa.RecordBatch.from_pylist(list(shard)), encoder, sequence))
                 sequence = result["sequence_id"][-1].as_py() + 1
 
-    n_shards = max(math.ceil((n_bytes + ROW_BYTES * n_docs) / shard_bytes), 1)
     # A term that only one text holds leads to no neighbour.
-    return _by_topic(texts, weights * (n_holders > 1), n_shards).mapInArrow(pack_shards, PIECE_COLUMNS)
+    ordered = _by_topic(texts, weights * (n_holders > 1), n_bytes + ROW_BYTES * n_docs, shard_bytes)
+    return ordered.mapInArrow(pack_shards, PIECE_COLUMNS)
 
 
 def assemble_sequences(packed_pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:

@@ -40,18 +40,20 @@ class KeyRanges:
     bounds: list[float]
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: str, size: Column, n_shards: int | None = None, drawn_by: str | None = None
-    ) -> "KeyRanges":
+    def of(cls, rows: DataFrame, key: str, size: Column, n_shards: int | None = None) -> "KeyRanges":
         """Sample keys by their hash, each in proportion to its row's ``size``.
 
         By default there are as many shards as each has megabytes: 32 for a gigabyte, and 10,000 for 100 terabytes.
-        If the column ``drawn_by`` is hashed instead, a costly key is computed for the sampled rows only.
         """
         total = rows.agg(F.sum(size)).first()[0] or 1
         n_shards = n_shards or math.ceil(math.sqrt(total / 1e6))
         step = math.ceil(total / (n_shards * KEYS_PER_SHARD))
-        sampled = rows.where(F.pmod(F.xxhash64(drawn_by or key), F.lit(step)) < size).select(F.col(key).cast("double"))
+        return cls.from_sample(rows.where(F.pmod(F.xxhash64(key), F.lit(step)) < size), key, n_shards)
+
+    @classmethod
+    def from_sample(cls, sample: DataFrame, key: str, n_shards: int) -> "KeyRanges":
+        """Ranges with equal shares of a ``sample`` that has about ``KEYS_PER_SHARD`` distinct keys for each."""
+        sampled = sample.select(F.col(key).cast("double"))
         keys = sorted(value for (value,) in sampled.dropna().distinct().collect()) if n_shards > 1 else []
         return cls(key, sorted({keys[len(keys) * shard // n_shards] for shard in range(1, n_shards) if keys}))
 
