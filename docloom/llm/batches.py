@@ -1,12 +1,13 @@
 """Arrow batches inside tasks: cutting them down to a bounded size, and passing arrays in and out without copies."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,22 @@ PIECE_BYTES = 2 * 1024 * 1024
 # A summed vector is shuffled in slices of this many entries, so that many tasks share the adding.
 SLICE_ENTRIES = 1 << 16
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs inside the block hand Python about a piece at a time. No row or value is cut.
+
+    Buffers of that size are reused on both sides, whereas each larger one is fetched from the system anew.
+    """
+    before = spark.conf.get(BATCH_BYTES_SETTING)
+    spark.conf.set(BATCH_BYTES_SETTING, str(PIECE_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(BATCH_BYTES_SETTING, before)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive lists starts, and where the last one ends."""

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from docloom.llm.batches import offsets_of, positions_of, sums_by_list
+from docloom.llm.batches import offsets_of, sums_by_list
 
 Weights = dict[str, np.ndarray]
 
@@ -28,21 +28,32 @@ SCORED_AT_ONCE = 8192
 # The decay of Adam's two averages, and the least divisor of its step.
 MOMENTUM, SMOOTHING, EPSILON = 0.9, 0.99, 1e-6
 
+# Within this distance of 0, logits neither overflow nor vanish in single precision, and need no shift.
+SAFE_LOGIT = 60
 
-def _softmax(logits: np.ndarray, bias: np.ndarray, targets: np.ndarray, derive: bool) -> np.ndarray:
-    """Each target's log probability, from ``logits`` of outputs x rows, which are overwritten.
 
-    With ``derive`` they become the derivative of the negative log probability by themselves.
+def _softmax(layer: np.ndarray, states: np.ndarray, targets: np.ndarray, derive: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Each target's log probability under a ``layer`` of outputs x inputs, given its row of ``states``.
+
+    With ``derive``, the second result is the derivative of the negative log probability by the logits.
     """
-    chosen = np.arange(len(targets)) + len(targets) * targets.astype(np.intp)
-    logits += bias
-    logits -= logits.max(axis=0)
+    logits, chosen = layer @ states.T, np.arange(len(targets)) + len(targets) * targets
+    if logits.max() > SAFE_LOGIT or logits[0].min() < -SAFE_LOGIT:
+        logits -= logits.max(axis=0)
     log_p = logits.take(chosen)
-    totals = np.exp(logits, out=logits).sum(axis=0)
+    totals = np.ones(len(layer), layer.dtype) @ np.exp(logits, out=logits)
     if derive:
         logits *= 1 / totals
         logits.reshape(-1)[chosen] -= 1
-    return log_p - np.log(totals)
+    return log_p - np.log(totals), logits
+
+
+def _sigmoid_in_place(values: np.ndarray) -> np.ndarray:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+    return values
 
 
 @dataclass(frozen=True)
@@ -85,72 +96,98 @@ class Gru:
         weights = {name: part.reshape(value.shape) for (name, value), part in zip(self.weights.items(), parts)}
         return Gru(weights, self.class_bounds, self.end_symbol)
 
-    def _unroll(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, list]:
-        """For ``inputs`` of steps x lanes: a row per input of the states after them, the last state, and a trace."""
+    def _unroll(self, inputs: np.ndarray, state: np.ndarray, trace: list | None = None) -> tuple:
+        """For ``inputs`` of steps x lanes: a row per input of the states after them, and the last state.
+
+        Each row ends with a 1, which the output biases multiply. A ``trace`` is given what backpropagation needs.
+        """
         w, hidden = self.weights, len(state)
-        states, trace = np.empty((*inputs.shape, hidden), state.dtype), []
+        states = np.ones((*inputs.shape, hidden + 1), state.dtype)
         for step, symbols in enumerate(inputs):
-            continues = (symbols != self.end_symbol).astype(state.dtype)
-            embedded, previous = w["embedding"].take(symbols, axis=0), state * continues
-            driven, fed = w["input"] @ embedded.T + w["gate_bias"], w["state"] @ previous
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[:-hidden] + fed[:-hidden]))
-            candidate = np.tanh(driven[-hidden:] + gates[hidden:] * fed[-hidden:])
-            state = candidate + gates[:hidden] * (previous - candidate)
-            states[step] = state.T
-            trace.append((embedded, continues, previous, gates[:hidden], gates[hidden:], fed[-hidden:], candidate))
-        return states.reshape(-1, hidden), state, trace
+            ended, previous = np.flatnonzero(symbols == self.end_symbol), state.copy()
+            previous[:, ended] = 0
+            embedded = w["embedding"].take(symbols, axis=0)
+            driven, fed = w["input"] @ embedded.T, w["state"] @ previous
+            driven += w["gate_bias"]
+            gates, candidate = driven[:-hidden], driven[-hidden:]
+            gates += fed[:-hidden]
+            update, reset = _sigmoid_in_place(gates)[:hidden], gates[hidden:]
+            gated = reset * fed[-hidden:]
+            candidate += gated
+            retained = previous - np.tanh(candidate, out=candidate)
+            retained *= update
+            state = candidate + retained
+            states[step, :, :-1] = state.T
+            if trace is not None:
+                trace.append((embedded, ended, previous, update, reset, gated, candidate, retained))
+        return states.reshape(-1, hidden + 1), state
 
     def _predict(self, states: np.ndarray, targets: np.ndarray, gradient: Weights | None = None) -> tuple:
         """The targets' log probabilities. Given a ``gradient`` to fill in, also the loss's derivative by the states."""
-        w, sizes = self.weights, np.diff(self.class_bounds)
-        classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[targets]
-        errors = w["class"] @ states.T
-        log_p = _softmax(errors, w["class_bias"], classes, gradient is not None)
-        order, ends = np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes, minlength=len(sizes)))
-        grouped, d_grouped = states.take(order, axis=0), np.zeros_like(states)
+        w, sizes, derive = self.weights, np.diff(self.class_bounds), gradient is not None
+        class_layer, symbol_layer = (np.hstack([w[name], w[f"{name}_bias"]]) for name in ("class", "symbol"))
+        classes = np.repeat(np.arange(len(sizes)), sizes).take(targets)
+        log_p, errors = _softmax(class_layer, states, classes, derive)
+
+        order = np.argsort(classes.astype(np.min_scalar_type(len(sizes))), kind="stable")
+        ends = offsets_of(np.bincount(classes, minlength=len(sizes)))
+        grouped, places = states.take(order, axis=0), (targets - self.class_bounds.take(classes)).take(order)
+        log_within, d_layer = np.zeros_like(log_p), np.zeros_like(symbol_layer)
+        d_grouped = np.zeros_like(states[:, :-1]) if derive else None
         for c in np.flatnonzero((np.diff(ends) > 0) & (sizes > 1)):
             rows, own = slice(ends[c], ends[c + 1]), slice(self.class_bounds[c], self.class_bounds[c + 1])
-            misses, places = w["symbol"][own] @ grouped[rows].T, targets[order[rows]] - own.start
-            log_p[order[rows]] += _softmax(misses, w["symbol_bias"][own], places, gradient is not None)
-            if gradient is not None:
-                gradient["symbol"][own], gradient["symbol_bias"][own, 0] = misses @ grouped[rows], misses.sum(axis=1)
-                d_grouped[rows] = misses.T @ w["symbol"][own]
-        if gradient is None:
+            log_within[rows], misses = _softmax(symbol_layer[own], grouped[rows], places[rows], derive)
+            if derive:
+                np.matmul(misses, grouped[rows], out=d_layer[own])
+                np.matmul(misses.T, w["symbol"][own], out=d_grouped[rows])
+        ungrouped = np.empty_like(order)
+        ungrouped[order] = np.arange(len(order))
+        log_p += log_within.take(ungrouped)
+        if not derive:
             return log_p, None
-        gradient["class"][:], gradient["class_bias"][:, 0] = errors @ states, errors.sum(axis=1)
-        places = np.empty_like(order)
-        places[order] = np.arange(len(order))
-        return log_p, errors.T @ w["class"] + d_grouped.take(places, axis=0)
+        for name, values in (("class", errors @ states), ("symbol", d_layer)):
+            gradient[name][:], gradient[f"{name}_bias"][:] = values[:, :-1], values[:, -1:]
+        return log_p, errors.T @ w["class"] + d_grouped.take(ungrouped, axis=0)
 
     def backpropagate(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray) -> tuple:
         """For one window: the summed negative log-likelihood, its gradient as a vector, and the last state."""
-        w, vector = self.weights, np.zeros_like(self.vector())
+        w, vector, trace = self.weights, np.zeros_like(self.vector()), []
         gradient = self.with_vector(vector).weights
-        states, last_state, trace = self._unroll(inputs, state)
+        states, last_state = self._unroll(inputs, state, trace)
         log_p, d_states = self._predict(states, targets.ravel(), gradient)
         d_states, d_state = d_states.reshape(*inputs.shape, -1), np.zeros_like(state)
         d_embedded = np.empty((len(state), *inputs.shape), state.dtype)
-        for step, (embedded, continues, previous, update, reset, fed, candidate) in reversed(list(enumerate(trace))):
-            d_state = d_state + d_states[step].T
-            d_new = d_state * (1 - update)
-            d_candidate = d_new * (1 - candidate * candidate)
+        # The derivative by what the input drives, and then, with its last third gated, by what the state feeds.
+        d_sums, lane_ones = np.tile(d_state, (3, 1)), np.ones(inputs.shape[1], state.dtype)
+        d_update, d_reset, d_candidate = np.split(d_sums, 3)
+        for step in reversed(range(len(inputs))):
+            embedded, ended, previous, update, reset, gated, candidate, retained = trace.pop()
+            d_state += d_states[step].T
+            d_kept = d_state * update
+            d_new = d_state - d_kept
+            np.multiply(d_new, retained, out=d_update)
+            np.multiply(d_new, 1 - candidate * candidate, out=d_candidate)
             d_gated = d_candidate * reset
-            d_gates = [d_new * update * (previous - candidate), d_gated * fed * (1 - reset)]
-            d_driven, d_fed = np.concatenate([*d_gates, d_candidate]), np.concatenate([*d_gates, d_gated])
-            gradient["input"] += d_driven @ embedded
-            gradient["state"] += d_fed @ previous.T
-            gradient["gate_bias"][:, 0] += d_driven.sum(axis=1)
-            d_embedded[:, step] = w["input"].T @ d_driven
-            d_state = (d_state * update + w["state"].T @ d_fed) * continues
+            np.multiply(d_candidate - d_gated, gated, out=d_reset)
+            gradient["input"] += d_sums @ embedded
+            gradient["gate_bias"][:, 0] += d_sums @ lane_ones
+            d_embedded[:, step] = w["input"].T @ d_sums
+            d_candidate[:] = d_gated
+            gradient["state"] += d_sums @ previous.T
+            d_state = d_kept + w["state"].T @ d_sums
+            d_state[:, ended] = 0
+        symbols = inputs.ravel().astype(np.intp)
         for unit, values in enumerate(d_embedded):
-            gradient["embedding"][:, unit] = np.bincount(inputs.ravel(), values.ravel(), len(w["embedding"]))
+            gradient["embedding"][:, unit] = np.bincount(symbols, values.ravel(), len(w["embedding"]))
         return -log_p.sum(dtype=np.float64), vector, last_state
 
     def _lanes(self, stream: np.ndarray, n_lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Inputs, targets and first state for a stream that is cut into lanes. It wraps round to fill the last."""
-        inputs, shape = np.concatenate([[self.end_symbol], stream[:-1]]), (n_lanes, -(-len(stream) // n_lanes))
-        state = np.zeros((self.weights["state"].shape[1], n_lanes), self.weights["state"].dtype)
-        return np.resize(inputs, shape).T.copy(), np.resize(stream, shape).T.copy(), state
+        inputs, shape = np.insert(stream[:-1], 0, self.end_symbol), (n_lanes, -(-len(stream) // n_lanes))
+        return np.resize(inputs, shape).T.copy(), np.resize(stream, shape).T.copy(), self._cleared(n_lanes)
+
+    def _cleared(self, n_lanes: int) -> np.ndarray:
+        return np.zeros((self.weights["state"].shape[1], n_lanes), self.weights["state"].dtype)
 
     def trained(self, stream: np.ndarray, rates: tuple[float, float]) -> "Gru":
         """The model after a pass of Adam over documents in a row, with a step size going from rate to rate."""
@@ -172,17 +209,19 @@ class Gru:
         """The natural logarithm of each document's probability. Each lies whole in the lane that was emptiest."""
         lengths = np.diff(offsets)
         n_lanes = min(len(symbols) // lengths.max(), MOST_LANES)
-        filled, places = [(0, lane) for lane in range(n_lanes)], np.empty((len(lengths), 2), np.int64)
+        filled, places = [(0, lane) for lane in range(n_lanes)], [None] * len(lengths)
         for doc in np.argsort(-lengths, kind="stable"):
-            places[doc] = heapq.heapreplace(filled, (filled[0][0] + int(lengths[doc]), filled[0][1]))
-        n_steps = max(filled)[0]
-        positions = positions_of(places[:, 1] * n_steps + places[:, 0], lengths)
-        stream = np.full(n_lanes * n_steps, self.end_symbol, symbols.dtype)
-        stream[positions] = symbols
-        inputs, targets, state = self._lanes(stream, n_lanes)
-        log_p, window = np.empty(inputs.shape, state.dtype), SCORED_AT_ONCE // n_lanes
+            start, lane = filled[0]
+            end = start + int(lengths[doc])
+            places[doc] = lane, slice(start, end)
+            heapq.heapreplace(filled, (end, lane))
+        n_steps, window, state = max(filled)[0], SCORED_AT_ONCE // n_lanes, self._cleared(n_lanes)
+        lanes = np.full((n_lanes, 1 + n_steps), self.end_symbol, symbols.dtype)
+        inputs, targets, log_p = lanes[:, :-1], lanes[:, 1:], np.empty((n_lanes, n_steps), state.dtype)
+        for place, own in zip(places, np.split(symbols, offsets[1:-1])):
+            targets[place] = own
         for start in range(0, n_steps, window):
             steps = slice(start, start + window)
-            states, state, _ = self._unroll(inputs[steps], state)
-            log_p[steps] = self._predict(states, targets[steps].ravel())[0].reshape(-1, n_lanes)
-        return sums_by_list(log_p.T.ravel()[positions], offsets, np.float64)
+            states, state = self._unroll(inputs[:, steps].T.copy(), state)
+            log_p[:, steps] = self._predict(states, targets[:, steps].T.ravel())[0].reshape(-1, n_lanes).T
+        return np.array([log_p[place].sum(dtype=np.float64) for place in places])

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import packed, pieces, sums_by_list, unpacked
+from docloom.llm.batches import packed, pieces, small_batches, sums_by_list, unpacked
 from docloom.llm.corpus import settled, whole_text
 from docloom.llm.gru import Gru
 from docloom.llm.shards import rolled
@@ -215,4 +215,5 @@ def score_documents(docs: DataFrame, held_out: Column, hidden: int = 16, head_wo
         (F.shiftrightunsigned(F.xxhash64("doc_id", whole_text()), 11) / 2**53).alias("draw"),
         whole_text().alias("text"),
     )
-    return settled(docs.sparkSession, "scores", lambda: _score(spread(texts), hidden, head_words))
+    with small_batches(docs.sparkSession):
+        return settled(docs.sparkSession, "scores", lambda: _score(spread(texts), hidden, head_words))

@@ -54,6 +54,15 @@ def test_lanes_and_windows_give_the_likelihood_of_each_whole_document(model, mon
     np.testing.assert_allclose(found, [stepwise_log_likelihood(model, doc) for doc in docs])
 
 
+@pytest.mark.parametrize("shift", [-900, 900])
+def test_logits_far_from_zero_give_the_same_likelihood(model, shift):
+    symbols = np.array([*range(END + 1, N_SYMBOLS), END])
+    expected = stepwise_log_likelihood(model, symbols)
+    for name in ("class_bias", "symbol_bias"):
+        model.weights[name] += shift
+    np.testing.assert_allclose(model.log_likelihoods(symbols, offsets_of([len(symbols)])), [expected])
+
+
 def test_training_learns_what_only_the_state_can_know():
     """Each document ends with the symbol that it began with, three symbols earlier."""
     docs = [[first, 0, 0, first, END] for first in np.random.default_rng(4).integers(1, 3, size=8000)]
