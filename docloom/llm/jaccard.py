@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from docloom.llm.batches import histogram, offsets_of, run_starts, sums_by_list, with_text_columns
+from docloom.llm.batches import histogram, offsets_of, run_starts, small_batches, sums_by_list, with_text_columns
 from docloom.llm.components import least_reachable
 from docloom.llm.corpus import kept_rows, row_key, settled, whole_text
 from docloom.llm.rtree import spanning_links
@@ -227,7 +227,8 @@ def find_similar_texts(
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     similarity = Similarity(shingle_words, Fraction(threshold).limit_denominator(1_000_000))
-    return settled(docs.sparkSession, "similar-texts", lambda: _join(docs, similarity, block_shingles))
+    with small_batches(docs.sparkSession):
+        return settled(docs.sparkSession, "similar-texts", lambda: _join(docs, similarity, block_shingles))
 
 
 def drop_similar_texts(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
