@@ -1,29 +1,34 @@
 """Training sequences in which each document is followed by those that are most like it, as BM25 ranks them.
 
-The inverted index is sharded by document: each shard indexes, searches and packs its own share of the corpus,
-with term weights from all of it. The texts are shuffled once, and no document can be claimed by two tasks.
+The inverted index is sharded by document, with term weights from the whole corpus. Seeds are searched in waves of
+bounded size. Every shard scores all its open documents for every seed of a wave, the hits are merged, and the seeds
+take their best in turn. A seed whose hits were taken by others searches again, so none settles for a worse match.
+The search is exact, and its cost grows with the square of the corpus.
 
-Shards are topical: runs of the corpus in the order of terms that weighted MinHash draws from each text. So the
-chance that two texts meet depends on the terms that they share, and does not vanish as the corpus grows.
+A shard supplies seeds until it has less than a window left, which is its last sequence. For the sake of those,
+shards are topical: runs of the corpus in the order of terms that weighted MinHash draws from each text.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import chain, groupby
+from functools import reduce
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts, unpacked
+from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions_of, run_starts, small_batches, unpacked
 from docloom.llm.corpus import whole_text
 from docloom.llm.shards import KEYS_PER_SHARD, KeyRanges, rolled
 from docloom.llm.tokenizer import ID_TYPE, DocumentEncoder, share_tokenizer
 from docloom.llm.words import key_hashes, word_keys
-from docloom.operators.sizing import spread
+from docloom.operators.sizing import broadcast_if_small, spread
+from docloom.scratch import materialize
 
 # Words are hashed to terms of this many bits, which bounds the table of their weights at 4 MB.
 TERM_BITS = 20
@@ -43,6 +48,18 @@ ROW_BYTES = 256
 # or a group of copies over many shards. Together they fit the 53 bits of a double.
 DRAW_BITS, SALT_BITS = (TERM_BITS, 12), 20
 
+# A wave has at most so many seeds, and so many hits for all of them. Neither limits what a seed can reach.
+WAVE_SEEDS, WAVE_HITS = 1 << 13, 1 << 19
+
+# So many seeds are scored at a time, and the hits of so many tasks are merged in one place.
+QUERY_BATCH, MERGED_TASKS = 128, 8
+
+# Across shards, weights count in whole steps of this size, so that the order of a sum cannot change a ranking.
+WEIGHT_STEP = 2.0**-10
+
+# A piece of a ``row``, of which ``left`` tokens had no place before it.
+CUT_COLUMNS = ["row", "left", "length", "sequence_id", "offset"]
+
 PIECE_COLUMNS = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
@@ -105,7 +122,7 @@ class IndexShard:
         damping = K1 * (1 - B + B * pc.binary_length(texts).to_numpy() / mean_bytes)
         self._weights = idf[terms] * frequencies * (K1 + 1) / (frequencies + damping[self._docs])
         self._starts = run_starts(terms)
-        self._sizes = np.diff(self._starts, append=len(terms))
+        self._terms, self._sizes = terms[self._starts], np.diff(self._starts, append=len(terms))
         lists = np.repeat(np.arange(len(self._starts)), self._sizes)
 
         is_dense = self._sizes > DENSE_SHARE * len(texts)
@@ -126,6 +143,29 @@ class IndexShard:
         unused = np.flatnonzero(is_unused)
         yield from unused[np.argsort(-scores[unused], kind="stable")]
 
+    def scores(self, terms: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """The score of every text for queries from anywhere, given as lists of distinct terms, a batch at a time."""
+        n_dense, n_texts = self._dense.shape
+        weights, dense = (np.ceil(own.astype(np.float32) / WEIGHT_STEP) for own in (self._weights, self._dense))
+        # Single precision is faster, and adds whole numbers exactly up to 2^24.
+        exact = np.float32 if np.bincount(self._docs, weights, 1).max() < 1 << 24 else np.float64
+        weights, dense, list_of = weights.astype(exact), dense.astype(exact), np.full(1 << TERM_BITS, -1, np.int32)
+        list_of[self._terms] = np.arange(len(self._terms))
+        # A term that no text holds has the last list, which is empty. Sparse terms share a last, unused column.
+        is_dense = self._sizes > DENSE_SHARE * n_texts
+        columns = np.append(np.where(is_dense, self._rows, n_dense), n_dense)
+        starts, sizes = np.append(self._starts, 0), np.append(self._sizes * ~is_dense, 0)
+        for first in range(0, len(offsets) - 1, QUERY_BATCH):
+            bounds = offsets[first : first + QUERY_BATCH + 1]
+            lists, n_queries = list_of.take(terms[bounds[0] : bounds[-1]]), len(bounds) - 1
+            owners, n_hits = np.repeat(np.arange(n_queries), np.diff(bounds)), sizes.take(lists)
+            asked = np.zeros((n_queries, n_dense + 1), exact)
+            asked[owners, columns.take(lists)] = 1
+            scores, hits = asked[:, :-1] @ dense, positions_of(starts.take(lists), n_hits)
+            cells = np.repeat(owners * n_texts, n_hits) + self._docs.take(hits)
+            np.add.at(scores.reshape(-1), cells, weights.take(hits))
+            yield slice(first, first + n_queries), scores.astype(np.float32, copy=False)
+
 
 def fill_windows(index: IndexShard, n_tokens: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
     """``(document, start, length)`` of the pieces that fill one window after the other, without gaps.
@@ -145,6 +185,121 @@ def fill_windows(index: IndexShard, n_tokens: np.ndarray, window: int) -> Iterat
         seed = doc if placed[doc] < n_tokens[doc] else None
 
 
+def _best(hits: np.ndarray, depth: int) -> np.ndarray:
+    """Each seed's ``depth`` hits of greatest merit, in any order."""
+    return np.take_along_axis(hits, np.argpartition(hits[:1], -depth)[..., -depth:], 2)
+
+
+def _search(candidates: DataFrame, seeds: pa.Table, depth: int, idf: Broadcast, mean_bytes: float) -> np.ndarray:
+    """Merit, row and tokens left, each by seed and place, of the best of all ``(row, left, salt, text)``.
+
+    Places without a hit hold -1. Ties go by the salts of both, so that copies do not all claim the same neighbours.
+    """
+    queries = (*unpacked(seeds["terms"].combine_chunks(), np.int32), seeds["salt"].to_numpy())
+    shared = candidates.sparkSession.sparkContext.broadcast(queries)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms, offsets, salts = shared.value
+        best = np.full((3, len(salts), depth), -1, np.int64)
+        for piece in pieces(batches, "text", SHARD_BYTES):
+            rows, left, own_salts = (piece[name].to_numpy() for name in ("row", "left", "salt"))
+            for span, scores in IndexShard(piece["text"], idf.value, mean_bytes).scores(terms, offsets):
+                merits = np.left_shift(scores.view(np.int32), 32, dtype=np.int64)
+                merits |= own_salts
+                merits ^= salts[span, None]
+                top = np.argpartition(merits, -min(depth, len(rows)))[:, -depth:]
+                found = np.stack([np.take_along_axis(merits, top, 1), rows[top], left[top]])
+                best[:, span] = _best(np.dstack([best[:, span], found]), depth)
+        yield pa.record_batch({"hits": [best.tobytes()]})
+
+    parts = candidates.mapInArrow(search, "hits binary").rdd
+    parts = parts.map(lambda part: np.frombuffer(part.hits, np.int64).reshape(3, -1, depth))
+    n_levels = math.ceil(math.log(max(parts.getNumPartitions(), 2), MERGED_TASKS))
+    none = np.empty((3, len(seeds), 0), np.int64)
+
+    def merge(some: np.ndarray, more: np.ndarray) -> np.ndarray:
+        return _best(np.dstack([some, more]), depth) if more.size else some
+
+    hits = parts.treeAggregate(none, merge, merge, n_levels)
+    shared.destroy()
+    return np.take_along_axis(hits, np.argsort(-hits[:1]), 2)
+
+
+def _settle(seeds: pa.Table, hits: np.ndarray, window: int, sequences: Iterator[int]) -> tuple[list[tuple], int]:
+    """The ``CUT_COLUMNS`` of the windows that the seeds fill in turn, and the number of seeds that were served.
+
+    A seed takes nothing unless its hits fill the window. The windows that one document fills alone need no search.
+    """
+    cuts, taken, n_served = [], {-1}, 0
+
+    def fill_alone(row: int, left: int) -> None:
+        cuts.extend((row, rest, window, next(sequences), 0) for rest in range(left, window - 1, -window))
+
+    for seed, n_tokens, rows, lefts in zip(seeds["row"].to_pylist(), seeds["left"].to_pylist(), *hits[1:]):
+        if seed in taken:
+            continue
+        members, room = [], window if n_tokens % window else 0
+        free = (hit for hit in zip(rows.tolist(), lefts.tolist()) if hit[0] != seed and hit[0] not in taken)
+        for row, left in chain([(seed, n_tokens % window)], free):
+            if not room:
+                break
+            members.append((row, left, min(left, room), window - room))
+            room -= min(left, room)
+        if room:
+            continue
+        n_served += 1
+        taken.update([seed], (member[0] for member in members))
+        fill_alone(seed, n_tokens)
+        sequence = next(sequences)
+        for row, left, length, offset in members:
+            cuts.append((row, left, length, sequence, offset))
+            fill_alone(row, left - length)
+    return cuts, n_served
+
+
+def _next_seeds(texts: DataFrame, open_rows: DataFrame, n_seeds: int, window: int) -> pa.Table:
+    """Open rows with their ``terms``, the rests of cut ones first. A shard gives one per window that it has left."""
+
+    def with_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches, "text"):
+            terms, owners, _ = _postings(piece["text"])
+            by_owner = (np.sort(owners << 32 | terms) & 0xFFFFFFFF).astype(np.int32)
+            lists = packed(by_owner, offsets_of(np.bincount(owners, minlength=len(piece))))
+            yield piece.drop_columns("text").append_column("terms", lists)
+
+    in_shard, order = Window.partitionBy("shard"), ["is_whole", "salt", "row"]
+    is_due = F.row_number().over(in_shard.orderBy(*order)) <= F.sum("left").over(in_shard) / window
+    due = open_rows.withColumn("is_due", is_due).where("is_due").orderBy(*order).limit(n_seeds)
+    seeds = texts.join(F.broadcast(due), "row").select(*order, "left", "text")
+    seeds = seeds.mapInArrow(with_terms, "is_whole boolean, salt bigint, row bigint, left bigint, terms binary")
+    return seeds.toArrow().sort_by([(name, "ascending") for name in order])
+
+
+def _cuts_across_shards(rows: DataFrame, idf: Broadcast, mean_bytes: float, window: int) -> DataFrame:
+    """The ``CUT_COLUMNS`` of all pieces of the stored ``(row, shard, n_tokens, text)``."""
+    spark, texts, sequences = rows.sparkSession, rows.select("row", "text"), count()
+    salt = F.shiftrightunsigned(F.xxhash64("row"), 32).alias("salt")
+    open_rows = rows.select("row", "shard", salt, F.col("n_tokens").alias("left"), F.lit(True).alias("is_whole"))
+    open_rows, waves, n_seeds = materialize(open_rows, "open-rows"), [], WAVE_SEEDS
+    while len(seeds := _next_seeds(texts, open_rows, n_seeds, window)):
+        # As many hits as a window has tokens are sure to serve the first seed.
+        depth = min(max(WAVE_HITS, window) // len(seeds), open_rows.count())
+        rests = spark.createDataFrame(seeds.select(["row", "is_whole"])).where(~F.col("is_whole"))
+        candidates = texts.join(broadcast_if_small(open_rows), "row").join(F.broadcast(rests), "row", "left_anti")
+        cuts, n_served = _settle(seeds, _search(candidates, seeds, depth, idf, mean_bytes), window, sequences)
+        waves.append(materialize(spark.createDataFrame(pa.table(list(np.array(cuts).T), CUT_COLUMNS)), "cuts"))
+        placed = F.broadcast(waves[-1].groupBy("row").agg(F.sum("length").alias("placed")))
+        after = {"left": F.col("left") - F.zeroifnull("placed"), "is_whole": F.col("is_whole") & F.isnull("placed")}
+        open_rows = open_rows.join(placed, "row", "left").withColumns(after).drop("placed")
+        open_rows = materialize(open_rows.where(F.col("left") > 0), "open-rows")
+        # Where most seeds run out of hits, fewer of them get more hits each.
+        n_seeds = min(WAVE_SEEDS, max(2 * n_served, len(seeds) // 2, 1))
+
+    offset = F.sum("left").over(Window.partitionBy("shard").orderBy("row")) - F.col("left")
+    last = open_rows.select("row", "left", "left", F.col("shard") + next(sequences), offset).toDF(*CUT_COLUMNS)
+    return reduce(lambda some, more: some.union(more), waves, last)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_path: str, end_id: int, window: int = 2048, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -152,11 +307,12 @@ def pack_documents(
 
     A piece has ``length`` ``ids`` (little-endian unsigned 32-bit integers), taken from ``start`` of its document's
     ``doc_tokens``, and lies at ``offset`` of ``sequence_id``. Only the last sequence of a shard has room left.
-    Larger shards offer closer neighbours, at a proportionally higher cost per search. Sequence ids have gaps, and
-    depend on the data alone.
+    Every full one holds a seed and its best neighbours among the documents of all shards that were still open.
+    Sequence ids have gaps, and depend on the data alone.
 
     Null and empty texts are the end id alone. Every row is packed, whether its id is null, repeated or neither.
-    Neighbours that tie go by ``doc_id``. Other columns are ignored, and no rows give no pieces.
+    Neighbours that tie go by ``doc_id`` in a corpus of one shard, and by a hash in a larger one. Other columns are
+    ignored, and no rows give no pieces.
     """
     spark, tokenizer = docs.sparkSession, share_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
@@ -165,7 +321,7 @@ def pack_documents(
     weights = np.log1p((n_docs - n_holders + 0.5) / (n_holders + 0.5)).astype(np.float32)
     idf, mean_bytes = spark.sparkContext.broadcast(weights), max(n_bytes, 1) / max(n_docs, 1)
 
-    def pack(shard: pa.RecordBatch, encoder: DocumentEncoder, first_sequence: int) -> pa.RecordBatch:
+    def pack(shard: pa.RecordBatch, encoder: DocumentEncoder) -> pa.RecordBatch:
         shard = shard.sort_by("doc_id")
         ids, offsets = encoder.encode(shard["text"])
         n_tokens, index = np.diff(offsets), IndexShard(shard["text"], idf.value, mean_bytes)
@@ -176,24 +332,58 @@ def pack_documents(
             "start": start,
             "length": length,
             "doc_tokens": n_tokens[doc],
-            "sequence_id": first_sequence + places[:-1] // window,
+            "sequence_id": places[:-1] // window,
             "offset": places[:-1] % window,
             "ids": packed(ids[positions_of(offsets[doc] + start, length)], places),
         }
         return pa.record_batch(columns)
 
-    def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = DocumentEncoder(tokenizer.value, end_id)
+    def pack_only_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if shard := list(batches):
+            yield pack(pa.concat_batches(shard), DocumentEncoder(tokenizer.value, end_id))
+
+    def number_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, schema = DocumentEncoder(tokenizer.value, end_id), pa.schema({"doc_id": "int64", "text": "string"})
         rows = (row for piece in pieces(batches, "text") for row in piece.to_pylist())
         for number, in_range in groupby(rows, itemgetter("shard")):
-            sequence = number << 32
-            for _, shard in rolled(in_range, lambda row: ROW_BYTES + len(row["text"]), shard_bytes):
-                yield (result := pack(pa.RecordBatch.from_pylist(list(shard)), encoder, sequence))
-                sequence = result["sequence_id"][-1].as_py() + 1
+            first = number << 32
+            for _, run in rolled(in_range, lambda row: ROW_BYTES + len(row["text"]), shard_bytes):
+                shard = pa.RecordBatch.from_pylist(list(run), schema)
+                numbers, n_tokens = first + np.arange(len(shard)), np.diff(encoder.encode(shard["text"])[1])
+                columns = [*shard.columns, numbers, np.full(len(shard), first), n_tokens]
+                yield pa.record_batch(columns, [*schema.names, "row", "shard", "n_tokens"])
+                first += len(shard)
+
+    def cut_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = DocumentEncoder(tokenizer.value, end_id)
+        for piece in pieces(batches, "text"):
+            ids, offsets = encoder.encode(piece["text"])
+            doc = np.repeat(np.arange(len(piece)), piece["cuts"].value_lengths())
+            left, length, sequence, offset = (column.to_numpy() for column in piece["cuts"].flatten().flatten())
+            n_tokens = np.diff(offsets)[doc]
+            columns = {
+                "doc_id": piece["doc_id"].take(doc),
+                "start": n_tokens - left,
+                "length": length,
+                "doc_tokens": n_tokens,
+                "sequence_id": sequence,
+                "offset": offset,
+                "ids": packed(ids[positions_of(offsets[doc + 1] - left, length)], offsets_of(length)),
+            }
+            yield pa.record_batch(columns)
 
     # A term that only one text holds leads to no neighbour.
-    ordered = _by_topic(texts, weights * (n_holders > 1), n_bytes + ROW_BYTES * n_docs, shard_bytes)
-    return ordered.mapInArrow(pack_shards, PIECE_COLUMNS)
+    size = n_bytes + ROW_BYTES * n_docs
+    ordered = _by_topic(texts, weights * (n_holders > 1), size, shard_bytes)
+    if size <= shard_bytes:
+        return ordered.mapInArrow(pack_only_shard, PIECE_COLUMNS)
+    rows = ordered.mapInArrow(number_rows, "doc_id bigint, text string, row bigint, shard bigint, n_tokens bigint")
+    with small_batches(spark):
+        rows = materialize(rows, "numbered-rows")
+        cuts = _cuts_across_shards(rows, idf, mean_bytes, window)
+    cuts = cuts.groupBy("row").agg(F.collect_list(F.struct(*CUT_COLUMNS[1:])).alias("cuts"))
+    rows = rows.select("row", "doc_id", "text").repartition(math.ceil(2 * math.sqrt(size / shard_bytes)), "row")
+    return rows.join(cuts, "row").mapInArrow(cut_ids, PIECE_COLUMNS)
 
 
 def assemble_sequences(packed_pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
