@@ -3,8 +3,8 @@
 A term's vector holds the positive pointwise mutual information with each term near it, hashed into a fixed
 number of dimensions. All of that is counting, so it scales with the corpus and gives the same answer each time.
 
-Every term has a vector, and the vectors stay a table. Two terms are compared if they share one of their strongest
-contexts, so the search is approximate, but no term is too rare to find a synonym or to be one.
+Every term has a vector, and the vectors stay a table. All pairs that could be similar enough are compared, two
+buckets of terms at a time. So the search is exact, and its cost grows with the square of the vocabulary.
 """
 
 import math
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
 from docloom.operators.ranking import top_per_group
-from docloom.operators.sizing import spread_by
+from docloom.operators.sizing import shuffle_partitions, spread
 from docloom.scratch import materialize
 
 # The task functions below travel with the job, so executors do not need this package installed.
@@ -39,11 +39,11 @@ UNIT = 10_000
 # otherwise, then do not count as alike.
 DOUBT = UNIT
 
-# The strongest contexts under which a term is filed.
-FILED_CONTEXTS = 8
+# Terms are hashed into buckets of about this many. That bounds a task's memory, and changes no result.
+BUCKET_TERMS = 1024
 
-# Contexts are hashed into buckets of about this many terms. Fuller ones are cut into blocks of twice that size.
-BUCKET_TERMS = 256
+# Similarities are rounded to this many decimals.
+DECIMALS = 6
 
 
 def context_vectors(occurrences: DataFrame) -> DataFrame:
@@ -69,42 +69,47 @@ def context_vectors(occurrences: DataFrame) -> DataFrame:
     return weighed.where(weight > 0).select("term", F.xxhash64("context").alias("context"), weight.alias("weight"))
 
 
-def _tiles(vectors: DataFrame, n_terms: int) -> DataFrame:
-    """``(tile, term)``. A tile is a bucket, or two blocks of one that a common context has overfilled."""
-    n_buckets = max(math.ceil(n_terms * FILED_CONTEXTS / BUCKET_TERMS), 1)
-    strongest = top_per_group(vectors, ["term"], [F.desc("weight"), "context"], FILED_CONTEXTS)
-    filed = strongest.select("term", F.pmod(F.xxhash64("context"), F.lit(n_buckets)).alias("bucket"))
-    filed = materialize(filed.distinct(), "filed-terms")
-    sizes = filed.groupBy("bucket").agg(F.ceil(F.count("*") / (2 * BUCKET_TERMS)).alias("n_blocks"))
-    own, other = F.pmod(F.xxhash64("term"), F.col("n_blocks")), F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    sent = lookup(filed, materialize(sizes, "bucket-sizes"), "bucket").withColumn("other", other)
-    return sent.select(F.xxhash64("bucket", F.least(own, "other"), F.greatest(own, "other")).alias("tile"), "term")
+def _tiles(hashed: DataFrame) -> DataFrame:
+    """``(low, high, bucket, term, cells)``: each term once for every pair of buckets that its own is part of."""
+    n_buckets = max(math.ceil(hashed.count() / BUCKET_TERMS), 1)
+    sent = spread(hashed).withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(n_buckets)))
+    sent = sent.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
+    low, high = F.least("bucket", "other").alias("low"), F.greatest("bucket", "other").alias("high")
+    return sent.select(low, high, "bucket", "term", "cells")
 
 
 def _closest_in(tile: pa.Table, k: int, least: float) -> pa.Table:
-    terms, cells = (column.combine_chunks() for column in tile.sort_by("term").select(["term", "cells"]).columns)
+    """Each term's best in the tile's other bucket, or in its own if the tile has only that."""
+    tile = tile.sort_by("term")
+    terms, cells = tile["term"].combine_chunks(), tile["cells"].combine_chunks()
     matrix, rows = np.zeros((len(terms), DIMENSIONS)), np.repeat(np.arange(len(terms)), cells.value_lengths())
     matrix[rows, cells.flatten().field("dimension")] = cells.flatten().field("weight")
     lengths = np.sqrt((matrix * matrix).sum(axis=1) + DOUBT**2)
-    similarity = np.round(matrix @ matrix.T / np.outer(lengths, lengths), 6)
-    np.fill_diagonal(similarity, -np.inf)
-    own, other = np.nonzero(similarity >= least)
-    best_first = np.lexsort((-similarity[own, other], own))
-    best = best_first[np.arange(len(own)) - np.searchsorted(own, own) < k]
-    own, other = own[best], other[best]
-    return pa.table({"term": terms.take(own), "synonym": terms.take(other), "similarity": similarity[own, other]})
+    low, high = (np.flatnonzero(tile["bucket"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+    cosines = np.round(matrix[low] @ matrix[high].T / np.outer(lengths[low], lengths[high]), DECIMALS)
+    rows, columns = np.nonzero((cosines >= least) & (low[:, None] != high))
+    own, other, similarity = low[rows], high[columns], cosines[rows, columns]
+    if tile["low"][0] != tile["high"][0]:
+        own, other, similarity = np.append(own, other), np.append(other, own), np.tile(similarity, 2)
+    best_first = np.lexsort((other, -similarity, own))
+    best = best_first[np.arange(len(own)) - np.searchsorted(own[best_first], own[best_first]) < k]
+    return pa.table({"term": terms.take(own[best]), "synonym": terms.take(other[best]), "similarity": similarity[best]})
 
 
 def closest_terms(vectors: DataFrame, k: int, least_similarity: float) -> DataFrame:
-    """``(term, place, synonym, similarity)``: for each of the ``context_vectors``, the ``k`` most similar found."""
-    vectors = materialize(vectors, "context-vectors")
+    """``(term, place, synonym, similarity)``: for each of the ``context_vectors``, the ``k`` most similar."""
     signed = F.when(F.col("context") < 0, -F.col("weight")).otherwise(F.col("weight"))
     cells = vectors.groupBy("term", F.pmod("context", F.lit(DIMENSIONS)).alias("dimension"))
     cells = cells.agg(F.sum(signed).alias("weight")).groupBy("term")
-    hashed = materialize(cells.agg(F.collect_list(F.struct("dimension", "weight")).alias("cells")), "hashed-vectors")
-    tiles = spread_by(lookup(_tiles(vectors, hashed.count()), hashed, "term"), "tile").groupBy("tile")
+    square = F.sum(F.pow("weight", 2))
+    # No cosine exceeds the share of a vector's length that is not doubt.
+    ceiling = F.sqrt(square / (square + DOUBT**2)).alias("ceiling")
+    hashed = cells.agg(F.collect_list(F.struct("dimension", "weight")).alias("cells"), ceiling)
+    hashed = materialize(hashed.where(F.col("ceiling") >= least_similarity - 10**-DECIMALS), "hashed-vectors")
+    n_tasks = shuffle_partitions(vectors.sparkSession)
+    tiles = _tiles(hashed).repartition(n_tasks, "low", "high").groupBy("low", "high")
     found = tiles.applyInArrow(
         lambda tile: _closest_in(tile, k, least_similarity), "term string, synonym string, similarity double"
     )
-    best = top_per_group(found.distinct(), ["term"], [F.desc("similarity"), "synonym"], k)
+    best = top_per_group(found, ["term"], [F.desc("similarity"), "synonym"], k)
     return best.select("term", "place", "synonym", "similarity")

@@ -176,3 +176,16 @@ def test_closest_terms_in_an_overfull_bucket_equal_a_comparison_of_all_pairs(spa
     rows = [(term, *cell) for term, vector in vectors.items() for cell in enumerate(vector)]
     table = spark.createDataFrame(rows, "term string, context bigint, weight bigint")
     assert_rows(synonyms.closest_terms(table, 4, 0.7), expected)
+
+
+def test_synonyms_are_found_although_their_strongest_contexts_differ(spark):
+    generator, rows, n_pairs = random.Random(1), [], 1000
+    for pair in range(n_pairs):
+        contexts = generator.sample(range(synonyms.DIMENSIONS), 40)
+        for side, own in (("a", contexts[:8]), ("b", contexts[8:16])):
+            rows += [(f"{side}{pair}", context, 11_000) for context in own]
+            rows += [(f"{side}{pair}", context, 10_000) for context in contexts[16:]]
+    similarity = round(24 * 10_000**2 / (24 * 10_000**2 + 8 * 11_000**2 + synonyms.DOUBT**2), 6)
+    expected = [(f"{own}{n}", 1, f"{other}{n}", similarity) for n in range(n_pairs) for own, other in ("ab", "ba")]
+    table = spark.createDataFrame(rows, "term string, context bigint, weight bigint")
+    assert_rows(synonyms.closest_terms(table, 5, 0.4), expected)
