@@ -26,7 +26,7 @@ from docloom.llm.batches import histogram, offsets_of, packed, pieces, positions
 from docloom.llm.corpus import whole_text
 from docloom.llm.shards import KEYS_PER_SHARD, KeyRanges, rolled
 from docloom.llm.tokenizer import ID_TYPE, DocumentEncoder, share_tokenizer
-from docloom.llm.words import key_hashes, word_keys
+from docloom.llm.words import word_hashes
 from docloom.operators.sizing import broadcast_if_small, spread
 from docloom.scratch import materialize
 
@@ -70,7 +70,7 @@ def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = unpacked(pc.binary_join_element_wise(pc.ascii_lower(texts).cast(pa.string()), "", " "))
     starts, ends = np.flatnonzero(np.diff(data > ord(" "), prepend=False)).reshape(-1, 2).T
     owners = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, offsets)))
-    occurrences = np.sort(key_hashes(word_keys(data, starts, ends), TERM_BITS) << 32 | owners)
+    occurrences = np.sort(word_hashes(data, starts, ends, TERM_BITS) << 32 | owners)
     firsts = run_starts(occurrences)
     postings = occurrences[firsts]
     return postings >> 32, postings & 0xFFFFFFFF, np.diff(firsts, append=len(occurrences))

@@ -80,3 +80,10 @@ def key_hashes(keys: np.ndarray, n_bits: int) -> np.ndarray:
         hashes += column
         hashes *= MULTIPLIER
     return (hashes >> np.uint64(64 - n_bits)).view(np.int64)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, n_bits: int) -> np.ndarray:
+    """A hash of each whole word. The few that are longer than a key are hashed one by one."""
+    hashes, long = key_hashes(word_keys(data, starts, ends), n_bits), np.flatnonzero(ends - starts > KEY_BYTES)
+    hashes[long] = [xxh3_64_intdigest(data[start:end]) >> (64 - n_bits) for start, end in zip(starts[long], ends[long])]
+    return hashes
