@@ -89,7 +89,7 @@ class DomainClassifier:
 def fit_rates(
     members: DataFrame,
     shares: Sequence[float],
-    token_share: float,
+    token_share: float | None,
     max_rate: float,
     tolerance: float = 1e-4,
     most_steps: int = 100,
@@ -101,6 +101,8 @@ def fit_rates(
 
     A step takes one aggregate over all rows and yields one number per domain. A row's rate is replayed from those
     numbers, so nothing is rewritten. Steps end once no total moves by more than ``tolerance`` of the budget.
+
+    Without a ``token_share``, the budget is the largest of which every domain has its share without repeats.
     """
 
     def totals_at(rate: Column) -> list[float]:
@@ -111,9 +113,12 @@ def fit_rates(
         moved = rate + sum(p * pulls[d] for d, p in enumerate(posteriors))
         return F.least(F.greatest(moved, F.lit(0.0)), F.lit(float(max_rate)))
 
-    posteriors, start = [F.col("posteriors")[d] for d in range(len(shares))], float(min(token_share, max_rate))
+    posteriors = [F.col("posteriors")[d] for d in range(len(shares))]
     available = totals_at(F.lit(1.0))
-    budget = token_share * sum(available)
+    if token_share is None:
+        budgets = (tokens / share for tokens, share in zip(available, shares) if share > 0)
+        token_share = min(budgets, default=0.0) / sum(available) if any(available) else 1.0
+    budget, start = token_share * sum(available), float(min(token_share, max_rate))
     steps, rate, totals = [], F.lit(start), [start * tokens for tokens in available]
     for _ in range(most_steps):
         misses = (share * budget - total for share, total in zip(shares, totals))
@@ -126,7 +131,11 @@ def fit_rates(
 
 
 def mixing_rates(
-    docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], token_share: float = 1.0, max_rate: float = 4.0
+    docs: DataFrame,
+    labelled: DataFrame,
+    targets: Mapping[str, float],
+    token_share: float | None = 1.0,
+    max_rate: float = 4.0,
 ) -> DataFrame:
     """``(key, doc_id, n_tokens, posteriors, domain, rate, n_copies)`` for each row of ``docs``.
 
@@ -134,6 +143,9 @@ def mixing_rates(
     ``token_share`` times as large as the corpus. ``posteriors`` follows the order of ``targets``, and ``domain`` is
     the likeliest, the first of any that tie. ``n_copies`` is the rate, rounded up or down by a hash of the row.
 
+    If ``token_share`` is None, the mix is as large as the scarcest domain allows without repeats. With no examples
+    at all, no domain is known to be scarce, and it is as large as the corpus.
+
     The weight of a domain without examples goes to the others. Targets that no rates can meet are approached as
     closely as possible. A null or empty text has no tokens, and the priors as its posteriors. Repeated rows each
     count and get the same result, null ids included. Other columns are ignored; no rows give an empty result.
@@ -143,6 +155,8 @@ def mixing_rates(
     classifier = DomainClassifier.fit(labelled, list(targets))
     members = materialize(classifier.predict(docs), "memberships")
     weights = [weight if prior else 0.0 for weight, prior in zip(targets.values(), classifier.priors)]
+    if token_share is None and classifier.evidence.isEmpty():
+        token_share = 1.0
     rate = fit_rates(members, [weight / (sum(weights) or 1) for weight in weights], token_share, max_rate)
     likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
     draw = F.shiftrightunsigned(F.xxhash64("key"), 32) / 2**32
