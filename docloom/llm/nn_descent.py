@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from docloom.llm.batches import run_starts
@@ -32,6 +32,9 @@ FIRST_PARTITIONS, LATER_PARTITIONS = 8, 4
 # A larger cell is cut into blocks of about this size. A task compares two of them at a time.
 BLOCK_VECTORS = 512
 
+# The audit grows until so many of its vectors have a true link, by at most so many vectors at a time.
+AUDIT_LINKED, AUDIT_STEP = 100, 8192
+
 EDGE_COLUMNS = "node bigint, neighbour bigint, cosine double"
 
 
@@ -179,10 +182,9 @@ def _round(points: DataFrame, graph: DataFrame | None, number: int, join: LocalJ
     return _refined(graph, tiles.mapInArrow(lambda batches: join(batches), EDGE_COLUMNS), join)
 
 
-def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
-    """Stored ``(node, n_true)`` for those of a random ``audit_size`` nodes that have links, by brute force."""
-    vectors = points.select("space", "node", "embedding")
-    sample = vectors.orderBy(F.xxhash64("node")).limit(audit_size).toArrow().sort_by("space").combine_chunks()
+def _true_link_counts(vectors: DataFrame, sample: pa.Table, threshold: float) -> list[Row]:
+    """``(node, n_true)`` for those of the ``sample`` that have links, by brute force."""
+    sample = sample.sort_by("space").combine_chunks()
     runs = (run for batch in sample.to_batches() for run in _runs(batch, "space"))
     audited = {run["space"][0].as_py(): (run["node"].to_numpy(), _units(run["embedding"])) for run in runs}
 
@@ -195,21 +197,31 @@ def _true_link_counts(points: DataFrame, threshold: float, audit_size: int) -> D
                 yield pa.record_batch({"node": nodes, "n_true": is_link.sum(axis=1)}).filter(is_link.any(axis=1))
 
     counts = spread(vectors).mapInArrow(count, "node bigint, n_true bigint")
-    return materialize(counts.groupBy("node").agg(F.sum("n_true").alias("n_true")), "audit")
+    return counts.groupBy("node").agg(F.sum("n_true").alias("n_true")).collect()
+
+
+def _audited_nodes(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+    """Stored ``(node, n_true)`` of linked nodes. Nodes are drawn until ``AUDIT_LINKED`` have links, or none is left."""
+    vectors = points.select("space", "node", "embedding", F.xxhash64("node").alias("draw"))
+    undrawn, size, linked = vectors, audit_size, []
+    while len(linked) < AUDIT_LINKED and len(sample := undrawn.orderBy("draw").limit(size).toArrow()):
+        linked += _true_link_counts(vectors, sample, threshold)
+        undrawn, size = vectors.where(F.col("draw") > max(sample["draw"].to_pylist())), min(4 * size, AUDIT_STEP)
+    return materialize(points.sparkSession.createDataFrame(linked, "node bigint, n_true bigint"), "audit")
 
 
-def _audit(graph: DataFrame, truth: DataFrame) -> tuple[float, float]:
+def _audit(graph: DataFrame, truth: DataFrame) -> tuple[float | None, float]:
     """The recall on the audited nodes, and the share of all linked nodes that were linked before the last round.
 
     Recall is the lesser of that per link and that per node, so large groups cannot hide missed pairs. The second
-    figure still tells of missed links where they are too rare to be in the audit.
+    figure also tells of missed links outside the audit. Without any true link there is no recall.
     """
     lists = graph.where("is_link").groupBy("node")
     found = lists.agg(F.count("*").alias("n_found"), F.bool_and("is_new").alias("is_new")).join(truth, "node", "full")
     hits = F.when(F.col("n_true").isNotNull(), F.least(F.zeroifnull("n_found"), "n_true"))
     shares = (F.sum(hits) / F.sum("n_true"), F.avg(hits / F.col("n_true")), F.avg((~F.col("is_new")).cast("int")))
-    per_link, per_node, known = found.agg(*(F.coalesce(share, F.lit(1.0)) for share in shares)).first()
-    return min(per_link, per_node), known
+    per_link, per_node, known = found.agg(*shares).first()
+    return None if per_link is None else min(per_link, per_node), 1.0 if known is None else known
 
 
 def find_similar_vectors(
@@ -224,8 +236,9 @@ def find_similar_vectors(
 
     Rows with equal labels link if they are found to have a cosine of ``threshold`` or more, in double precision.
     ``n_links`` counts a row's own links, ``component_id`` is the least id that links lead to, and the row with
-    that id is ``kept``. ``audited_recall`` is measured for ``audit_size`` vectors against all others. It is at
-    least ``target_recall``, unless ``most_rounds`` were not enough, which is logged.
+    that id is ``kept``. ``audited_recall`` is measured for ``audit_size`` vectors against all others, and for more
+    until ``AUDIT_LINKED`` of them have links. If fewer have any, that compares all pairs. It is null if no two distinct
+    vectors link, and otherwise at least ``target_recall``, unless ``most_rounds`` were not enough, which is logged.
 
     Equal vectors are one node however many they are, but distinct ones that all link have an edge per pair.
 
@@ -241,12 +254,12 @@ def find_similar_vectors(
 
     def descend() -> DataFrame:
         points = _points(rows)
-        truth = _true_link_counts(points, threshold, audit_size)
+        truth = _audited_nodes(points, threshold, audit_size)
         graph = settled(spark, "graph", lambda: _round(points, None, 0, join))
         for number in range(1, most_rounds + 1):
             graph = settled(spark, "graph", lambda: _round(points, graph, number, join))
             recall, known = _audit(graph, truth)
-            if min(recall, known) >= target_recall:
+            if recall is None or min(recall, known) >= target_recall:
                 break
         else:
             log.warning("recall is %.3f after %d rounds", recall, most_rounds)
@@ -263,7 +276,7 @@ def find_similar_vectors(
             (F.zeroifnull("n_linked") + F.zeroifnull(F.col("weight") - 1)).alias("n_links"),
             component_id.alias("component_id"),
             component_id.eqNullSafe(F.col("vec_id")).alias("kept"),
-            F.lit(recall).alias("audited_recall"),
+            F.lit(recall).cast("double").alias("audited_recall"),
         )
 
     return settled(spark, "similar-vectors", descend)

@@ -1,5 +1,6 @@
 import numpy as np
 
+from docloom.llm import nn_descent
 from docloom.llm.nn_descent import find_similar_vectors
 from tests.llm.corpora import least_ids
 from tests.support import assert_rows
@@ -34,5 +35,20 @@ def test_odd_vectors(spark, as_if_huge):
     assert_rows(find_similar_vectors(table).drop("audited_recall"), expected)
 
 
+def test_recall_is_null_without_true_links(spark):
+    table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(np.eye(20).tolist())], SCHEMA)
+    assert_rows(find_similar_vectors(table).select("n_links", "audited_recall").distinct(), [(0, None)])
+
+
+def test_the_audit_grows_until_it_notices_a_rare_missed_link(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(300, 32))
+    vectors[1] = vectors[0] + 0.01
+    search = nn_descent._round
+    monkeypatch.setattr(nn_descent, "_round", lambda *arguments: search(*arguments).where("NOT is_link"))
+    table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = find_similar_vectors(table, audit_size=8, most_rounds=1)
+    assert_rows(found.select("audited_recall").distinct(), [(0.0,)])
+
+
 def test_no_vectors(spark):
     assert find_similar_vectors(spark.createDataFrame([], SCHEMA)).isEmpty()
