@@ -1,4 +1,5 @@
 import os
+import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -67,6 +68,29 @@ def as_if_huge(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def task_total(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[[str, Callable], int]:
+    """Runs an action, and sums a metric of Spark's event log over its tasks."""
+
+    def measure(metric: str, action: Callable[[], object]) -> int:
+        java, context, folder = spark._jvm, spark.sparkContext._jsc.sc(), tmp_path_factory.mktemp("events")
+        plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        place = java.java.net.URI(folder.as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener("log", java.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        return sum(map(int, re.findall(rf'"{metric}":(\d+)', (folder / "log").read_text())))
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory: pytest.TempPathFactory):
     """Opens a dataset by name, each of them once."""
