@@ -4,21 +4,22 @@ A term's vector holds the positive pointwise mutual information with each term n
 number of dimensions. All of that is counting, so it scales with the corpus and gives the same answer each time.
 
 Every term has a vector, and the vectors stay a table. All pairs that could be similar enough are compared, two
-buckets of terms at a time. So the search is exact, and its cost grows with the square of the vocabulary.
+buckets of terms at a time. So the search is exact, and its time grows with the square of the vocabulary. Its space
+does not: each bucket is stored once, and tasks read the pairs from there.
 """
 
-import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
 from docloom.operators.ranking import top_per_group
-from docloom.operators.sizing import shuffle_partitions, spread
+from docloom.operators.sizing import partitions_for
 from docloom.scratch import materialize
 
 # The task functions below travel with the job, so executors do not need this package installed.
@@ -39,12 +40,17 @@ UNIT = 10_000
 # otherwise, then do not count as alike.
 DOUBT = UNIT
 
-# Terms are hashed into buckets of about this many. That bounds a task's memory, and changes no result.
+# A bucket holds at most this many terms. That bounds a task's memory, and changes no result.
 BUCKET_TERMS = 1024
 
 # Similarities are rounded to this many decimals.
 DECIMALS = 6
 
+# A cosine in single precision is off by less than this.
+SLACK = 1e-3
+
+BUCKET_COLUMNS = "ceiling double, terms array<string>, places binary, weights binary"
+
 
 def context_vectors(occurrences: DataFrame) -> DataFrame:
     """``(term, context, weight)`` from ``(id, pos, term)``, where ``context`` is the hash of a term near it."""
@@ -62,38 +68,87 @@ def context_vectors(occurrences: DataFrame) -> DataFrame:
     totals = materialize(meetings.groupBy("term").agg(F.sum("count").alias("n_term")), "meeting-totals")
     n_all = totals.agg(F.sum("n_term")).first()[0] or 1
 
-    weighed = lookup(meetings, totals, "term")
-    weighed = lookup(weighed, totals.toDF("context", "n_context"), "context", keys_like=meetings)
-    expected = F.col("n_term") / n_all * F.col("n_context")
-    weight = (UNIT * F.log((F.col("count") + SMOOTHING) / (expected + SMOOTHING))).cast("bigint")
-    return weighed.where(weight > 0).select("term", F.xxhash64("context").alias("context"), weight.alias("weight"))
-
-
-def _tiles(hashed: DataFrame) -> DataFrame:
-    """``(low, high, bucket, term, cells)``: each term once for every pair of buckets that its own is part of."""
-    n_buckets = max(math.ceil(hashed.count() / BUCKET_TERMS), 1)
-    sent = spread(hashed).withColumn("bucket", F.pmod(F.xxhash64("term"), F.lit(n_buckets)))
-    sent = sent.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1))))
-    low, high = F.least("bucket", "other").alias("low"), F.greatest("bucket", "other").alias("high")
-    return sent.select(low, high, "bucket", "term", "cells")
-
-
-def _closest_in(tile: pa.Table, k: int, least: float) -> pa.Table:
-    """Each term's best in the tile's other bucket, or in its own if the tile has only that."""
-    tile = tile.sort_by("term")
-    terms, cells = tile["term"].combine_chunks(), tile["cells"].combine_chunks()
-    matrix, rows = np.zeros((len(terms), DIMENSIONS)), np.repeat(np.arange(len(terms)), cells.value_lengths())
-    matrix[rows, cells.flatten().field("dimension")] = cells.flatten().field("weight")
-    lengths = np.sqrt((matrix * matrix).sum(axis=1) + DOUBT**2)
-    low, high = (np.flatnonzero(tile["bucket"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-    cosines = np.round(matrix[low] @ matrix[high].T / np.outer(lengths[low], lengths[high]), DECIMALS)
-    rows, columns = np.nonzero((cosines >= least) & (low[:, None] != high))
-    own, other, similarity = low[rows], high[columns], cosines[rows, columns]
-    if tile["low"][0] != tile["high"][0]:
-        own, other, similarity = np.append(own, other), np.append(other, own), np.tile(similarity, 2)
-    best_first = np.lexsort((other, -similarity, own))
-    best = best_first[np.arange(len(own)) - np.searchsorted(own[best_first], own[best_first]) < k]
-    return pa.table({"term": terms.take(own[best]), "synonym": terms.take(other[best]), "similarity": similarity[best]})
+    def seen_from(own: str, other: str) -> Column:
+        expected = F.col(f"n_{own}") / n_all * F.col(f"n_{other}")
+        weight = (UNIT * F.log((F.col("count") + SMOOTHING) / (expected + SMOOTHING))).cast("bigint")
+        return F.struct(F.col(own).alias("term"), F.xxhash64(other).alias("context"), weight.alias("weight"))
+
+    weighed = lookup(lookup(pairs, totals, "term"), totals.toDF("context", "n_context"), "context", keys_like=pairs)
+    both_ways = F.array(seen_from("term", "context"), seen_from("context", "term"))
+    return weighed.select(F.inline(both_ways)).where(F.col("weight") > 0)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``BUCKET_COLUMNS`` from ``(term, cells, ceiling)``. ``places`` are those of the weights in a bucket's matrix."""
+    for batch in batches:
+        for start in range(0, len(batch), BUCKET_TERMS):
+            bucket = batch.slice(start, BUCKET_TERMS).sort_by("term")
+            terms, cells = bucket["term"].to_pylist(), bucket["cells"].flatten()
+            rows = np.repeat(np.arange(len(terms)), bucket["cells"].value_lengths())
+            row = {
+                "ceiling": bucket["ceiling"].to_numpy().max(),
+                "terms": terms,
+                "places": (rows * DIMENSIONS + cells.field("dimension").to_numpy()).astype(np.int32).tobytes(),
+                "weights": cells.field("weight").to_numpy().astype(np.float64).tobytes(),
+            }
+            yield pa.RecordBatch.from_pylist([row])
+
+
+def _tiles(hashed: DataFrame, least: float) -> DataFrame:
+    """``(low, high)``: each pair of buckets once, unless their ceilings together rule out the ``least`` similarity."""
+    ordered = hashed.repartitionByRange(partitions_for(hashed), "ceiling", "term").sortWithinPartitions("ceiling")
+    numbered = ordered.mapInArrow(_pack, BUCKET_COLUMNS).withColumn("number", F.monotonically_increasing_id())
+    buckets = materialize(numbered, "buckets")
+    low, high = (buckets.select(F.struct("*").alias(side)) for side in ("low", "high"))
+    is_in_reach = F.col("low.ceiling") * F.col("high.ceiling") >= least - SLACK
+    return low.join(high.hint("shuffle_replicate_nl"), (F.col("low.number") <= F.col("high.number")) & is_in_reach)
+
+
+class _Bucket:
+    """The vectors of a stored bucket, whose terms are in order. ``units`` has them scaled, in single precision."""
+
+    def __init__(self, stored: pa.StructScalar):
+        self.number, self.terms = stored["number"].as_py(), stored["terms"].values
+        places = np.frombuffer(stored["places"].as_py(), np.int32)
+        self._weights = np.frombuffer(stored["weights"].as_py(), np.float64)
+        self._rows, self._dimensions = np.divmod(places, DIMENSIONS)
+        self.lengths = np.sqrt(np.bincount(self._rows, self._weights**2, len(self.terms)) + DOUBT**2)
+        self.units = np.zeros((len(self.terms), DIMENSIONS), np.float32)
+        self.units.reshape(-1)[places] = self._weights / self.lengths[self._rows]
+
+    def exact(self, rows: np.ndarray) -> np.ndarray:
+        matrix = np.zeros(self.units.shape)
+        matrix[self._rows, self._dimensions] = self._weights
+        return matrix[rows]
+
+
+def _closest_in(low: _Bucket, high: _Bucket, k: int, least: float) -> Iterator[pa.RecordBatch]:
+    """Each term's best in the other bucket. Only those that come near ``least`` are compared in full precision."""
+    is_near = low.units @ high.units.T >= least - SLACK
+    if low.number == high.number:
+        np.fill_diagonal(is_near, False)
+    if not is_near.any():
+        return
+    lows, highs = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
+    products = low.exact(lows) @ high.exact(highs).T
+    cosines = np.round(products / np.outer(low.lengths[lows], high.lengths[highs]), DECIMALS)
+    rows, columns = np.nonzero((cosines >= least) & is_near[np.ix_(lows, highs)])
+    similarity, sides = cosines[rows, columns], [(low.terms, lows[rows]), (high.terms, highs[columns])]
+    for (terms, own), (synonyms, other) in [sides] if low.number == high.number else [sides, sides[::-1]]:
+        best_first = np.lexsort((other, -similarity, own))
+        best = best_first[np.arange(len(own)) - np.searchsorted(own[best_first], own[best_first]) < k]
+        found = {"term": terms.take(own[best]), "synonym": synonyms.take(other[best]), "similarity": similarity[best]}
+        yield pa.record_batch(found)
+
+
+def _compare(batches: Iterator[pa.RecordBatch], k: int, least: float) -> Iterator[pa.RecordBatch]:
+    """What ``_closest_in`` finds in each of the ``_tiles``. A run of them with one low bucket unpacks that once."""
+    bucket = None
+    for batch in batches:
+        for low, high in zip(batch["low"], batch["high"]):
+            if bucket is None or bucket.number != low["number"].as_py():
+                bucket = _Bucket(low)
+            yield from _closest_in(bucket, _Bucket(high), k, least)
 
 
 def closest_terms(vectors: DataFrame, k: int, least_similarity: float) -> DataFrame:
@@ -106,10 +161,8 @@ def closest_terms(vectors: DataFrame, k: int, least_similarity: float) -> DataFr
     ceiling = F.sqrt(square / (square + DOUBT**2)).alias("ceiling")
     hashed = cells.agg(F.collect_list(F.struct("dimension", "weight")).alias("cells"), ceiling)
     hashed = materialize(hashed.where(F.col("ceiling") >= least_similarity - 10**-DECIMALS), "hashed-vectors")
-    n_tasks = shuffle_partitions(vectors.sparkSession)
-    tiles = _tiles(hashed).repartition(n_tasks, "low", "high").groupBy("low", "high")
-    found = tiles.applyInArrow(
-        lambda tile: _closest_in(tile, k, least_similarity), "term string, synonym string, similarity double"
+    found = _tiles(hashed, least_similarity).mapInArrow(
+        lambda tiles: _compare(tiles, k, least_similarity), "term string, synonym string, similarity double"
     )
     best = top_per_group(found, ["term"], [F.desc("similarity"), "synonym"], k)
     return best.select("term", "place", "synonym", "similarity")

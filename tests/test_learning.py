@@ -189,3 +189,16 @@ def test_synonyms_are_found_although_their_strongest_contexts_differ(spark):
     expected = [(f"{own}{n}", 1, f"{other}{n}", similarity) for n in range(n_pairs) for own, other in ("ab", "ba")]
     table = spark.createDataFrame(rows, "term string, context bigint, weight bigint")
     assert_rows(synonyms.closest_terms(table, 5, 0.4), expected)
+
+
+def test_more_buckets_of_terms_take_no_more_shuffling(spark, task_total, monkeypatch):
+    generator, sizes, results = random.Random(1), [], []
+    rows = [(f"t{n}", generator.randrange(80), generator.randrange(1, 20 * n)) for n in [*range(1, 601)] * 30]
+    table = spark.createDataFrame(rows, "term string, context bigint, weight bigint")
+    for n_terms in (600, 15):
+        monkeypatch.setattr(synonyms, "BUCKET_TERMS", n_terms)
+        sizes.append(
+            task_total("Shuffle Bytes Written", lambda: results.append(rows_of(synonyms.closest_terms(table, 3, 0.4))))
+        )
+    assert_rows(*results)
+    assert results[0] and sizes[1] < 1.5 * sizes[0]
