@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.times import micros_between
 from docloom.operators.films import FILMS
-from docloom.operators.joins import lookup
+from docloom.operators.joins import lookup, without_keys
 from docloom.operators.ordered import OrderedRows, max_before, sum_before
 from docloom.operators.ranking import latest
 from docloom.operators.sizing import measured
@@ -63,7 +63,7 @@ def _merge_table(rows: DataFrame, table: str, net: DataFrame) -> DataFrame:
     )
     # Structs compare nulls as equal, which a link with a null role needs.
     address = F.struct(*(column for column, carrier in columns.items() if carrier in ADDRESS)).alias("_address")
-    untouched = lookup(rows.select("*", address), changes.select(address), "_address", "left_anti")
+    untouched = without_keys(rows.select("*", address), changes.select(address))
     return untouched.select(*columns).unionByName(changes.where(~is_delete()).select(*columns))
 
 

@@ -2,13 +2,16 @@
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.sizing import fits_broadcast, hashed_if_small, shuffle_partitions
+from docloom.operators.sizing import EXPANSION, broadcast_limit, fits_broadcast, hashed_if_small, shuffle_partitions
 from docloom.operators.sketches import frequent_values
+from docloom.scratch import materialize
 from docloom.session import KEYS_PER_FILTER
 
 # No key with less than this share of the rows is salted, which keeps the list of hot keys to a few hundred.
@@ -21,6 +24,12 @@ OVERSPLIT = 4
 # The longest list of keys that is handed to a source as a filter.
 PUSHED_KEYS = 2000
 
+# A word of a key filter holds so many keys, and then lets about one in 200 others pass. At most it is one in six.
+KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 16
+
+# The room that such a word takes in a hash table.
+WORD_BYTES = 64
+
 
 def _salt_counts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """Into how many pieces to cut each key that would fill half a partition or more, by the key's hash."""
@@ -73,6 +82,76 @@ def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "in
     return _salted_join(rows, table, list(on), how, rows)
 
 
+def _with_key_hash(rows: DataFrame, on: Sequence[str], types: Sequence[str]) -> DataFrame:
+    """Adds ``_hash``, which is null where a key column is, since such a row matches nothing."""
+    key = [F.col(column).try_cast(data_type) for column, data_type in zip(on, types, strict=True)]
+    is_whole = reduce(lambda some, more: some & more, map(F.isnotnull, key))
+    return rows.withColumn("_hash", F.when(is_whole, F.xxhash64(*key)))
+
+
+def _key_bits() -> Column:
+    """The four bits that ``_hash`` sets in its word."""
+    places = (F.shiftright("_hash", shift).bitwiseAND(63).cast("int") for shift in (40, 46, 52, 58))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    return reduce(lambda some, more: some.bitwiseOR(more), bits)
+
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """A Bloom filter, stored as a table of 64-bit words, that is broadcast in place of keys that are too large."""
+
+    words: DataFrame
+    n_words: int
+    types: Sequence[str]
+
+    @classmethod
+    def of(cls, keys: DataFrame) -> "KeyFilter | None":
+        """None if the keys themselves are within the broadcast limit, or if not even their filter would be."""
+        most_words = broadcast_limit(keys.sparkSession) * EXPANSION // WORD_BYTES
+        if most_words < 1 or fits_broadcast(keys) or (n_keys := keys.count()) > most_words * MOST_KEYS_PER_WORD:
+            return None
+        n_words, types = min(n_keys // KEYS_PER_WORD + 1, most_words), [data_type for _, data_type in keys.dtypes]
+        words = _with_key_hash(keys, keys.columns, types).groupBy(F.pmod("_hash", F.lit(n_words)).alias("_word"))
+        return cls(materialize(words.agg(F.bit_or(_key_bits()).alias("_bits")), "key-filter"), n_words, types)
+
+    def matching(self, rows: DataFrame, *on: str) -> DataFrame:
+        """All rows that have one of the keys in the columns ``on``, and a few others."""
+        return self._join(rows, on, "left_semi")
+
+    def others(self, rows: DataFrame, *on: str) -> DataFrame:
+        """The rows that ``matching`` leaves out."""
+        return self._join(rows, on, "left_anti")
+
+    def _join(self, rows: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        is_word = F.pmod("_hash", F.lit(self.n_words)) == F.col("_word")
+        is_set = _key_bits().bitwiseAND(F.bitwise_not("_bits")) == 0
+        return _with_key_hash(rows, on, self.types).join(F.broadcast(self.words), is_word & is_set, how).drop("_hash")
+
+
+def narrowed(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
+    """At least the rows that match a stored ``table``. Most others are dropped if a ``lookup`` would shuffle them."""
+    if fits_broadcast(table):
+        return rows
+    if fits_broadcast(keys := table.select(*on)):
+        return lookup(rows, keys, on, "left_semi").select(*rows.columns)
+    return wanted.matching(rows, *on) if (wanted := KeyFilter.of(keys)) else rows
+
+
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match none of the stored, distinct ``keys`` in the columns of those.
+
+    Only keys are shuffled, to find the few rows that a filter mistakes. These are stored, so that the result can be
+    read again and again at the cost of a scan.
+    """
+    on, unwanted = keys.columns, KeyFilter.of(keys)
+    if unwanted is None:
+        return lookup(rows, keys, on, "left_anti").select(*rows.columns)
+    suspects = unwanted.matching(rows.select(*on), *on).distinct()
+    mistaken = materialize(suspects.join(hashed_if_small(keys), on, "left_anti"), "mistaken-keys")
+    spared = lookup(narrowed(rows, mistaken, *on), mistaken, on, "left_semi").select(*rows.columns)
+    return unwanted.others(rows, *on).union(materialize(spared, "spared-rows"))
+
+
 def listed_keys(keys: DataFrame) -> list[str | int] | None:
     """The distinct non-null values of a single column in order, or None if they are too many to list."""
     values = [value for (value,) in keys.dropna().distinct().take(PUSHED_KEYS + 1)]

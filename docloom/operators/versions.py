@@ -32,6 +32,14 @@ def fingerprint() -> Column:
     return F.struct(*(digest(field).alias(field) for field in CONTENT_FIELDS))
 
 
+def content_digest() -> Column:
+    """A struct that is equal exactly where two documents are in all fields. It is far smaller than a fingerprint."""
+    texts = to_json_with_nulls(F.struct(*(field for field in CONTENT_FIELDS if field not in NUMBER_FIELDS)))
+    # Adding zero turns -0.0 into 0.0, which it equals.
+    numbers = ((F.col(field) + 0).alias(field) for field in NUMBER_FIELDS)
+    return F.struct(F.unhex(F.sha2(texts, 256)).alias("texts"), *numbers)
+
+
 def differing_fields(left: Column, right: Column) -> Column:
     """The sorted names of the fields in which two fingerprints differ."""
     names = (F.when(~left[field].eqNullSafe(right[field]), field) for field in sorted(CONTENT_FIELDS))

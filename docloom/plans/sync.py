@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -158,12 +158,11 @@ def sync_drift_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 @dataclass(frozen=True)
 class Poll:
-    """One poll of a series: the cursor and the documents that it found, and what it did."""
+    """One poll of a series: the cursor that it found, and what it did."""
 
     number: int
     at: datetime
     cursor: Cursor
-    stored: DataFrame
     load: Load | None
     n_batches: int
     cursor_after: Cursor | None
@@ -188,9 +187,9 @@ def _poll_at(spark: SparkSession, data_dir: str, folder: str, times: Sequence[da
     polls = []
     for number, (time, source) in enumerate(zip(times, sources), 1):
         sync = Sync.under(spark, folder)
-        cursor, stored = sync.state.load() or ORIGIN, sync.target.documents()
+        cursor = sync.state.load() or ORIGIN
         load = sync.poll(source, **settings)
-        polls.append(Poll(number, time, cursor, stored, load, len(sync.target.table.batches()), sync.state.load()))
+        polls.append(Poll(number, time, cursor, load, len(sync.target.table.batches()), sync.state.load()))
     return polls
 
 
@@ -240,11 +239,10 @@ def _late_edits(edits: DataFrame, polls: list[Poll], look_back: timedelta) -> Da
     )
 
 
-def _recovered_films(poll: Poll) -> DataFrame:
-    """A row for each new or different document that the poll loaded although its cursor had passed it."""
-    loaded = poll.load.documents.where(~poll.cursor.precedes()) if poll.load else poll.stored.where(F.lit(False))
-    recovered = loaded.select(*DOCUMENT_FIELDS).subtract(poll.stored.select(*DOCUMENT_FIELDS))
-    return recovered.select(F.lit(poll.number).alias("poll_no"))
+def _recovered_films(polls: list[Poll], revisions: DataFrame) -> DataFrame:
+    """A ``poll_no`` for each new or different document that a poll loaded although its cursor had passed it."""
+    numbers = (F.when(_is_written_by(poll.load) & ~poll.cursor.precedes(), poll.number) for poll in polls)
+    return revisions.select(F.coalesce(*numbers).alias("poll_no")).dropna()
 
 
 def look_back_sync(
@@ -259,10 +257,11 @@ def look_back_sync(
     micros = covering_lag(edits, percent)
     look_back = timedelta(microseconds=micros)
     polls = _poll_at(spark, data_dir, folder, times, look_back=look_back)
-    films = reduce(DataFrame.union, map(_recovered_films, polls)).groupBy("poll_no")
+    target = Sync.under(spark, folder).target
+    films = _recovered_films(polls, target.revisions()).groupBy("poll_no")
     counts = ("n_due", "n_rejected", "n_late_edits", "n_recovered_edits", "n_recovered_films", "n_target")
     return (
-        _ledger(polls, Sync.under(spark, folder).target.entries())
+        _ledger(polls, target.entries())
         .join(_late_edits(edits, polls, look_back), "poll_no", "left")
         .join(films.agg(F.count("*").alias("n_recovered_films")), "poll_no", "left")
         .select("poll_no", "polled_at", F.lit(micros).cast("bigint").alias("look_back_micros"), *counts, "cursor_after")

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docloom.cursor import Cursor
@@ -11,7 +11,7 @@ from docloom.functions.times import from_micros
 from docloom.model import DOCUMENT_TYPES, document_types
 from docloom.operators.films import rejection_reason
 from docloom.operators.nesting import CHANGE_TIME
-from docloom.operators.versions import current_entries
+from docloom.operators.versions import content_digest, current_entries
 from docloom.sinks.batches import BATCH_NO, BatchTable, newest_rows, stored_types
 
 # What an entry of the target's log says about its film. Each outcome has its own folder within a batch.
@@ -145,6 +145,17 @@ class DocumentTarget:
         """Every document that a committed batch wrote, replaced ones included."""
         return _loaded(self.table.read())
 
+    def revisions(self) -> DataFrame:
+        """``(id, batch_no, last_update_at)`` of the ``entries`` that the target lacked or held with other content."""
+        content = F.when(_is(LOADED), content_digest()).alias("content")
+        log = _in_force(self.table.read()).select("id", BATCH_NO, CHANGE_TIME, content).repartition("id")
+        held = log.groupBy("id", BATCH_NO).agg(
+            F.min(CHANGE_TIME).alias(CHANGE_TIME), F.collect_list("content").alias("after")
+        )
+        held = held.withColumn("before", F.lag("after").over(Window.partitionBy("id").orderBy(BATCH_NO)))
+        new = F.array_except("after", F.coalesce("before", F.array()))
+        return held.withColumn("content", F.explode(new)).select("id", BATCH_NO, CHANGE_TIME)
+
     def quarantine(self) -> DataFrame:
         """The films whose last document was rejected, with that document and the ``reason``."""
         return self.table.newest(["id"]).where(_is(REJECTED)).drop("outcome")
