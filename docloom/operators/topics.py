@@ -2,16 +2,30 @@
 
 This is spherical k-means in which the centres are a table with a row per term, so every term takes part. Weights
 are whole numbers and the start follows from hashes, so the result does not depend on how the work is split.
+
+Documents are worked on in blocks of bounded size. A block is sent the centres' row of each of its terms once, however
+many of its documents hold the term, and answers with its own sums for it.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
 from docloom.operators.ranking import top_per_group
-from docloom.operators.sizing import broadcast_if_small, spread_by
+from docloom.operators.sizing import partitions_for
 from docloom.scratch import materialize
 
+# The task functions below travel with the job, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ITERATIONS = 6
 LABEL_TERMS = 8
 
@@ -21,16 +35,60 @@ UNIT = 10_000
 # A term in this many documents has half the weight that its rarity would give it, since it says little of a theme.
 HALF_WEIGHT_DOCUMENTS = 3
 
+# The vectors of a block have about this many weights at most. That bounds a task's memory, and changes no result.
+BLOCK_WEIGHTS = 1 << 21
+
+
+def _by_block(documents: DataFrame, terms: DataFrame, n_blocks: int, compute: Callable, schema: str) -> DataFrame:
+    """What ``compute`` makes of the documents and the terms of each ``block``."""
+    left, right = (rows.repartitionById(n_blocks, "block").groupBy("block") for rows in (documents, terms))
+    return left.cogroup(right).applyInArrow(compute, schema)
+
+
+def _flattened(lists: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The values of non-empty lists, where each list starts among them, and its length."""
+    sizes = pc.list_value_length(lists).to_numpy()
+    return lists.combine_chunks().flatten(), np.cumsum(sizes) - sizes, sizes
+
+
+def _scale(bags: pa.Table, known: pa.Table, n_topics: int) -> pa.Table:
+    """A block's vectors. ``own_topic`` is the one that the hash of a document's heaviest term names."""
+    terms, starts, sizes = _flattened(bags["terms"])
+    places = pc.index_in(terms, known["term"].combine_chunks()).to_numpy()
+    numbers, weights, hashes = (known[column].to_numpy()[places] for column in ("number", "weight", "hash"))
+    lengths = np.sqrt(np.add.reduceat(weights * weights, starts))
+    weights = np.ceil(weights * UNIT / np.repeat(lengths, sizes)).astype(np.int64)
+    offsets = pa.array(np.append(starts, len(terms)), pa.int32())
+    columns = {
+        "id": bags["id"],
+        "block": bags["block"],
+        "numbers": pa.ListArray.from_arrays(offsets, numbers),
+        "weights": pa.ListArray.from_arrays(offsets, weights.astype(np.int16)),
+        "own_topic": np.maximum.reduceat(weights * n_topics + hashes % n_topics, starts) % n_topics,
+    }
+    return pa.table(columns)
 
-def _unit_vectors(terms: DataFrame) -> DataFrame:
-    """Stored ``(id, term, weight)``, weighted by inverse document frequency."""
-    bags = materialize(terms.select("id", "term").distinct(), "term-bags")
-    n_documents, doc_freq = bags.select("id").distinct().count(), F.count("*")
+
+def _unit_vectors(terms: DataFrame, n_topics: int) -> tuple[DataFrame, DataFrame, int]:
+    """The stored vectors, the stored ``(block, term, number)`` of the terms in each block, and the number of blocks.
+
+    A vector is one row, with the ``numbers`` of its terms and their ``weights`` by inverse document frequency.
+    """
+    bags = materialize(terms.groupBy("id").agg(F.collect_set("term").alias("terms")), "term-bags")
+    n_documents, n_weights = bags.agg(F.count("*"), F.zeroifnull(F.sum(F.size("terms")))).first()
+    n_blocks = max(partitions_for(bags), math.ceil(n_weights / BLOCK_WEIGHTS))
+    bags = bags.where(F.size("terms") > 0).withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)).cast("int"))
+    held = bags.repartitionById(n_blocks, "block").select("block", F.explode("terms").alias("term"))
+    held, doc_freq = materialize(held.groupBy("block", "term").count(), "term-counts"), F.sum("count")
     weight = F.log((n_documents + 1) / doc_freq) * doc_freq / (doc_freq + HALF_WEIGHT_DOCUMENTS)
-    weights = materialize(bags.groupBy("term").agg(F.ceil(weight * UNIT).alias("weight")), "term-weights")
-    length = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(Window.partitionBy("id")))
-    vectors = spread_by(lookup(bags, weights, "term"), "id")
-    return materialize(vectors.withColumn("weight", F.ceil(F.col("weight") * UNIT / length)), "term-vectors")
+    weights = held.groupBy("term").agg(F.ceil(weight * UNIT).alias("weight"))
+    weights = materialize(weights.withColumn("number", F.monotonically_increasing_id()), "term-weights")
+    known = materialize(lookup(held.drop("count"), weights, "term"), "block-terms")
+
+    keys, hashed = bags.select("id", "block").schema.toDDL(), known.withColumn("hash", F.xxhash64("term"))
+    schema = f"{keys}, numbers array<bigint>, weights array<smallint>, own_topic bigint"
+    vectors = _by_block(bags, hashed, n_blocks, lambda own, sent: _scale(own, sent, n_topics), schema)
+    return materialize(vectors, "term-vectors"), known, n_blocks
 
 
 def _per_topic(aggregate: str, n_topics: int) -> Column:
@@ -38,25 +96,56 @@ def _per_topic(aggregate: str, n_topics: int) -> Column:
     return F.expr(f"array({', '.join(map(aggregate.format, range(n_topics)))})")
 
 
-def _centres(vectors: DataFrame, topics: DataFrame, n_topics: int) -> DataFrame:
-    """Stored ``(term, centres)``: the term's summed weight in the documents of each topic."""
-    sums = _per_topic("sum(if(topic = {0}, weight, 0))", n_topics).alias("centres")
-    return materialize(vectors.join(broadcast_if_small(topics), "id").groupBy("term").agg(sums), "centres")
+def _first_centres(vectors: DataFrame, n_topics: int, seed: int) -> DataFrame:
+    """Stored ``(number, centres)``: each term's weight in the document that each topic starts from."""
+    drawn = vectors.select(F.xxhash64("id", F.lit(seed)).alias("draw"), "id").orderBy("draw").limit(n_topics)
+    first = drawn.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(F.posexplode("ids").alias("topic", "id"))
+    cells = F.inline(F.arrays_zip("numbers", "weights")).alias("number", "weight")
+    terms = vectors.join(F.broadcast(materialize(first, "topics")), "id").select("topic", cells).groupBy("number")
+    return materialize(terms.agg(_per_topic("sum(if(topic = {0}, weight, 0))", n_topics).alias("centres")), "centres")
+
 
+def _nearest(vectors: pa.Table, centres: pa.Table, lengths: list[float]) -> tuple[np.ndarray, pa.Table]:
+    """The topic of each of a block's documents, and the block's share of the next centres.
 
-def _nearest(vectors: DataFrame, centres: DataFrame, n_topics: int) -> DataFrame:
-    """Stored ``(id, topic)``. A document that shares no term with any centre goes by its own heaviest term."""
-    lengths = centres.agg(_per_topic("sqrt(sum(CAST(centres[{0}] AS DECIMAL(19)) * centres[{0}]))", n_topics)).scalar()
-    documents = lookup(vectors, centres, "term", "left").groupBy("id")
-    products = documents.agg(
-        _per_topic("sum(weight * centres[{0}])", n_topics).alias("products"),
-        F.max(F.col("weight") * n_topics + F.pmod(F.xxhash64("term"), F.lit(n_topics))).alias("heaviest"),
-    )
-    cosines = F.zip_with("products", "lengths", F.try_divide)
-    scored = products.withColumn("lengths", lengths).withColumn("cosines", cosines)
-    best = F.array_position("cosines", F.array_max("cosines")) - 1
-    topic = F.coalesce(best, F.col("heaviest") % n_topics).cast("int")
-    return materialize(scored.select("id", topic.alias("topic")), "topics")
+    A document that shares no term with any centre goes by its own heaviest term.
+    """
+    numbers, starts, sizes = _flattened(vectors["numbers"])
+    terms, weights = numbers.dictionary_encode(), _flattened(vectors["weights"])[0].to_numpy().astype(np.int64)
+    places, sums = terms.indices.to_numpy().astype(np.intp), np.zeros((len(lengths), len(terms.dictionary)), np.int64)
+    if len(centres):
+        sent = _flattened(centres["centres"])[0].to_numpy().reshape(len(centres), -1)
+        sums[:, pc.index_in(centres["number"], terms.dictionary).to_numpy()] = sent.T
+    topics, best = vectors["own_topic"].to_numpy().astype(np.int32), np.zeros(len(vectors))
+    for topic in np.flatnonzero(lengths):
+        cosines = np.add.reduceat(sums[topic].take(places) * weights, starts) / lengths[topic]
+        topics[cosines > best] = topic
+        best = np.maximum(best, cosines)
+    sums.fill(0)
+    np.add.at(sums, (np.repeat(topics, sizes), places), weights)
+    shares = pa.ListArray.from_arrays(np.arange(0, sums.size + 1, len(lengths), np.int32), sums.T.ravel())
+    return topics, pa.table({"number": terms.dictionary, "centres": shares})
+
+
+def _iterate(
+    vectors: DataFrame, known: DataFrame, n_blocks: int, centres: DataFrame, n_topics: int
+) -> tuple[DataFrame, DataFrame]:
+    """``(id, topic)`` by these centres, and the stored next ones: each term's summed weight in each topic."""
+    length = "sqrt(sum(CAST(centres[{0}] AS DECIMAL(19)) * centres[{0}]))"
+    lengths = centres.agg(_per_topic(length, n_topics)).first()[0]
+    # Centres are mostly zeros, so their stored size says little of what a broadcast would take.
+    sent = known.select("block", "number").join(centres.hint("merge"), "number")
+
+    def assign(own: pa.Table, theirs: pa.Table) -> pa.Table:
+        return pa.table({"id": own["id"], "topic": _nearest(own, theirs, lengths)[0]})
+
+    def add_up(own: pa.Table, theirs: pa.Table) -> pa.Table:
+        return _nearest(own, theirs, lengths)[1]
+
+    topics = _by_block(vectors, sent, n_blocks, assign, f"{vectors.select('id').schema.toDDL()}, topic int")
+    members = vectors.dropna(subset="id").drop("id")
+    shares = _by_block(members, sent, n_blocks, add_up, "number bigint, centres array<bigint>").groupBy("number")
+    return topics, materialize(shares.agg(_per_topic("sum(centres[{0}])", n_topics).alias("centres")), "centres")
 
 
 def discover_topics(terms: DataFrame, n_topics: int, seed: int = 1) -> DataFrame:
@@ -65,15 +154,13 @@ def discover_topics(terms: DataFrame, n_topics: int, seed: int = 1) -> DataFrame
     Each document gets one theme, which suits short texts and a browsing facet. The first centres are the documents
     whose ids have the least hashes. ``topic_terms`` are the theme's heaviest terms, as its label.
     """
-    vectors = _unit_vectors(terms)
-    drawn = vectors.select(F.xxhash64("id", F.lit(seed)).alias("draw"), "id").distinct().orderBy("draw").limit(n_topics)
-    first = drawn.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(F.posexplode("ids").alias("topic", "id"))
-    centres = _centres(vectors, materialize(first, "topics"), n_topics)
+    vectors, known, n_blocks = _unit_vectors(terms, n_topics)
+    centres = _first_centres(vectors, n_topics, seed)
     for _ in range(ITERATIONS):
-        topics = _nearest(vectors, centres, n_topics)
-        centres = _centres(vectors, topics, n_topics)
+        topics, centres = _iterate(vectors, known, n_blocks, centres, n_topics)
 
-    weights = centres.select("term", F.posexplode("centres").alias("topic", "weight")).where(F.col("weight") > 0)
+    named = centres.hint("merge").join(known.select("number", "term").distinct(), "number")
+    weights = named.select("term", F.posexplode("centres").alias("topic", "weight")).where(F.col("weight") > 0)
     heaviest = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], LABEL_TERMS).groupBy("topic")
     labels = heaviest.agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("topic_terms"))
     return topics.join(F.broadcast(labels), "topic").select("id", "topic", "topic_terms")

@@ -133,6 +133,11 @@ def test_the_rarest_of_many_terms_get_a_topic_that_no_partitioning_changes(spark
     assert len(results[0]) == 1501 and {row["topic"] for row in results[0]} == set(range(5))
 
 
+def test_topics_shuffle_fewer_rows_than_the_documents_have_terms(spark, as_if_huge, task_total):
+    terms = spark.range(100_000).selectExpr("concat('f', id DIV 100) AS id", "concat('t', pmod(hash(id), 400)) AS term")
+    assert task_total("Shuffle Records Written", lambda: rows_of(discover_topics(terms, 3))) < 80_000
+
+
 def test_every_film_has_one_row_of_topics(spark, data):
     films = learning.description_topics(spark, data.dir).select("id")
     assert_rows(films, [(film["id"],) for film in data.rows("film_work")])
