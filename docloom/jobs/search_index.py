@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docloom.jobs.sync import Sync
@@ -36,11 +36,27 @@ def _merge(log: DataFrame) -> DataFrame:
     return newest_rows(log.where(is_of_film), ["id"]).union(log.where(~is_of_film))
 
 
+def _stacked(*tables: DataFrame) -> DataFrame:
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def _texts_and_lengths(postings: DataFrame) -> DataFrame:
+    """The rows of both tables from one pass, in which the first posting of a film's field also gives its length."""
+    is_first = F.col("term") == F.min("term").over(Window.partitionBy("id", "field"))
+    kinds = F.when(F.col("is_first"), F.lit(["text", LENGTH])).otherwise(F.lit(["text"]))
+    rows = indexing.with_field_lengths(postings).withColumn("is_first", is_first).withColumn("kind", F.explode(kinds))
+    is_text = F.col("kind") == "text"
+    value = F.when(is_text, F.col("term")).otherwise(F.col("id")).alias("value")
+    of_text = (F.when(is_text, F.col(column)).alias(column) for column in ("tf", "positions"))
+    return rows.select("kind", "field", value, "id", *of_text, "n_terms")
+
+
 class SearchIndex:
-    """The documents in ``folder``, and the tables that searches run on, each clustered by the ``value`` sought.
+    """The documents in ``folder``, and the tables that searches run on, in files sorted by the ``value`` sought.
 
     The tables are the partitions of one batch, so all of them change together. ``sync.poll`` brings them up to
-    date, at a cost that follows the changed documents.
+    date, at a cost that follows the changed documents. Each file is a segment with the entries of some films. The
+    task that derives them writes it, since they take many times the room of their documents in a shuffle.
     """
 
     TYPES = {
@@ -58,9 +74,9 @@ class SearchIndex:
     }
 
     def __init__(self, folder: str, stop_words: DataFrame):
-        spark = stop_words.sparkSession
+        spark, path = stop_words.sparkSession, f"{folder}/entries"
         self.stop_words = stop_words
-        self.table = BatchTable(spark, f"{folder}/entries", self.TYPES, _merge, ["kind"], sought=["value", "id"])
+        self.table = BatchTable(spark, path, self.TYPES, _merge, ["kind"], ["value", "id"], in_segments=True)
         self.sync = Sync.under(spark, folder, forward=self.apply)
 
     @classmethod
@@ -81,17 +97,22 @@ class SearchIndex:
 
     def rows(self, kind: str, values: DataFrame | None = None) -> DataFrame:
         """The current rows of one table. Given a single column of ``values``, those with others may be left out."""
-        batches = self.table.batches()
-        rows = self.table.read(batches).where(F.col("kind") == kind)
+        is_wanted = F.col("kind") == kind
         if values is not None:
-            rows = rows.where(pushed_filter("value", values))
-        if kind in FILM_KINDS and len(batches) > 1:
+            is_wanted &= pushed_filter("value", values)
+        return self._current(is_wanted) if kind in FILM_KINDS else self.table.read().where(is_wanted)
+
+    def _current(self, is_wanted: Column) -> DataFrame:
+        """The wanted rows that no later marker takes back."""
+        batches = self.table.batches()
+        rows = self.table.read(batches).where(is_wanted)
+        if len(batches) > 1:
             rows = newest_rows(rows, ["id"], later=self.table.read(batches[1:]).where(F.col("kind") == MARKER))
         return rows
 
     def entries(self) -> DataFrame:
         """The rows of the four tables of entries together."""
-        return reduce(DataFrame.union, map(self.rows, INDEX_FIELDS))
+        return self._current(F.col("kind").isin(*INDEX_FIELDS))
 
     def postings(self, terms: DataFrame | None = None) -> DataFrame:
         """``(field, term, id, tf, positions, n_terms)``, where ``n_terms`` is the length of the film's field."""
@@ -112,32 +133,34 @@ class SearchIndex:
         texts = indexing.document_texts(documents, PROSE_FIELDS).select("text").union(names)
         analyzer, nested = Analyzer.of(texts, self.stop_words), indexing.nested_entries(documents)
         people = nested.where(F.col("person_id").isNotNull()).select("person_id", "name").distinct()
-        postings, people, replaced = concurrently(
+        people, replaced = concurrently(
             documents.sparkSession,
-            lambda: materialize(indexing.with_field_lengths(indexing.text_postings(documents, analyzer)), "postings"),
             lambda: materialize(search.person_terms(people, analyzer), "person-terms"),
             lambda: lookup(self.rows(LENGTH, ids), ids, "id", "left_semi"),
         )
-        lengths = postings.select("field", "id", "n_terms").distinct()
-
-        def counted(rows: DataFrame, sign: int) -> DataFrame:
-            return rows.select("field", F.lit(sign).alias("n_documents"), (sign * F.col("n_terms")).alias("n_terms"))
-
-        totals = counted(lengths, 1).union(counted(replaced, -1)).groupBy("field")
         tables = {
-            "text": postings.withColumnRenamed("term", "value"),
             "keyword": indexing.keyword_entries(documents),
             "nested": nested.withColumnsRenamed({"path": "field", "person_id": "value"}),
             "number": indexing.number_entries(documents).withColumnRenamed("value", "rating"),
-            LENGTH: lengths.withColumn("value", F.col("id")),
             MARKER: ids,
             TERM: analyzer.known_terms().toDF("value"),
             PERSON: people.withColumnsRenamed({"term": "value", "person_id": "id"}),
-            TOTAL: totals.agg(F.sum("n_documents").alias("n_documents"), F.sum("n_terms").alias("n_terms")),
         }
-        batch = (rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
-        stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batch)
-        self.table.append(stacked, None if changes.batch_no is None else str(changes.batch_no))
+        others = (rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
+        batch = _stacked(_texts_and_lengths(indexing.text_postings(documents, analyzer)), *others)
+        staged = self.table.stage(self._padded(batch), None if changes.batch_no is None else str(changes.batch_no))
+
+        def counted(rows: DataFrame, sign: int) -> DataFrame:
+            return rows.select("field", F.lit(sign).alias("n_documents"), (sign * F.col("n_terms")).alias("n_terms"))
+
+        totals = counted(staged.rows.where(F.col("kind") == LENGTH), 1).union(counted(replaced, -1)).groupBy("field")
+        totals = totals.agg(F.sum("n_documents").alias("n_documents"), F.sum("n_terms").alias("n_terms"))
+        self.table.commit(self.table.extend(staged, self._padded(totals.withColumn("kind", F.lit(TOTAL)))))
+
+    def _padded(self, rows: DataFrame) -> DataFrame:
+        """With nulls for the columns of other tables."""
+        missing = {name: F.lit(None).cast(self.TYPES[name]) for name in self.TYPES if name not in rows.columns}
+        return rows.withColumns(missing)
 
     def summary(self) -> DataFrame:
         """``(kind, field, n_entries, n_films, n_values)`` for every field of the index, in one pass over it."""

@@ -6,13 +6,14 @@ A batch is an ordinary folder of files. A commit record has a row for each folde
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from docloom.files import Journal, NewFolder, SharedPath
 from docloom.model import ddl
-from docloom.operators.joins import lookup
-from docloom.operators.sizing import measured
+from docloom.operators.joins import lookup, without_keys
+from docloom.operators.sizing import fits_broadcast, hashed_if_small, measured
+from docloom.scratch import materialize
 from docloom.sinks.index_tables import LOOKUP_OPTIONS, clustered
 from docloom.sources.tables import SchemaError
 
@@ -46,9 +47,12 @@ def newest_rows(log: DataFrame, keys: Sequence[str], later: DataFrame | None = N
     scanned and filtered instead of shuffled.
     """
     newest = (log if later is None else later).groupBy(*keys).agg(F.max(BATCH_NO).alias("_newest"))
-    is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(BATCH_NO))
-    marked = lookup(log, measured(newest, "newest-batches"), keys, "left")
-    return marked.where(is_newest).select(*log.columns)
+    newest, is_replaced = measured(newest, "newest-batches"), F.col("_newest") != F.col(BATCH_NO)
+    if fits_broadcast(newest):
+        return lookup(log, newest, keys, "left").where(F.isnull("_newest") | ~is_replaced).select(*log.columns)
+    versions = log.select(*keys, BATCH_NO).distinct()
+    replaced = versions.join(hashed_if_small(newest), list(keys)).where(is_replaced).drop("_newest")
+    return without_keys(log, materialize(replaced, "replaced-versions"))
 
 
 def _commits(spark: SparkSession, path: str) -> Journal:
@@ -66,7 +70,8 @@ class BatchTable:
 
     ``merge`` reduces the rows of several batches to fewer that mean the same, such as the newest per key or
     a sum. It is applied for readers of ``merged`` and by ``compact``. Each batch is clustered by the ``sought``
-    columns, if there are any, so that a filter on the first of them reads little.
+    columns, if there are any, so that a filter on the first of them reads little. With ``in_segments`` each file
+    is sorted by itself instead: the rows are not shuffled, and such a filter reads a page of every file.
     """
 
     def __init__(
@@ -77,6 +82,7 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         partition_by: Sequence[str] = (),
         sought: Sequence[str] = (),
+        in_segments: bool = False,
     ):
         self._spark = spark
         self._path = path.rstrip("/")
@@ -84,6 +90,7 @@ class BatchTable:
         self._merge = merge
         self._partition_by = list(partition_by)
         self._sought = list(sought)
+        self._in_segments = in_segments
         self._journal = _commits(spark, path)
 
     def create(self) -> None:
@@ -127,6 +134,11 @@ class BatchTable:
             self.create()
         return self._write(rows, earlier, earlier[-1].number + 1 if earlier else 1, token)
 
+    def extend(self, staged: StagedBatch, rows: DataFrame) -> StagedBatch:
+        """Add rows to a batch that is not committed yet, such as sums of what it holds."""
+        self._writer(rows).mode("append").parquet(staged.folder.path)
+        return replace(staged, rows=self.read([staged.batch]))
+
     def commit(self, staged: StagedBatch) -> None:
         self._commit([*staged.earlier, staged.batch])
 
@@ -163,15 +175,19 @@ class BatchTable:
         batches = self.batches()
         return batches[:-1] if token is not None and batches and batches[-1].token == token else batches
 
-    def _write(self, rows: DataFrame, earlier: list[Batch], number: int, token: str | None) -> StagedBatch:
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if dict(rows.dtypes) != self._types:
             raise SchemaError(f"{self._path} takes ({ddl(self._types)}), not ({ddl(dict(rows.dtypes))})")
+        if not self._sought:
+            return rows.write.partitionBy(*self._partition_by)
+        order = [*self._partition_by, *self._sought]
+        rows = rows.sortWithinPartitions(*order) if self._in_segments else clustered(rows, *order)
+        return rows.write.options(**LOOKUP_OPTIONS).partitionBy(*self._partition_by)
+
+    def _write(self, rows: DataFrame, earlier: list[Batch], number: int, token: str | None) -> StagedBatch:
+        writer = self._writer(rows)
         folder = NewFolder(self._spark, f"{self._path}/{BATCH_NO}={number}", "attempt=")
-        if self._sought:
-            writer = clustered(rows, *self._partition_by, *self._sought).write.options(**LOOKUP_OPTIONS)
-        else:
-            writer = rows.write
-        writer.partitionBy(*self._partition_by).parquet(folder.path)
+        writer.parquet(folder.path)
         batch = Batch(number, f"{BATCH_NO}={number}/{folder.name}", token)
         return StagedBatch(self.read([batch]), batch, earlier, folder)
 

@@ -7,11 +7,13 @@ from hashlib import md5
 
 import pytest
 
+from docloom.jobs.search_index import SearchIndex
 from docloom.operators.edits import apply_edits
 from docloom.operators.joins import without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING
 from docloom.plans import sync
 from docloom.scratch import materialize
+from docloom.sinks.batches import newest_rows
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 from tests.support import Dataset, assert_rows, day, rows_of, settings_changed
@@ -71,3 +73,23 @@ def test_recovered_films_are_counted_without_shuffling_their_texts(spark, as_if_
     data = Dataset.write(tmp_path, film_work=films, catalog_edits=edits)
     ledger = sync.look_back_sync(spark, data.dir, times=[day(3), day(5)]).select("n_due", "n_recovered_films")
     assert task_total("Shuffle Bytes Written", lambda: assert_rows(ledger, [(10, 0), (11, 2)])) < 32_000
+
+
+def test_replaced_rows_are_dropped_without_being_shuffled(spark, shuffled_rows):
+    first = spark.range(60_000).selectExpr("md5(string(id DIV 20)) AS key", "id", "1 AS batch_no")
+    later = first.where("id < 30000 AND id % 2 = 0").selectExpr("key", "id", "2 AS batch_no")
+    log, expected = materialize(first.union(later), "log"), rows_of(first.where("id >= 30000").union(later))
+    assert shuffled_rows(lambda: assert_rows(newest_rows(log, ["key"], log.where("batch_no = 2")), expected)) < 30_000
+
+
+def build_index(spark, data: Dataset) -> SearchIndex:
+    stop_words = read_table(spark, data.dir, "stop_words")
+    return SearchIndex.build(read_catalog(spark, data.dir), stop_words, f"{data.dir}/index")
+
+
+def test_postings_are_stored_without_being_shuffled(spark, task_total, tmp_path):
+    films = [(f"f{n}", None, " ".join(f"w{word}" for word in range(100)), None, day(1)) for n in range(200)]
+    data, built = Dataset.write(tmp_path, film_work=films), []
+    assert task_total("Shuffle Records Written", lambda: built.append(build_index(spark, data))) < 5000
+    assert built[0].postings().count() == 20_000
+    assert_rows(built[0].field_totals(), [("description", 200, 100.0)])
