@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.model import by_member
-from docloom.operators.joins import among, listed_keys, lookup, pushed_filter
+from docloom.operators.joins import KeyFilter, among, listed_keys, lookup, pushed_filter
 from docloom.operators.sizing import estimated_bytes, fits_broadcast, measured
 from docloom.scratch import materialize
 from docloom.session import concurrently
@@ -159,8 +159,13 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
         sources = concurrently(documents.sparkSession, *(partial(_excerpt, b, tables, keys) for b in nesting.branches))
     elif only is not None:
         is_selective = estimated_bytes(only) < SELECTIVE_SHARE * estimated_bytes(documents.select(nesting.key))
+        if wanted := KeyFilter.of(only):
+            # The few other links that pass the filter are folded too, and then find no document.
+            documents = wanted.matching(documents, nesting.key)
+            links = ({b.link_table: wanted.matching(tables[b.link_table], b.root_ref)} for b in nesting.branches)
+            sources = [{**tables, **own} for own in links]
         documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi")
-        only = only if is_selective else None
+        only = only if is_selective and not wanted else None
     values = {field: F.col(column) for field, column in nesting.columns.items()}
     for branch, source in zip(nesting.branches, sources, strict=True):
         # The planner takes a list for a few bytes, and without the hint might broadcast all of them.

@@ -9,6 +9,7 @@ import pytest
 
 from docloom.jobs.search_index import SearchIndex
 from docloom.operators.edits import apply_edits
+from docloom.operators.films import build_documents
 from docloom.operators.joins import without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING
 from docloom.plans import sync
@@ -93,3 +94,10 @@ def test_postings_are_stored_without_being_shuffled(spark, task_total, tmp_path)
     assert task_total("Shuffle Records Written", lambda: built.append(build_index(spark, data))) < 5000
     assert built[0].postings().count() == 20_000
     assert_rows(built[0].field_totals(), [("description", 200, 100.0)])
+
+
+def test_a_third_of_the_films_is_built_without_shuffling_all_credits(spark, many_films, shuffled_rows):
+    catalog = read_catalog(spark, many_films.dir)
+    due = materialize(catalog.film_work.where(catalog.film_work.updated_at == LATER).select("id"), "due")
+    expected = [film for film in many_films.rows("film_documents") if film["last_update_at"] == LATER]
+    assert shuffled_rows(lambda: assert_rows(build_documents(catalog, due), expected)) < N_CREDITS
