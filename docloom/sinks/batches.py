@@ -14,7 +14,7 @@ from docloom.model import ddl
 from docloom.operators.joins import lookup, without_keys
 from docloom.operators.sizing import fits_broadcast, hashed_if_small, measured
 from docloom.scratch import materialize
-from docloom.sinks.index_tables import LOOKUP_OPTIONS, clustered
+from docloom.sinks.index_tables import COMPRESSION, LOOKUP_OPTIONS, clustered
 from docloom.sources.tables import SchemaError
 
 BATCH_NO = "batch_no"
@@ -179,7 +179,7 @@ class BatchTable:
         if dict(rows.dtypes) != self._types:
             raise SchemaError(f"{self._path} takes ({ddl(self._types)}), not ({ddl(dict(rows.dtypes))})")
         if not self._sought:
-            return rows.write.partitionBy(*self._partition_by)
+            return rows.write.options(**COMPRESSION).partitionBy(*self._partition_by)
         order = [*self._partition_by, *self._sought]
         rows = rows.sortWithinPartitions(*order) if self._in_segments else clustered(rows, *order)
         return rows.write.options(**LOOKUP_OPTIONS).partitionBy(*self._partition_by)

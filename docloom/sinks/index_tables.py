@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame
 
 from docloom.sinks.releases import Releases
 
+# Unlike Snappy, this also shrinks text without repeats, such as ids. Its lowest level suits small pages.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
+
 LOOKUP_OPTIONS = {
     # A page is the least that a lookup reads.
     "parquet.page.row.count.limit": 512,

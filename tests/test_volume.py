@@ -11,10 +11,11 @@ from docloom.jobs.search_index import SearchIndex
 from docloom.operators.edits import apply_edits
 from docloom.operators.films import build_documents
 from docloom.operators.joins import without_keys
-from docloom.operators.sizing import BROADCAST_LIMIT_SETTING
+from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
 from docloom.scratch import materialize
 from docloom.sinks.batches import newest_rows
+from docloom.sinks.target import DocumentTarget
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 from tests.support import Dataset, assert_rows, day, rows_of, settings_changed
@@ -101,3 +102,9 @@ def test_a_third_of_the_films_is_built_without_shuffling_all_credits(spark, many
     due = materialize(catalog.film_work.where(catalog.film_work.updated_at == LATER).select("id"), "due")
     expected = [film for film in many_films.rows("film_documents") if film["last_update_at"] == LATER]
     assert shuffled_rows(lambda: assert_rows(build_documents(catalog, due), expected)) < N_CREDITS
+
+
+def test_a_target_is_smaller_than_a_plain_table_of_its_documents(spark, many_films, tmp_path):
+    documents = materialize(build_documents(read_catalog(spark, many_films.dir)), "documents")
+    DocumentTarget(spark, str(tmp_path)).load(documents)
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.75 * estimated_bytes(documents)
