@@ -163,16 +163,26 @@ class SearchIndex:
         return rows.withColumns(missing)
 
     def summary(self) -> DataFrame:
-        """``(kind, field, n_entries, n_films, n_values)`` for every field of the index, in one pass over it."""
+        """``(kind, field, n_entries, n_films, n_values)`` for every field of the index.
+
+        A film or a value is shuffled with a bit for each field that has it, instead of once for each of them.
+        """
         # Adding zero turns the float -0.0 into 0.0, so that the two are one value as text too.
         entries = self.entries().withColumn("value", F.coalesce("value", (F.col("rating") + 0).cast("string")))
-        by_film_or_value = [["kind", "field", "id"], ["kind", "field", "value"]]
-        tallies = entries.groupingSets(by_film_or_value, "kind", "field", "id", "value").count()
-        summary = tallies.groupBy("kind", "field").agg(
-            F.sum(F.when(F.col("id").isNotNull(), F.col("count"))).alias("n_entries"),
-            F.count("id").alias("n_films"),
-            F.count("value").alias("n_values"),
-        )
+        pairs = ((kind, field) for kind, fields in INDEX_FIELDS.items() for field in fields)
+        bits = [(F.lit(kind), F.lit(field), F.lit(1 << place)) for place, (kind, field) in enumerate(pairs)]
+        own_bits = (F.when((F.col("kind") == kind) & (F.col("field") == field), bit) for kind, field, bit in bits)
+        marked = entries.withColumn("bit", F.coalesce(*own_bits))
+        every_field = F.inline(F.array(*(F.struct(*row) for row in bits))).alias("kind", "field", "bit")
+
+        def distinct(column: str, name: str) -> DataFrame:
+            tallies = marked.dropna(subset=column).groupBy(column).agg(F.bit_or("bit").alias("bits"))
+            tallies = tallies.groupBy("bits").agg(F.count("*").alias(name)).select("*", every_field)
+            return tallies.where(F.col("bits").bitwiseAND(F.col("bit")) > 0).select("kind", "field", name)
+
+        sizes = entries.groupBy("kind", "field").agg(F.count("id").alias("n_entries"))
+        counts = _stacked(sizes, distinct("id", "n_films"), distinct("value", "n_values")).groupBy("kind", "field")
+        summary = counts.agg(*(F.sum(name).alias(name) for name in ("n_entries", "n_films", "n_values")))
         return indexing.for_every_field(summary, INDEX_FIELDS)
 
 

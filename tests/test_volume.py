@@ -108,3 +108,10 @@ def test_a_target_is_smaller_than_a_plain_table_of_its_documents(spark, many_fil
     documents = materialize(build_documents(read_catalog(spark, many_films.dir)), "documents")
     DocumentTarget(spark, str(tmp_path)).load(documents)
     assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 0.75 * estimated_bytes(documents)
+
+
+def test_the_summary_does_not_shuffle_a_film_once_per_field(spark, task_total, tmp_path):
+    films = [(f"f{n}", "Road", "Trip", 5.0, day(1)) for n in range(500)]
+    credits = [(film[0], "p", role) for film in films for role in ("actor", "writer", "director")]
+    data = Dataset.write(tmp_path, film_work=films, person=[("p", "Ann Lee", None)], person_film_work=credits)
+    assert task_total("Shuffle Records Written", build_index(spark, data).summary().collect) < 7 * len(films)
