@@ -129,7 +129,8 @@ class SearchIndex:
         """Replace all rows of the changed films. Only their own documents are analysed."""
         documents, ids = changes.documents, changes.documents.select("id")
         ids = ids if changes.removed is None else ids.union(changes.removed)
-        names = indexing.document_texts(documents, NAME_FIELDS).select("text").distinct()
+        lists = (F.coalesce(field, F.array()) for field in NAME_FIELDS)
+        names = documents.select(F.explode(F.array_distinct(F.concat(*lists))).alias("text"))
         texts = indexing.document_texts(documents, PROSE_FIELDS).select("text").union(names)
         analyzer, nested = Analyzer.of(texts, self.stop_words), indexing.nested_entries(documents)
         people = nested.where(F.col("person_id").isNotNull()).select("person_id", "name").distinct()

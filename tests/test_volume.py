@@ -15,7 +15,7 @@ from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
 from docloom.scratch import materialize
 from docloom.sinks.batches import newest_rows
-from docloom.sinks.target import DocumentTarget
+from docloom.sinks.target import Changes, DocumentTarget
 from docloom.sources.catalog import read_catalog
 from docloom.sources.tables import read_table
 from tests.support import Dataset, assert_rows, day, rows_of, settings_changed
@@ -115,3 +115,14 @@ def test_the_summary_does_not_shuffle_a_film_once_per_field(spark, task_total, t
     credits = [(film[0], "p", role) for film in films for role in ("actor", "writer", "director")]
     data = Dataset.write(tmp_path, film_work=films, person=[("p", "Ann Lee", None)], person_film_work=credits)
     assert task_total("Shuffle Records Written", build_index(spark, data).summary().collect) < 7 * len(films)
+
+
+def test_names_reach_the_dictionary_without_being_shuffled(spark, task_total, tmp_path):
+    people = [(f"p{n}", f"a{n // 50} b{n % 50}", None) for n in range(2500)]
+    films = [(f"f{n}", None, None, None, day(1)) for n in range(50)]
+    credits = [(f"f{n % 50}", f"p{n}", "director") for n in range(len(people))]
+    data = Dataset.write(tmp_path, film_work=films, person=people, person_film_work=credits)
+    stored = materialize(build_documents(read_catalog(spark, data.dir)).repartition(4), "documents")
+    index = SearchIndex(f"{data.dir}/index", read_table(spark, data.dir, "stop_words"))
+    assert task_total("Shuffle Records Written", lambda: index.apply(Changes(stored))) < len(people)
+    assert index.rows("term").count() == 100
