@@ -8,6 +8,7 @@ from docloom.sinks.releases import Releases
 COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": 1}
 
 LOOKUP_OPTIONS = {
+    **COMPRESSION,
     # A page is the least that a lookup reads.
     "parquet.page.row.count.limit": 512,
     # Sorting by term scatters each film's id over the file. With Parquet's default of 1 MB the dictionary of ids

@@ -126,3 +126,8 @@ def test_names_reach_the_dictionary_without_being_shuffled(spark, task_total, tm
     index = SearchIndex(f"{data.dir}/index", read_table(spark, data.dir, "stop_words"))
     assert task_total("Shuffle Records Written", lambda: index.apply(Changes(stored))) < len(people)
     assert index.rows("term").count() == 100
+
+
+def test_a_clustered_snapshot_is_smaller_than_its_source(spark, many_films, tmp_path):
+    catalog = read_catalog(spark, many_films.dir)
+    assert estimated_bytes(catalog.cluster_to(str(tmp_path)).film_work) < 0.75 * estimated_bytes(catalog.film_work)
