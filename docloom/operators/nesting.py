@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.model import by_member
-from docloom.operators.joins import KeyFilter, among, listed_keys, lookup, pushed_filter
+from docloom.operators.joins import KeyFilter, among, listed_keys, lookup, narrowed, pushed_filter
 from docloom.operators.sizing import estimated_bytes, fits_broadcast, measured
 from docloom.scratch import materialize
 from docloom.session import concurrently
@@ -62,7 +62,8 @@ class Branch:
     def links_to(self, tables: Tables, members: DataFrame) -> DataFrame:
         """At least the ``links`` to each ``member_id`` of ``members``, from the copy sorted by it if there is one."""
         copy = tables.get(by_member(self.link_table), tables[self.link_table])
-        return self.links({self.link_table: copy}).where(pushed_filter("member_id", members.select("member_id")))
+        links = self.links({self.link_table: copy}).where(pushed_filter("member_id", members.select("member_id")))
+        return narrowed(links, members, "member_id")
 
 
 @dataclass(frozen=True)

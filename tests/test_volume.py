@@ -7,9 +7,11 @@ from hashlib import md5
 
 import pytest
 
+from docloom.cursor import Cursor
 from docloom.jobs.search_index import SearchIndex
+from docloom.operators.changes import due_keys
 from docloom.operators.edits import apply_edits
-from docloom.operators.films import build_documents
+from docloom.operators.films import FILMS, build_documents
 from docloom.operators.joins import without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
@@ -131,3 +133,12 @@ def test_names_reach_the_dictionary_without_being_shuffled(spark, task_total, tm
 def test_a_clustered_snapshot_is_smaller_than_its_source(spark, many_films, tmp_path):
     catalog = read_catalog(spark, many_films.dir)
     assert estimated_bytes(catalog.cluster_to(str(tmp_path)).film_work) < 0.75 * estimated_bytes(catalog.film_work)
+
+
+def assert_due(spark, data: Dataset, since: datetime) -> None:
+    expected = [(film["id"],) for film in data.rows("film_documents") if film["last_update_at"] > since]
+    assert_rows(due_keys(FILMS, read_catalog(spark, data.dir).tables(), Cursor(since)), expected)
+
+
+def test_changed_people_are_followed_without_shuffling_all_credits(spark, many_films, shuffled_rows):
+    assert shuffled_rows(lambda: assert_due(spark, many_films, day(2))) < N_CREDITS / 2
