@@ -13,7 +13,7 @@ from docloom.functions.ratings import index_rating
 from docloom.model import KEYWORD_FIELDS, NESTED_FIELDS, NUMBER_FIELDS, PROSE_FIELDS, RAW_SUFFIX, TEXT_FIELDS, is_list
 from docloom.operators.analysis import Analyzer
 from docloom.operators.joins import fan_out
-from docloom.operators.sizing import spread_by
+from docloom.operators.sizing import portioned
 from docloom.scratch import materialize
 from docloom.sources.catalog import Catalog
 
@@ -23,16 +23,24 @@ def _values(field: str) -> Column:
     return value if is_list(field) else F.array(value)
 
 
-def field_values(documents: DataFrame, fields: Iterable[str], keys: Sequence[str] = ("id",)) -> DataFrame:
-    """``(keys, field, elem, value)`` for each non-null value. ``elem`` is its place in the list, or 0."""
+def _field_lists(documents: DataFrame, fields: Iterable[str], keys: Sequence[str]) -> DataFrame:
     lists = (F.struct(F.lit(field).alias("field"), _values(field).alias("values")) for field in fields)
+    return documents.select(*keys, F.array(*lists).alias("lists"))
+
+
+def _unfolded(lists: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
-        documents.select(*keys, F.inline(F.array(*lists)))
+        lists.select(*keys, F.inline_outer("lists"))
         .select(*keys, "field", F.posexplode("values").alias("elem", "value"))
         .where(F.col("value").isNotNull())
     )
 
 
+def field_values(documents: DataFrame, fields: Iterable[str], keys: Sequence[str] = ("id",)) -> DataFrame:
+    """``(keys, field, elem, value)`` for each non-null value. ``elem`` is its place in the list, or 0."""
+    return _unfolded(_field_lists(documents, fields, keys), keys)
+
+
 def document_texts(
     documents: DataFrame, fields: Iterable[str] = TEXT_FIELDS, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
@@ -59,7 +67,8 @@ def term_occurrences(
     documents: DataFrame, analyzer: Analyzer, fields: Iterable[str] = TEXT_FIELDS, keys: Sequence[str] = ("id",)
 ) -> DataFrame:
     """``(keys, field, elem, pos, term)`` for each term in the documents. ``keys`` must identify a document."""
-    return analyzer.terms(document_texts(spread_by(documents, *keys), fields, keys))
+    lists = portioned(_field_lists(documents, fields, keys), *keys, size_of=documents)
+    return analyzer.terms(_unfolded(lists, keys).withColumnRenamed("value", "text"))
 
 
 def frequencies_of(occurrences: DataFrame) -> DataFrame:

@@ -15,6 +15,15 @@ EXPANSION = 16
 LEAST_BYTES_PER_TASK = 64 * 1024
 MOST_BYTES_PER_TASK = 32 * 1024 * 1024
 
+# Where the multiplied rows are also grouped or sorted, a task holds them all: some 20 to 50 times its stored bytes.
+MOST_GROUPED_BYTES = 4 * 1024 * 1024
+
+# Beyond this many tasks the portions grow instead.
+MOST_PORTIONS = 100_000
+
+# What the planner gives as the size of a source that it knows nothing about.
+UNKNOWN_BYTES = 2**63 - 1
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -88,3 +97,22 @@ def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     spark, partitions = rows.sparkSession, partitions_for(rows)
     is_guess = partitions == shuffle_partitions(spark) and partitions > _cores(spark)
     return rows.repartition(*keys) if is_guess else rows.repartition(partitions, *keys)
+
+
+def _source_bytes(rows: DataFrame) -> int:
+    """The size of all tables that ``rows`` are read from. Unlike the estimate, it does not multiply at a join."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+
+
+def portioned(rows: DataFrame, *keys: str, size_of: DataFrame | None = None) -> DataFrame:
+    """Like ``spread_by``, but in portions that a task can group and sort in memory after they have multiplied.
+
+    ``size_of`` is measured in place of rows that are just another form of it.
+    """
+    whole = rows if size_of is None else size_of
+    if (stored := _source_bytes(whole)) >= UNKNOWN_BYTES:
+        return spread_by(rows, *keys)
+    size = min(stored, estimated_bytes(whole))
+    busy_cores = min(size // LEAST_BYTES_PER_TASK + 1, _cores(rows.sparkSession))
+    return rows.repartition(max(2, busy_cores, min(size // MOST_GROUPED_BYTES + 1, MOST_PORTIONS)), *keys)

@@ -9,12 +9,14 @@ import pytest
 
 from docloom.cursor import Cursor
 from docloom.jobs.search_index import SearchIndex
+from docloom.operators import sizing
 from docloom.operators.changes import due_keys
 from docloom.operators.edits import apply_edits
 from docloom.operators.films import FILMS, build_documents
 from docloom.operators.joins import without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
+from docloom.plans.index import inverted_index
 from docloom.scratch import materialize
 from docloom.sinks.batches import newest_rows
 from docloom.sinks.target import Changes, DocumentTarget
@@ -142,3 +144,12 @@ def assert_due(spark, data: Dataset, since: datetime) -> None:
 
 def test_changed_people_are_followed_without_shuffling_all_credits(spark, many_films, shuffled_rows):
     assert shuffled_rows(lambda: assert_due(spark, many_films, day(2))) < N_CREDITS / 2
+
+
+@pytest.fixture
+def small_portions(monkeypatch) -> None:
+    monkeypatch.setattr(sizing, "MOST_GROUPED_BYTES", 50_000)
+
+
+def test_the_tasks_that_group_postings_grow_with_the_source(spark, many_films, small_portions):
+    assert len(inverted_index(spark, many_films.dir).inputFiles()) > 10
