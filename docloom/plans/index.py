@@ -12,7 +12,7 @@ from docloom.operators.analysis import Analyzer
 from docloom.operators.edits import apply_edits
 from docloom.operators.films import build_documents
 from docloom.operators.joins import lookup
-from docloom.operators.sizing import spread_by
+from docloom.operators.sizing import portioned
 from docloom.operators.versions import current_entries
 from docloom.scratch import scratch_folder
 from docloom.sinks.batches import BATCH_NO
@@ -111,6 +111,6 @@ def corpus_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Write the postings of ``documents``, a table of long texts, with the same analysis as for films."""
     texts = read_table(spark, data_dir, "documents")
     analyzer = Analyzer.of(texts, read_table(spark, data_dir, "stop_words"))
-    occurrences = analyzer.terms(spread_by(texts, "doc_id"))
+    occurrences = analyzer.terms(portioned(texts, "doc_id"))
     postings = indexing.postings_of(occurrences).select("term", "doc_id", "tf", "positions")
     return publish_index_table(postings, out_dir or scratch_folder(spark, "postings"), "term")

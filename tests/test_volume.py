@@ -16,7 +16,7 @@ from docloom.operators.films import FILMS, build_documents
 from docloom.operators.joins import without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
-from docloom.plans.index import inverted_index
+from docloom.plans.index import corpus_index, inverted_index
 from docloom.scratch import materialize
 from docloom.sinks.batches import newest_rows
 from docloom.sinks.target import Changes, DocumentTarget
@@ -153,3 +153,9 @@ def small_portions(monkeypatch) -> None:
 
 def test_the_tasks_that_group_postings_grow_with_the_source(spark, many_films, small_portions):
     assert len(inverted_index(spark, many_films.dir).inputFiles()) > 10
+
+
+def test_the_tasks_that_index_long_texts_grow_with_the_corpus(spark, small_portions, tmp_path):
+    texts = [(n, " ".join(key(f"{n}-", word) for word in range(100))) for n in range(200)]
+    postings = corpus_index(spark, Dataset.write(tmp_path, documents=texts).dir)
+    assert len(postings.inputFiles()) > 10 and postings.count() == 20_000
