@@ -159,3 +159,7 @@ def test_the_tasks_that_index_long_texts_grow_with_the_corpus(spark, small_porti
     texts = [(n, " ".join(key(f"{n}-", word) for word in range(100))) for n in range(200)]
     postings = corpus_index(spark, Dataset.write(tmp_path, documents=texts).dir)
     assert len(postings.inputFiles()) > 10 and postings.count() == 20_000
+
+
+def test_a_reindex_shuffles_the_edited_source_only_to_nest_it(spark, many_films, shuffled_rows):
+    assert shuffled_rows(lambda: rows_of(sync.full_reindex(spark, many_films.dir))) < 2.5 * N_CREDITS
