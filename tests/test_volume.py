@@ -163,3 +163,7 @@ def test_the_tasks_that_index_long_texts_grow_with_the_corpus(spark, small_porti
 
 def test_a_reindex_shuffles_the_edited_source_only_to_nest_it(spark, many_films, shuffled_rows):
     assert shuffled_rows(lambda: rows_of(sync.full_reindex(spark, many_films.dir))) < 2.5 * N_CREDITS
+
+
+def test_a_replayed_batch_costs_less_than_a_full_load(spark, many_films, shuffled_rows):
+    assert shuffled_rows(lambda: rows_of(sync.replay_failed_load(spark, many_films.dir))) < 4 * N_CREDITS
