@@ -17,6 +17,7 @@ from docloom.operators.joins import without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
 from docloom.plans.index import corpus_index, inverted_index
+from docloom.plans.learning import _word_features
 from docloom.scratch import materialize
 from docloom.sinks.batches import newest_rows
 from docloom.sinks.target import Changes, DocumentTarget
@@ -167,3 +168,8 @@ def test_a_reindex_shuffles_the_edited_source_only_to_nest_it(spark, many_films,
 
 def test_a_replayed_batch_costs_less_than_a_full_load(spark, many_films, shuffled_rows):
     assert shuffled_rows(lambda: rows_of(sync.replay_failed_load(spark, many_films.dir))) < 4 * N_CREDITS
+
+
+def test_the_tasks_that_gather_features_grow_with_the_films(spark, many_films, small_portions):
+    features = _word_features(spark, read_catalog(spark, many_films.dir))
+    assert features.rdd.getNumPartitions() > 10
