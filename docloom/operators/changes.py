@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docloom.cursor import BEFORE_ANY_STAMP, ORIGIN, Cursor
-from docloom.operators.joins import lookup, pushed_filter
+from docloom.operators.joins import KeyFilter, lookup, pushed_filter
 from docloom.operators.nesting import CHANGE_TIME, Branch, Nesting, Tables, nest
-from docloom.operators.sizing import broadcast_if_small, measured
+from docloom.operators.sizing import broadcast_if_small, fits_broadcast, measured
 from docloom.scratch import materialize
 from docloom.session import concurrently
 
@@ -37,10 +37,23 @@ def stamped_rows(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
     return _union(_stamps(nesting, tables, entity, key, cursor) for entity, key in keys.items())
 
 
-def contributions(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
+def _of_unchanged_roots(nesting: Nesting, tables: Tables, cursor: Cursor, links: DataFrame) -> DataFrame:
+    """At least the ``links`` of the roots that their own stamp does not make due, or all if most roots are such."""
+    roots = tables[nesting.root_table]
+    unchanged = roots.where(~cursor.precedes(nesting.stamp, nesting.key).eqNullSafe(True))
+    if 2 * unchanged.count() > roots.count():
+        return links
+    keys = materialize(unchanged.select(F.col(nesting.key).alias("root_id")), "unchanged-roots")
+    if fits_broadcast(keys):
+        return lookup(links, keys, "root_id", "left_semi")
+    return wanted.matching(links, "root_id") if (wanted := KeyFilter.of(keys)) else links
+
+
+def contributions(nesting: Nesting, tables: Tables, cursor: Cursor, every_cause: bool = True) -> DataFrame:
     """The ``stamped_rows``, once for each link to a ``root_id``. A root row leads to itself.
 
-    Links are taken as they are, so they may repeat and their root need not exist.
+    Links are taken as they are, so they may repeat and their root need not exist. Without ``every_cause``, only
+    those of the roots that exist and are not due by themselves are sure to be followed.
     """
 
     def through(branch: Branch) -> DataFrame:
@@ -48,6 +61,8 @@ def contributions(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame
         if cursor.is_under_way:
             members = materialize(members, "changed-members")
             links = branch.links_to(tables, members)
+            if not every_cause and not fits_broadcast(members):
+                links = _of_unchanged_roots(nesting, tables, cursor, links)
         return lookup(links.drop("role"), members, "member_id")
 
     roots = _stamps(nesting, tables, nesting.root_table, nesting.key, cursor)
@@ -55,8 +70,8 @@ def contributions(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame
     return _union([roots.withColumn("root_id", F.col("member_id")), *linked])
 
 
-def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor) -> DataFrame:
-    changed = contributions(nesting, tables, cursor)
+def _linked_change_times(nesting: Nesting, tables: Tables, cursor: Cursor, every_cause: bool = True) -> DataFrame:
+    changed = contributions(nesting, tables, cursor, every_cause)
     times = changed.groupBy(F.col("root_id").alias(nesting.key)).agg(F.max("stamp").alias(CHANGE_TIME))
     return times.where(cursor.precedes(CHANGE_TIME, nesting.key))
 
@@ -79,7 +94,7 @@ def due_keys(nesting: Nesting, tables: Tables, cursor: Cursor, limit: int | None
     if limit is not None:
         due = change_times(nesting, tables, cursor).orderBy(CHANGE_TIME, nesting.key).limit(limit)
     elif cursor.is_under_way:
-        due = _linked_change_times(nesting, tables, cursor)
+        due = _linked_change_times(nesting, tables, cursor, every_cause=False)
     else:
         return None
     return materialize(due.select(nesting.key), "due-keys")

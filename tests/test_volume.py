@@ -173,3 +173,13 @@ def test_a_replayed_batch_costs_less_than_a_full_load(spark, many_films, shuffle
 def test_the_tasks_that_gather_features_grow_with_the_films(spark, many_films, small_portions):
     features = _word_features(spark, read_catalog(spark, many_films.dir))
     assert features.rdd.getNumPartitions() > 10
+
+
+def test_the_credits_of_films_that_are_due_anyway_are_not_shuffled(spark, many_films, shuffled_rows, tmp_path):
+    data = Dataset.write(
+        tmp_path,
+        film_work=[(key("f", n), None, None, None, day(3) if n % 10 else None) for n in range(N_FILMS)],
+        person=[(key("p", n), None, day(3 if n > 800 else 1)) for n in range(N_PEOPLE)],
+        person_film_work=[tuple(link.values()) for link in many_films.rows("person_film_work")],
+    )
+    assert shuffled_rows(lambda: assert_due(spark, data, day(2))) < N_CREDITS
