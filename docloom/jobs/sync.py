@@ -139,16 +139,20 @@ class Sync:
         This catches up with what no cursor sees: deletes, link edits and backdated edits. The cursor stays. The
         changes are forwarded before they are stored, so that the next repair finds them again if that fails.
         """
-        tables, is_loadable = catalog.tables(), ORIGIN.precedes() & self.target.rejection.isNull()
-        wrong = compare_documents(self.target.documents(), nest(self.nesting, tables).where(is_loadable))
+        built, is_loadable = nest(self.nesting, catalog.tables()), ORIGIN.precedes() & self.target.rejection.isNull()
+        wrong = compare_documents(self.target.documents(), built.where(is_loadable))
         if not catalog.has_films():
             log.warning("the source has no films; the target is left as it is")
             wrong = wrong.where(F.lit(False))
-        wrong = materialize(wrong.select("id", "status"), "wrong-documents")
+        # One query both compares the documents and picks the wrong ones, so that the two share their shuffles.
+        faults = wrong.groupBy("id").agg(F.collect_list("status").alias("statuses"))
+        fresh = built.where(ORIGIN.precedes()).groupBy("id").agg(F.collect_list(F.struct("*")).alias("documents"))
+        found = materialize(faults.join(fresh.hint("merge"), "id", "left"), "wrong-documents")
+        wrong = found.select("id", F.explode("statuses").alias("status"))
         if wrong.isEmpty():
             return wrong
 
-        rebuilt = nest(self.nesting, tables, wrong.select("id")).where(ORIGIN.precedes())
+        rebuilt = found.select(F.inline("documents"))
         if self.forward is not None:
             self.forward(Changes(rebuilt.where(is_loadable), wrong.where(F.col("status") == "orphan").select("id")))
         self.target.refresh(wrong.select("id"), rebuilt)

@@ -183,3 +183,7 @@ def test_the_credits_of_films_that_are_due_anyway_are_not_shuffled(spark, many_f
         person_film_work=[tuple(link.values()) for link in many_films.rows("person_film_work")],
     )
     assert shuffled_rows(lambda: assert_due(spark, data, day(2))) < N_CREDITS
+
+
+def test_a_repair_shuffles_the_credits_for_one_build(spark, many_films, shuffled_rows):
+    assert shuffled_rows(lambda: sync.repair_target(spark, many_films.dir)) < 3 * N_CREDITS
