@@ -187,3 +187,7 @@ def test_the_credits_of_films_that_are_due_anyway_are_not_shuffled(spark, many_f
 
 def test_a_repair_shuffles_the_credits_for_one_build(spark, many_films, shuffled_rows):
     assert shuffled_rows(lambda: sync.repair_target(spark, many_films.dir)) < 3 * N_CREDITS
+
+
+def test_resending_shuffles_the_edited_source_only_to_nest_it(spark, many_films, shuffled_rows):
+    assert shuffled_rows(lambda: sync.resend_refused(spark, many_films.dir, most_people=6)) < 4.5 * N_CREDITS
