@@ -18,6 +18,7 @@ from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
 from docloom.plans.index import corpus_index, inverted_index
 from docloom.plans.learning import _word_features
+from docloom.plans.source import snapshot_change_capture
 from docloom.scratch import materialize
 from docloom.sinks.batches import newest_rows
 from docloom.sinks.target import Changes, DocumentTarget
@@ -191,3 +192,8 @@ def test_a_repair_shuffles_the_credits_for_one_build(spark, many_films, shuffled
 
 def test_resending_shuffles_the_edited_source_only_to_nest_it(spark, many_films, shuffled_rows):
     assert shuffled_rows(lambda: sync.resend_refused(spark, many_films.dir, most_people=6)) < 4.5 * N_CREDITS
+
+
+def test_two_snapshots_are_shuffled_only_to_compare_them(spark, many_films, shuffled_rows):
+    n_rows = N_FILMS + N_PEOPLE + N_CREDITS
+    assert shuffled_rows(lambda: snapshot_change_capture(spark, many_films.dir)) < 2.5 * n_rows
