@@ -9,7 +9,14 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docloom.operators.sizing import EXPANSION, broadcast_limit, fits_broadcast, hashed_if_small, shuffle_partitions
+from docloom.operators.sizing import (
+    EXPANSION,
+    broadcast_if_small,
+    broadcast_limit,
+    fits_broadcast,
+    hashed_if_small,
+    shuffle_partitions,
+)
 from docloom.operators.sketches import frequent_values
 from docloom.scratch import materialize
 from docloom.session import KEYS_PER_FILTER
@@ -137,6 +144,15 @@ def narrowed(rows: DataFrame, table: DataFrame, *on: str) -> DataFrame:
     return wanted.matching(rows, *on) if (wanted := KeyFilter.of(keys)) else rows
 
 
+def _mistaken(rows: DataFrame, keys: DataFrame, their_filter: KeyFilter) -> tuple[DataFrame, DataFrame]:
+    """The stored keys, and the stored rows, that pass the filter of ``keys`` although they match none of them."""
+    on = keys.columns
+    suspects = their_filter.matching(rows.select(*on), *on).distinct()
+    mistaken = materialize(suspects.join(hashed_if_small(keys), on, "left_anti"), "mistaken-keys")
+    spared = lookup(narrowed(rows, mistaken, *on), mistaken, on, "left_semi").select(*rows.columns)
+    return mistaken, materialize(spared, "spared-rows")
+
+
 def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match none of the stored, distinct ``keys`` in the columns of those.
 
@@ -146,10 +162,19 @@ def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     on, unwanted = keys.columns, KeyFilter.of(keys)
     if unwanted is None:
         return lookup(rows, keys, on, "left_anti").select(*rows.columns)
-    suspects = unwanted.matching(rows.select(*on), *on).distinct()
-    mistaken = materialize(suspects.join(hashed_if_small(keys), on, "left_anti"), "mistaken-keys")
-    spared = lookup(narrowed(rows, mistaken, *on), mistaken, on, "left_semi").select(*rows.columns)
-    return unwanted.others(rows, *on).union(materialize(spared, "spared-rows"))
+    _, spared = _mistaken(rows, keys, unwanted)
+    return unwanted.others(rows, *on).union(spared)
+
+
+def flag_keys(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Adds ``flag``: whether a row matches one of the stored, distinct ``keys``. It costs as ``without_keys`` does."""
+    on, known = keys.columns, KeyFilter.of(keys)
+    if known is None:
+        found = rows.join(broadcast_if_small(keys).withColumn(flag, F.lit(True)), on, "left")
+        return found.select(*rows.columns, F.isnotnull(flag).alias(flag))
+    mistaken, spared = _mistaken(rows, keys, known)
+    found, others = without_keys(known.matching(rows, *on), mistaken), known.others(rows, *on).union(spared)
+    return found.withColumn(flag, F.lit(True)).union(others.withColumn(flag, F.lit(False)))
 
 
 def listed_keys(keys: DataFrame) -> list[str | int] | None:

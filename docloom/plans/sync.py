@@ -20,9 +20,10 @@ from docloom.jobs.sync import Sync
 from docloom.model import DOCUMENT_FIELDS, INDEX_NAME, PAGE_SIZE, TYPES_WITH_DIRECTORS
 from docloom.operators.edits import apply_edits, covering_lag
 from docloom.operators.films import loadable_documents
+from docloom.operators.joins import flag_keys
 from docloom.operators.nesting import CHANGE_TIME
 from docloom.operators.versions import compare_documents
-from docloom.scratch import scratch_folder
+from docloom.scratch import materialize, scratch_folder
 from docloom.session import concurrently
 from docloom.sinks.batches import BATCH_NO
 from docloom.sinks.target import Changes, Load
@@ -347,5 +348,5 @@ def full_reindex(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     generations.adopt(load_log)
     edited = apply_edits(read_checked_catalog(spark, data_dir), read_table(spark, data_dir, "catalog_edits"))
     live = generations.rebuild(edited, TYPES_WITH_DIRECTORS).target.documents()
-    compared = live.join(load_log.select("id", F.lit(True).alias("in_old")).distinct(), "id", "left")
-    return compared.select(*TYPES_WITH_DIRECTORS, CHANGE_TIME, F.col("in_old").isNotNull().alias("was_loaded"))
+    old_ids = materialize(load_log.select("id").distinct(), "loaded-films")
+    return flag_keys(live.select(*TYPES_WITH_DIRECTORS, CHANGE_TIME), old_ids, "was_loaded")

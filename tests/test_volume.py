@@ -13,7 +13,7 @@ from docloom.operators import sizing
 from docloom.operators.changes import due_keys
 from docloom.operators.edits import apply_edits
 from docloom.operators.films import FILMS, build_documents
-from docloom.operators.joins import without_keys
+from docloom.operators.joins import flag_keys, without_keys
 from docloom.operators.sizing import BROADCAST_LIMIT_SETTING, estimated_bytes
 from docloom.plans import sync
 from docloom.plans.index import corpus_index, inverted_index
@@ -67,6 +67,19 @@ def test_dropping_many_keys_equals_an_anti_join(spark, shuffled_rows):
     assert shuffled_rows(lambda: assert_rows(kept, expected)) == 0
 
 
+@pytest.mark.parametrize("step", [3, 5000])
+def test_rows_are_flagged_by_their_key_without_a_shuffle(spark, shuffled_rows, step):
+    rows = spark.range(40_000).selectExpr("id", "CAST(nullif(id % 20000, 3) AS INT) AS key")
+    keys = materialize(spark.range(0, 20_000, step).toDF("key"), "keys")
+    flagged, expected = flag_keys(rows, keys, "flag"), rows_of(rows.selectExpr("*", f"key % {step} <=> 0 AS flag"))
+    assert shuffled_rows(lambda: assert_rows(flagged, expected)) == 0
+
+
+def test_a_new_target_meets_the_old_ids_without_a_shuffle(spark, many_films, shuffled_rows):
+    reindexed = sync.full_reindex(spark, many_films.dir)
+    assert shuffled_rows(lambda: rows_of(reindexed)) == 0
+
+
 def test_an_edited_table_is_read_without_a_shuffle(spark, many_films, shuffled_rows):
     edited = apply_edits(read_catalog(spark, many_films.dir), read_table(spark, many_films.dir, "catalog_edits"))
     expected = [link for number, link in enumerate(many_films.rows("person_film_work")) if number % 31]
