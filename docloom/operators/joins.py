@@ -38,26 +38,39 @@ KEYS_PER_WORD, MOST_KEYS_PER_WORD = 4, 16
 WORD_BYTES = 64
 
 
-def _salt_counts(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+def _salt_counts(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
     """Into how many pieces to cut each key that would fill half a partition or more, by the key's hash."""
-    partitions = shuffle_partitions(rows.sparkSession)
     share = max(0.5 / partitions, LEAST_HOT_SHARE)
     hot = frequent_values(rows, key_hash, share, tolerance=share / 4).collect()
     return {key.value: math.ceil(OVERSPLIT * partitions * key.approx_count / key.total) for key in hot}
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame) -> DataFrame:
+def has_hot_key(rows: DataFrame, partitions: int, *keys: str) -> Column | None:
+    """A condition for the keys that would fill half a partition or more of ``rows``, or None if there are none."""
+    hot = _salt_counts(rows, F.xxhash64(*keys), partitions)
+    return F.xxhash64(*keys).isin(*hot) if hot else None
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, keys_like: DataFrame, least_partitions: int = 1
+) -> DataFrame:
     """A sketch finds the hot keys. Their rows are salted, and their table rows are repeated once per salt."""
-    key_hash = F.xxhash64(*keys)
-    hot = _salt_counts(keys_like, key_hash)
+    key_hash, partitions = F.xxhash64(*keys), shuffle_partitions(rows.sparkSession)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        if least_partitions > partitions:
+            left, right = left.repartition(least_partitions, *on), right.repartition(least_partitions, *on)
+        return left.join(right, on, how)
+
+    hot = _salt_counts(keys_like, key_hash, max(partitions, least_partitions))
     if not hot:
-        return rows.join(table, keys, how)
+        return join(rows, table, keys)
     salts_by_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     n_salts = F.when(key_hash.isin(*hot), salts_by_key[key_hash]).otherwise(1)
     # The partition number also parts identical rows and, unlike a random salt, is the same if a task is rerun.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), n_salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, repeated, [*keys, "_salt"]).drop("_salt")
 
 
 def lookup(
@@ -66,6 +79,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_like: DataFrame | None = None,
+    least_partitions: int = 1,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row per key. ``how`` is inner, left, left_semi or left_anti.
 
@@ -73,13 +87,15 @@ def lookup(
     the table down before it is shuffled. If both are large, they are shuffled with their hot keys salted.
 
     ``keys_like`` is sketched in place of ``rows``, for when rows with much the same keys are cheaper to read.
+    ``least_partitions`` raises the session's number of partitions for the shuffle of two large sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
     if fits_broadcast(rows):
         return rows.join(table.join(F.broadcast(rows.select(*keys).distinct()), keys, "left_semi"), keys, how)
-    return _salted_join(rows, hashed_if_small(table), keys, how, rows if keys_like is None else keys_like)
+    table = hashed_if_small(table, least_partitions=least_partitions)
+    return _salted_join(rows, table, keys, how, rows if keys_like is None else keys_like, least_partitions)
 
 
 def fan_out(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docloom.model import by_member
-from docloom.operators.joins import KeyFilter, among, listed_keys, lookup, narrowed, pushed_filter
-from docloom.operators.sizing import estimated_bytes, fits_broadcast, measured
+from docloom.operators.joins import KeyFilter, among, has_hot_key, listed_keys, lookup, narrowed, pushed_filter
+from docloom.operators.sizing import estimated_bytes, fits_broadcast, measured, portions_of
 from docloom.scratch import materialize
 from docloom.session import concurrently
 
@@ -24,6 +24,9 @@ CHANGE_TIME = "last_update_at"
 # If more than about this share of the documents is wanted, picking out their links costs more than it saves.
 SELECTIVE_SHARE = 0.25
 
+# Stored bytes of the source per task. To fold, join and write them it holds some 15 times as much.
+PORTION_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ListField:
@@ -87,13 +90,12 @@ def distinct_names(names: Column) -> Column:
     return F.array_sort(F.array_distinct(names))
 
 
-def _member_set(branch: Branch) -> Column:
-    """Aggregates the distinct members that any list shows, by id and with an unknown member last."""
+def _listed_member(branch: Branch) -> Column:
+    """A link's member if any list shows it, in a form that sorts by id and with an unknown member last."""
     roles = {field.role for field in branch.lists}
     is_known = F.col("is_known")
     member = F.struct(is_known.isNull(), F.when(is_known, F.col("member_id")).alias("id"), "name", "role")
-    listed = member if None in roles else F.when(F.col("role").isin(sorted(roles)), member)
-    return F.sort_array(F.collect_set(listed))
+    return member if None in roles else F.when(F.col("role").isin(sorted(roles)), member)
 
 
 def _list_value(field: ListField, members: Column) -> Column:
@@ -118,7 +120,21 @@ def _branch_stamp(branch: Branch) -> str:
     return f"_{branch.link_table}_{branch.member_ref}_stamp"
 
 
-def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFrame | None) -> DataFrame:
+def _in_portions(linked: DataFrame, links: DataFrame, n_portions: int) -> DataFrame:
+    """Deal out the ``(root_id, member, stamp)`` of ``links`` by root.
+
+    Folding them first would sort every link, and gain little where each task has few of a root's links. So only
+    those of hot roots are cut down beforehand, to what their documents show.
+    """
+    if (is_hot := has_hot_key(links, n_portions, "root_id")) is not None:
+        folded = linked.where(is_hot).groupBy("root_id", "member").agg(F.max("stamp"))
+        linked = linked.where(~is_hot).union(folded)
+    return linked.repartition(n_portions, "root_id")
+
+
+def _fold_branch(
+    nesting: Nesting, branch: Branch, tables: Tables, only: DataFrame | None, n_portions: int | None
+) -> DataFrame:
     members = tables[branch.member_table].select(
         F.col(branch.member_key).alias("member_id"),
         F.lit(True).alias("is_known"),
@@ -130,11 +146,16 @@ def _fold_branch(nesting: Nesting, branch: Branch, tables: Tables, only: DataFra
         links = lookup(links, only.toDF("root_id"), "root_id", "left_semi")
         if not fits_broadcast(members):
             links = measured(links, "links")
-    stamp = [F.max(nesting.stamp).alias(_branch_stamp(branch))] if nesting.stamp else []
+    linked = lookup(links, members, "member_id", "left", least_partitions=n_portions or 1).select(
+        "root_id",
+        _listed_member(branch).alias("member"),
+        (F.col(nesting.stamp) if nesting.stamp else F.lit(None).cast("timestamp")).alias("stamp"),
+    )
+    if n_portions:
+        linked = _in_portions(linked, links, n_portions)
     return (
-        lookup(links, members, "member_id", "left")
-        .groupBy(F.col("root_id").alias(nesting.key))
-        .agg(_member_set(branch).alias("_members"), *stamp)
+        linked.groupBy(F.col("root_id").alias(nesting.key))
+        .agg(F.sort_array(F.collect_set("member")).alias("_members"), F.max("stamp").alias(_branch_stamp(branch)))
         .withColumns({field.name: _list_value(field, F.col("_members")) for field in branch.lists})
         .drop("_members")
     )
@@ -147,6 +168,12 @@ def _excerpt(branch: Branch, tables: Tables, keys: list) -> Tables:
     return {branch.link_table: links, branch.member_table: members}
 
 
+def _portions(nesting: Nesting, tables: Tables, share: float) -> int | None:
+    """How many tasks build that ``share`` of the documents, allowing chosen ones several times the usual links."""
+    names = [nesting.root_table, *(name for b in nesting.branches for name in (b.link_table, b.member_table))]
+    return portions_of([tables[name] for name in names], PORTION_BYTES * max(SELECTIVE_SHARE / share, 1))
+
+
 def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> DataFrame:
     """One document per root row, with ``last_update_at`` if the tables carry stamps.
 
@@ -155,11 +182,14 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
     object ``(null, null)``, which come last.
     """
     documents, sources = tables[nesting.root_table], [tables] * len(nesting.branches)
-    if only is not None and (keys := listed_keys(only)) is not None:
-        documents, only = documents.where(among(nesting.key, keys)), None
+    if only is None:
+        n_portions = _portions(nesting, tables, share=1)
+    elif (keys := listed_keys(only)) is not None:
+        documents, only, n_portions = documents.where(among(nesting.key, keys)), None, None
         sources = concurrently(documents.sparkSession, *(partial(_excerpt, b, tables, keys) for b in nesting.branches))
-    elif only is not None:
-        is_selective = estimated_bytes(only) < SELECTIVE_SHARE * estimated_bytes(documents.select(nesting.key))
+    else:
+        share = max(estimated_bytes(only), 1) / max(estimated_bytes(documents.select(nesting.key)), 1)
+        is_selective, n_portions = share < SELECTIVE_SHARE, _portions(nesting, tables, share)
         if wanted := KeyFilter.of(only):
             # The few other links that pass the filter are folded too, and then find no document.
             documents = wanted.matching(documents, nesting.key)
@@ -167,10 +197,13 @@ def nest(nesting: Nesting, tables: Tables, only: DataFrame | None = None) -> Dat
             sources = [{**tables, **own} for own in links]
         documents = lookup(documents, only.toDF(nesting.key), nesting.key, "left_semi")
         only = only if is_selective and not wanted else None
+    if n_portions:
+        documents = documents.repartition(n_portions, nesting.key)
     values = {field: F.col(column) for field, column in nesting.columns.items()}
     for branch, source in zip(nesting.branches, sources, strict=True):
+        lists = _fold_branch(nesting, branch, source, only, n_portions)
         # The planner takes a list for a few bytes, and without the hint might broadcast all of them.
-        documents = documents.join(_fold_branch(nesting, branch, source, only).hint("merge"), nesting.key, "left")
+        documents = documents.join(lists.hint("merge"), nesting.key, "left")
         values.update({field.name: _or_placeholder(field) for field in branch.lists})
     result = [values[field].alias(field) for field in nesting.fields]
     if nesting.stamp:

@@ -1,5 +1,8 @@
 """Size checks behind every broadcast, and spreading small inputs over the cluster."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +51,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def hashed_if_small(table: DataFrame, size_of: DataFrame | None = None) -> DataFrame:
+def hashed_if_small(table: DataFrame, size_of: DataFrame | None = None, least_partitions: int = 1) -> DataFrame:
     """Mark a side with distinct keys for a hash join if each partition's share of it is within the limit.
 
     That spares the other side its sort. Beyond the limit the join sorts both sides, which can spill to disk.
@@ -56,7 +59,8 @@ def hashed_if_small(table: DataFrame, size_of: DataFrame | None = None) -> DataF
     """
     spark = table.sparkSession
     size = estimated_bytes(table if size_of is None else size_of)
-    return table.hint("shuffle_hash") if size <= broadcast_limit(spark) * shuffle_partitions(spark) else table
+    partitions = max(shuffle_partitions(spark), least_partitions)
+    return table.hint("shuffle_hash") if size <= broadcast_limit(spark) * partitions else table
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:
@@ -105,6 +109,17 @@ def _source_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 
+def portions_of(tables: Sequence[DataFrame], portion_bytes: float) -> int | None:
+    """Into how many portions of at most ``portion_bytes`` to cut tables together, and at least one per core.
+
+    None if they fit one portion, or if their size is unknown.
+    """
+    size = sum(min(_source_bytes(rows), estimated_bytes(rows)) for rows in tables)
+    if size <= portion_bytes or any(_source_bytes(rows) >= UNKNOWN_BYTES for rows in tables):
+        return None
+    return max(_cores(tables[0].sparkSession), min(math.ceil(size / portion_bytes), MOST_PORTIONS))
+
+
 def portioned(rows: DataFrame, *keys: str, size_of: DataFrame | None = None) -> DataFrame:
     """Like ``spread_by``, but in portions that a task can group and sort in memory after they have multiplied.
 

@@ -123,6 +123,27 @@ def test_a_third_of_the_films_is_built_without_shuffling_all_credits(spark, many
     assert shuffled_rows(lambda: assert_rows(build_documents(catalog, due), expected)) < N_CREDITS
 
 
+def test_the_tasks_that_build_documents_grow_with_the_source(spark, many_films, monkeypatch):
+    monkeypatch.setattr("docloom.operators.nesting.PORTION_BYTES", 100_000, raising=False)
+    with settings_changed(spark, FEW_KEYS_FIT):
+        documents = materialize(build_documents(read_catalog(spark, many_films.dir)), "documents")
+    assert len(documents.inputFiles()) > 10
+    assert_rows(documents, many_films.rows("film_documents"))
+
+
+def test_the_repeated_links_of_a_hot_film_do_not_reach_its_task(spark, task_total, monkeypatch, tmp_path):
+    monkeypatch.setattr("docloom.operators.nesting.PORTION_BYTES", 1000, raising=False)
+    credits = [("f0", f"p{n % 3}", "actor" if n % 2 else None) for n in range(30_000)] + [("f1", "p0", "writer")]
+    data = Dataset.write(
+        tmp_path,
+        film_work=[(f"f{n}", "Film", None, 5.0, day(1)) for n in range(3)],
+        person=[("p0", "Ann Lee", day(2)), ("p1", None, day(3))],
+        person_film_work=credits,
+    )
+    documents = build_documents(read_catalog(spark, data.dir))
+    assert task_total("Shuffle Records Written", lambda: assert_rows(documents, data.rows("film_documents"))) < 100
+
+
 def test_a_target_is_smaller_than_a_plain_table_of_its_documents(spark, many_films, tmp_path):
     documents = materialize(build_documents(read_catalog(spark, many_films.dir)), "documents")
     DocumentTarget(spark, str(tmp_path)).load(documents)
