@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docloom.operators.joins import lookup
-from docloom.operators.sizing import broadcast_if_small, measured, spread_by
+from docloom.operators.sizing import broadcast_if_small, fits_broadcast, measured, portioned, spread_by
 from docloom.scratch import materialize
 
 # A feature that every film has. Its weights are the priors, so films without any text are scored too.
@@ -91,8 +91,11 @@ def regress(features: DataFrame, values: DataFrame) -> DataFrame:
     if not deviation:
         return values.where(~is_known).select("id", F.lit(mean).cast("double").alias("estimate")).dropna()
 
-    valued = materialize(features.join(broadcast_if_small(values), "id"), "features")
+    # Features repeat their film's id and so shrink a lot in a file or a shuffle. Tasks sized by that get too many.
+    by_film = features if fits_broadcast(values) else portioned(features, "id")
+    valued = materialize(by_film.join(broadcast_if_small(values), "id"), "features")
     telling = lookup(valued, _telling_features(valued.where(is_known), mean, deviation), "feature")
+    telling = portioned(telling, "id", size_of=features)
     bags = telling.groupBy("id", "value").agg(F.collect_list("feature").alias("features"))
     hashing = HashingTF(inputCol="features", outputCol="vector", numFeatures=REGRESSION_WEIGHTS)
     films = hashing.transform(materialize(bags, "feature-bags"))

@@ -9,7 +9,7 @@ import pytest
 
 from docloom.cursor import Cursor
 from docloom.jobs.search_index import SearchIndex
-from docloom.operators import sizing
+from docloom.operators import prediction, sizing
 from docloom.operators.changes import due_keys
 from docloom.operators.edits import apply_edits
 from docloom.operators.films import FILMS, build_documents
@@ -210,6 +210,20 @@ def test_the_tasks_that_gather_features_grow_with_the_films(spark, many_films, s
     assert features.rdd.getNumPartitions() > 10
 
 
+def test_the_tasks_that_join_features_to_values_grow_with_them(spark, small_portions, monkeypatch):
+    words = spark.range(100_000).selectExpr("id DIV 20 AS id", "string(hash(id)) AS feature")
+    values = materialize(spark.range(5000).selectExpr("id", "double(nullif(id % 10, 0)) AS value"), "values")
+    features, stored = materialize(prediction.with_bias(words, values), "features"), {}
+
+    def record(rows, label):
+        return stored.setdefault(label, materialize(rows, label))
+
+    monkeypatch.setattr(prediction, "materialize", record)
+    with settings_changed(spark, FEW_KEYS_FIT):
+        assert prediction.regress(features, values).count() == 500
+    assert len(stored["features"].inputFiles()) > 10 and len(stored["feature-bags"].inputFiles()) > 10
+
+
 def test_the_credits_of_films_that_are_due_anyway_are_not_shuffled(spark, many_films, shuffled_rows, tmp_path):
     data = Dataset.write(
         tmp_path,
