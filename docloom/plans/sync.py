@@ -20,7 +20,7 @@ from docloom.jobs.sync import Sync
 from docloom.model import DOCUMENT_FIELDS, INDEX_NAME, PAGE_SIZE, TYPES_WITH_DIRECTORS
 from docloom.operators.edits import apply_edits, covering_lag
 from docloom.operators.films import loadable_documents
-from docloom.operators.joins import flag_keys
+from docloom.operators.joins import flag_keys, lookup, narrowed
 from docloom.operators.nesting import CHANGE_TIME
 from docloom.operators.versions import compare_documents
 from docloom.scratch import materialize, scratch_folder
@@ -279,13 +279,13 @@ def resend_refused(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     folder, catalog = out_dir or scratch_folder(spark, "sync"), read_checked_catalog(spark, data_dir)
     limited = Sync.under(spark, folder, most_people=most_people)
     limited.poll(catalog)
-    at_first = limited.target.quarantine().select("id", F.col("reason").alias("first_reason"))
+    at_first = materialize(limited.target.quarantine().select("id", F.col("reason").alias("first_reason")), "refused")
 
     sync = Sync.under(spark, folder)
     sync.resend(apply_edits(catalog, read_table(spark, data_dir, "catalog_edits")))
     outcome = F.when(F.col("reason").isNotNull(), "refused").when(F.col(BATCH_NO).isNotNull(), "loaded")
     return (
-        at_first.join(sync.target.documents(), "id", "left")
+        lookup(at_first, narrowed(sync.target.documents(), at_first, "id"), "id", "left")
         .join(sync.target.quarantine().select("id", "reason"), "id", "left")
         .select(*DOCUMENT_FIELDS, CHANGE_TIME, "first_reason", outcome.otherwise("withdrawn").alias("outcome"))
         .withColumn("saved_cursor", _time_of(sync.state.load()))

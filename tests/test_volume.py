@@ -242,6 +242,11 @@ def test_resending_shuffles_the_edited_source_only_to_nest_it(spark, many_films,
     assert shuffled_rows(lambda: sync.resend_refused(spark, many_films.dir, most_people=6)) < 4.5 * N_CREDITS
 
 
+def test_resent_films_are_reported_without_shuffling_the_target(spark, many_films, shuffled_rows):
+    report = sync.resend_refused(spark, many_films.dir).select("id", "title", "outcome")
+    assert shuffled_rows(lambda: assert_rows(report, [(key("f", 0), None, "refused")])) < N_FILMS / 10
+
+
 def test_two_snapshots_are_shuffled_only_to_compare_them(spark, many_films, shuffled_rows):
     n_rows = N_FILMS + N_PEOPLE + N_CREDITS
     assert shuffled_rows(lambda: snapshot_change_capture(spark, many_films.dir)) < 2.5 * n_rows
