@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from docloom.functions.times import micros_between
 from docloom.operators.films import FILMS
-from docloom.operators.joins import lookup, without_keys
+from docloom.operators.joins import lookup, narrowed, without_keys
 from docloom.operators.ordered import OrderedRows, max_before, sum_before
 from docloom.operators.ranking import latest
 from docloom.operators.sizing import measured
@@ -86,15 +86,34 @@ def in_edit_layout(catalog: Catalog) -> DataFrame:
     return stacked.select("entity", *ADDRESS, *VALUES)
 
 
+def _hash_of(*columns: str) -> Column:
+    """Spark's hash passes over nulls, so their places are hashed too."""
+    return F.xxhash64(*map(F.isnull, columns), *columns)
+
+
+def _at_changed_addresses(sides: DataFrame, is_old: Column) -> DataFrame:
+    """All rows of each address at which one side has a row that the other lacks, and of a few other addresses.
+
+    Of the rest only 128 bits are shuffled: a hash of the address, and another of the whole row.
+    """
+    sides = sides.withColumn("_place", _hash_of("entity", *ADDRESS))
+    versions = sides.groupBy("_place", _hash_of(*VALUES, *ADDRESS, "entity"))
+    seen = versions.agg(F.bit_or(F.when(is_old, 1).otherwise(2)).alias("sides"))
+    changed = materialize(seen.where(F.bit_count("sides") == 1).select("_place").distinct(), "changed-addresses")
+    return narrowed(sides, changed, "_place").drop("_place")
+
+
 def edits_between(old: Catalog, new: Catalog) -> DataFrame:
     """The edits that turn one snapshot into another, with the ``changed_columns`` of each update.
 
-    Links count by their presence. Both sides meet in one aggregate, which folds repeated links before the shuffle.
+    Links count by their presence. Hashes find the addresses that differ, and only their rows are moved and compared.
+    In each step both sides meet in one aggregate, which folds repeated links before the shuffle.
     """
     values = F.struct(*VALUES)
     before, after = F.col("before"), F.col("after")
     sides = in_edit_layout(old).withColumn("before", values)
     sides = sides.unionByName(in_edit_layout(new).withColumn("after", values), allowMissingColumns=True)
+    sides = _at_changed_addresses(sides, before.isNotNull())
     compared = sides.groupBy("entity", *ADDRESS).agg(F.max(before).alias("before"), F.max(after).alias("after"))
     op = F.when(before.isNull(), "insert").when(after.isNull(), "delete").when(before != after, "update")
     changed = (F.when((op == "update") & ~before[name].eqNullSafe(after[name]), name) for name in sorted(VALUES))

@@ -10,7 +10,7 @@ from docloom.files import SharedPath
 from docloom.model import by_member
 from docloom.scratch import write_table
 from docloom.session import concurrently
-from docloom.sinks.index_tables import LOOKUP_OPTIONS, clustered
+from docloom.sinks.index_tables import COMPRESSION, LOOKUP_OPTIONS, clustered
 from docloom.sources.tables import check_files, read_table, table_path
 
 LINK_TABLES = ("genre_film_work", "person_film_work")
@@ -42,7 +42,8 @@ class Catalog:
 
     def copy_to(self, folder: str) -> "Catalog":
         """Write the tables into a new folder, in the layout that ``read_catalog`` reads."""
-        writes = [partial(write_table, rows, table_path(folder, name)) for name, rows in self.tables().items()]
+        tables = self.tables().items()
+        writes = [partial(write_table, rows, table_path(folder, name), **COMPRESSION) for name, rows in tables]
         return Catalog(*concurrently(self.film_work.sparkSession, *writes))
 
     def cluster_to(self, folder: str) -> "Catalog":

@@ -250,3 +250,18 @@ def test_resent_films_are_reported_without_shuffling_the_target(spark, many_film
 def test_two_snapshots_are_shuffled_only_to_compare_them(spark, many_films, shuffled_rows):
     n_rows = N_FILMS + N_PEOPLE + N_CREDITS
     assert shuffled_rows(lambda: snapshot_change_capture(spark, many_films.dir)) < 2.5 * n_rows
+
+
+def test_rows_that_two_snapshots_share_are_shuffled_as_hashes(spark, many_films, task_total):
+    with settings_changed(spark, FEW_KEYS_FIT):
+        n_bytes = task_total("Shuffle Bytes Written", lambda: snapshot_change_capture(spark, many_films.dir))
+    assert n_bytes < 2 * 32 * (N_FILMS + N_PEOPLE + N_CREDITS)
+
+
+def test_a_value_that_trades_places_with_a_null_is_a_change(spark, tmp_path_factory):
+    old, new = (
+        Dataset.write(tmp_path_factory.mktemp("snapshot"), film_work=[("f", *texts, None, None)])
+        for texts in [("Road", None), (None, "Road")]
+    )
+    changes = snapshot_change_capture(spark, old.dir, new.dir).select("id", "op", "changed_columns")
+    assert_rows(changes, [("f", "update", ["description", "name"])])
