@@ -1,7 +1,11 @@
 import pyarrow as pa
 import pytest
 
-from docloom.llm.batches import BATCH_BYTES_SETTING, PIECE_BYTES, small_batches
+from docloom.llm.batches import BATCH_BYTES_SETTING, PIECE_BYTES, pieces, small_batches
+from docloom.llm.packing import pack_documents
+from docloom.llm.quality import drop_low_quality
+from docloom.llm.tokenizer import DocumentEncoder
+from tests.llm.corpora import documents, prose, tokenizer_path
 
 
 def test_small_batches_are_bounded_and_cut_no_text(spark):
@@ -22,3 +26,33 @@ def test_the_session_gets_its_batch_size_back_after_a_failure(spark):
     with pytest.raises(RuntimeError), small_batches(spark):
         raise RuntimeError
     assert spark.conf.get(BATCH_BYTES_SETTING) == before
+
+
+@pytest.mark.parametrize("operator", ["filter", "pack"])
+def test_no_step_of_an_operator_hands_python_a_large_batch(spark, monkeypatch, operator):
+    piece_bytes, n_large = 20_000, spark.sparkContext.accumulator(0)
+
+    def note(texts: pa.Array) -> None:
+        n_large.add(int(texts.nbytes > 4 * piece_bytes))
+
+    def noted_pieces(batches, column):
+        for batch in batches:
+            note(batch[column])
+            yield from pieces([batch], column)
+
+    class NotingEncoder(DocumentEncoder):
+        def encode(self, texts):
+            note(texts)
+            return super().encode(texts)
+
+    for module in ("batches", "packing"):
+        monkeypatch.setattr(f"docloom.llm.{module}.PIECE_BYTES", piece_bytes, raising=False)
+        monkeypatch.setattr(f"docloom.llm.{module}.pieces", noted_pieces)
+    monkeypatch.setattr("docloom.llm.packing.DocumentEncoder", NotingEncoder)
+    docs, before = documents(spark, [(n, prose(n, 150)) for n in range(800)]), spark.conf.get(BATCH_BYTES_SETTING)
+    if operator == "filter":
+        result = drop_low_quality(docs)
+    else:
+        result = pack_documents(docs, tokenizer_path("byte_bpe_50k"), 1, window=16_384, shard_bytes=3 * piece_bytes)
+    assert {row.doc_id for row in result.collect()} == set(range(800))
+    assert n_large.value == 0 and spark.conf.get(BATCH_BYTES_SETTING) == before

@@ -1,9 +1,11 @@
 import numpy as np
+import pytest
 
 from docloom.llm import queries
 from docloom.llm.quality import ABSTAIN, GOOD, JUNK, LabelModel, drop_low_quality, fit_quality_model, score_quality
+from docloom.operators.sizing import BROADCAST_LIMIT_SETTING
 from tests.llm.corpora import ODD_ROWS, as_given, data_dir, documents, prose, sql_rows, words_of
-from tests.support import assert_rows
+from tests.support import assert_rows, settings_changed
 
 
 def junk(seed: int) -> str:
@@ -41,3 +43,11 @@ def test_a_model_from_a_small_sample_and_a_flood_of_copies_judges_unseen_texts(s
 def test_a_corpus_without_junk_loses_only_its_texts_without_words(spark):
     rows = [*ODD_ROWS, *((n, prose(n, 1 + n)) for n in range(200))]
     assert_rows(drop_low_quality(documents(spark, rows)), as_given([row for row in rows if words_of(row[1])]))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "16000"])
+def test_junk_is_dropped_when_there_is_too_much_of_it_to_broadcast(spark, broadcast_limit):
+    good = [*((n, prose(n, 80)) for n in range(240)), (None, prose(0, 80)), (1, prose(1, 80))]
+    docs = documents(spark, [*good, *((n, junk(n)) for n in range(60)), (None, junk(0)), (2, None)])
+    with settings_changed(spark, {BROADCAST_LIMIT_SETTING: broadcast_limit}):
+        assert_rows(drop_low_quality(docs), as_given(good))
